@@ -7,7 +7,7 @@ from orderlake.functions.json_values import text_at
 from orderlake.functions.signatures import has_valid_signature
 from orderlake.ingest.validation import reject_reason
 from orderlake.ingest.webhook_orders import with_order_record
-from orderlake.operators.frames import with_costly_column
+from orderlake.operators.frames import on_every_core, with_costly_column
 from orderlake.storage.scratch import Scratch
 
 UNAUTHORIZED, DUPLICATE, REJECTED, PROCESSED = "unauthorized", "duplicate", "rejected", "processed"
@@ -39,7 +39,7 @@ def classify_deliveries(deliveries: DataFrame, ledger: DataFrame, secret: str, s
     stamps = deliveries.where(is_authentic(deliveries, secret)).select("arrival_seq", ledger_id().alias("event_id"))
     authentic = scratch.materialize(stamps)
     flagged = (
-        deliveries
+        on_every_core(deliveries)
         .join(authentic.select("arrival_seq", F.lit(True).alias("authentic")), "arrival_seq", "left")
         .join(_ledger_openers(authentic, ledger), "arrival_seq", "left")
         .fillna(False, ["authentic", "opens_ledger"])

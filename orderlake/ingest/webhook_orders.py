@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.json_values import is_object, object_fields, parse_strict, quote_numbers, text_at
-from orderlake.operators.frames import with_costly_column
+from orderlake.operators.frames import on_every_core, with_costly_column
 
 # The shop's global ids are this prefix, the kind of thing, a slash and its number.
 GID_PREFIX = "gid://shopify/"
@@ -90,7 +90,7 @@ def normalized_lines(deliveries: DataFrame) -> DataFrame:
 
 def _with_verbatim_record(deliveries: DataFrame) -> DataFrame:
     """Parseable deliveries with their ``record``, and a ``verbatim`` one that spells numbers like the body."""
-    parseable = with_order_record(deliveries).where(F.col("record").isNotNull())
+    parseable = with_order_record(on_every_core(deliveries)).where(F.col("record").isNotNull())
     text = F.col("body").cast("string")
     # Whole numbers other than -0 survive parsing as they are, so most bodies need no second look.
     respelled = F.when(text.rlike(r'"\s*:\s*(-0|-?\d+[.eE])'), quote_numbers(text))

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from orderlake.functions.numbers import naming_unreadable_numbers
 from orderlake.operators.frames import union_all
 from orderlake.plans import staging, star
+from orderlake.plans.layouts import ORDER
 from orderlake.quality.constraints import measure_foreign_keys, measure_unique_keys
 from orderlake.quality.gates import GATES, Gate, enforce, measure_gates
-from orderlake.schemas import MONEY_TOTAL
+from orderlake.schemas import MONEY_TOTAL, TableSpec
 from orderlake.session import concurrently
+from orderlake.storage.table import Table
 from orderlake.storage.warehouse import Build, Warehouse
 
 # The raw tables that a build is made from.
@@ -36,10 +38,11 @@ def rebuild(warehouse: Warehouse, today: date, *, label: str = "rebuild", gates:
 def write_build(warehouse: Warehouse, today: date, label: str) -> Build:
     """Write all ten tables, unchecked and unpublished.
 
-    The raw orders are pinned once, so orders and lines agree even while the order stream keeps writing.
+    The orders are read once, so orders and lines agree even while the order stream keeps writing.
     """
     build = warehouse.new_build(label)
-    orders, products, customers, costs = (warehouse.read(name) for name in REBUILD_INPUTS)
+    orders = parsed_orders(warehouse)
+    products, customers, costs = map(warehouse.read, ("raw_products", "raw_customers", "raw_erp_costs"))
     concurrently(warehouse.spark, [
         partial(write_order_tables, build, orders, customers, today),
         partial(write_line_tables, build, orders, products, costs),
@@ -47,6 +50,17 @@ def write_build(warehouse: Warehouse, today: date, label: str) -> Build:
     return build
 
 
+def parsed_orders(warehouse: Warehouse) -> DataFrame:
+    """The raw orders as columnar documents, kept from build to build.
+
+    Parsing JSON is the costliest part of a rebuild and few orders change between two, so only those are parsed.
+    """
+    raw = warehouse.table("raw_orders")
+    spec = TableSpec(ORDER.documents(raw.read()).schema, raw.spec.key)
+    parsed = Table(warehouse.spark, f"{warehouse.root}/staging/parsed_orders", spec, self_compacting=True)
+    return parsed.follow(raw, ORDER.documents)
+
+
 @naming_unreadable_numbers()
 def write_order_tables(build: Build, raw_orders: DataFrame, raw_customers: DataFrame, today: date) -> None:
     """Write the order fact and the tables that it needs."""

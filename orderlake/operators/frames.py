@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Below the first size a table is parsed faster than it is shuffled. From the second on, per core, its scan splits well.
+_SPREAD_FROM_BYTES, _SPREAD_UP_TO_BYTES_PER_CORE = 512 * 1024, 32 * 1024 * 1024
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
@@ -20,6 +23,23 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size estimate by which Spark plans. For a stored table it is the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def on_every_core(documents: DataFrame) -> DataFrame:
+    """Spread a table of few, small files by its first column, ahead of parsing it. Others stay as they are.
+
+    JSON compresses so well that one file split can hold many seconds of parsing.
+    """
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    is_small = _SPREAD_FROM_BYTES < estimated_bytes(documents) < cores * _SPREAD_UP_TO_BYTES_PER_CORE
+    if is_small and 0 < len(documents.inputFiles()) < cores:
+        return documents.repartition(cores, documents.columns[0])
+    return documents
+
+
 def sample_of(rows: DataFrame, size: int) -> tuple[DataFrame, int]:
     """About ``size`` random rows, for planning how to spread work, and the number to expect."""
     total = rows.count()

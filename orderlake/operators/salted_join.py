@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.json_values import array_literal
-from orderlake.operators.frames import sample_of
+from orderlake.operators.frames import estimated_bytes, sample_of
 from orderlake.schemas import INT, LONG
 from orderlake.session import shuffle_partitions
 
@@ -74,4 +74,4 @@ def salted_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own size estimate of the rows is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return estimated_bytes(rows) <= threshold

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
 from orderlake.functions.numbers import required_number
-from orderlake.operators.frames import with_costly_column
+from orderlake.operators.frames import on_every_core, with_costly_column
 from orderlake.schemas import INT, MONEY, TEXT, TIME
 
 
@@ -41,22 +41,26 @@ def as_text(text: Column, _: Field) -> Column:
 class Layout:
     """An entity's own fields, and those of the items that it lists at ``<list_field>.edges[].node``.
 
-    Both readers take rows with a variant ``record`` or else a JSON ``payload``. A requested name that is no field
-    passes through from the rows. Only the requested fields are decoded.
+    The readers take rows with a ``document`` from ``documents``, a variant ``record`` or a JSON ``payload``. A
+    requested name that is no field passes through from the rows. Only the requested fields are decoded.
     """
 
     fields: Mapping[str, Field]
     list_field: str = ""
     item_fields: Mapping[str, Field] = field(default_factory=dict)
 
+    def documents(self, raw: DataFrame) -> DataFrame:
+        """Each raw row's ``gid`` and, as the struct ``document``, all fields still as text. This cannot fail."""
+        return self._decoded(raw, self.fields, list(self.item_fields)).select("gid", "document")
+
     def records(self, rows: DataFrame, *names: str, items: Sequence[str] = (),
                 numbers: NumberReader = or_fail) -> DataFrame:
         """One row per record. The item fields in ``items`` come as a list of structs, which is never null."""
+        def typed(edge: Column) -> Column:
+            return F.struct(*(self._item_column(edge, name, numbers) for name in items))
+
         columns = [self._record_column(name, numbers) for name in names]
         if items:
-            def typed(edge: Column) -> Column:
-                return F.struct(*(_read(edge["node"], self.item_fields[name], numbers).alias(name) for name in items))
-
             columns.append(F.coalesce(F.transform(self._edges(), typed), F.array()).alias("items"))
         return self._decoded(rows, names, items).select(*columns)
 
@@ -65,37 +69,43 @@ class Layout:
 
         With ``outer`` a record without items gives one row, in which the item fields are null.
         """
-        item_names = [name for name in names if name in self.item_fields]
+        own = [name for name in names if name in self.item_fields]
+        shared = [name for name in names if name not in (*own, "item_pos")]
+        records = self._decoded(rows, shared, own).select(
+            *(self._record_column(name, numbers) for name in shared), self._edges().alias("_edges")
+        )
         explode = F.posexplode_outer if outer else F.posexplode
-        edges = self._decoded(rows, names, item_names).select("*", explode(self._edges()).alias("item_pos", "_edge"))
-        return edges.select(*(
-            _read(F.col("_edge.node"), self.item_fields[name], numbers).alias(name)
-            if name in item_names else self._record_column(name, numbers)
-            for name in names
-        ))
+        return records.select(*shared, explode("_edges").alias("item_pos", "_edge")).select(
+            *(self._item_column(F.col("_edge"), name, numbers) if name in own else name for name in names)
+        )
 
     def _record_column(self, name: str, numbers: NumberReader) -> Column:
         if name not in self.fields:
             return F.col(name)
-        return _read(F.col("_document"), self.fields[name], numbers).alias(name)
+        return _read(F.col("document"), self.fields[name], numbers).alias(name)
+
+    def _item_column(self, edge: Column, name: str, numbers: NumberReader) -> Column:
+        return _read(edge["node"], self.item_fields[name], numbers).alias(name)
 
     def _edges(self) -> Column:
-        return F.col(f"_document.{self.list_field}.edges")
+        return F.col(f"document.{self.list_field}.edges")
 
     def _decoded(self, rows: DataFrame, names: Iterable[str], item_names: Sequence[str]) -> DataFrame:
+        if "document" in rows.columns:
+            return rows
         members = [_member(self.fields[name].path) for name in names if name in self.fields]
         if item_names:
             node = ",".join(_member(self.item_fields[name].path) for name in item_names)
             members.append(f"{self.list_field}:struct<edges:array<struct<node:struct<{node}>>>>")
         schema = f"struct<{','.join([*members, '_misfit:string'])}>"
         if "record" in rows.columns:
-            return with_costly_column(rows, "_document", F.try_variant_get("record", "$", schema))
+            return with_costly_column(rows, "document", F.try_variant_get("record", "$", schema))
         # from_json is twice as fast as a variant, but drops a whole list over one element of the wrong shape.
         # The few payloads that it flags take the slower way, which loses nothing.
-        quick = rows.withColumn("_quick", F.from_json("payload", schema, {"columnNameOfCorruptRecord": "_misfit"}))
+        quick = F.from_json("payload", schema, {"columnNameOfCorruptRecord": "_misfit"})
         careful = F.try_variant_get(F.parse_json("payload"), "$", schema)
         document = F.when(F.col("_quick._misfit").isNull(), F.col("_quick")).otherwise(careful)
-        return with_costly_column(quick, "_document", document)
+        return with_costly_column(on_every_core(rows).withColumn("_quick", quick), "document", document)
 
 
 def _member(path: str) -> str:

@@ -12,6 +12,7 @@ from orderlake.functions.times import each_day, year_month
 from orderlake.operators.salted_join import HotKeys, salted_join
 from orderlake.operators.split_window import SplitWindow
 from orderlake.schemas import MONEY, MONEY_TOTAL
+from orderlake.session import concurrently
 
 # How far the calendar reaches before the first order and beyond today.
 CALENDAR_DAYS_BEFORE, CALENDAR_DAYS_AHEAD = 7, 30
@@ -82,8 +83,10 @@ def fact_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
     Guests and unknown customers get no key. All guests share one sequence; each unknown customer has their own.
     """
-    sequence = SplitWindow(orders, ORDER_OF_SALE, partition_by="customer_gid").row_number()
-    running_revenue = SplitWindow(orders, ORDER_OF_SALE).running_sum(F.col("total_amount"))
+    sequence, running_revenue = concurrently(orders.sparkSession, [
+        lambda: SplitWindow(orders, ORDER_OF_SALE, partition_by="customer_gid").row_number(),
+        lambda: SplitWindow(orders, ORDER_OF_SALE).running_sum(F.col("total_amount")),
+    ])
     keyed = salted_join(orders, customers.select("customer_gid", "customer_key"), "customer_gid", spread_by="order_gid")
     return keyed.select(
         "order_gid", "order_name", "processed_at", order_day().alias("date_key"), "customer_key", "currency",

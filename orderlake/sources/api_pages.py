@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.json_values import parse_strict, string_at, text_at
 from orderlake.functions.times import iso_time, start_of_day
+from orderlake.operators.frames import on_every_core
 from orderlake.schemas import API_PAGES, known_entity
 
 # Records arrive page by page, and within a page in the order of its list.
@@ -32,7 +33,9 @@ def page_records(pages: DataFrame, entity: str | None = None) -> DataFrame:
     if entity is not None:
         pages = pages.where(F.col("entity") == known_entity(entity)).withColumn("entity", F.lit(entity))
     nodes = page_content("edges:array<struct<node:variant>>")["edges"]["node"]
-    records = pages.select("page_id", "entity", "fetched_at", F.posexplode(nodes).alias("record_pos", "record"))
+    records = on_every_core(pages).select(
+        "page_id", "entity", "fetched_at", F.posexplode(nodes).alias("record_pos", "record")
+    )
     record = F.col("record")
     return records.withColumns({"gid": string_at(record, "id"), "updated_at": iso_time(text_at(record, "updatedAt"))})
 

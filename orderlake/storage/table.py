@@ -1,5 +1,7 @@
 """A Parquet table that takes upserts without rewriting or deleting what it already holds."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -9,10 +11,11 @@ from orderlake.operators.latest import latest_per_key, upsert
 from orderlake.schemas import TEXT, TableSpec
 from orderlake.session import local_frame
 from orderlake.storage.commits import ALL_ROWS, CHANGES, Commit, CommitLog, label_of, new_write_id
-from orderlake.storage.files import Folder
+from orderlake.storage.files import Folder, new_token
 
 # How many folders of changes a self-compacting table gathers before it folds them into one.
 COMPACT_AFTER = 24
+_COMPACTION = "compaction"
 
 
 class Table:
@@ -64,10 +67,31 @@ class Table:
         """Fold all pending changes into one folder. Writes that finish meanwhile stay on top of it."""
         commits = self._log.read()
         if self._current(commits)[1]:
-            write_id = new_write_id("compaction")
+            write_id = new_write_id(_COMPACTION)
             self._read(commits).write.parquet(self._folder(write_id))
             self._log.add(ALL_ROWS, write_id, after=commits)
 
+    def follow(self, source: "Table", transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Bring this table up to date with ``transform(source)`` and read it, transforming only what is new.
+
+        Both tables have the same key, and ``transform`` turns each row into one row. Each write here is labelled
+        with the last source write that it covers; if that label fits the source's history no more, it starts over.
+        """
+        commits = source._log.read()
+        writes = [commit for commit in commits if label_of(commit.write_id) != _COMPACTION]
+        labels = ["0", *(f"{count}-{write.write_id}" for count, write in enumerate(writes, start=1))]
+        covered = [label for commit in self._log.read() if (label := label_of(commit.write_id)) != _COMPACTION]
+        position = covered[-1].partition("+")[0] if covered else None
+        if position in labels and all(write.kind == CHANGES for write in writes[labels.index(position):]):
+            pending = [write.write_id for write in writes[labels.index(position):]]
+        else:
+            base_path, pending = source._current(commits)
+            base = source._scan(base_path) if base_path else source._read([])
+            self.replace(transform(base), f"{labels[len(writes) - len(pending)]}+{new_token()}")
+        if pending:
+            self.write(transform(source._latest_of(pending)), f"{labels[-1]}+{new_token()}")
+        return self.read()
+
     def _write_once(self, rows: DataFrame, label: str, kind: str) -> DataFrame:
         write_id = self._committed_write(label)
         if write_id is None:
@@ -97,19 +121,19 @@ class Table:
         base, key = self._scan(base_path), list(self.spec.key)
         if not write_ids:
             return base
+        written = self._scan(*map(self._folder, write_ids))
         if not key:
-            return base.unionByName(self._scan(*map(self._folder, write_ids)))
-        changes = self._scan_in_write_order(write_ids)
-        changed_keys = changes.select(*key)
-        if len(write_ids) > 1:
-            changes = latest_per_key(changes, key, ["write_no"])
-        return upsert(base, changes.drop("write_no"), key, changed_keys)
-
-    def _scan_in_write_order(self, write_ids: list[str]) -> DataFrame:
+            return base.unionByName(written)
+        return upsert(base, self._latest_of(write_ids), key, changed_keys=written.select(*key))
+
+    def _latest_of(self, write_ids: list[str]) -> DataFrame:
+        """Each key's row from the last of these writes that has one."""
+        if len(write_ids) == 1:
+            return self._scan(self._folder(write_ids[0]))
         schema = StructType([*self.spec.schema, StructField("write", TEXT)])
         rows = self._spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, write_ids))
         write_no = F.array_position(array_literal(write_ids, TEXT), F.col("write"))
-        return rows.withColumn("write_no", write_no).drop("write")
+        return latest_per_key(rows, self.spec.key, [write_no]).drop("write")
 
     def _scan(self, *paths: str) -> DataFrame:
         return self._spark.read.schema(self.spec.schema).parquet(*paths)
