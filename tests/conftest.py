@@ -23,10 +23,9 @@ def spark():
 
 @pytest.fixture(scope="session")
 def large_table_spark(spark):
-    """A session that treats every table as too large to broadcast and keeps all its shuffle partitions."""
+    """A session that treats every table as too large to broadcast."""
     session = configure(spark.newSession())
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return session
 
 

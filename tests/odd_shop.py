@@ -88,7 +88,7 @@ def _orders(rng: random.Random) -> list[dict]:
         without(order(242, time="2026-03-30T00:10:00+05:30"), "lineItems", "customer"),
         order(243, time="2025-05-05T05:05:05Z", lineItems={"edges": {"node": {}}}, customer={"id": ""}),
         order(244, lines=[{**line(244), "product": "x", "sku": 5, "title": ["a"]}], time="2025-05-05T05:05:05Z"),
-        order(245, time="2025-05-05T05:05:05Z", lineItems="none", note="line one\nline two   😀"),
+        order(245, time="2025-05-05T05:05:05Z", lineItems="none", note="line one\nline two \u2028 😀"),
     ]
 
 
@@ -97,11 +97,11 @@ def _products() -> list[dict]:
     return [
         *(product(n, [f"SKU-{n}"], productType=f"Type {n % 3}", vendor=f"Vendor {n % 2}") for n in range(1, 12)),
         *chain,
-        product(12, ["", None, "TWIN", "TWIN"], vendor=None, productType="", status="ARCHIVED", title="Café"),
+        product(12, ["", None, "TWIN", "TWIN"], vendor=None, productType="", status="ARCHIVED", title="Caf\u00e9"),
         product(13, ["", "TWIN"], vendor="", productType=None, title="Café"),
         without(product(14), "variants", "vendor"),
         product(15, variants={"edges": [7, {"node": {"sku": "SKU-15", "price": 4.5}}]}),
-        product("😀"), product("￿"),
+        product("😀"), product("\uffff"),
     ]
 
 
