@@ -1,6 +1,6 @@
 """Who buys, how often and for how much."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from orderlake.analytics.sales import total
@@ -9,7 +9,7 @@ from orderlake.operators.salted_join import salted_join
 from orderlake.operators.split_window import SplitWindow
 from orderlake.plans.star import line_margin, order_day
 from orderlake.schemas import MONEY_TOTAL
-from orderlake.session import shuffle_partitions
+from orderlake.session import parallelism
 from orderlake.storage.scratch import materialize
 
 SCORE_LEVELS = 5
@@ -33,7 +33,7 @@ def orders_by_sequence(orders: DataFrame) -> DataFrame:
     )
     blocks = runs.withColumn("first", F.explode(F.sequence("first", "last", F.lit(_NUMBERS_PER_BLOCK))))
     numbers = F.sequence("first", F.least("last", F.col("first") + _NUMBERS_PER_BLOCK - 1))
-    numbered = blocks.repartition(shuffle_partitions(orders.sparkSession), "first").withColumn("seq", F.explode(numbers))
+    numbered = blocks.repartition(parallelism(orders.sparkSession), "first").withColumn("seq", F.explode(numbers))
     return numbered.select(
         F.col("seq").alias("customer_order_seq"), F.when(F.col("seq") == 1, "new").otherwise("repeat").alias("segment"),
         "order_count", "identified_order_count",
@@ -79,9 +79,9 @@ def value_scores(orders: DataFrame, lines: DataFrame, costs: DataFrame) -> DataF
     }
     lowest_merits = _lowest_merit_per_score(activity, merits)
     scores = {
-        name: F.greatest(F.lit(1), F.lit(1), *(
+        name: F.array_max(F.array(F.lit(1), *(
             F.when(merit >= lowest, score) for measure, score, lowest in lowest_merits if measure == name
-        ))
+        )))
         for name, merit in merits.items()
     }
     costed = salted_join(lines, costs.select("sku", "unit_cost"), "sku", "inner", spread_by="order_gid")
@@ -89,10 +89,12 @@ def value_scores(orders: DataFrame, lines: DataFrame, costs: DataFrame) -> DataF
     return activity.join(margins, "customer_gid", "left").withColumns(scores)
 
 
-def _lowest_merit_per_score(customers: DataFrame, merits: dict[str, Column]) -> list:
+def _lowest_merit_per_score(customers: DataFrame, merits: dict[str, Column]) -> list[Row]:
     """``measure, score, lowest`` for each score that occurs: a few thresholds in place of a join on tied values."""
     by_measure = F.map_from_arrays(F.lit(list(merits)), F.array(*(m.cast(MONEY_TOTAL) for m in merits.values())))
-    ties = materialize(customers.select(F.explode(by_measure).alias("measure", "merit")).groupBy("measure", "merit").count())
-    worse = SplitWindow(ties, ["merit"], partition_by="measure").running_sum(F.col("count")) - F.col("count")
+    measured = customers.select(F.explode(by_measure).alias("measure", "merit"))
+    worst_first = SplitWindow(materialize(measured.groupBy("measure", "merit").count()), ["merit"], "measure")
+    worse = worst_first.running_sum(F.col("count")) - F.col("count")
     score = F.call_function("div", worse * SCORE_LEVELS, customers.agg(F.count("*")).scalar()).cast("int") + 1
-    return ties.withColumn("score", score).groupBy("measure", "score").agg(F.min("merit")).collect()
+    scored = worst_first.select("measure", "merit", score.alias("score"))
+    return scored.groupBy("measure", "score").agg(F.min("merit")).collect()

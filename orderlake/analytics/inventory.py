@@ -15,8 +15,11 @@ RECENT_DAYS = 28
 def stock_by_product(lines: DataFrame, dim_product: DataFrame, inventory: DataFrame) -> DataFrame:
     """The stock of the SKUs that each known product was sold under. All other SKUs share a null key."""
     sold_as = materialize(lines.select("sku", "product_gid").dropna().distinct())
-    links = salted_join(sold_as, dim_product, "product_gid", "inner", spread_by="sku")
-    stock = inventory.select("sku", "on_hand").join(links, "sku", "left")
+    links = materialize(salted_join(sold_as, dim_product, "product_gid", "inner", spread_by="sku"))
+    counted = inventory.select("sku", "on_hand")
+    stock = salted_join(links, counted, "sku", "inner", spread_by="product_gid").unionByName(
+        counted.join(links.select("sku").distinct(), "sku", "left_anti"), allowMissingColumns=True
+    )
     return stock.groupBy("product_key", "title").agg(F.count("*").alias("sku_count"), F.sum("on_hand").alias("on_hand"))
 
 

@@ -131,7 +131,8 @@ def sku_product_families(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     raw_products = snapshot.read("raw_products")
     variants = PRODUCT.items(raw_products, "product_gid", "sku")
-    return inventory.product_families(known_ids(raw_products, "product"), variants, snapshot.lines("product_gid", "sku"))
+    lines = snapshot.lines("product_gid", "sku")
+    return inventory.product_families(known_ids(raw_products, "product"), variants, lines)
 
 
 def basket_pairs(spark: SparkSession, folder: str) -> DataFrame:

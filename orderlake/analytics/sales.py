@@ -6,7 +6,7 @@ it is joined or sorted. The windows here run over one row per calendar day, howe
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderlake.functions.numbers import rounded_quotient
@@ -86,15 +86,15 @@ def abc_classes(lines: DataFrame, products: DataFrame) -> DataFrame:
     known = product_revenue(lines).join(products.select("product_gid"), "product_gid")
     selling = materialize(known.where(F.col("revenue") > 0))
     best_first = SplitWindow(selling, [-F.col("revenue"), "product_gid"])
-    ranked = selling.select(
-        "*", best_first.row_number().alias("rank_no"), best_first.running_sum(F.col("revenue")).alias("through"),
-        selling.agg(total("revenue")).scalar().alias("overall"),
+    ranked = best_first.select(
+        "*", best_first.row_number().alias("rank_no"), best_first.running_sum(F.col("revenue")).alias("through")
     )
-    abc_class = F.coalesce(*(
-        F.when(F.col("through") - F.col("revenue") < F.col("overall") * limit, name) for name, limit in ABC_LIMITS.items()
-    ), F.lit("C"))
-    share = F.col("through").cast("double") / F.col("overall").cast("double")
-    return ranked.select("product_gid", "revenue", "rank_no", share.alias("cumulative_share"), abc_class.alias("abc_class"))
+    overall, before = selling.agg(total("revenue")).scalar(), F.col("through") - F.col("revenue")
+    classes = [F.when(before < overall * limit, name) for name, limit in ABC_LIMITS.items()]
+    return ranked.withColumns({
+        "cumulative_share": F.col("through").cast("double") / overall.cast("double"),
+        "abc_class": F.coalesce(*classes, F.lit("C")),
+    }).drop("through")
 
 
 def cube_of_sales(lines: DataFrame, products: DataFrame, costs: DataFrame) -> DataFrame:
@@ -104,21 +104,28 @@ def cube_of_sales(lines: DataFrame, products: DataFrame, costs: DataFrame) -> Da
     line per vendor, per type, per both and overall is marked. The marks add up, so the cube runs on subtotals.
     """
     described = with_product_and_cost(lines, products.select("product_gid", "vendor", "product_type"), costs)
+    by_vendor = Window.partitionBy("order_gid").orderBy("vendor", "product_type")
+    by_type = Window.partitionBy("order_gid").orderBy("product_type")
     # In the order of the two low bits of the rollup level. An order has one month, so months need no marks.
-    groupings = (("vendor", "product_type"), ("vendor",), ("product_type",), ())
-    by_order = described.repartition("order_gid").withColumns({
-        f"first_{level}": F.row_number().over(Window.partitionBy("order_gid", *names).orderBy(*groupings[0])) == 1
-        for level, names in enumerate(groupings)
-    })
+    marks = [
+        _starts_run(by_vendor, "vendor", "product_type"), _starts_run(by_vendor, "vendor"),
+        _starts_run(by_type, "product_type"), _starts_run(by_vendor, "order_gid"),
+    ]
+    by_order = described.withColumns({f"first_{level}": mark for level, mark in enumerate(marks)})
     subtotals = by_order.groupBy(year_month("processed_at").alias("year_month"), "vendor", "product_type").agg(
         F.count("*").alias("line_count"), F.sum("quantity").alias("units"),
         total(line_revenue()).alias("revenue"), total(line_margin()).alias("margin"),
-        *(F.count_if(f"first_{level}").alias(f"orders_{level}") for level in range(len(groupings))),
+        *(F.count_if(f"first_{level}").alias(f"orders_{level}") for level in range(len(marks))),
     )
     rollup_level = F.grouping_id().cast("int")
-    orders = F.array(*(F.sum(f"orders_{level}") for level in range(len(groupings))))[rollup_level % len(groupings)]
+    orders = F.array(*(F.sum(f"orders_{level}") for level in range(len(marks))))[rollup_level % len(marks)]
     cube = subtotals.cube("year_month", "vendor", "product_type").agg(
         F.sum("line_count").alias("line_count"), orders.alias("order_count"), F.sum("units").alias("units"),
         total("revenue").alias("revenue"), total("margin").alias("margin"), rollup_level.alias("rollup_level"),
     )
     return cube.select("rollup_level", *cube.columns[:-1])
+
+
+def _starts_run(window: WindowSpec, *names: str) -> Column:
+    values = F.struct(*names)
+    return ~F.lag(values).over(window).eqNullSafe(values)

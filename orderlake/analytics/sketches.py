@@ -7,7 +7,7 @@ from orderlake.analytics.sales import without_gaps
 from orderlake.functions.times import year_month
 from orderlake.plans.star import order_day
 from orderlake.schemas import MONEY
-from orderlake.session import shuffle_partitions
+from orderlake.session import parallelism
 
 # 2^14 registers give a standard error of 0.8%.
 DISTINCT_LOG_REGISTERS = 14
@@ -60,7 +60,7 @@ def heavy_skus(lines: DataFrame) -> DataFrame:
 
 def _bounded_fan_in(rows: DataFrame) -> DataFrame:
     """Let each task scan many file splits, so the sketches to merge per group do not grow with the table."""
-    return rows.coalesce(shuffle_partitions(rows.sparkSession))
+    return rows.coalesce(parallelism(rows.sparkSession))
 
 
 def _hash_or_null(name: str) -> Column:

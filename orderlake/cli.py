@@ -149,7 +149,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("init", _init)
     command("dashboard", _dashboard)
-    command("compact", _compact).add_argument("--min-pending", type=int, default=1, help="skip tables with fewer writes")
+    command("compact", _compact).add_argument("--min-pending", type=int, default=1, help="fewest writes worth folding")
     build, restore = command("rebuild", _rebuild), command("restore", _restore)
 
     load = command("load", _load)

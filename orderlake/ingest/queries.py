@@ -15,6 +15,7 @@ from orderlake.ingest.events import is_authentic
 from orderlake.ingest.records import (
     check_records,
     extract_counts,
+    extracts_as_loads,
     is_valid,
     last_arrived,
     store_records,
@@ -26,8 +27,8 @@ from orderlake.ingest.webhook_orders import normalized_lines, normalized_orders
 from orderlake.operators.frames import union_all
 from orderlake.operators.split_window import SplitWindow
 from orderlake.schemas import COST_FEED, ENTITIES, raw_table_name
-from orderlake.session import concurrently, local_frame
-from orderlake.sources.api_pages import ARRIVAL_ORDER, extract_date, extract_dates, page_records, since_bookmarks
+from orderlake.session import concurrently
+from orderlake.sources.api_pages import ARRIVAL_ORDER, page_records, since_bookmarks
 from orderlake.sources.erp import changed_after
 from orderlake.sources.snapshot import Snapshot
 from orderlake.storage.archive import Archive
@@ -39,8 +40,9 @@ def scan_api_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every record on the landed pages, valid or not, numbered per entity in the order of arrival."""
     records = page_records(Snapshot(spark, folder).read("api_pages"))
     records = materialize(records.withColumn("payload", F.to_json("record")).drop("record", "fetched_at"))
-    arrival_no = SplitWindow(records, ARRIVAL_ORDER, partition_by="entity").row_number()
-    return records.select(*ARRIVAL_ORDER, "entity", arrival_no.alias("arrival_no"), "gid", "updated_at", "payload")
+    arrivals = SplitWindow(records, ARRIVAL_ORDER, partition_by="entity")
+    arrival_no = arrivals.row_number().alias("arrival_no")
+    return arrivals.select(*ARRIVAL_ORDER, "entity", arrival_no, "gid", "updated_at", "payload")
 
 
 def ordered_change_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,8 +57,8 @@ def ordered_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     )
     changes = materialize(records.unionByName(costs, allowMissingColumns=True))
     oldest_first = [F.isnull("updated_at"), "updated_at", F.isnull("source_key"), "source_key", *ARRIVAL_ORDER]
-    change_no = SplitWindow(changes, oldest_first, partition_by="entity").row_number()
-    return changes.select("entity", change_no.alias("change_no"), "source_key", "updated_at")
+    feeds = SplitWindow(changes, oldest_first, partition_by="entity")
+    return feeds.select("entity", feeds.row_number().alias("change_no"), "source_key", "updated_at")
 
 
 def validate_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,12 +89,8 @@ def dedup_last_wins(spark: SparkSession, folder: str) -> DataFrame:
 def archive_jsonl(spark: SparkSession, folder: str) -> DataFrame:
     """The archive's lines after each extract has been archived as a load of its own."""
     snapshot = Snapshot(spark, folder)
-    pages, archive = snapshot.read("api_pages"), Archive(spark, Scratch(spark).path("archive"))
-    numbered_dates = enumerate(extract_dates(pages), start=next_load_id(snapshot.read("meta_load_audit")))
-    loads = local_frame(spark, numbered_dates, "load_id bigint, load_date date")
-    records = valid_records(pages).withColumn("load_date", extract_date())
-    archive.write(last_arrived(records, "payload", per=("entity", "load_date")).join(loads, "load_date"))
-
+    archive = Archive(spark, Scratch(spark).path("archive"))
+    archive.write(extracts_as_loads(snapshot.read("api_pages"), next_load_id(snapshot.read("meta_load_audit"))))
     record = F.col("record")
     return archive.read().withColumn("record", F.parse_json("payload")).select(
         "entity", "load_date", text_at(record, "id").alias("gid"), "load_id",

@@ -2,12 +2,14 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
+from orderlake.functions.json_values import array_literal
 from orderlake.ingest.validation import reject_reason_by_entity
 from orderlake.operators.frames import with_costly_column
 from orderlake.operators.latest import latest_per_key
-from orderlake.session import shuffle_partitions
-from orderlake.sources.api_pages import ARRIVAL_ORDER, extract_date, page_records
+from orderlake.session import parallelism
+from orderlake.sources.api_pages import ARRIVAL_ORDER, extract_date, extract_dates, page_records
 from orderlake.storage.warehouse import Warehouse
 
 # monotonically_increasing_id keeps a row's position within its task in this many low bits.
@@ -54,10 +56,18 @@ def extract_counts(pages: DataFrame) -> DataFrame:
     )
 
 
+def extracts_as_loads(pages: DataFrame, first_load_id: int) -> DataFrame:
+    """What to archive if each extract is one load: its last valid record per id, with the load's date and id."""
+    extract_no = F.array_position(array_literal(extract_dates(pages), DateType()), F.col("load_date"))
+    records = valid_records(pages).withColumn("load_date", extract_date())
+    winners = last_arrived(records, "payload", per=("entity", "load_date"))
+    return winners.withColumn("load_id", extract_no + (first_load_id - 1))
+
+
 def store_rejects(warehouse: Warehouse, checked: DataFrame, load_id: int, label: str) -> None:
     """Append the invalid records to the rejects, under ids above all that batch loads have used so far."""
     table = warehouse.table("raw_rejects")
-    tasks = shuffle_partitions(warehouse.spark)
+    tasks = parallelism(warehouse.spark)
     first_id = table.read().agg(F.greatest(F.max("reject_id"), F.lit(0)) + 1).scalar()
     # Task t of n takes the ids t, t + n, t + 2n, ..., so tasks need not know of each other, even when rerun.
     position = F.monotonically_increasing_id() % (1 << _POSITION_BITS)

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from orderlake import demo
 from orderlake.errors import SourceError
-from orderlake.functions.times import start_of_day
+from orderlake.functions.times import iso_time, start_of_day
 from orderlake.ingest.events import processed
+from orderlake.ingest.records import extracts_as_loads
 from orderlake.jobs.batch_load import BatchLoader, LoadResult, published_load_id
 from orderlake.jobs.cost_sync import COST_MASTER, SyncResult, merge_cost_estimates, store_cost_changes, sync_costs
 from orderlake.jobs.dashboard import monthly_figures, orders_with_line_totals, write_chart
 from orderlake.jobs.rebuild import REBUILD_INPUTS, control_figures, rebuild, write_line_tables
 from orderlake.jobs.shared_orders import SharedOrders
+from orderlake.jobs.upkeep import restore_from_archive
 from orderlake.operators.frames import union_all
 from orderlake.plans.layouts import ORDER, as_text
 from orderlake.quality.constraints import measure_unique_keys
@@ -28,6 +30,7 @@ from orderlake.session import concurrently, local_frame
 from orderlake.sources.api_pages import extract_dates, page_records, pages_of_extract
 from orderlake.sources.snapshot import Snapshot
 from orderlake.storage.archive import Archive
+from orderlake.storage.control import next_load_id
 from orderlake.storage.scratch import Scratch
 from orderlake.storage.table import Table
 from orderlake.storage.warehouse import Warehouse
@@ -227,6 +230,20 @@ def all_sources_to_dashboard(spark: SparkSession, folder: str, today: date = dem
     return write_chart(warehouse, build, "monthly_figures", months)
 
 
+def archive_restore(spark: SparkSession, folder: str) -> DataFrame:
+    """Rehearse losing the raw layer: archive each extract, restore an empty warehouse, and return its records."""
+    snapshot = Snapshot(spark, folder)
+    warehouse = snapshot.branch()
+    archive = Archive(spark, f"{warehouse.root}/archive")
+    archive.write(extracts_as_loads(snapshot.read("api_pages"), next_load_id(snapshot.read("meta_load_audit"))))
+    restore_from_archive(warehouse, archive)
+    updated_at = iso_time(F.get_json_object("payload", "$.updatedAt")).alias("updated_at")
+    return union_all(
+        warehouse.raw_table(entity).read().select(F.lit(entity).alias("entity"), "gid", "load_id", updated_at)
+        for entity in ENTITIES
+    )
+
+
 def _loader(warehouse: Warehouse, today: date) -> BatchLoader:
     return BatchLoader(warehouse, Archive(warehouse.spark, f"{warehouse.root}/archive"), today)
 

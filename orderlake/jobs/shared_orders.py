@@ -4,41 +4,21 @@ In ``raw_orders`` the write that commits last wins. Here every write carries the
 delivered it, so the outcome does not depend on which job gets there first.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.ingest.events import processed
-from orderlake.ingest.records import valid_records
+from orderlake.ingest.versions import batch_versions, stored_versions, tie_breakers, webhook_versions
 from orderlake.operators.latest import latest_per_key, upsert
 from orderlake.schemas import INT, LONG, TEXT, TIME, TableSpec, columns
 from orderlake.storage.table import Table
 from orderlake.storage.warehouse import Warehouse
 
-# Where a version of an order can come from. At a tie the later one in this list wins.
-ORIGINS = ("stored", "batch", "webhook")
-
 _WRITES = TableSpec(
     columns(gid=TEXT, payload=TEXT, origin=TEXT, written_at=TIME, arrival=LONG, position=INT, write_count=LONG)
 )
 
 
-def stored_versions(raw_orders: DataFrame) -> DataFrame:
-    return _versions(raw_orders, "stored", "loaded_at", F.lit(0).cast(LONG), F.lit(0))
-
-
-def batch_versions(pages: DataFrame) -> DataFrame:
-    return _versions(valid_records(pages, "orders"), "batch", "fetched_at", F.col("page_id"), F.col("record_pos"))
-
-
-def webhook_versions(accepted: DataFrame) -> DataFrame:
-    return _versions(accepted, "webhook", "received_at", F.col("arrival_seq"), F.lit(0))
-
-
-def tie_breakers() -> list[Column]:
-    """What orders the versions of one moment: their origin, then their arrival."""
-    return [F.array_position(F.lit(list(ORIGINS)), F.col("origin")), F.col("arrival"), F.col("position")]
-
-
 class SharedOrders:
     """One order table, continuing the warehouse's raw orders, that both feeds may write at the same time."""
 
@@ -61,12 +41,6 @@ class SharedOrders:
         return upsert(stored, _last_writes(contested), ["gid"], written_ids)
 
 
-def _versions(rows: DataFrame, origin: str, clock: str, arrival: Column, position: Column) -> DataFrame:
-    return rows.withColumns(
-        {"origin": F.lit(origin), "written_at": F.col(clock), "arrival": arrival, "position": position}
-    )
-
-
 def _single_writes(versions: DataFrame) -> DataFrame:
     return versions.withColumn("write_count", F.lit(1).cast(LONG)).select(*_WRITES.schema.names)
 

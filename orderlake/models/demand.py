@@ -20,7 +20,8 @@ def forecast_demand(lines: DataFrame, products: DataFrame) -> DataFrame:
     ``lines`` carry ``processed_at``, and include a row with a null product for each order without lines.
     """
     per_product = lines.groupBy("product_gid", order_day().alias("day")).agg(F.sum("quantity").alias("units"))
-    typed = relative_to_cutoff(per_product, HORIZON_DAYS).join(products.where(F.col("product_type") != ""), "product_gid")
+    with_type = products.where(F.col("product_type") != "")
+    typed = relative_to_cutoff(per_product, HORIZON_DAYS).join(with_type, "product_gid")
     daily = materialize(typed.groupBy("product_type", "day", "day_no").agg(F.sum("units").alias("units")))
     history = daily.where(F.col("day_no") <= 0)
 

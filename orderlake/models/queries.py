@@ -39,4 +39,5 @@ def unit_cost_model(spark: SparkSession, folder: str) -> DataFrame:
     """A learned unit cost for every sold SKU, including those that the ERP lacks."""
     snapshot = Snapshot(spark, folder)
     products = snapshot.products("product_gid", "product_type", "vendor")
-    return predict_unit_costs(snapshot.lines("product_gid", "sku", "unit_price"), products, snapshot.read("raw_erp_costs"))
+    lines = snapshot.lines("product_gid", "sku", "unit_price")
+    return predict_unit_costs(lines, products, snapshot.read("raw_erp_costs"))

@@ -54,7 +54,7 @@ def _tastes(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
     in_turn = SplitWindow(
         purchases, ["first_bought_at", F.xxhash64("customer_gid", "product_gid"), "product_gid"], "customer_gid"
     )
-    steps = purchases.select("product_gid", in_turn.lag(F.col("product_gid")).alias("previous")).dropna()
+    steps = in_turn.select("product_gid", in_turn.lag(F.col("product_gid")).alias("previous")).dropna()
     both_ways = F.stack(F.lit(2), "product_gid", "previous", "previous", "product_gid").alias("a", "b")
     links = materialize(steps.select(both_ways).groupBy("a", "b").count())
     weighed = salted_join(links, buyers.withColumnRenamed("product_gid", "b"), "b", "inner", spread_by="a")
@@ -74,13 +74,14 @@ def _ranked_catalogue(purchases: DataFrame) -> DataFrame:
     )
     product_count, purchase_count = products.agg(F.count("*"), F.sum("buyers")).first()
     popular_first = [-F.col("buyers"), "product_gid"]
-    placed = materialize(products.withColumns({
-        "overall_place": SplitWindow(products, popular_first).row_number(),
-        "taste_place": SplitWindow(products, ["taste", *popular_first]).row_number() + product_count,
-    }))
-    totals = placed.groupBy("taste").agg(F.sum("buyers").alias("taste_buyers"), F.min("taste_place").alias("taste_start"))
+    overall, by_taste = SplitWindow(products, popular_first), SplitWindow(products, ["taste", *popular_first])
+    placed = materialize(overall.ranged(by_taste.ranged(products)).select(
+        "product_gid", "buyers", "taste", overall.row_number().alias("overall_place"),
+        (by_taste.row_number() + product_count).alias("taste_place"),
+    ))
+    totals = placed.groupBy("taste").agg(F.sum("buyers").alias("in_taste"), F.min("taste_place").alias("taste_start"))
     return materialize(salted_join(placed, totals, "taste", spread_by="product_gid").withColumns({
-        "taste_share": F.col("buyers") / F.col("taste_buyers"), "overall_share": F.col("buyers") / F.lit(purchase_count),
+        "taste_share": F.col("buyers") / F.col("in_taste"), "overall_share": F.col("buyers") / F.lit(purchase_count),
     }))
 
 
@@ -98,10 +99,12 @@ def _candidates(owned: DataFrame, catalogue: DataFrame, count: int) -> DataFrame
         "product_gid", "taste", "taste_share", "overall_share",
     )
     found = salted_join(wanted, listed, "place", "inner", spread_by="customer_gid").drop("place")
-    return found.dropDuplicates(["customer_gid", "product_gid"]).join(owned, ["customer_gid", "product_gid"], "left_anti")
+    pair = ["customer_gid", "product_gid"]
+    return found.dropDuplicates(pair).join(owned, pair, "left_anti")
 
 
 def _scored(candidates: DataFrame, owned: DataFrame) -> DataFrame:
     affinities = owned.groupBy("customer_gid", "taste").agg(F.count("*").alias("bought"))
     weighed = candidates.join(affinities, ["customer_gid", "taste"], "left").fillna(0, ["bought"])
-    return weighed.withColumn("score", F.col("bought") * F.col("taste_share") + POPULARITY_WEIGHT * F.col("overall_share"))
+    score = F.col("bought") * F.col("taste_share") + POPULARITY_WEIGHT * F.col("overall_share")
+    return weighed.withColumn("score", score)

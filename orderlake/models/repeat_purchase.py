@@ -34,7 +34,8 @@ def _examples(orders: DataFrame, horizon_days: int, training_periods: int) -> Da
     """Per customer and cutoff, in days from the real one: their history up to it and what they did next."""
     daily = orders.groupBy("customer_gid", order_day().alias("day")).agg(F.count("*").alias("orders"))
     cutoffs = F.lit([-period * horizon_days for period in range(training_periods + 1)])
-    days = relative_to_cutoff(daily, horizon_days).dropna(subset="customer_gid").withColumn("cutoff", F.explode(cutoffs))
+    identified = relative_to_cutoff(daily, horizon_days).dropna(subset="customer_gid")
+    days = identified.withColumn("cutoff", F.explode(cutoffs))
     age = F.col("cutoff") - F.col("day_no")
     return days.groupBy("customer_gid", "cutoff").agg(
         F.sum(F.when(age >= 0, F.col("orders"))).alias("orders_before"),

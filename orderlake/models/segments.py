@@ -19,9 +19,9 @@ def segment_customers(orders: DataFrame, segments: int = 5, seed: int = 1) -> Da
     activity = customer_activity(orders)
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES]
     scales = activity.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
-    if not any(deviation for _, deviation in scales):
+    if not any(spread for _, spread in scales):
         return activity.withColumn("segment", F.lit(0))
-    standardized = [(log - mean) / deviation if deviation else F.lit(0.0) for log, (mean, deviation) in zip(logs, scales)]
+    standardized = [(log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, scales)]
     points = activity.withColumn("features", array_to_vector(F.array(*standardized)))
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.frames import union_all
 from orderlake.operators.salted_join import HotKeys, salted_join
-from orderlake.session import shuffle_partitions
+from orderlake.session import parallelism
 from orderlake.storage.scratch import Scratch, materialize
 
 # Up to this size a basket's pairs are counted where its row lies, which is a constant amount of work per row.
@@ -41,7 +41,8 @@ class Baskets:
         homes = self._homes()
         paired = self._small.select("items").unionByName(self._visitors(homes).select(F.col("visitors").alias("items")))
         later_items = F.slice("items", F.col("position") + 2, F.size("items"))
-        pairs = paired.select("items", F.posexplode("items").alias("position", "a")).select("a", F.explode(later_items).alias("b"))
+        firsts = paired.select("items", F.posexplode("items").alias("position", "a"))
+        pairs = firsts.select("a", F.explode(later_items).alias("b"))
         seen = materialize(_counted(pairs, "a", "b").where(F.col("baskets") >= min_baskets - 1))
 
         housed = seen
@@ -103,7 +104,7 @@ class Baskets:
         visits = self._small.select(F.col("items").alias("visitors"), "items").unionByName(
             self._visitors(homes).join(self._large, "basket").select("visitors", "items")
         )
-        meetings = visits.select(F.explode("visitors").alias("item"), "items").select("item", F.explode("items").alias("other"))
+        meetings = visits.withColumn("item", F.explode("visitors")).select("item", F.explode("items").alias("other"))
         met = materialize(meetings.where(F.col("item") != F.col("other")).distinct())
         housed = salted_join(met, homes, "item", "inner", spread_by="other").withColumn("basket", F.col("home.basket"))
         housemates = _members(self._large).select("basket", F.col("item").alias("other"))
@@ -142,7 +143,7 @@ class Baskets:
     def _visitors(self, homes: DataFrame) -> DataFrame:
         """Per large basket, those of its items whose home is another one."""
         housed = salted_join(_members(self._large), homes, "item", "inner", spread_by="basket")
-        away = housed.where(F.col("basket") != F.col("home.basket")).repartition(shuffle_partitions(self._spark), "basket")
+        away = housed.where(F.col("basket") != F.col("home.basket")).repartition(parallelism(self._spark), "basket")
         return away.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("visitors"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.json_values import array_literal
 from orderlake.operators.frames import estimated_bytes, sample_of
 from orderlake.schemas import INT, LONG
-from orderlake.session import shuffle_partitions
+from orderlake.session import parallelism
 
 SAMPLES_PER_TASK = 200
 # A key is hot from half a task's fair share of rows on, and is split into pieces of a quarter of that share.
@@ -28,7 +28,7 @@ class HotKeys:
     @cached_property
     def pieces(self) -> dict[int, int]:
         """Into how many pieces to split each hot key, by its hash. About two keys per task can be hot at most."""
-        tasks = shuffle_partitions(self._rows.sparkSession)
+        tasks = parallelism(self._rows.sparkSession)
         sample, size = sample_of(self._rows.select(F.xxhash64(*self._key).alias("hash")), tasks * SAMPLES_PER_TASK)
         fair_share = size / tasks
         hot = sample.groupBy("hash").count().where(F.col("count") > max(1.0, fair_share * HOT_FROM_SHARE))

@@ -1,8 +1,9 @@
 """Window functions over groups that are too large for one task, up to a whole table."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from decimal import Decimal
+from itertools import count
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,38 +12,53 @@ from pyspark.sql.types import DataType
 
 from orderlake.functions.json_values import array_literal, to_exact_json
 from orderlake.operators.frames import sample_of
-from orderlake.session import shuffle_partitions
+from orderlake.session import parallelism
 
 RANGES_PER_TASK = 4
 MAX_RANGES = 20_000
 SAMPLES_PER_RANGE = 16
 
+_window_numbers = count()
+
 
 class SplitWindow:
-    """``Window.partitionBy(partition_by).orderBy(*order_by)`` with the same results and no hot task.
+    """``Window.partitionBy(partition_by).orderBy(*order_by)`` with the same results, one shuffle and no hot task.
 
     Sampled rows cut the sorted table into ranges of about equal size, whatever the sizes of its groups. An
     ordinary window runs inside each range. Only the group of a cut can continue in the next range, so one value
     per cut is enough to carry every result across. Cuts and carries are constants of the plan, bounded by
     ``MAX_RANGES``, and so a recomputed task puts every row where it was before.
 
-    ``rows`` is scanned a few times, by column, and must be stored or cheap. ``order_by`` sorts ascending with
-    nulls first and must be unique within a group. The columns returned may be selected from any frame that has
-    the same rows, such as ``rows`` after a left join to a dimension.
+        per_buyer = SplitWindow(orders, ["time", "id"], partition_by="buyer")
+        per_buyer.select("id", per_buyer.row_number().alias("number"))
+
+    ``rows`` is scanned a few times, by column, and must be stored. ``order_by`` sorts ascending with nulls first
+    and must be unique within a group.
     """
 
     def __init__(self, rows: DataFrame, order_by: Sequence[str | Column], partition_by: str | None = None):
         order = [F.col(column) if isinstance(column, str) else column for column in order_by]
-        self._rows = rows
         self._group = F.col(partition_by) if partition_by else F.lit(0)
         self._key = F.struct(self._group.alias("group"), *(c.alias(f"order_{i}") for i, c in enumerate(order)))
         keys = rows.select(self._key.alias("key"))
-        cuts = _choose_cuts(keys)
-        key_type = keys.schema["key"].dataType
+        cuts, key_type = _choose_cuts(keys), keys.schema["key"].dataType
+
+        self._range_name = f"_range_{next(_window_numbers)}"
+        self._cuts_below = _count_below(self._key, array_literal(cuts, key_type), len(cuts))
         self._cut_groups = [cut.get("group") for cut in cuts]
-        self._cuts = array_literal(cuts, key_type)
-        self._groups = array_literal(self._cut_groups, key_type["group"].dataType)
-        self._window = Window.partitionBy(self._group, self._range_no()).orderBy(*order)
+        self._group_by_cut = array_literal(self._cut_groups, key_type["group"].dataType)
+        # Range n runs from just above cut n - 1 through cut n.
+        self._upper_cut, self._lower_cut = F.col(self._range_name), F.col(self._range_name) - 1
+        self._window = Window.partitionBy(self._group, self._range_name).orderBy(*order)
+        self._rows = self.ranged(rows)
+
+    def select(self, *columns: str | Column) -> DataFrame:
+        """Select from the rows, using any number of this window's functions."""
+        return self._rows.select(*columns).drop(self._range_name)
+
+    def ranged(self, same_rows: DataFrame) -> DataFrame:
+        """Make the functions usable on another frame of the same rows, such as one after a join to a dimension."""
+        return same_rows.withColumn(self._range_name, self._cuts_below)
 
     def row_number(self) -> Column:
         """The row's position in its group, from 1, as a bigint."""
@@ -55,71 +71,59 @@ class SplitWindow:
 
     def lag(self, value: Column) -> Column:
         """The value in the group's previous row, null in its first."""
-        last_values, value_type = self._summarize_at_cuts(F.max_by(value, self._key), _upper_cut)
-        carried = self._carry(last_values, value_type, _lower_cut)
-        return self._nearest(F.lag(F.array(value)).over(self._window), carried)
+        last_values = self._summarize_beside(self._upper_cut, F.max_by(value, self._key))
+        return _unboxed_or(F.lag(F.array(value)).over(self._window), self._carried(self._lower_cut, *last_values))
 
     def lead(self, value: Column) -> Column:
         """The value in the group's next row, null in its last."""
-        first_values, value_type = self._summarize_at_cuts(F.min_by(value, self._key), _lower_cut)
-        carried = self._carry(first_values, value_type, _upper_cut)
-        return self._nearest(F.lead(F.array(value)).over(self._window), carried)
-
-    @staticmethod
-    def _nearest(boxed_neighbour: Column, carried: Column) -> Column:
-        """The box tells a neighbour whose value is null from having no neighbour in this range."""
-        return F.coalesce(boxed_neighbour, F.array(carried))[0]
+        first_values = self._summarize_beside(self._lower_cut, F.min_by(value, self._key))
+        return _unboxed_or(F.lead(F.array(value)).over(self._window), self._carried(self._upper_cut, *first_values))
 
     def _total_of_earlier_ranges(self, value: Column) -> Column:
-        subtotals, total_type = self._summarize_at_cuts(F.sum(value), _upper_cut)
+        subtotals, total_type = self._summarize_beside(self._upper_cut, F.sum(value))
         totals = []
         for cut_no, subtotal in enumerate(subtotals):
             continues = cut_no > 0 and self._cut_groups[cut_no] == self._cut_groups[cut_no - 1]
             totals.append((subtotal or 0) + (totals[-1] if continues else 0))
-        return F.coalesce(self._carry(totals, total_type, _lower_cut), F.lit(0))
-
-    def _range_no(self, then: Callable[[Column], Column] | None = None) -> Column:
-        """How many cuts lie below the row, found by binary search and optionally passed on to ``then``."""
-        strides = [1 << bit for bit in range(len(self._cut_groups).bit_length(), -1, -1)]
-
-        def advance(below: Column, stride: Column) -> Column:
-            return F.when(F.get(self._cuts, below + stride - 1) < self._key, below + stride).otherwise(below)
-
-        return F.aggregate(F.lit(strides), F.lit(0), advance, then)
-
-    def _in_group_of(self, cut_no: Column) -> Column:
-        return F.get(self._groups, cut_no).eqNullSafe(self._group)
-
-    def _summarize_at_cuts(self, summary: Column, side: Callable[[Column], Column]) -> tuple[list[Any], DataType]:
-        """Per cut, an aggregate over the rows of its group in the range that has the cut on the given side."""
-        at_cuts = self._rows.withColumn("_cut_no", side(self._range_no())).where(self._in_group_of(F.col("_cut_no")))
-        summaries = at_cuts.groupBy("_cut_no").agg(summary.alias("summary"))
-        found = dict(summaries.select("_cut_no", to_exact_json(F.struct("summary"))).collect())
-        values = [_from_json(found.get(cut_no, "{}")).get("summary") for cut_no in range(len(self._cut_groups))]
+        return F.coalesce(self._carried(self._lower_cut, totals, total_type), F.lit(0))
+
+    def _summarize_beside(self, cut_no: Column, summary: Column) -> tuple[list[Any], DataType]:
+        """Per cut, an aggregate over those rows of its group that have it as the given end of their range."""
+        at_cuts = self._rows.where(self._in_group_of(cut_no)).groupBy(cut_no.alias("cut_no"))
+        summaries = at_cuts.agg(summary.alias("summary"))
+        found = dict(summaries.select("cut_no", to_exact_json(F.struct("summary"))).collect())
+        values = [_from_json(found.get(number, "{}")).get("summary") for number in range(len(self._cut_groups))]
         return values, summaries.schema["summary"].dataType
 
-    def _carry(self, values: list[Any], value_type: DataType, side: Callable[[Column], Column]) -> Column:
-        """The value of the cut on the given side of the row's range, if the row belongs to that cut's group."""
-        by_cut = array_literal(values, value_type)
-        return self._range_no(lambda no: F.when(self._in_group_of(side(no)), F.get(by_cut, side(no))))
-
-
-def _upper_cut(range_no: Column) -> Column:
-    return range_no
+    def _carried(self, cut_no: Column, values: list[Any], value_type: DataType) -> Column:
+        """The cut's value if the row belongs to the cut's group, else null."""
+        return F.when(self._in_group_of(cut_no), F.get(array_literal(values, value_type), cut_no))
 
-
-def _lower_cut(range_no: Column) -> Column:
-    return range_no - 1
+    def _in_group_of(self, cut_no: Column) -> Column:
+        return F.get(self._group_by_cut, cut_no).eqNullSafe(self._group)
 
 
 def _choose_cuts(keys: DataFrame) -> list[dict]:
     """Ascending keys, each of which ends a range. They affect only the balance of the work, never its result."""
-    ranges = min(RANGES_PER_TASK * shuffle_partitions(keys.sparkSession), MAX_RANGES)
-    size = ranges * SAMPLES_PER_RANGE
+    size = min(RANGES_PER_TASK * parallelism(keys.sparkSession), MAX_RANGES) * SAMPLES_PER_RANGE
     sample, _ = sample_of(keys, size)
     ascending = sample.orderBy("key").limit(2 * size).select(to_exact_json(F.col("key"))).collect()
     return [_from_json(row[0]) for row in ascending[SAMPLES_PER_RANGE - 1::SAMPLES_PER_RANGE]]
 
 
+def _count_below(key: Column, ascending: Column, length: int) -> Column:
+    """How many elements of a sorted array are less than the key, by binary search."""
+    def advance(below: Column, stride: Column) -> Column:
+        return F.when(F.get(ascending, below + stride - 1) < key, below + stride).otherwise(below)
+
+    strides = [1 << bit for bit in range(length.bit_length(), -1, -1)]
+    return F.aggregate(F.lit(strides), F.lit(0), advance)
+
+
+def _unboxed_or(boxed_neighbour: Column, carried: Column) -> Column:
+    """The box tells a neighbour whose value is null from having no neighbour in this range."""
+    return F.coalesce(boxed_neighbour, F.array(carried))[0]
+
+
 def _from_json(text: str) -> dict:
     return json.loads(text, parse_float=Decimal)

@@ -33,7 +33,7 @@ def stg_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, folder: str, today: date = demo.TODAY) -> DataFrame:
     """The calendar that covers all orders and the month ahead."""
-    return star.dim_date(stg_orders(spark, folder), today)
+    return star.dim_date(Snapshot(spark, folder).orders("processed_at"), today)
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:

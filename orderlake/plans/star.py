@@ -38,7 +38,8 @@ def line_margin() -> Column:
 
 def with_surrogate_key(rows: DataFrame, kind: str) -> DataFrame:
     """Put ``<kind>_key`` in front: the row's position, from 1, by ``<kind>_gid`` as text."""
-    return rows.select(SplitWindow(rows, [f"{kind}_gid"]).row_number().alias(f"{kind}_key"), "*")
+    by_id = SplitWindow(rows, [f"{kind}_gid"])
+    return by_id.select(by_id.row_number().alias(f"{kind}_key"), "*")
 
 
 def known_ids(raw: DataFrame, kind: str) -> DataFrame:
@@ -83,12 +84,15 @@ def fact_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
     Guests and unknown customers get no key. All guests share one sequence; each unknown customer has their own.
     """
+    per_customer, overall = concurrently(orders.sparkSession, [
+        lambda: SplitWindow(orders, ORDER_OF_SALE, partition_by="customer_gid"),
+        lambda: SplitWindow(orders, ORDER_OF_SALE),
+    ])
     sequence, running_revenue = concurrently(orders.sparkSession, [
-        lambda: SplitWindow(orders, ORDER_OF_SALE, partition_by="customer_gid").row_number(),
-        lambda: SplitWindow(orders, ORDER_OF_SALE).running_sum(F.col("total_amount")),
+        per_customer.row_number, lambda: overall.running_sum(F.col("total_amount")),
     ])
     keyed = salted_join(orders, customers.select("customer_gid", "customer_key"), "customer_gid", spread_by="order_gid")
-    return keyed.select(
+    return overall.ranged(per_customer.ranged(keyed)).select(
         "order_gid", "order_name", "processed_at", order_day().alias("date_key"), "customer_key", "currency",
         "subtotal_amount", "total_amount", sequence.alias("customer_order_seq"),
         running_revenue.cast(MONEY_TOTAL).alias("running_revenue"),

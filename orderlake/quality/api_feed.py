@@ -1,15 +1,20 @@
-"""Reports on the landed API pages: lost pages, drifting fields, and orders that would break the rebuild."""
+"""Reports on the API pages: lost pages, drifting fields, skipped changes, and orders that would break the rebuild."""
+
+from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from orderlake.functions.json_values import json_type, object_fields
+from orderlake.functions.times import iso_time
 from orderlake.ingest.records import valid_records
-from orderlake.operators.frames import with_costly_column
+from orderlake.operators.frames import union_all, with_costly_column
 from orderlake.plans.layouts import ORDER, as_text
+from orderlake.quality.gates import Tables
 from orderlake.schemas import INT, MONEY
-from orderlake.sources.api_pages import ARRIVAL_ORDER, extract_date, page_content, page_records
+from orderlake.sources.api_pages import ARRIVAL_ORDER, extract_date, is_due, page_content, page_records
 from orderlake.storage.scratch import materialize
 
 
@@ -85,6 +90,21 @@ def blocking_problems(pages: DataFrame) -> DataFrame:
     return found.where(F.col("occurrences") > 0).select(*ARRIVAL_ORDER, "problem", "order_gid", "occurrences")
 
 
+def skipped_changes(pages: DataFrame, raw_by_entity: Tables, bookmarks: Mapping[str, datetime]) -> DataFrame:
+    """Ids that an incremental load skips as old although the raw layer lacks them or holds something older.
+
+    Backdated changes and records that were mended after a reject end up here. Only a full load brings them in.
+    """
+    offered = valid_records(pages).groupBy("entity", "gid").agg(F.max("updated_at").alias("updated_at"))
+    skipped = materialize(offered.where(~is_due(bookmarks)))
+    stored_at = iso_time(F.get_json_object("payload", "$.updatedAt")).alias("stored_updated_at")
+    stored = union_all(
+        rows.select(F.lit(entity).alias("entity"), "gid", stored_at) for entity, rows in raw_by_entity.items()
+    )
+    is_news = F.coalesce(F.col("updated_at") > F.col("stored_updated_at"), F.lit(True))
+    return skipped.join(stored, ["entity", "gid"], "left").where(is_news)
+
+
 def _count_unreadable(texts: Column, number_type: DataType) -> Column:
     return F.size(F.filter(texts, lambda text: text.isNotNull() & text.try_cast(number_type).isNull()))
 

@@ -6,7 +6,8 @@ An unreadable total counts as null here: these reports are what one runs to find
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.jobs.shared_orders import batch_versions, stored_versions, tie_breakers, webhook_versions
+from orderlake.ingest.events import is_authentic, lacks_event_id
+from orderlake.ingest.versions import batch_versions, stored_versions, tie_breakers, webhook_versions
 from orderlake.operators.frames import union_all
 from orderlake.operators.latest import latest_per_key
 from orderlake.operators.split_window import SplitWindow
@@ -23,7 +24,7 @@ def version_history(raw_orders: DataFrame, pages: DataFrame, accepted: DataFrame
         latest_per_key(sightings, ["order_gid", "updated_at"], tie_breakers(), sighting_count=F.count("*"))
     )
     in_time = SplitWindow(versions, ["updated_at"], partition_by="order_gid")
-    return versions.select(
+    return in_time.select(
         "order_gid", in_time.row_number().alias("version_no"), F.col("updated_at").alias("valid_from"),
         in_time.lead(F.col("updated_at")).alias("valid_to"), "origin", "total_amount", "line_count", "sighting_count",
     )
@@ -33,7 +34,8 @@ def compare_feeds(pages: DataFrame, accepted: DataFrame) -> DataFrame:
     """Per order, how the last version from the API relates to the last one from the webhooks."""
     def last_version(versions: DataFrame, name: str) -> DataFrame:
         last = latest_per_key(_summaries(versions).drop("origin"), ["order_gid"], ["arrival", "position"])
-        return last.select("order_gid", F.struct("updated_at", "total_amount", "customer_gid", "line_count").alias(name))
+        compared = F.struct("updated_at", "total_amount", "customer_gid", "line_count")
+        return last.select("order_gid", compared.alias(name))
 
     api, webhook = F.col("api"), F.col("webhook")
     verdict = (
@@ -62,12 +64,26 @@ def find_stale_overwrites(raw_orders: DataFrame, accepted: DataFrame) -> DataFra
     # A stored version has no arrival, and so comes first.
     writes = deliveries.unionByName(materialize(stored), allowMissingColumns=True)
     in_turn = SplitWindow(writes, ["arrival_seq"], partition_by="order_gid")
-    return writes.select(
+    return in_turn.select(
         "arrival_seq", "order_gid", "updated_at", in_turn.lag(F.col("updated_at")).alias("replaced_updated_at"),
         in_turn.lead(F.col("arrival_seq")).isNull().alias("still_current"),
     ).where(F.col("updated_at") < F.col("replaced_updated_at"))
 
 
+def differing_redeliveries(deliveries: DataFrame, secret: str) -> DataFrame:
+    """Event ids that were signed for more than one body. The stream drops all but the first as redeliveries."""
+    identified = deliveries.where(is_authentic(deliveries, secret) & ~lacks_event_id())
+    bodies = identified.groupBy("event_id", F.sha2("body", 256)).agg(
+        F.count("*").alias("deliveries"), F.min("arrival_seq").alias("first_seq")
+    )
+    return bodies.groupBy("event_id").agg(
+        F.min("first_seq").alias("first_seq"),
+        F.sum("deliveries").alias("delivery_count"),
+        F.count("*").alias("body_count"),
+        (F.sum("deliveries") - F.min_by("deliveries", "first_seq")).alias("differing_deliveries"),
+    ).where(F.col("body_count") > 1)
+
+
 def order_fact_changes(raw_orders: DataFrame, incoming: DataFrame) -> DataFrame:
     """The order-fact rows that loading the valid page records in ``incoming`` would add or change.
 
@@ -90,7 +106,7 @@ def order_fact_changes(raw_orders: DataFrame, incoming: DataFrame) -> DataFrame:
 
     old, new = F.col("old"), F.col("new")
     differs = ~old.eqNullSafe(new)
-    states = versions.select("order_gid", state("before").alias("old"), state("after").alias("new")).where(differs)
+    states = per_customer.select("order_gid", state("before").alias("old"), state("after").alias("new")).where(differs)
     orders = states.groupBy("order_gid").agg(F.max(old).alias("old"), F.max(new).alias("new")).where(differs)
     return orders.select(
         "order_gid", F.when(old.isNull(), "inserted").otherwise("updated").alias("change_kind"),

@@ -1,5 +1,6 @@
 """Checks and operational reports over a snapshot folder."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,11 @@ from orderlake.ingest.events import accepted_deliveries
 from orderlake.ingest.records import valid_records
 from orderlake.jobs.rebuild import REBUILD_INPUTS, write_build
 from orderlake.operators.frames import union_all
-from orderlake.plans.layouts import ORDER
+from orderlake.plans.layouts import CUSTOMER, ORDER
 from orderlake.plans.star import dim_date, order_day
 from orderlake.quality import api_feed, order_versions, store_reports
 from orderlake.quality.constraints import column_domains, key_profile, link_profile
-from orderlake.quality.gates import enforce, measure_gates
+from orderlake.quality.gates import GATES, Gate, enforce, measure_gates
 from orderlake.schemas import COST_FEED, ENTITIES, FAILED, STORED_TABLES, SUCCESS, raw_table_name
 from orderlake.session import local_frame
 from orderlake.sources.api_pages import since_bookmarks
@@ -24,13 +25,14 @@ from orderlake.storage.control import AuditEntry
 from orderlake.storage.scratch import materialize
 
 
-def quality_gate_report(spark: SparkSession, folder: str, today: date = demo.TODAY) -> DataFrame:
+def quality_gate_report(spark: SparkSession, folder: str, today: date = demo.TODAY,
+                        gates: Mapping[str, Gate] = GATES) -> DataFrame:
     """Build the star schema, publish it only if every gate passes, and report each gate's violations."""
     warehouse = Snapshot(spark, folder).branch(*REBUILD_INPUTS)
     audit = AuditEntry.open(warehouse)
     build = write_build(warehouse, today, "gated")
     try:
-        violations = enforce(measure_gates(build.tables()))
+        violations = enforce(measure_gates(build.tables(), gates))
     except QualityError as error:
         violations = error.violations
         audit.close(FAILED, error=str(error))
@@ -51,7 +53,7 @@ def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Null and repeated ids among the stored records and lines, and among the valid incoming ones."""
     snapshot = Snapshot(spark, folder)
     origins = {
-        "stored": {entity: snapshot.read(raw_table_name(entity)) for entity in ENTITIES},
+        "stored": _raw_by_entity(snapshot),
         "incoming": {entity: valid_records(snapshot.read("api_pages"), entity) for entity in ENTITIES},
     }
     keys = {}
@@ -137,11 +139,28 @@ def erp_sync_drift(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def bookmark_blind_spots(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid page records that are news to the raw layer but lie before their bookmark, so that loads skip them."""
+    snapshot = Snapshot(spark, folder)
+    return api_feed.skipped_changes(snapshot.read("api_pages"), _raw_by_entity(snapshot), snapshot.bookmarks())
+
+
+def redelivery_conflicts(spark: SparkSession, folder: str, secret: str = demo.SIGNING_SECRET) -> DataFrame:
+    """Event ids that came again with another body, whose change the ledger therefore swallows."""
+    return order_versions.differing_redeliveries(Snapshot(spark, folder).read("webhook_deliveries"), secret)
+
+
+def order_count_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose order count at the shop differs from the number of their stored orders."""
+    snapshot = Snapshot(spark, folder)
+    customers = CUSTOMER.records(snapshot.read("raw_customers"), "customer_gid", "orders_count")
+    return store_reports.miscounted_customers(customers, snapshot.orders("customer_gid"))
+
+
 def reject_triage(spark: SparkSession, folder: str) -> DataFrame:
     """Stored rejects grouped by cause, with how many of the refused records have been loaded since."""
     snapshot = Snapshot(spark, folder)
-    raw_by_entity = {entity: snapshot.read(raw_table_name(entity)) for entity in ENTITIES}
-    return store_reports.triage_rejects(snapshot.read("raw_rejects"), raw_by_entity)
+    return store_reports.triage_rejects(snapshot.read("raw_rejects"), _raw_by_entity(snapshot))
 
 
 def load_health(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,5 +174,9 @@ def latest_activity(spark: SparkSession, folder: str) -> DataFrame:
     return store_reports.recent_activity(snapshot.read("meta_load_audit"), snapshot.read("meta_webhook_events"))
 
 
+def _raw_by_entity(snapshot: Snapshot) -> dict[str, DataFrame]:
+    return {entity: snapshot.read(raw_table_name(entity)) for entity in ENTITIES}
+
+
 def _accepted(snapshot: Snapshot, secret: str) -> DataFrame:
     return accepted_deliveries(snapshot.read("webhook_deliveries"), snapshot.read("meta_webhook_events"), secret)

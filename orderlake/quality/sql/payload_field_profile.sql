@@ -3,7 +3,8 @@ WITH objects AS (
     SELECT entity, fetched_at, record, count(*) OVER (PARTITION BY entity) AS records
     FROM page_records WHERE json_type(record) = 'OBJECT'
 ), fields AS (
-    SELECT entity, fetched_at, records, unnest(json_keys(record)) AS field_name, unnest(json_type(record, '$.*')) AS kind
+    SELECT entity, fetched_at, records,
+           unnest(json_keys(record)) AS field_name, unnest(json_type(record, '$.*')) AS kind
     FROM objects
 )
 SELECT entity, field_name,

@@ -30,6 +30,14 @@ def unreconciled_orders(raw_orders: DataFrame) -> DataFrame:
     )
 
 
+def miscounted_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Customers for whom the shop counts more or fewer orders than are stored, which is how lost orders show."""
+    stored = orders.groupBy("customer_gid").agg(F.count("*").alias("stored_orders"))
+    counted = customers.select("customer_gid", "orders_count").join(stored, "customer_gid", "left")
+    missing = F.col("orders_count") - F.col("stored_orders")
+    return counted.fillna(0, ["stored_orders"]).withColumn("missing_orders", missing).where(missing != 0)
+
+
 def cost_drift(erp_costs: DataFrame, stored_costs: DataFrame, bookmark: datetime | None) -> DataFrame:
     """SKUs that differ from the ERP in ways that an incremental sync never sees: deletions and backdated changes."""
     def side(costs: DataFrame, name: str) -> DataFrame:
@@ -40,7 +48,8 @@ def cost_drift(erp_costs: DataFrame, stored_costs: DataFrame, bookmark: datetime
     differing = side(erp_costs, "erp").join(side(stored_costs, "stored"), "sku", "full").where(~erp.eqNullSafe(stored))
     return differing.join(changed_after(erp_costs, bookmark), "sku", "left_anti").select(
         "sku", drift.alias("drift"),
-        *(F.col(name)[value].alias(f"{name}_{value}") for name in ("erp", "stored") for value in ("unit_cost", "on_hand")),
+        erp["unit_cost"].alias("erp_unit_cost"), erp["on_hand"].alias("erp_on_hand"),
+        stored["unit_cost"].alias("stored_unit_cost"), stored["on_hand"].alias("stored_on_hand"),
     )
 
 

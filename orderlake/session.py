@@ -38,9 +38,11 @@ def start_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return configure(builder.getOrCreate())
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks the session spreads a shuffle over. Samples and fan-outs are sized from it."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks the session spreads a stage over. Samples and fan-outs are sized from it."""
+    before_coalescing = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(before_coalescing or spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:

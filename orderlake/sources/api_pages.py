@@ -40,12 +40,16 @@ def page_records(pages: DataFrame, entity: str | None = None) -> DataFrame:
     return records.withColumns({"gid": string_at(record, "id"), "updated_at": iso_time(text_at(record, "updatedAt"))})
 
 
-def since_bookmarks(records: DataFrame, bookmarks: Mapping[str, datetime]) -> DataFrame:
-    """Records changed on or after their entity's bookmark. Those without a time stay, to be rejected later."""
+def is_due(bookmarks: Mapping[str, datetime]) -> Column:
+    """Whether a record changed on or after its entity's bookmark. One without a time is due, to be rejected."""
+    own_bookmark = F.lit(None).cast("timestamp")
     for entity, bookmark in bookmarks.items():
-        is_due = F.coalesce(F.col("updated_at") >= F.lit(bookmark), F.lit(True))
-        records = records.where((F.col("entity") != entity) | is_due)
-    return records
+        own_bookmark = F.when(F.col("entity") == entity, bookmark).otherwise(own_bookmark)
+    return F.coalesce(F.col("updated_at") >= own_bookmark, F.lit(True))
+
+
+def since_bookmarks(records: DataFrame, bookmarks: Mapping[str, datetime]) -> DataFrame:
+    return records.where(is_due(bookmarks))
 
 
 def extract_date() -> Column:

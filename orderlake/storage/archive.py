@@ -30,7 +30,9 @@ class Archive:
         """
         archived = local_frame(self._spark, map(_place, self._finished_folders()), _PLACE_TYPES)
         attempt = new_token()
-        lines = records.join(archived, _PLACE, "left_anti").select(*_PLACE, F.lit(attempt).alias("attempt"), "payload")
+        # One row per load and entity, whatever their size. Shuffling the records by it would put a load in one task.
+        fresh = records.join(F.broadcast(archived), _PLACE, "left_anti")
+        lines = fresh.select(*_PLACE, F.lit(attempt).alias("attempt"), "payload")
         lines.write.mode("append").partitionBy(*_PLACE, "attempt").text(self.root)
         self._finished.touch(attempt)
 

@@ -48,7 +48,8 @@ def webhook_ingest_restart(spark: SparkSession, folder: str, secret: str = demo.
         warehouse.read("raw_orders"), "order_gid", "load_id", "extracted_at", "updated_at", "total_amount",
         "customer_gid", items=("line_item_gid",), numbers=as_text,
     )
-    return orders.withColumnRenamed("total_amount", "total_text").withColumn("line_count", F.size("items")).drop("items")
+    counted = orders.withColumn("line_count", F.size("items")).drop("items")
+    return counted.withColumnRenamed("total_amount", "total_text")
 
 
 def stream_event_ledger(spark: SparkSession, folder: str, secret: str = demo.SIGNING_SECRET) -> DataFrame:

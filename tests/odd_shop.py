@@ -135,7 +135,7 @@ def _pages() -> list[tuple]:
     ]
     whole_page = json.dumps({"data": {"orders": edges([order(399)])}})
     return [
-        page(1, "products", [product(1, time=april, title="Renamed"), product(50), product(51, status=1)], "2026-04-08"),
+        page(1, "products", [product(1, time=april, title="New"), product(50), product(51, status=1)], "2026-04-08"),
         page(2, "customers", [customer(50, time="2020-01-01T00:00:00Z"), customer(51, displayName=7)], "2026-04-08",
              end_cursor="c1", more=True),
         page(4, "orders", invalid_orders, "2026-04-08", end_cursor="a", more=True),
@@ -149,7 +149,7 @@ def _pages() -> list[tuple]:
         page(13, "customers", [], "2026-05-10"),
         page(15, "orders", mended + edits, "2026-05-10T23:59:59.999999", cursor="lost", end_cursor="", more=True),
         page(16, "orders", '{"data": {"orders": {"edges": [3, {}, null]}}}', "2026-05-10"),
-        page(20, "orders", [order(400, time=f"2026-06-01T10:{n % 7:02d}:00Z") for n in range(30)], "2026-06-01T10:00:00"),
+        page(20, "orders", [order(400, time=f"2026-06-01T10:0{n % 7}:00Z") for n in range(30)], "2026-06-01T10:00:00"),
         page(21, "orders", [order(340, lines=[line(330)], time=june)], "2026-06-01T10:00:00"),
     ]
 
@@ -172,7 +172,8 @@ def _deliveries(rng: random.Random) -> list[tuple]:
         flat_order(513, customer={"locale": "de"}), flat_order(514, updated_at="yesterday"),
         flat_order(515, customer={}), without(flat_order(516), "customer", "line_items"),
         flat_order(517, admin_graphql_api_id=gid("Order", 7), time="2020-01-01T00:00:00Z"),
-        flat_order(518, line_items=[{"quantity": "two", "sku": "SKU-2"}], total="N/A"), flat_order(518, line_items=items),
+        flat_order(518, line_items=[{"quantity": "two", "sku": "SKU-2"}], total="N/A"),
+        flat_order(518, line_items=items),
     ]
     bodies = unparseable + parseable
     deliveries = [delivery(3 * seq, each) for seq, each in enumerate(bodies)]
@@ -184,7 +185,8 @@ def _deliveries(rng: random.Random) -> list[tuple]:
     ]
     for seq in range(200, 380):
         number = rng.choice([400, rng.randint(1, 12), rng.randint(600, 612)])
-        changed = at("2026-06-01T10:00:00") + timedelta(hours=rng.choice([0, 0, 12, 24, 36]), microseconds=rng.randint(0, 1))
+        delay = timedelta(hours=rng.choice([0, 0, 12, 24, 36]), microseconds=rng.randint(0, 1))
+        changed = at("2026-06-01T10:00:00") + delay
         received = at("2026-06-01T10:00:00") + timedelta(minutes=5 * rng.randint(0, 110))
         lines = [{"id": 10**9 + seq * 10 + n, "sku": f"SKU-{rng.randint(1, 6)}", "quantity": n} for n in range(seq % 4)]
         deliveries.append(delivery(

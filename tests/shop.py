@@ -59,7 +59,9 @@ def order(number, buyer=1, lines=None, total="10.00", time=JUNE_1, **fields) ->
 
 
 def product(number, skus=(), time=JUNE_1, **fields) -> dict:
-    variants = [{"id": gid("ProductVariant", f"{number}0{i}"), "sku": sku, "price": "19.995"} for i, sku in enumerate(skus)]
+    variants = [
+        {"id": gid("ProductVariant", f"{number}0{i}"), "sku": sku, "price": "19.995"} for i, sku in enumerate(skus)
+    ]
     return {
         "id": gid("Product", number), "title": f"Product {number}", "status": "ACTIVE", "vendor": "Acme",
         "productType": "Kitchen", "createdAt": time, "updatedAt": time, "variants": edges(variants), **fields,
@@ -81,7 +83,8 @@ def raw(record: dict, load_id=1, loaded_at="2026-04-01") -> tuple:
     return record["id"], json.dumps(record), load_id, at(loaded_at), at(loaded_at)
 
 
-def page(page_id: int, entity: str, records, fetched_at="2026-06-10", cursor=None, end_cursor=None, more=False) -> tuple:
+def page(page_id: int, entity: str, records, fetched_at="2026-06-10", cursor=None, end_cursor=None,
+         more=False) -> tuple:
     """A landed page. Text in place of the records is taken as the whole body."""
     content = {**edges(records), "pageInfo": {"hasNextPage": more, "endCursor": end_cursor}}
     body = records if isinstance(records, str) else json.dumps({"data": {entity: content}}, indent=page_id % 2 or None)

@@ -19,10 +19,14 @@ def shop(request, spark, large_table_spark, data_dir, tmp_path_factory):
     if request.param == "ordinary":
         return spark, str(data_dir / "sf0.001")
     rng = random.Random(5)
-    small = [[rng.choice([0, 0, None, rng.randint(1, 6), rng.randint(1, 150)]) for _ in range(n % 7)] for n in range(200)]
+    small = [
+        [rng.choice([0, 0, None, rng.randint(1, 6), rng.randint(1, 150)]) for _ in range(n % 7)] for n in range(200)
+    ]
     large = [[0, 1, 2, 3, *rng.sample(range(150), SMALL_BASKET + n // 2 * 5)] for n in range(7)]
     baskets = [*small, *large, large[0], list(range(500, 560)), [700]]
-    orders = [order(n, lines=[line(f"{n}-{i}", item) for i, item in enumerate(items)]) for n, items in enumerate(baskets)]
+    orders = [
+        order(n, lines=[line(f"{n}-{i}", item) for i, item in enumerate(items)]) for n, items in enumerate(baskets)
+    ]
     return large_table_spark, write_snapshot(tmp_path_factory.mktemp("baskets"), raw_orders=map(raw, orders))
 
 
@@ -53,7 +57,9 @@ def test_bundles(shop, baskets):
                 yield from grow([*bundle, item], remaining)
 
     orders = len(read_rows(shop[1], "raw_orders"))
-    expected = sorted((",".join(bundle), len(bundle), n, n / orders) for bundle, n in grow([], baskets) if len(bundle) > 1)
+    expected = sorted(
+        (",".join(bundle), len(bundle), n, n / orders) for bundle, n in grow([], baskets) if len(bundle) > 1
+    )
     assert max(size for _, size, _, _ in expected) >= 3
     assert rows_of(queries.frequent_bundles(*shop)) == expected
 

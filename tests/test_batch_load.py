@@ -116,6 +116,7 @@ def test_a_fault_is_audited_and_raised(spark, warehouse, loader):
     with pytest.raises(LoadFailedError) as failure:
         loader.attempt(faulty)
     assert failure.value.result.totals == RowCounts(1, 1, 0) and statuses_meanwhile == [("RUNNING",)]
-    assert rows_of(warehouse.read("meta_load_audit"), "status", "rows_loaded", "error_text") == [("FAILED", 1, "out of room")]
+    audit = warehouse.read("meta_load_audit")
+    assert rows_of(audit, "status", "rows_loaded", "error_text") == [("FAILED", 1, "out of room")]
     assert warehouse.read("raw_customers").count() == 1
     assert warehouse.read("meta_watermarks").isEmpty() and warehouse.published() is None

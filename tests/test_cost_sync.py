@@ -25,7 +25,8 @@ def test_a_sync_takes_only_later_changes_and_an_empty_one_writes_nothing(spark,
     assert sync_costs(warehouse, later)[:2] == (0, at("2026-06-03"))
     assert sorted(Path(warehouse.root).rglob("*")) == files
     assert rows_of(warehouse.read("raw_erp_costs"), "sku", "unit_cost") == [("A", Decimal(9)), ("BB", Decimal(-2))]
-    assert read_bookmarks(warehouse.read("meta_watermarks")) == {"orders": at("2026-01-01"), "erp_costs": at("2026-06-03")}
+    bookmarks = read_bookmarks(warehouse.read("meta_watermarks"))
+    assert bookmarks == {"orders": at("2026-01-01"), "erp_costs": at("2026-06-03")}
     assert warehouse.read("meta_load_audit").isEmpty()
 
 

@@ -15,11 +15,13 @@ from tests.shop import at, rows_of, sign
 
 
 def evaluate(spark, expression, texts) -> dict:
-    return dict(rows_of(local_frame(spark, [(text,) for text in texts], "text string").select("text", expression.alias("value"))))
+    rows = local_frame(spark, [(text,) for text in texts], "text string")
+    return dict(rows_of(rows.withColumn("value", expression)))
 
 
 def test_only_strict_json_parses(spark):
-    loose = ["", "{", "{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": 01}', '{"a": 1} x', '{"a": 1}]', '{"a": 1},"b":2', "1,2"]
+    loose = ["", "{", "{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": 01}', '{"a": 1} x', '{"a": 1}]', '{"a": 1},"b":2',
+             "1,2"]
     expected = {' {"a": [1]}\n': '{"a":[1]}', "null": "null", '"x"': '"x"', **dict.fromkeys(loose)}
     assert evaluate(spark, F.to_json(parse_strict(F.col("text"))), expected) == expected
 

@@ -62,7 +62,8 @@ def test_a_webhook_order_becomes_the_record_that_the_api_would_send(spark):
 
 
 def test_numbers_pass_through_as_written(spark):
-    body = b'{"id": 999999999999999999, "total_price": 24.50, "line_items": [{"quantity": 2.0, "price": 1E2, "product_id": 0}]}'
+    body = b"""{"id": 999999999999999999, "total_price": 24.50,
+                "line_items": [{"quantity": 2.0, "price": 1E2, "product_id": 0}]}"""
     deliveries = frame(spark, "webhook_deliveries", [delivery(1, body)])
     normalized = normalized_orders(deliveries).first()
     assert (normalized.order_gid, normalized.total_text) == (gid("Order", "9" * 18), "24.50")

@@ -32,10 +32,12 @@ def altered(folder, target, **tables):
 
 def with_another_future(folder, target, days):
     """The shop with one huge order, on its last day, in place of the orders of its last ``days``."""
-    dated = [(at(json.loads(row["payload"])["processedAt"]), tuple(row.values())) for row in read_rows(folder, "raw_orders")]
+    stored = read_rows(folder, "raw_orders")
+    dated = [(at(json.loads(row["payload"])["processedAt"]), tuple(row.values())) for row in stored]
     last = max(time for time, _ in dated)
     past = [row for time, row in dated if (last.date() - time.date()).days >= days]
-    return altered(folder, target, raw_orders=[*past, raw(order("new", 2, [line(1, 3, quantity=9999)], time=last.isoformat()))])
+    huge = order("new", 2, [line(1, 3, quantity=9999)], time=last.isoformat())
+    return altered(folder, target, raw_orders=[*past, raw(huge)])
 
 
 def assert_nearly_equal(first, second):
@@ -54,9 +56,10 @@ def test_segments_are_tight(spark, ordinary):
 
 @pytest.mark.parametrize("totals", [["5", "5"], ["5", "5", "-9"]])
 def test_equal_customers_share_a_segment_even_if_there_are_few(spark, tmp_path, totals):
-    folder = write_snapshot(tmp_path, raw_orders=[raw(order(n, buyer=n, total=total)) for n, total in enumerate(totals)])
+    folder = write_snapshot(tmp_path, raw_orders=[raw(order(n, n, total=total)) for n, total in enumerate(totals)])
     segments = rows_of(queries.customer_segments(spark, folder), "revenue", "segment")
-    assert len(segments) == len(totals) and len(set(segments)) == len({segment for _, segment in segments}) == len(set(totals))
+    assert len(segments) == len(totals)
+    assert len(set(segments)) == len({segment for _, segment in segments}) == len(set(totals))
 
 
 def test_repeat_purchases_are_ranked_well_and_calibrated(spark, ordinary):
@@ -82,7 +85,8 @@ def test_repeat_purchases_are_predicted_from_the_past_alone(spark, odd, tmp_path
 
 def test_the_demand_forecast_beats_the_flat_baseline(spark, data_dir):
     days = queries.demand_forecast(spark, str(data_dir / "sf0.1")).toPandas()
-    error, baseline_error = ((days[name] - days.actual_units).abs().sum() for name in ("forecast_units", "baseline_units"))
+    error = (days.forecast_units - days.actual_units).abs().sum()
+    baseline_error = (days.baseline_units - days.actual_units).abs().sum()
     assert error <= 0.95 * baseline_error
 
 
@@ -147,7 +151,10 @@ def test_a_customer_who_owns_nearly_everything_gets_the_rest(large_table_spark,
     def buying(buyer, items, time="2025-01-01T00:00:00Z"):
         return raw(order(f"{buyer}-{time}", buyer, [line(f"{buyer}-{item}", item) for item in items], time=time))
 
-    orders = [buying(1, range(30)), buying(2, [*range(28), 404]), buying(None, [31]), buying(2, [28, 32], "2026-01-01T00:00:00Z")]
+    orders = [
+        buying(1, range(30)), buying(2, [*range(28), 404]), buying(None, [31]),
+        buying(2, [28, 32], "2026-01-01T00:00:00Z"),
+    ]
     folder = write_snapshot(tmp_path, raw_orders=orders, raw_products=[raw(product(n)) for n in range(40)])
     assert rows_of(queries.product_recommendations(large_table_spark, folder), "customer_gid", "product_gid") == [
         (gid("Customer", 2), gid("Product", 28)), (gid("Customer", 2), gid("Product", 29)),

@@ -14,6 +14,7 @@ from orderlake.operators.latest import latest_per_key, upsert, write_actions
 from orderlake.operators.salted_join import salted_join
 from orderlake.operators.split_window import SplitWindow
 from orderlake.session import configure, local_frame
+from orderlake.storage.scratch import materialize
 from tests.shop import at, rows_of
 
 
@@ -36,7 +37,7 @@ def skewed(cluster):
          rng.choice([None, Decimal(rng.randint(-999, 9999)) / 100]))
         for number in range(6000)
     ]
-    return local_frame(cluster, rows, "id bigint, key string, time timestamp, amount decimal(12,2)")
+    return materialize(local_frame(cluster, rows, "id bigint, key string, time timestamp, amount decimal(12,2)"))
 
 
 def busiest_task_share(rows) -> float:
@@ -48,8 +49,9 @@ def busiest_task_share(rows) -> float:
 def test_split_window_equals_a_plain_window(skewed, partition_by):
     split = SplitWindow(skewed, ["time", "id"], partition_by)
     plain = Window.partitionBy(partition_by or F.lit(0)).orderBy("time", "id")
-    actual = skewed.select(
-        "id", split.row_number(), split.running_sum(F.col("amount")), split.lag(F.col("amount")), split.lead(F.col("time"))
+    actual = split.select(
+        "id", split.row_number(), split.running_sum(F.col("amount")),
+        split.lag(F.col("amount")), split.lead(F.col("time")),
     )
     expected = skewed.select(
         "id", F.row_number().over(plain), F.coalesce(F.sum("amount").over(plain), F.lit(0)),
@@ -59,15 +61,18 @@ def test_split_window_equals_a_plain_window(skewed, partition_by):
 
 
 @pytest.mark.parametrize("partition_by", [None, "key"])
-def test_split_window_spreads_a_hot_group(skewed, partition_by):
-    numbered = skewed.withColumn("number", SplitWindow(skewed, ["time", "id"], partition_by).row_number())
+def test_split_window_spreads_a_hot_group_in_one_shuffle(skewed, partition_by, capsys):
+    split = SplitWindow(skewed, ["time", "id"], partition_by)
+    numbered = split.select(split.row_number().alias("number"), split.lead(F.col("id")).alias("next"))
     assert busiest_task_share(numbered) < 0.2
+    numbered.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
 
 
 @pytest.mark.parametrize("size", [0, 1, 16, 17])
 def test_split_window_numbers_tiny_tables(spark, size):
-    rows = spark.range(size)
-    numbered = rows.withColumn("number", SplitWindow(rows, [-F.col("id")]).row_number())
+    descending = SplitWindow(spark.range(size), [-F.col("id")])
+    numbered = descending.select("*", descending.row_number().alias("number"))
     assert rows_of(numbered) == [(number, size - number) for number in range(size)]
 
 
@@ -91,7 +96,8 @@ def test_salted_join_spreads_skew_on_the_other_side(cluster, skewed):
 
 
 def test_the_latest_row_wins_whole(spark):
-    rows = local_frame(spark, [("a", 1, "old"), ("a", 2, None), (None, None, "only")], "key string, seq int, value string")
+    versions = [("a", 1, "old"), ("a", 2, None), (None, None, "only")]
+    rows = local_frame(spark, versions, "key string, seq int, value string")
     latest = latest_per_key(rows, ["key"], ["seq"], versions=F.count("*"))
     assert rows_of(latest) == [(None, None, "only", 1), ("a", 2, None, 2)]
 

@@ -40,7 +40,8 @@ def test_per_record_work_needs_neither_a_shuffle_nor_python(spark, folder, plan_
     assert not re.search("Exchange|Python|Pandas", plan_of(query(spark, folder)))
 
 
-@pytest.mark.parametrize("query", [analytics.margin_summary, analytics.sku_cost_estimates, analytics.daily_revenue_trend,
+@pytest.mark.parametrize("query", [analytics.margin_summary, analytics.sku_cost_estimates, analytics.sales_kpis,
+                                   analytics.daily_revenue_trend, analytics.margin_restatement,
                                    analytics.customer_cohorts, quality.check_revenue_reconciles])
 def test_each_order_is_parsed_once_and_only_for_the_fields_used(spark, folder, plan_of, query):
     plan = plan_of(query(spark, folder))

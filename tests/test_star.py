@@ -69,10 +69,10 @@ def test_dashboard(built):
 def test_one_error_names_every_broken_gate_and_key(built):
     tables = built.published().tables()
     tables["fact_orders"] = tables["fact_orders"].where(F.col("order_name") != "#10")
-    tables["fact_order_items"] = tables["fact_order_items"].withColumn("line_revenue", F.col("line_revenue") - D("0.01"))
+    tables["fact_order_items"] = tables["fact_order_items"].withColumn("line_revenue", F.expr("line_revenue - 0.01"))
     tables["dim_product"] = tables["dim_product"].withColumn("product_gid", F.lit("same"))
     tables["dim_customer"] = tables["dim_customer"].unionAll(tables["dim_customer"])
-    gates = {**GATES, "no_losses": lambda star_tables: count_rows(star_tables["fact_order_items"].where("line_margin < 0"))}
+    gates = {**GATES, "no_losses": lambda build: count_rows(build["fact_order_items"].where("line_margin < 0"))}
     with pytest.raises(QualityError, match="no_losses = 1") as failure:
         enforce(measure_gates(tables, gates), measure_unique_keys(tables), measure_foreign_keys(tables))
     assert {name: count for name, count in failure.value.violations.items() if count} == {
@@ -96,7 +96,7 @@ def test_a_failed_rebuild_leaves_the_published_one(spark, built):
     assert built.published().build_id == published and built.published().read("fact_orders").count() == 4
 
 
-@pytest.mark.parametrize("line_list", [[{"node": line(None)}], [{"node": line(1)}, {"node": line(1)}], [{"node": line(1)}, 5]])
+@pytest.mark.parametrize("line_list", [[{"node": line(None)}], [{"node": line(1)}] * 2, [{"node": line(1)}, 5]])
 def test_staging_refuses_null_and_repeated_line_ids(spark, tmp_path, line_list):
     folder = write_snapshot(tmp_path, raw_orders=[raw(order(1, lineItems={"edges": line_list}))])
     with pytest.raises(QualityError, match="line_item_gid"):

@@ -28,7 +28,8 @@ def pairs(spark):
 
 
 def failing(rows):
-    return rows.repartition(2).withColumn(rows.columns[-1], F.raise_error("the disk is on fire").cast(rows.schema[-1].dataType))
+    last = rows.schema[-1]
+    return rows.repartition(2).withColumn(last.name, F.raise_error("the disk is on fire").cast(last.dataType))
 
 
 def test_the_last_write_wins_and_earlier_reads_stay_as_they_were(table, pairs):
