@@ -99,8 +99,7 @@ def _candidates(owned: DataFrame, catalogue: DataFrame, count: int) -> DataFrame
         "product_gid", "taste", "taste_share", "overall_share",
     )
     found = salted_join(wanted, listed, "place", "inner", spread_by="customer_gid").drop("place")
-    pair = ["customer_gid", "product_gid"]
-    return found.dropDuplicates(pair).join(owned, pair, "left_anti")
+    return found.distinct().join(owned, ["customer_gid", "product_gid"], "left_anti")
 
 
 def _scored(candidates: DataFrame, owned: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from orderlake.functions.json_values import array_literal, to_exact_json
-from orderlake.operators.frames import sample_of
+from orderlake.operators.frames import sample_of, with_costly_column
 from orderlake.session import parallelism
 
 RANGES_PER_TASK = 4
@@ -41,12 +41,12 @@ class SplitWindow:
         self._group = F.col(partition_by) if partition_by else F.lit(0)
         self._key = F.struct(self._group.alias("group"), *(c.alias(f"order_{i}") for i, c in enumerate(order)))
         keys = rows.select(self._key.alias("key"))
-        cuts, key_type = _choose_cuts(keys), keys.schema["key"].dataType
+        self._key_type = keys.schema["key"].dataType
+        self._cuts = _choose_cuts(keys)
+        self._cut_groups = [cut.get("group") for cut in self._cuts]
+        self._group_by_cut = array_literal(self._cut_groups, self._key_type["group"].dataType)
 
         self._range_name = f"_range_{next(_window_numbers)}"
-        self._cuts_below = _count_below(self._key, array_literal(cuts, key_type), len(cuts))
-        self._cut_groups = [cut.get("group") for cut in cuts]
-        self._group_by_cut = array_literal(self._cut_groups, key_type["group"].dataType)
         # Range n runs from just above cut n - 1 through cut n.
         self._upper_cut, self._lower_cut = F.col(self._range_name), F.col(self._range_name) - 1
         self._window = Window.partitionBy(self._group, self._range_name).orderBy(*order)
@@ -58,7 +58,14 @@ class SplitWindow:
 
     def ranged(self, same_rows: DataFrame) -> DataFrame:
         """Make the functions usable on another frame of the same rows, such as one after a join to a dimension."""
-        return same_rows.withColumn(self._range_name, self._cuts_below)
+        # A binary search with one projection per bit of the range number, which keeps it in generated code.
+        name, range_no = self._range_name, F.col(self._range_name)
+        rows = same_rows.withColumns({"_key": self._key, name: F.lit(0)})
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            pivots = array_literal(self._cuts[2**bit - 1::2 ** (bit + 1)], self._key_type)
+            is_above = F.when(F.get(pivots, range_no) < F.col("_key"), 1).otherwise(0)
+            rows = rows.withColumn(name, range_no * 2 + is_above)
+        return with_costly_column(rows.drop("_key"), name, range_no)
 
     def row_number(self) -> Column:
         """The row's position in its group, from 1, as a bigint."""
@@ -111,15 +118,6 @@ def _choose_cuts(keys: DataFrame) -> list[dict]:
     return [_from_json(row[0]) for row in ascending[SAMPLES_PER_RANGE - 1::SAMPLES_PER_RANGE]]
 
 
-def _count_below(key: Column, ascending: Column, length: int) -> Column:
-    """How many elements of a sorted array are less than the key, by binary search."""
-    def advance(below: Column, stride: Column) -> Column:
-        return F.when(F.get(ascending, below + stride - 1) < key, below + stride).otherwise(below)
-
-    strides = [1 << bit for bit in range(length.bit_length(), -1, -1)]
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
-
-
 def _unboxed_or(boxed_neighbour: Column, carried: Column) -> Column:
     """The box tells a neighbour whose value is null from having no neighbour in this range."""
     return F.coalesce(boxed_neighbour, F.array(carried))[0]
