@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import date, datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from orderlake.ingest.records import check_records, is_valid, store_records, sto
 from orderlake.jobs.rebuild import rebuild
 from orderlake.quality.gates import GATES, Gate
 from orderlake.schemas import ENTITIES, FAILED, SUCCESS
-from orderlake.session import concurrently
+from orderlake.session import concurrently, outcomes_of
 from orderlake.sources.api_pages import since_bookmarks
 from orderlake.storage.archive import Archive
 from orderlake.storage.control import AuditEntry, move_bookmarks, read_bookmarks
@@ -105,13 +106,14 @@ class BatchLoader:
 
     def _load_and_publish(self, source: RecordSource, full: bool, load_date: date, result: LoadResult) -> None:
         bookmarks = {} if full else read_bookmarks(self.warehouse.read("meta_watermarks"))
-        newest_changes = {}
-        for entity in ENTITIES:
-            with Scratch(self.warehouse.spark) as scratch:
-                checked = scratch.materialize(check_records(since_bookmarks(source(entity), bookmarks)).drop("record"))
-                counts, newest_changes[entity] = _summarize(checked)
+        spark, newest_changes = self.warehouse.spark, {}
+        with Scratch(spark) as scratch:
+            # The entities are read side by side but stored in turn, up to the first one that could not be read.
+            readings = outcomes_of(spark, [partial(_extract, source, each, bookmarks, scratch) for each in ENTITIES])
+            for entity, reading in zip(ENTITIES, readings):
+                checked, counts, newest_changes[entity] = reading.result()
                 self._store(entity, checked, counts, result.load_id, load_date)
-            result.counts[entity] = counts
+                result.counts[entity] = counts
         rebuild(self.warehouse, self.today, label=f"{_BUILD_LABEL_PREFIX}{result.load_id}", gates=self.gates)
         move_bookmarks(self.warehouse, newest_changes)
 
@@ -136,12 +138,14 @@ def published_load_id(warehouse: Warehouse) -> int | None:
     return None
 
 
-def _summarize(checked: DataFrame) -> tuple[RowCounts, datetime | None]:
-    """An entity's counts, and the latest change among its valid records, superseded ones included."""
+def _extract(source: RecordSource, entity: str, bookmarks: Mapping[str, datetime],
+             scratch: Scratch) -> tuple[DataFrame, RowCounts, datetime | None]:
+    """An entity's due records, checked and stored; their counts; and the latest change among all valid ones."""
+    checked = scratch.materialize(check_records(since_bookmarks(source(entity), bookmarks)).drop("record"))
     *counts, newest = checked.agg(
         F.count("*"),
         F.count_distinct(F.when(is_valid(), F.col("gid"))),
         F.count("reason"),
         F.unix_micros(F.max(F.when(is_valid(), F.col("updated_at")))),
     ).first()
-    return RowCounts(*counts), from_micros(newest)
+    return checked, RowCounts(*counts), from_micros(newest)

@@ -41,13 +41,19 @@ def sync_costs(warehouse: Warehouse, erp_costs: DataFrame) -> SyncResult:
 
 
 def store_cost_changes(warehouse: Warehouse, erp_costs: DataFrame) -> SyncResult:
-    """The first step of a sync. Its figures come from the rows written, as the ERP keeps changing meanwhile."""
+    """The first step of a sync. Its figures come from the rows written, as the ERP keeps changing meanwhile.
+
+    Changes made after the read began are left for the next sync. One that a late slice happened to see would
+    otherwise move the bookmark past others that an early slice missed.
+    """
     bookmark = read_bookmarks(warehouse.read("meta_watermarks")).get(COST_FEED)
-    changes = changed_after(erp_costs, bookmark).withColumn("loaded_at", F.current_timestamp())
-    if changes.isEmpty():
-        return SyncResult(0, bookmark, changes.select("sku").where(F.lit(False)))
-    written = warehouse.table("raw_erp_costs").write(changes, f"sync-{new_token()}")
-    row_count, newest = written.agg(F.count("*"), F.unix_micros(F.max("erp_updated_at"))).first()
+    changes, changed_at = changed_after(erp_costs, bookmark), F.unix_micros("erp_updated_at")
+    newest_at_start = changes.agg(F.max(changed_at)).first()[0]
+    settled = changes.where(changed_at <= F.lit(newest_at_start)).withColumn("loaded_at", F.current_timestamp())
+    if newest_at_start is None:
+        return SyncResult(0, bookmark, settled.select("sku"))
+    written = warehouse.table("raw_erp_costs").write(settled, f"sync-{new_token()}")
+    row_count, newest = written.agg(F.count("*"), F.max(changed_at)).first()
     return SyncResult(row_count, from_micros(newest) or bookmark, written.select("sku"))
 
 

@@ -68,13 +68,13 @@ def write_order_tables(build: Build, raw_orders: DataFrame, raw_customers: DataF
         staged = build.write("stg_customers", staging.stg_customers(raw_customers))
         return build.write("dim_customer", star.dim_customer(staged))
 
-    def write_orders() -> DataFrame:
-        staged = build.write("stg_orders", staging.stg_orders(raw_orders))
-        build.write("dim_date", star.dim_date(staged, today))
-        return staged
-
-    orders, customers = concurrently(raw_orders.sparkSession, [write_orders, write_customers])
-    build.write("fact_orders", star.fact_orders(orders, customers))
+    orders, customers = concurrently(raw_orders.sparkSession, [
+        lambda: build.write("stg_orders", staging.stg_orders(raw_orders)), write_customers,
+    ])
+    concurrently(raw_orders.sparkSession, [
+        lambda: build.write("fact_orders", star.fact_orders(orders, customers)),
+        lambda: build.write("dim_date", star.dim_date(orders, today)),
+    ])
 
 
 @naming_unreadable_numbers()

@@ -33,6 +33,8 @@ def on_every_core(documents: DataFrame) -> DataFrame:
 
     JSON compresses so well that one file split can hold many seconds of parsing.
     """
+    if documents.isStreaming:
+        return documents
     cores = documents.sparkSession.sparkContext.defaultParallelism
     is_small = _SPREAD_FROM_BYTES < estimated_bytes(documents) < cores * _SPREAD_UP_TO_BYTES_PER_CORE
     if is_small and 0 < len(documents.inputFiles()) < cores:

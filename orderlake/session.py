@@ -1,7 +1,7 @@
 """Session settings, and two helpers that every job shares."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import Any
 
 import pyarrow as pa
@@ -45,11 +45,15 @@ def parallelism(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
-    """Submit independent Spark actions side by side, wait for all, and return their results in order."""
+def outcomes_of(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Future]:
+    """Submit independent Spark actions side by side and wait until each one has succeeded or failed."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in futures]
+        return [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+
+
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
+    """The results of independent Spark actions, run side by side. The first error is raised once all have ended."""
+    return [outcome.result() for outcome in outcomes_of(spark, actions)]
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

@@ -18,7 +18,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, uri: str):
         self.uri = uri
-        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._to_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self.path = self._to_path(uri)
         self.file_system = self.path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -34,5 +35,11 @@ class Folder:
 
     def entries(self, depth: int = 1) -> list[str]:
         """The sorted relative paths of everything that lies exactly ``depth`` levels down."""
-        found = self.file_system.globStatus(self._to_path(self.path, "/".join("*" * depth))) or []
-        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
+        found = self.file_system.globStatus(self._to_path(self.path, "/".join("*" * depth)))
+        if found is None:
+            return []
+        # One string for the whole listing, as fetching thousands of entries one by one takes seconds.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        next_path = f",{self.file_system.getUri().getScheme()}:"
+        return sorted("/".join(path.split("/")[-depth:]) for path in listing.split(next_path) if path)

@@ -45,6 +45,9 @@ class Table:
     def read(self) -> DataFrame:
         return self._read(self._log.read())
 
+    def is_unwritten(self) -> bool:
+        return not self._log.read()
+
     def has(self, label: str) -> bool:
         return self._committed_write(label) is not None
 
@@ -71,6 +74,14 @@ class Table:
             self._read(commits).write.parquet(self._folder(write_id))
             self._log.add(ALL_ROWS, write_id, after=commits)
 
+    def superseded(self) -> list[str]:
+        """The folders and markers that new reads no longer use, for whoever is in charge of freeing storage."""
+        commits = self._log.read()
+        current = max((place for place, commit in enumerate(commits) if commit.kind == ALL_ROWS), default=0)
+        # The marker just before a compaction stays: it may be all that tells a repeated micro-batch that it is done.
+        markers = map(self._log.marker_uri, commits[:max(current - 1, 0)])
+        return [*(self._folder(commit.write_id) for commit in commits[:current]), *markers]
+
     def follow(self, source: "Table", transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Bring this table up to date with ``transform(source)`` and read it, transforming only what is new.
 

@@ -92,6 +92,9 @@ def test_a_self_compacting_table_keeps_its_labels(spark, tmp_path, pairs, monkey
     for label in "xyzx":
         table.write(pairs(a=1), label)
     assert (table.read().count(), table.pending_changes()) == (3, 0)
+    superseded = table.superseded()
+    assert [Path(path).is_dir() for path in superseded if Path(path).exists()] == [True] * 3 + [False] * 2
+    assert not any(path in file for path in superseded for file in table.read().inputFiles())
 
 
 def test_a_follower_transforms_only_new_rows(spark, tmp_path, table, pairs):
