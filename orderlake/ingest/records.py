@@ -10,6 +10,7 @@ from orderlake.operators.frames import with_costly_column
 from orderlake.operators.latest import latest_per_key
 from orderlake.session import parallelism
 from orderlake.sources.api_pages import ARRIVAL_ORDER, extract_date, extract_dates, page_records
+from orderlake.storage.scratch import materialize
 from orderlake.storage.warehouse import Warehouse
 
 # monotonically_increasing_id keeps a row's position within its task in this many low bits.
@@ -61,7 +62,7 @@ def extracts_as_loads(pages: DataFrame, first_load_id: int) -> DataFrame:
     extract_no = F.array_position(array_literal(extract_dates(pages), DateType()), F.col("load_date"))
     records = valid_records(pages).withColumn("load_date", extract_date())
     winners = last_arrived(records, "payload", per=("entity", "load_date"))
-    return winners.withColumn("load_id", extract_no + (first_load_id - 1))
+    return materialize(winners.withColumn("load_id", extract_no + (first_load_id - 1)))
 
 
 def store_rejects(warehouse: Warehouse, checked: DataFrame, load_id: int, label: str) -> None:

@@ -25,10 +25,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
         components = renamings.pop()
         for renaming in reversed(renamings):
-            later = components.select(F.col("node").alias("name"), F.col("name").alias("final_name"))
+            later = scratch.materialize(components.toDF("name", "final_name"))
             joined = salted_join(renaming, later, "name", spread_by="node")
-            components = scratch.materialize(joined.select("node", F.coalesce("final_name", "name").alias("name")))
-        return materialize(components.withColumnRenamed("name", "component"))
+            components = joined.select("node", F.coalesce("final_name", "name"))
+        return materialize(components.toDF("node", "component"))
 
 
 def _distinct_edges(links: DataFrame, one_end: str, other_end: str) -> DataFrame:

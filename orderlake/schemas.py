@@ -41,6 +41,12 @@ class TableSpec:
     schema: T.StructType
     key: tuple[str, ...] = ()
     allowed_values: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
+    looked_up_by: tuple[str, ...] = ()
+
+    @property
+    def lookup_columns(self) -> tuple[str, ...]:
+        """The columns that the table is joined on, which are its key unless ``looked_up_by`` names others."""
+        return self.looked_up_by or self.key
 
 
 RAW_RECORDS = TableSpec(columns(gid=TEXT, payload=TEXT, load_id=LONG, extracted_at=TIME, loaded_at=TIME), ("gid",))
@@ -62,6 +68,7 @@ STORED_TABLES = {
         columns(event_id=TEXT, topic=TEXT, gid=TEXT, hmac_valid=T.BooleanType(), status=TEXT, received_at=TIME,
                 optional=("topic", "gid", "hmac_valid")),
         allowed_values={"status": ("received", "processed", "rejected")},
+        looked_up_by=("event_id",),
     ),
     "meta_load_audit": TableSpec(
         columns(load_id=LONG, started_at=TIME, finished_at=TIME, status=TEXT, rows_extracted=LONG,

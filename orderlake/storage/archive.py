@@ -10,46 +10,44 @@ from orderlake.storage.files import Folder, new_token
 
 _PLACE = ["entity", "load_date", "load_id"]
 _PLACE_TYPES = "entity string, load_date date, load_id bigint"
+_FOLDER = "entity={}/load_date={}/load_id={}/attempt={}"
 
 
 class Archive:
     """UTF-8 files with one record per line, under ``entity=/load_date=/load_id=/attempt=`` below any URI.
 
-    An attempt counts once a marker says that it finished, so the files of a crashed write are never read.
+    A folder counts once a marker says that it is finished, so the files of a crashed attempt are never read.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root.rstrip("/")
         self._spark = spark
-        self._finished = Folder(spark, f"{self.root}/_finished")
+        self._markers = Folder(spark, f"{self.root}/_finished")
 
     def write(self, records: DataFrame) -> None:
-        """Archive each single-line ``payload`` by its ``entity``, ``load_date`` and ``load_id``.
+        """Archive the single-line ``payload`` of stored records by their ``entity``, ``load_date`` and ``load_id``.
 
         What a load has already archived for an entity stays as it is, and no records make no folder.
         """
-        archived = local_frame(self._spark, map(_place, self._finished_folders()), _PLACE_TYPES)
+        place = F.concat_ws(".", *_PLACE)
+        archived = {".".join(parts[:-1]) for parts in self._finished()}
+        new_places = {row[0] for row in records.select(place).distinct().collect()} - archived
+        if not new_places:
+            return
         attempt = new_token()
-        # One row per load and entity, whatever their size. Shuffling the records by it would put a load in one task.
-        fresh = records.join(F.broadcast(archived), _PLACE, "left_anti")
-        lines = fresh.select(*_PLACE, F.lit(attempt).alias("attempt"), "payload")
+        lines = records.where(place.isin(new_places)).select(*_PLACE, F.lit(attempt).alias("attempt"), "payload")
         lines.write.mode("append").partitionBy(*_PLACE, "attempt").text(self.root)
-        self._finished.touch(attempt)
+        for finished in new_places:
+            self._markers.touch(f"{finished}.{attempt}")
 
     def read(self) -> DataFrame:
         """Every archived line as ``entity, load_date, load_id, payload``. Filters on the first three skip folders."""
-        paths = [f"{self.root}/{folder}" for folder in self._finished_folders()]
+        paths = [f"{self.root}/{_FOLDER.format(*parts)}" for parts in self._finished()]
         if not paths:
             return local_frame(self._spark, [], f"{_PLACE_TYPES}, payload string")
         reader = self._spark.read.schema(f"payload string, {_PLACE_TYPES}, attempt string")
         return reader.option("basePath", self.root).text(paths).select(*_PLACE, "payload")
 
-    def _finished_folders(self) -> list[str]:
-        finished = set(self._finished.entries())
-        folders = Folder(self._spark, self.root).entries(depth=len(_PLACE) + 1)
-        return [folder for folder in folders if folder.rpartition("/attempt=")[2] in finished]
-
-
-def _place(folder: str) -> tuple[str, date, int]:
-    entity, load_date, load_id, _ = (part.partition("=")[2] for part in folder.split("/"))
-    return entity, date.fromisoformat(load_date), int(load_id)
+    def _finished(self) -> list[list[str]]:
+        """The entity, date, load id and attempt of every finished folder."""
+        return [name.rsplit(".", 3) for name in self._markers.names()]

@@ -1,0 +1,45 @@
+"""Bucketed Parquet folders, which join on their bucket columns without being shuffled.
+
+Spark knows buckets only through its catalog, so each folder is declared there as an external table, under a name
+derived from its path, by whichever application needs it. No metastore is required.
+"""
+
+import hashlib
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from orderlake.operators.frames import estimated_bytes
+
+BUCKET_BYTES = 256 * 1024 * 1024
+# The default of spark.sql.sources.bucketing.maxBuckets.
+MAX_BUCKETS = 100_000
+# With fewer buckets than this, a join gains less from skipping its shuffle than it loses in parallelism.
+MIN_BUCKETS = 16
+
+
+def bucket_count(stored_rows: DataFrame) -> int:
+    """How many buckets suit the rows, or 0 if they are too few to be worth bucketing."""
+    count = min(estimated_bytes(stored_rows) // BUCKET_BYTES, MAX_BUCKETS)
+    return count if count >= MIN_BUCKETS else 0
+
+
+def write_bucketed(rows: DataFrame, path: str, count: int, by: Sequence[str]) -> None:
+    """Write one sorted file per bucket to a new folder."""
+    writer = rows.repartition(count, *by).write.format("parquet").bucketBy(count, *by).sortBy(*by)
+    writer.option("path", path).saveAsTable(_table_name(path))
+
+
+def read_bucketed(spark: SparkSession, path: str, schema: StructType, count: int, by: Sequence[str]) -> DataFrame:
+    columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {_table_name(path)} ({columns}) USING parquet "
+        f"CLUSTERED BY ({', '.join(by)}) INTO {count} BUCKETS LOCATION :path",
+        args={"path": path},
+    )
+    return spark.table(_table_name(path))
+
+
+def _table_name(path: str) -> str:
+    return f"orderlake_{hashlib.sha256(path.encode()).hexdigest()[:24]}"

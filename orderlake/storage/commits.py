@@ -18,10 +18,6 @@ class Commit(NamedTuple):
     kind: str
     write_id: str
 
-    @property
-    def marker(self) -> str:
-        return f"{self.number:012d}.{self.kind}.{self.write_id}"
-
 
 def new_write_id(label: str) -> str:
     """A folder name for one attempt at the work that ``label`` names, such as ``load-7``."""
@@ -40,14 +36,11 @@ class CommitLog:
 
     def read(self) -> list[Commit]:
         """All commits, oldest first."""
-        names = (name.split(".", 2) for name in self._folder.entries())
+        names = (name.split(".", 2) for name in self._folder.names())
         return sorted(Commit(int(number), kind, write_id) for number, kind, write_id in names)
 
     def add(self, kind: str, write_id: str, after: list[Commit] | None = None) -> None:
         """Commit a write as the newest one, or as the one that directly follows the commits in ``after``."""
         earlier = self.read() if after is None else after
         number = earlier[-1].number + 1 if earlier else 1
-        self._folder.touch(Commit(number, kind, write_id).marker)
-
-    def marker_uri(self, commit: Commit) -> str:
-        return f"{self._folder.uri}/{commit.marker}"
+        self._folder.touch(f"{number:012d}.{kind}.{write_id}")

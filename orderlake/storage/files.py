@@ -17,11 +17,11 @@ class Folder:
     """A folder on the cluster's storage, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, uri: str):
-        self.uri = uri
         self._jvm = spark._jvm
         self._to_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self.path = self._to_path(uri)
         self.file_system = self.path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.uri = self.file_system.makeQualified(self.path).toString()
 
     def exists(self) -> bool:
         return self.file_system.exists(self.path)
@@ -33,13 +33,12 @@ class Folder:
         """Create an empty file. Unlike renaming a folder, this is atomic on object stores too."""
         self.file_system.create(self._to_path(self.path, name), False).close()
 
-    def entries(self, depth: int = 1) -> list[str]:
-        """The sorted relative paths of everything that lies exactly ``depth`` levels down."""
-        found = self.file_system.globStatus(self._to_path(self.path, "/".join("*" * depth)))
-        if found is None:
+    def names(self) -> list[str]:
+        """The sorted names of what lies directly in the folder."""
+        if not self.exists():
             return []
-        # One string for the whole listing, as fetching thousands of entries one by one takes seconds.
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        # One string for the whole listing, as fetching thousands of entries from the JVM one by one takes seconds.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self.file_system.listStatus(self.path))
         listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
         next_path = f",{self.file_system.getUri().getScheme()}:"
-        return sorted("/".join(path.split("/")[-depth:]) for path in listing.split(next_path) if path)
+        return sorted(path.rpartition("/")[2] for path in listing.split(next_path) if path)

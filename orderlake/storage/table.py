@@ -10,12 +10,15 @@ from orderlake.functions.json_values import array_literal
 from orderlake.operators.latest import latest_per_key, upsert
 from orderlake.schemas import TEXT, TableSpec
 from orderlake.session import local_frame
+from orderlake.storage.buckets import bucket_count, read_bucketed, write_bucketed
 from orderlake.storage.commits import ALL_ROWS, CHANGES, Commit, CommitLog, label_of, new_write_id
 from orderlake.storage.files import Folder, new_token
 
 # How many folders of changes a self-compacting table gathers before it folds them into one.
 COMPACT_AFTER = 24
-_COMPACTION = "compaction"
+# A compaction's label is this, followed by its number of buckets.
+_COMPACTION = "compaction-"
+_EMPTY_WRITE = "schema"
 
 
 class Table:
@@ -25,31 +28,33 @@ class Table:
     load or micro-batch harmless. A DataFrame from ``read`` keeps showing the table as it was at that moment.
 
     ``starts_from`` names existing Parquet data that serves as the table's first rows and is never changed.
-    ``self_compacting`` suits narrow tables that are read as often as they are written.
+    ``self_compacting`` suits tables that are read as often as they are written.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec, *, starts_from: str | None = None,
                  self_compacting: bool = False):
-        self.path = path
+        self._home = Folder(spark, path)
+        self.path = self._home.uri
         self.spec = spec
         self._spark = spark
         self._starts_from = starts_from
         self._self_compacting = self_compacting
         self._log = CommitLog(spark, path)
 
+    def exists(self) -> bool:
+        return bool(self._starts_from) or self._home.exists()
+
     def create(self) -> None:
         """Store the table's schema as an empty Parquet file, unless the table exists."""
-        if not self._starts_from and not Folder(self._spark, self.path).exists():
-            local_frame(self._spark, [], self.spec.schema).write.mode("ignore").parquet(self._folder("schema"))
+        if not self.exists():
+            self.read().write.mode("ignore").parquet(self._folder(_EMPTY_WRITE))
 
     def read(self) -> DataFrame:
-        return self._read(self._log.read())
-
-    def is_unwritten(self) -> bool:
-        return not self._log.read()
+        return self._merged(*self._current(self._log.read()))
 
-    def has(self, label: str) -> bool:
-        return self._committed_write(label) is not None
+    def labels(self) -> list[str]:
+        """The labels of the committed writes, oldest first."""
+        return [label_of(commit.write_id) for commit in _without_compactions(self._log.read())]
 
     def write(self, rows: DataFrame, label: str) -> DataFrame:
         """Add rows, at most one per key, in place of the stored rows of those keys. Returns them as stored."""
@@ -62,92 +67,112 @@ class Table:
         """Make the rows the table's whole content. Returns them as stored."""
         return self._write_once(rows, label, ALL_ROWS)
 
-    def pending_changes(self) -> int:
-        """How many folders a read has to merge into the oldest one."""
-        return len(self._current(self._log.read())[1])
-
-    def compact(self) -> None:
-        """Fold all pending changes into one folder. Writes that finish meanwhile stay on top of it."""
-        commits = self._log.read()
-        if self._current(commits)[1]:
-            write_id = new_write_id(_COMPACTION)
-            self._read(commits).write.parquet(self._folder(write_id))
-            self._log.add(ALL_ROWS, write_id, after=commits)
-
-    def superseded(self) -> list[str]:
-        """The folders and markers that new reads no longer use, for whoever is in charge of freeing storage."""
-        commits = self._log.read()
-        current = max((place for place, commit in enumerate(commits) if commit.kind == ALL_ROWS), default=0)
-        # The marker just before a compaction stays: it may be all that tells a repeated micro-batch that it is done.
-        markers = map(self._log.marker_uri, commits[:max(current - 1, 0)])
-        return [*(self._folder(commit.write_id) for commit in commits[:current]), *markers]
-
     def follow(self, source: "Table", transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Bring this table up to date with ``transform(source)`` and read it, transforming only what is new.
 
         Both tables have the same key, and ``transform`` turns each row into one row. Each write here is labelled
-        with the last source write that it covers; if that label fits the source's history no more, it starts over.
+        with the point in the source's history that it reaches. If the source has no such point, it starts over.
         """
         commits = source._log.read()
-        writes = [commit for commit in commits if label_of(commit.write_id) != _COMPACTION]
-        labels = ["0", *(f"{count}-{write.write_id}" for count, write in enumerate(writes, start=1))]
-        covered = [label for commit in self._log.read() if (label := label_of(commit.write_id)) != _COMPACTION]
-        position = covered[-1].partition("+")[0] if covered else None
-        if position in labels and all(write.kind == CHANGES for write in writes[labels.index(position):]):
-            pending = [write.write_id for write in writes[labels.index(position):]]
+        writes = _without_compactions(commits)
+        points = ["0", *(f"{count}-{write.write_id}" for count, write in enumerate(writes, start=1))]
+        reached = next(reversed(self.labels()), "").partition("+")[0]
+        since = writes[points.index(reached):] if reached in points else None
+        if since is not None and all(write.kind == CHANGES for write in since):
+            pending = [write.write_id for write in since]
         else:
-            base_path, pending = source._current(commits)
-            base = source._scan(base_path) if base_path else source._read([])
-            self.replace(transform(base), f"{labels[len(writes) - len(pending)]}+{new_token()}")
+            base_id, pending = source._current(commits)
+            self.replace(transform(source._base(base_id)), f"{points[len(writes) - len(pending)]}+{new_token()}")
         if pending:
-            self.write(transform(source._latest_of(pending)), f"{labels[-1]}+{new_token()}")
+            self.write(transform(source._latest_of(pending)), f"{points[-1]}+{new_token()}")
         return self.read()
 
-    def _write_once(self, rows: DataFrame, label: str, kind: str) -> DataFrame:
-        write_id = self._committed_write(label)
-        if write_id is None:
-            write_id = new_write_id(label)
-            typed = [F.col(field.name).cast(field.dataType) for field in self.spec.schema]
-            rows.select(*typed).write.parquet(self._folder(write_id))
-            self._log.add(kind, write_id)
-        return self._scan(self._folder(write_id))
+    def pending_changes(self) -> int:
+        """How many folders a read has to merge into the oldest one."""
+        return len(self._current(self._log.read())[1])
+
+    def compact(self) -> None:
+        """Fold all pending changes into one folder. Writes that finish meanwhile stay on top of it.
+
+        A large table is bucketed on the way, so that later changes and lookups of any size leave it unshuffled.
+        """
+        commits = self._log.read()
+        base_id, pending = self._current(commits)
+        if not pending:
+            return
+        rows = self._merged(base_id, pending)
+        buckets = bucket_count(rows) if self.spec.lookup_columns else 0
+        write_id = new_write_id(f"{_COMPACTION}{buckets}")
+        if buckets:
+            write_bucketed(rows, self._folder(write_id), buckets, self.spec.lookup_columns)
+        else:
+            rows.write.parquet(self._folder(write_id))
+        self._log.add(ALL_ROWS, write_id, after=commits)
+
+    def superseded(self) -> list[str]:
+        """The folders that new reads no longer use, for whoever is in charge of freeing storage."""
+        commits = self._log.read()
+        base_id, pending = self._current(commits)
+        return [self._folder(commit.write_id) for commit in commits if commit.write_id not in {base_id, *pending}]
 
-    def _committed_write(self, label: str) -> str | None:
-        return next((commit.write_id for commit in self._log.read() if label_of(commit.write_id) == label), None)
+    def _write_once(self, rows: DataFrame, label: str, kind: str) -> DataFrame:
+        for commit in self._log.read():
+            if label_of(commit.write_id) == label:
+                return self._scan([commit.write_id])
+        write_id = new_write_id(label)
+        typed = [F.col(field.name).cast(field.dataType) for field in self.spec.schema]
+        rows.select(*typed).write.parquet(self._folder(write_id))
+        self._log.add(kind, write_id)
+        return self._scan([write_id])
 
     def _current(self, commits: list[Commit]) -> tuple[str | None, list[str]]:
-        """The path of the oldest rows that still count, and the ids of the writes made since."""
-        base, changes = self._starts_from, []
+        """The write that holds the oldest rows that still count, if one does, and the writes made since."""
+        base_id, pending = None, []
         for commit in commits:
-            if commit.kind == ALL_ROWS or base is None:
-                base, changes = self._folder(commit.write_id), []
+            if commit.kind == ALL_ROWS or not (base_id or self._starts_from):
+                base_id, pending = commit.write_id, []
             else:
-                changes.append(commit.write_id)
-        return base, changes
-
-    def _read(self, commits: list[Commit]) -> DataFrame:
-        base_path, write_ids = self._current(commits)
-        if base_path is None:
-            return local_frame(self._spark, [], self.spec.schema)
-        base, key = self._scan(base_path), list(self.spec.key)
-        if not write_ids:
+                pending.append(commit.write_id)
+        return base_id, pending
+
+    def _merged(self, base_id: str | None, pending: list[str]) -> DataFrame:
+        base, key = self._base(base_id), self.spec.key
+        if not pending:
             return base
-        written = self._scan(*map(self._folder, write_ids))
         if not key:
-            return base.unionByName(written)
-        return upsert(base, self._latest_of(write_ids), key, changed_keys=written.select(*key))
+            return base.unionByName(self._scan(pending))
+        return upsert(base, self._latest_of(pending), key, changed_keys=self._scan(pending).select(*key))
+
+    def _base(self, write_id: str | None) -> DataFrame:
+        if write_id is None:
+            return self._rows_before_any_write()
+        buckets = int(label_of(write_id).removeprefix(_COMPACTION)) if write_id.startswith(_COMPACTION) else 0
+        if not buckets:
+            return self._scan([write_id])
+        return read_bucketed(self._spark, self._folder(write_id), self.spec.schema, buckets, self.spec.lookup_columns)
+
+    def _rows_before_any_write(self) -> DataFrame:
+        if self._starts_from:
+            return self._spark.read.schema(self.spec.schema).parquet(self._starts_from)
+        if Folder(self._spark, self._folder(_EMPTY_WRITE)).exists():
+            return self._scan([_EMPTY_WRITE])
+        return local_frame(self._spark, [], self.spec.schema)
 
     def _latest_of(self, write_ids: list[str]) -> DataFrame:
         """Each key's row from the last of these writes that has one."""
         if len(write_ids) == 1:
-            return self._scan(self._folder(write_ids[0]))
+            return self._scan(write_ids)
         schema = StructType([*self.spec.schema, StructField("write", TEXT)])
         rows = self._spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, write_ids))
         write_no = F.array_position(array_literal(write_ids, TEXT), F.col("write"))
         return latest_per_key(rows, self.spec.key, [write_no]).drop("write")
 
-    def _scan(self, *paths: str) -> DataFrame:
-        return self._spark.read.schema(self.spec.schema).parquet(*paths)
+    def _scan(self, write_ids: list[str]) -> DataFrame:
+        return self._spark.read.schema(self.spec.schema).parquet(*map(self._folder, write_ids))
 
     def _folder(self, write_id: str) -> str:
         return f"{self.path}/write={write_id}"
+
+
+def _without_compactions(commits: list[Commit]) -> list[Commit]:
+    return [commit for commit in commits if not commit.write_id.startswith(_COMPACTION)]

@@ -70,7 +70,7 @@ class Warehouse:
         """Create whichever layers and raw and meta tables are missing. Existing data is left alone."""
         for layer in LAYERS:
             Folder(self.spark, f"{self.root}/{layer}").create()
-        concurrently(self.spark, [self.table(name).create for name in STORED_TABLES])
+        concurrently(self.spark, [table.create for table in map(self.table, STORED_TABLES) if not table.exists()])
 
     def import_tables(self, tables: Mapping[str, DataFrame]) -> None:
         """Copy in the rows of an earlier store. Each table is imported once, however often this is called."""

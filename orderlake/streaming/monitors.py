@@ -42,7 +42,7 @@ class DeliveryHealth(StreamJob):
         ).withColumn("hour_start", F.col("window.start")).drop("window")
 
     def process(self, batch: DataFrame, label: str) -> None:
-        if self._hours.has(label):
+        if label in self._hours.labels():
             # The state store only moves on if the repeated micro-batch is read to its end.
             batch.write.format("noop").mode("append").save()
         else:

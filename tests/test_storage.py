@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from orderlake.jobs.upkeep import compact_tables
 from orderlake.schemas import INT, STORED_TABLES, TEXT, TableSpec, columns
 from orderlake.session import concurrently, local_frame
+from orderlake.storage import buckets
 from orderlake.storage import table as table_module
 from orderlake.storage.archive import Archive
 from orderlake.storage.control import move_bookmarks, read_bookmarks
@@ -93,8 +94,27 @@ def test_a_self_compacting_table_keeps_its_labels(spark, tmp_path, pairs, monkey
         table.write(pairs(a=1), label)
     assert (table.read().count(), table.pending_changes()) == (3, 0)
     superseded = table.superseded()
-    assert [Path(path).is_dir() for path in superseded if Path(path).exists()] == [True] * 3 + [False] * 2
-    assert not any(path in file for path in superseded for file in table.read().inputFiles())
+    assert [Path(path).name.partition(".")[0] for path in superseded] == ["write=x", "write=y", "write=z"]
+
+
+def test_a_large_table_is_bucketed_and_then_merged_without_being_shuffled(large_table_spark, tmp_path, monkeypatch,
+                                                                         capsys):
+    def numbered(first, end, value):
+        return large_table_spark.range(first, end).select(F.col("id").alias("key"), F.lit(value).alias("value"))
+
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 500)
+    table = Table(large_table_spark, str(tmp_path / "it's a table"), SPEC)
+    table.write(numbered(0, 1000, 1), "first")
+    table.write(numbered(900, 1100, 2), "second")
+    table.compact()
+    table.write(numbered(0, 10, 3), "third")
+    # A new application would not find the folder in its catalog either.
+    for declared in large_table_spark.catalog.listTables(pattern="orderlake_*"):
+        large_table_spark.sql(f"DROP TABLE {declared.name}")
+    assert rows_of(table.read().groupBy("value").count()) == [(1, 890), (2, 200), (3, 10)]
+    table.read().explain()
+    plan = capsys.readouterr().out
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 1
 
 
 def test_a_follower_transforms_only_new_rows(spark, tmp_path, table, pairs):
