@@ -19,7 +19,7 @@ def order_baskets(raw_orders: DataFrame) -> Baskets:
 
 def product_pairs(baskets: Baskets, min_orders: int = 2) -> DataFrame:
     """Pairs of products that share at least ``min_orders`` orders, with confidence in both directions and lift."""
-    filled_baskets = baskets.rows.agg(F.count_if(F.col("size") > 0)).scalar()
+    filled_baskets = baskets.count(min_size=1)
     both, with_a, with_b = F.col("baskets"), F.col("a_baskets"), F.col("b_baskets")
     return baskets.with_item_counts(baskets.shared_pairs(min_orders)).select(
         F.col("a").alias("product_a"), F.col("b").alias("product_b"),
@@ -31,7 +31,7 @@ def product_pairs(baskets: Baskets, min_orders: int = 2) -> DataFrame:
 
 def product_bundles(baskets: Baskets, min_orders: int = 5, at_least_one_in: int = 20_000) -> DataFrame:
     """Sets of products, of any size, that are in ``min_orders`` orders and in one of every ``at_least_one_in``."""
-    order_count = baskets.rows.count()
+    order_count = baskets.count()
     return baskets.frequent_sets(max(min_orders, math.ceil(order_count / at_least_one_in))).select(
         F.array_join("items", ",").alias("bundle"), F.size("items").alias("bundle_size"),
         F.col("baskets").alias("order_count"), F.try_divide("baskets", F.lit(order_count)).alias("support"),

@@ -23,8 +23,8 @@ def predict_unit_costs(lines: DataFrame, products: DataFrame, costs: DataFrame)
     """
     skus = materialize(_described_skus(lines, products).join(costs.select("sku", "unit_cost"), "sku", "left"))
     default_cost = F.greatest(F.col("avg_price"), F.lit(0.0)) * float(DEFAULT_COST_RATIO)
-    deviation = F.least(F.greatest(F.col("unit_cost") / default_cost, F.lit(1 / MAX_DEVIATION)), F.lit(MAX_DEVIATION))
-    label = F.when((F.col("unit_cost") > 0) & (default_cost > 0), F.log(deviation))
+    deviation = F.try_divide("unit_cost", default_cost)
+    label = F.when(deviation > 0, F.log(F.least(F.greatest(deviation, F.lit(1 / MAX_DEVIATION)), F.lit(MAX_DEVIATION))))
 
     # One row per model and cell, holding the labels of all folds but the model's own.
     lessons = skus.withColumn("model", F.explode(F.lit(list(range(FOLDS))))).withColumn(

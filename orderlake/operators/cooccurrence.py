@@ -1,6 +1,6 @@
 """Which items share baskets, computed exactly and without listing all pairs of a large basket."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.operators.frames import union_all
@@ -15,20 +15,20 @@ SMALL_BASKET = 16
 class Baskets:
     """Baskets, given as rows of a unique ``basket`` id and its sorted, distinct ``items``.
 
-    A larger basket is never paired up as a whole. Each item has a *home*, the largest such basket that holds it,
-    and is left out of the pairing there; what it shares with the rest of its home is looked up for the pairs that
-    matter. A single huge order is the home of all its items, and so costs no more than its size.
+    Equal baskets are worked on once, with their number of ``copies``. A basket above ``SMALL_BASKET`` is not paired
+    up as a whole: each item has a *home*, the largest such basket that holds it, and is left out of the pairing
+    there. What it shares with the rest of its home is looked up for the pairs that matter. A single huge order is
+    the home of all its items, and so costs no more than its size.
     """
 
     def __init__(self, baskets: DataFrame):
         self._spark = baskets.sparkSession
-        self.rows = materialize(baskets.withColumn("size", F.size("items")))
+        self.rows = materialize(_with_copies_counted(baskets))
         self._small = self.rows.where(F.col("size").between(2, SMALL_BASKET))
         self._large = self.rows.where(F.col("size") > SMALL_BASKET)
 
-    def item_counts(self) -> DataFrame:
-        """``item, baskets``."""
-        return _members(self.rows).groupBy("item").agg(F.count("*").alias("baskets"))
+    def count(self, min_size: int = 0) -> int:
+        return self.rows.where(F.col("size") >= min_size).agg(F.sum("copies")).first()[0] or 0
 
     def shared_pairs(self, min_baskets: int) -> DataFrame:
         """Stored ``a, b, baskets`` for the items a < b that share at least ``min_baskets``, which is 2 or more.
@@ -39,10 +39,11 @@ class Baskets:
         if min_baskets < 2:
             raise ValueError("pairs that share just one basket are all pairs of every basket")
         homes = self._homes()
-        paired = self._small.select("items").unionByName(self._visitors(homes).select(F.col("visitors").alias("items")))
+        visitors = self._visitors(homes, self._large).select("copies", F.col("visitors").alias("items"))
+        paired = self._small.select("copies", "items").unionByName(visitors)
         later_items = F.slice("items", F.col("position") + 2, F.size("items"))
-        firsts = paired.select("items", F.posexplode("items").alias("position", "a"))
-        pairs = firsts.select("a", F.explode(later_items).alias("b"))
+        firsts = paired.select("*", F.posexplode("items").alias("position", "a"))
+        pairs = firsts.select("copies", "a", F.explode(later_items).alias("b"))
         seen = materialize(_counted(pairs, "a", "b").where(F.col("baskets") >= min_baskets - 1))
 
         housed = seen
@@ -61,7 +62,7 @@ class Baskets:
 
     def with_item_counts(self, pairs: DataFrame) -> DataFrame:
         """Stored pairs with ``a_baskets`` and ``b_baskets``, the number of baskets that hold each item."""
-        counts, counted = materialize(self.item_counts()), pairs
+        counts, counted = materialize(_counted(_members(self.rows), "item")), pairs
         for end, other_end in (("a", "b"), ("b", "a")):
             of_end = counts.toDF(end, f"{end}_baskets")
             counted = salted_join(counted, of_end, end, "inner", spread_by=other_end, hot_keys=HotKeys(pairs, end))
@@ -83,12 +84,12 @@ class Baskets:
             tails = occurrences.withColumn("last", F.element_at("items", -1))
             candidates = salted_join(tails, steps, "last", "inner", spread_by="basket")
             held = candidates.join(_members(self.rows.where(F.col("size") >= size)), ["basket", "item"], "left_semi")
-            return held.select("basket", F.array_append("items", F.col("item")).alias("items"))
+            return held.select("basket", "copies", F.array_append("items", F.col("item")).alias("items"))
 
         with Scratch(self._spark) as scratch:
             size = 3
-            singles = _members(self.rows.where(F.col("size") >= size)).select("basket", F.array("item").alias("items"))
-            occurrences = extended(singles, size)
+            singles = _members(self.rows.where(F.col("size") >= size)).withColumn("items", F.array("item"))
+            occurrences = extended(singles.drop("item"), size)
             while True:
                 occurrences = scratch.materialize(extended(scratch.materialize(occurrences), size))
                 frequent = materialize(_counted(occurrences, "items").where(F.col("baskets") >= min_baskets))
@@ -100,9 +101,9 @@ class Baskets:
 
     def neighbour_counts(self) -> DataFrame:
         """``item, neighbours``: with how many other items it shares a basket, for the items that do."""
-        homes = self._homes()
+        homes, distinct_large = self._homes(), self._large.where(~F.col("is_repeat"))
         visits = self._small.select(F.col("items").alias("visitors"), "items").unionByName(
-            self._visitors(homes).join(self._large, "basket").select("visitors", "items")
+            self._visitors(homes, distinct_large).join(distinct_large, "basket").select("visitors", "items")
         )
         meetings = visits.withColumn("item", F.explode("visitors")).select("item", F.explode("items").alias("other"))
         met = materialize(meetings.where(F.col("item") != F.col("other")).distinct())
@@ -123,7 +124,7 @@ class Baskets:
         """
         members = materialize(_members(self.rows.where(F.col("size") > 1)))
         hot_items = HotKeys(members, "item")
-        link_weight = F.sum(F.col("size") - 1).alias("weight")
+        link_weight = F.sum(F.col("copies") * (F.col("size") - 1)).alias("weight")
         weights = materialize(members.groupBy("item").agg(link_weight))
         even_share = 1 / max(weights.count(), 1)
         scores = weights.withColumn("score", F.lit(even_share))
@@ -131,7 +132,7 @@ class Baskets:
             for _ in range(iterations):
                 offers = scratch.materialize(scores.select("item", (F.col("score") / F.col("weight")).alias("offer")))
                 offered = salted_join(members, offers, "item", "inner", spread_by="basket", hot_keys=hot_items)
-                received = F.sum("offer").over(Window.partitionBy("basket")) - F.col("offer")
+                received = F.col("copies") * (F.sum("offer").over(Window.partitionBy("basket")) - F.col("offer"))
                 scores = offered.withColumn("received", received).groupBy("item").agg(
                     link_weight, ((1 - damping) * even_share + damping * F.sum("received")).alias("score")
                 )
@@ -140,16 +141,26 @@ class Baskets:
     def _homes(self) -> DataFrame:
         return materialize(_members(self._large).groupBy("item").agg(F.max(F.struct("size", "basket")).alias("home")))
 
-    def _visitors(self, homes: DataFrame) -> DataFrame:
+    def _visitors(self, homes: DataFrame, large: DataFrame) -> DataFrame:
         """Per large basket, those of its items whose home is another one."""
-        housed = salted_join(_members(self._large), homes, "item", "inner", spread_by="basket")
+        housed = salted_join(_members(large), homes, "item", "inner", spread_by="basket")
         away = housed.where(F.col("basket") != F.col("home.basket")).repartition(parallelism(self._spark), "basket")
-        return away.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("visitors"))
+        return away.groupBy("basket", "copies").agg(F.sort_array(F.collect_list("item")).alias("visitors"))
+
+
+def _with_copies_counted(baskets: DataFrame) -> DataFrame:
+    """One row per distinct basket. Repeats of a large one get a second row, so that a home is always one copy."""
+    distinct = baskets.groupBy("items").agg(
+        F.max("basket").alias("last"), F.min("basket").alias("first"), F.count("*").alias("all")
+    ).withColumn("size", F.size("items"))
+    repeats = F.when(F.col("size") > SMALL_BASKET, F.col("all") - 1).otherwise(0)
+    parts = F.stack(F.lit(2), "last", F.col("all") - repeats, F.lit(False), "first", repeats, F.lit(True))
+    return distinct.select("items", "size", parts.alias("basket", "copies", "is_repeat")).where(F.col("copies") > 0)
 
 
 def _members(baskets: DataFrame) -> DataFrame:
-    return baskets.select("basket", "size", F.explode("items").alias("item"))
+    return baskets.select("basket", "size", "copies", F.explode("items").alias("item"))
 
 
-def _counted(rows: DataFrame, *key: Column | str) -> DataFrame:
-    return rows.groupBy(*key).agg(F.count("*").alias("baskets"))
+def _counted(rows: DataFrame, *key: str) -> DataFrame:
+    return rows.groupBy(*key).agg(F.sum("copies").alias("baskets"))

@@ -48,7 +48,7 @@ def salted_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how:
                 spread_other_by: str | None = None, hot_keys: HotKeys | None = None) -> DataFrame:
     """``rows.join(other, on, how)`` for inner, left, semi and anti joins, balanced even if ``rows`` is skewed.
 
-    If ``other`` is within the session's broadcast threshold, this is a plain join that Spark will not shuffle.
+    If Spark can broadcast one side within the session's threshold, this is a plain join that is not shuffled.
     Otherwise the rows of each hot key are spread over several tasks by a hash of ``spread_by``, a column that
     varies among them, and only the matching rows of ``other`` are copied to those tasks. The salt is a function
     of the row, so a recomputed task sends every row the same way.
@@ -59,7 +59,7 @@ def salted_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how:
     if spread_other_by and how != "inner":
         raise ValueError("only an inner join can be salted on both sides")
     key, salts = [on] if isinstance(on, str) else list(on), []
-    if not fits_broadcast(other):
+    if not (fits_broadcast(other) or (how == "inner" and fits_broadcast(rows))):
         hot_keys = hot_keys or HotKeys(rows, *key)
         other_hot_keys = HotKeys(other, *key)
         if hot_keys.pieces:

@@ -1,7 +1,5 @@
 """The JSON-lines archive, which keeps what every load wrote so that the raw layer can be replayed."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

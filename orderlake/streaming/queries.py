@@ -4,6 +4,8 @@ The deliveries are landed in waves and the job restarts from its checkpoint afte
 scratch space, and the results do not depend on where the waves are cut.
 """
 
+from functools import partial
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from orderlake.sources.deliveries import in_waves
 from orderlake.sources.snapshot import Snapshot
 from orderlake.streaming.live_views import DailyRevenue, EarlyEdits, OutcomeLog, StockDepletion
 from orderlake.streaming.monitors import DeliveryHealth, UpdateBursts
-from orderlake.streaming.order_ingest import OrderIngest, describe_dead_letters, warehouse_consumers
+from orderlake.streaming.order_ingest import OrderIngest, describe_dead_letters, store_dead_letters, warehouse_consumers
 from orderlake.streaming.runs import Replay, replay
 
 _LEDGER, _DELIVERIES = "meta_webhook_events", "webhook_deliveries"
@@ -64,7 +66,7 @@ def stream_dead_letters(spark: SparkSession, folder: str, secret: str = demo.SIG
     """The signed deliveries that the stream quarantines because they cannot be parsed or are not valid."""
     snapshot = Snapshot(spark, folder)
     warehouse = snapshot.branch(_LEDGER)
-    replay(OrderIngest(warehouse, secret), snapshot.read(_DELIVERIES))
+    replay(OrderIngest(warehouse, secret, [partial(store_dead_letters, warehouse)]), snapshot.read(_DELIVERIES))
     return describe_dead_letters(warehouse.read("raw_rejects"))
 
 

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from itertools import combinations, permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlake.analytics import queries
 from orderlake.operators.cooccurrence import SMALL_BASKET, Baskets
@@ -23,7 +24,7 @@ def shop(request, spark, large_table_spark, data_dir, tmp_path_factory):
         [rng.choice([0, 0, None, rng.randint(1, 6), rng.randint(1, 150)]) for _ in range(n % 7)] for n in range(200)
     ]
     large = [[0, 1, 2, 3, *rng.sample(range(150), SMALL_BASKET + n // 2 * 5)] for n in range(7)]
-    baskets = [*small, *large, large[0], list(range(500, 560)), [700]]
+    baskets = [*small, *large, large[0], large[0], large[-1], list(range(500, 560)), [700]]
     orders = [
         order(n, lines=[line(f"{n}-{i}", item) for i, item in enumerate(items)]) for n, items in enumerate(baskets)
     ]
@@ -85,3 +86,9 @@ def test_a_huge_basket_is_never_paired_up(spark):
     mined = Baskets(local_frame(spark, rows, "basket string, items array<int>"))
     assert rows_of(mined.shared_pairs(2)) == [(7, 8, 2)]
     assert rows_of(mined.neighbour_counts().groupBy("neighbours").count()) == [(2, 1), (99_999, 99_998), (100_000, 2)]
+
+
+def test_copies_of_a_large_basket_are_paired_once(spark):
+    """Copy by copy they would make four and a half billion pairs."""
+    copies = spark.range(100_000).select(F.col("id").alias("basket"), F.sequence(F.lit(1), F.lit(300)).alias("items"))
+    assert rows_of(Baskets(copies).shared_pairs(2).groupBy("baskets").count()) == [(100_000, 300 * 299 // 2)]

@@ -1,3 +1,5 @@
+"""The cost sync from frames and over JDBC, and the merge of estimated costs."""
+
 from decimal import Decimal
 from pathlib import Path
 

@@ -1,3 +1,5 @@
+"""Column expressions. The broken JSON, the secrets and the forged signatures are made up for the tests."""
+
 import random
 from decimal import ROUND_HALF_UP, Decimal
 

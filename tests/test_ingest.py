@@ -1,4 +1,4 @@
-"""Validation and normalization, on records whose expected results are written out by hand."""
+"""Validation and normalization, on made-up records whose expected results are written out by hand."""
 
 import json
 

@@ -1,3 +1,5 @@
+"""Tables, the archive and scratch space. The failures and the half-written file are made up for the tests."""
+
 from datetime import date
 from pathlib import Path
 
