@@ -18,10 +18,12 @@ from orderlake.jobs.dashboard import refresh_dashboard
 from orderlake.jobs.rebuild import parsed_orders, rebuild
 from orderlake.jobs.upkeep import compact_tables, restore_from_archive
 from orderlake.plans.layouts import ORDER
+from orderlake.schemas import STORED_TABLES
 from orderlake.session import start_session
 from orderlake.sources import erp
 from orderlake.sources.api_pages import page_records, pages_of_extract, read_pages
 from orderlake.sources.deliveries import read_delivery_stream
+from orderlake.sources.snapshot import Snapshot
 from orderlake.storage.archive import Archive
 from orderlake.storage.table import Table
 from orderlake.storage.warehouse import Warehouse
@@ -53,9 +55,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _init(warehouse: Warehouse, _: argparse.Namespace) -> None:
-    """Create the layers and tables that are missing."""
+def _init(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Create the layers and tables that are missing, and optionally fill them from an earlier store."""
     warehouse.bootstrap()
+    if options.import_from:
+        export = Snapshot(warehouse.spark, options.import_from)
+        warehouse.import_tables({name: export.read(name) for name in STORED_TABLES})
 
 
 def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -147,7 +152,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(job=job)
         return added
 
-    command("init", _init)
+    command("init", _init).add_argument("--import-from", help="snapshot folder to fill a new warehouse from")
     command("dashboard", _dashboard)
     command("compact", _compact).add_argument("--min-pending", type=int, default=1, help="fewest writes worth folding")
     build, restore = command("rebuild", _rebuild), command("restore", _restore)

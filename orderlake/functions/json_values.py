@@ -67,9 +67,9 @@ def json_type(value: Column) -> Column:
     return F.coalesce(F.try_element_at(names, F.substring(F.to_json(value), 1, 1)), F.lit("number"))
 
 
-def to_exact_json(struct: Column) -> Column:
-    """A struct as JSON text that ``array_literal`` reads back unchanged, microseconds included."""
-    return F.to_json(struct, _MICROSECONDS)
+def to_exact_json(value: Column) -> Column:
+    """A struct or an array as JSON text that ``array_literal`` reads back unchanged, microseconds included."""
+    return F.to_json(value, _MICROSECONDS)
 
 
 def array_literal(values: Iterable, element_type: DataType) -> Column:

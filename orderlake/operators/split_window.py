@@ -114,8 +114,9 @@ def _choose_cuts(keys: DataFrame) -> list[dict]:
     """Ascending keys, each of which ends a range. They affect only the balance of the work, never its result."""
     size = min(RANGES_PER_TASK * parallelism(keys.sparkSession), MAX_RANGES) * SAMPLES_PER_RANGE
     sample, _ = sample_of(keys, size)
-    ascending = sample.orderBy("key").limit(2 * size).select(to_exact_json(F.col("key"))).collect()
-    return [_from_json(row[0]) for row in ascending[SAMPLES_PER_RANGE - 1::SAMPLES_PER_RANGE]]
+    ascending = F.sort_array(F.collect_list("key"))
+    cuts = F.filter(ascending, lambda _, position: (position + 1) % SAMPLES_PER_RANGE == 0)
+    return _from_json(sample.limit(2 * size).agg(to_exact_json(cuts)).first()[0])
 
 
 def _unboxed_or(boxed_neighbour: Column, carried: Column) -> Column:
@@ -123,5 +124,5 @@ def _unboxed_or(boxed_neighbour: Column, carried: Column) -> Column:
     return F.coalesce(boxed_neighbour, F.array(carried))[0]
 
 
-def _from_json(text: str) -> dict:
+def _from_json(text: str) -> Any:
     return json.loads(text, parse_float=Decimal)

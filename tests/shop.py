@@ -139,6 +139,12 @@ def read_rows(folder, table: str) -> list[dict]:
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 
 
+def altered(folder, target: Path, **tables) -> str:
+    """A copy of a snapshot folder with other rows in the given tables."""
+    unchanged = {name: [tuple(row.values()) for row in read_rows(folder, name)] for name in SCHEMAS}
+    return write_snapshot(target, **{**unchanged, **tables})
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order, with instants in UTC."""
     table = (result.select(*columns) if columns else result).toArrow()

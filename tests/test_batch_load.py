@@ -15,7 +15,7 @@ from orderlake.sources.api_pages import page_records
 from orderlake.storage.archive import Archive
 from orderlake.storage.control import read_bookmarks
 from tests.odd_shop import write_odd_shop
-from tests.shop import JUNE_1, at, customer, frame, order, page, product, read_rows, rows_of
+from tests.shop import JUNE_1, altered, at, customer, frame, order, page, product, read_rows, rows_of
 from tests.sql_check import run_sql
 
 RECORDS_SQL = """-- uses: all_records, record_blockers
@@ -69,12 +69,15 @@ def test_scheduled_loads_carry_their_state_through_failures(spark, tmp_path):
     assert rows_of(queries.batch_load_schedule(spark, folder)) == expected
 
 
-def test_a_broken_load_is_recovered_and_repeated(spark, data_dir):
-    folder = str(data_dir / "sf0.001")
+def test_a_broken_load_is_recovered_and_repeated(spark, tmp_path):
+    odd = write_odd_shop(tmp_path / "odd")
+    *sound_pages, _unmended = (tuple(row.values()) for row in read_rows(odd, "api_pages"))
+    folder = altered(odd, tmp_path / "sound", api_pages=sound_pages)
     model, expected = DictionaryWarehouse(folder), []
     for attempt in (1, 2, 3):
         reached = [record for record in model.incoming if attempt > 1 or record["entity"] != "orders"]
         expected.append((attempt, *model.load(reached, breaks=attempt == 1), len(model.raw), model.rejects))
+    assert [row[1] for row in expected] == ["FAILED", "SUCCESS", "SUCCESS"]
     assert rows_of(queries.batch_load_restart(spark, folder)) == expected
 
 

@@ -6,9 +6,12 @@ import pytest
 
 from orderlake.cli import SECRET_VARIABLE, main
 from orderlake.demo import SIGNING_SECRET
+from orderlake.jobs.cost_sync import COST_MASTER
+from orderlake.storage.table import Table
 from orderlake.storage.warehouse import Warehouse
 from orderlake.streaming.live_views import DailyRevenue
-from tests.shop import delivery, erp_row, flat_order, frame, gid, order, page, product, rows_of, write_snapshot
+from orderlake.streaming.monitors import UpdateBursts
+from tests.shop import delivery, erp_row, flat_order, frame, gid, order, page, product, raw, rows_of, write_snapshot
 
 
 def test_feeds_reach_the_star_and_the_archive_restores_the_raw_layer(spark, warehouse, tmp_path, monkeypatch):
@@ -31,11 +34,23 @@ def test_feeds_reach_the_star_and_the_archive_restores_the_raw_layer(spark, ware
     assert rows_of(warehouse.published().read("fact_order_items"), "line_margin") == [(Decimal(6),), (Decimal(21),)]
     assert rows_of(DailyRevenue(warehouse).read(), "revenue") == [(Decimal(25),)]
 
+    assert run(f"monitor bursts --landing {tmp_path}/landing --checkpoint {tmp_path}/watched") == 0
+    assert UpdateBursts(warehouse, SIGNING_SECRET).read(min_deliveries=1).count() == 1
+    assert run("compact --min-pending 2") == 0 and warehouse.table("raw_orders").pending_changes() == 0
+
     assert run(f"restore --archive {warehouse.root}/archive", root=f"{tmp_path}/restored") == 0
     restored = Warehouse(spark, f"{tmp_path}/restored").read("raw_orders")
     assert rows_of(restored, "gid", "load_id") == [(gid("Order", 1), 1), (gid("Order", 3), 2)]
 
 
+def test_an_imported_store_yields_cost_estimates(spark, warehouse, tmp_path):
+    export = write_snapshot(tmp_path / "export", raw_orders=[raw(order(1, total="30.00"))])
+    assert main(["init", "--warehouse", warehouse.root, "--import-from", export]) == 0
+    assert main(["estimate-costs", "--warehouse", warehouse.root, "--master", f"{tmp_path}/master"]) == 0
+    master = Table(spark, f"{tmp_path}/master", COST_MASTER).read()
+    assert rows_of(master, "sku", "unit_cost") == [("KETTLE", Decimal("16.50"))]
+
+
 def test_the_stream_refuses_to_start_without_a_secret(warehouse, monkeypatch):
     monkeypatch.delenv(SECRET_VARIABLE, raising=False)
     with pytest.raises(SystemExit, match=SECRET_VARIABLE):

@@ -9,9 +9,11 @@ import numpy as np
 import pytest
 
 from orderlake.models import queries
+from orderlake.models.recommendations import recommend_products
 from orderlake.plain_sql import statements
+from orderlake.sources.snapshot import Snapshot
 from tests.odd_shop import write_odd_shop
-from tests.shop import SCHEMAS, at, cost_row, gid, line, order, product, raw, read_rows, rows_of, write_snapshot
+from tests.shop import altered, at, cost_row, gid, line, order, product, raw, read_rows, rows_of, write_snapshot
 from tests.sql_check import run_sql
 
 
@@ -25,11 +27,6 @@ def odd(tmp_path_factory):
     return write_odd_shop(tmp_path_factory.mktemp("odd"))
 
 
-def altered(folder, target, **tables):
-    unchanged = {name: [tuple(row.values()) for row in read_rows(folder, name)] for name in SCHEMAS}
-    return write_snapshot(target, **{**unchanged, **tables})
-
-
 def with_another_future(folder, target, days):
     """The shop with one huge order, on its last day, in place of the orders of its last ``days``."""
     stored = read_rows(folder, "raw_orders")
@@ -147,6 +144,13 @@ def test_recommendations_are_new_to_the_customer_and_beat_popularity(spark, ordi
     assert hits > 1.2 * popular_hits
 
 
+def test_the_few_candidates_hold_the_best_of_all_products_whatever_happens_later(spark, odd, tmp_path):
+    shop = Snapshot(spark, with_another_future(odd, tmp_path, 90))
+    lines = shop.lines("customer_gid", "processed_at", "product_gid", outer=True)
+    every_product = recommend_products(lines, shop.products("product_gid"), count=100, held_out_days=90)
+    assert rows_of(queries.product_recommendations(spark, odd)) == rows_of(every_product.where("rank_no <= 5")) != []
+
+
 def test_a_customer_who_owns_nearly_everything_gets_the_rest(large_table_spark, tmp_path):
     def buying(buyer, items, time="2025-01-01T00:00:00Z"):
         return raw(order(f"{buyer}-{time}", buyer, [line(f"{buyer}-{item}", item) for item in items], time=time))
