@@ -5,10 +5,10 @@ from functools import partial
 from pyspark.sql import functions as F
 
 from orderlake.operators.latest import latest_per_key
-from orderlake.schemas import ENTITIES, STORED_TABLES
+from orderlake.schemas import ENTITIES, STORED_TABLES, SUCCESS
 from orderlake.session import concurrently
 from orderlake.storage.archive import Archive
-from orderlake.storage.files import new_token
+from orderlake.storage.control import AuditEntry
 from orderlake.storage.warehouse import Warehouse
 
 
@@ -25,17 +25,20 @@ def compact_tables(warehouse: Warehouse, min_pending: int = 1) -> list[str]:
 def restore_from_archive(warehouse: Warehouse, archive: Archive) -> None:
     """Add to the raw tables each archived record that they lack, as its latest load wrote it.
 
-    Stored rows stay, since the order stream may have written a version that the archive has never seen.
+    Stored rows stay, since the order stream may have written a version that the archive has never seen. The restore
+    is audited under an id above all archived ones, so that later loads keep their place in the archive's order.
     """
+    warehouse.bootstrap()
     archived = archive.read()
+    audit = AuditEntry.open(warehouse, min_load_id=archive.last_load_id() + 1)
 
-    def restore(entity: str) -> None:
+    def restore(entity: str) -> int:
         table = warehouse.raw_table(entity)
         gid = F.from_json("payload", "id string")["id"]
         records = archived.where(F.col("entity") == entity).withColumn("gid", gid)
         missing = latest_per_key(records, ["gid"], ["load_id"]).join(table.read(), "gid", "left_anti")
         lineage = {"extracted_at": F.col("load_date"), "loaded_at": F.current_timestamp()}
-        table.write(missing.withColumns(lineage), f"restore-{new_token()}")
+        return table.write(missing.withColumns(lineage), f"restore-{audit.load_id}").count()
 
-    warehouse.bootstrap()
-    concurrently(warehouse.spark, [partial(restore, entity) for entity in ENTITIES])
+    restored = sum(concurrently(warehouse.spark, [partial(restore, entity) for entity in ENTITIES]))
+    audit.close(SUCCESS, (restored, restored, 0))

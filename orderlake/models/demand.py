@@ -1,4 +1,7 @@
-"""A forecast of daily units per product type: the shop's recent level, the type's share and the weekday's weight."""
+"""A forecast of daily units per product type: the shop's recent level, the weekday's weight and the type's share."""
+
+from collections.abc import Mapping
+from statistics import median
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +13,6 @@ from orderlake.storage.scratch import materialize
 HORIZON_DAYS = 28
 # The shop's level moves with the seasons and is read from few days. Shares and weekdays are steadier but noisier.
 LEVEL_DAYS, SHARE_DAYS, WEEKDAY_DAYS = 28, 91, 364
-# Units added to every weekday, which keep the weights near 1 while there is little history.
-WEEKDAY_PRIOR_UNITS = 10
 
 
 def forecast_demand(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -25,24 +26,29 @@ def forecast_demand(lines: DataFrame, products: DataFrame) -> DataFrame:
     daily = materialize(typed.groupBy("product_type", "day", "day_no").agg(F.sum("units").alias("units")))
     history = daily.where(F.col("day_no") <= 0)
 
-    shop_level, shop_share_base, *weekday_units = history.agg(
-        _units_in_last(LEVEL_DAYS), _units_in_last(SHARE_DAYS),
-        *(_units_in_last(WEEKDAY_DAYS, F.weekday("day") == weekday) for weekday in range(7)),
-    ).first()
-    weights = [max(units, 0) + WEEKDAY_PRIOR_UNITS for units in weekday_units]
-    daily_rate = max(shop_level, 0) / LEVEL_DAYS / max(shop_share_base, 1)
-    rate_by_weekday = F.lit([daily_rate * 7 * weight / sum(weights) for weight in weights])
-
+    last_year = history.where(F.col("day_no") > -WEEKDAY_DAYS).groupBy("day_no")
+    shop_units = dict(last_year.agg(F.greatest(F.sum("units"), F.lit(0))).collect())
+    share_base = max(sum(units for day_no, units in shop_units.items() if day_no > -SHARE_DAYS), 1)
     types = history.groupBy("product_type", F.date_sub("day", "day_no").alias("cutoff")).agg(
         (_units_in_last(HORIZON_DAYS) / HORIZON_DAYS).alias("baseline_units"),
-        F.greatest(_units_in_last(SHARE_DAYS), F.lit(0)).alias("share_units"),
+        (F.greatest(_units_in_last(SHARE_DAYS), F.lit(0)) / share_base).alias("share"),
     )
-    ahead = types.withColumn("day", F.explode(F.sequence(F.date_add("cutoff", 1), F.date_add("cutoff", HORIZON_DAYS))))
-    return ahead.join(daily, ["product_type", "day"], "left").select(
+    ahead = types.select("*", F.posexplode(F.lit(_shop_forecast(shop_units))).alias("position", "shop_units"))
+    dated = ahead.withColumn("day", F.date_add("cutoff", F.col("position") + 1))
+    return dated.join(daily, ["product_type", "day"], "left").select(
         "product_type", F.col("day").alias("date_key"), F.coalesce("units", F.lit(0)).alias("actual_units"),
-        "baseline_units", (F.col("share_units") * rate_by_weekday[F.weekday("day")]).alias("forecast_units"),
+        "baseline_units", (F.col("share") * F.col("shop_units")).alias("forecast_units"),
     )
 
 
-def _units_in_last(days: int, only_if: Column | bool = True) -> Column:
-    return F.coalesce(F.sum(F.when((F.col("day_no") > -days) & only_if, F.col("units"))), F.lit(0))
+def _shop_forecast(units_by_day_no: Mapping[int, int]) -> list[float]:
+    """The whole shop's units on each day after the cutoff. Medians keep a sale or a bulk import from echoing on."""
+    days = {day_no: units_by_day_no.get(day_no, 0) for day_no in range(min(units_by_day_no, default=0), 1)}
+    weekdays = ([units for day_no, units in days.items() if day_no % 7 == weekday] for weekday in range(7))
+    weights = [max(median(units or days.values()), 1) for units in weekdays]
+    level = median(units / weights[day_no % 7] for day_no, units in days.items() if day_no > -LEVEL_DAYS)
+    return [level * weights[day_no % 7] for day_no in range(1, HORIZON_DAYS + 1)]
+
+
+def _units_in_last(days: int) -> Column:
+    return F.coalesce(F.sum(F.when(F.col("day_no") > -days, F.col("units"))), F.lit(0))

@@ -1,5 +1,7 @@
 """The chance that a customer orders again, by logistic regression on how they have ordered so far."""
 
+from statistics import median_low
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -9,31 +11,40 @@ from orderlake.models.history import relative_to_cutoff
 from orderlake.plans.star import order_day
 from orderlake.storage.scratch import materialize
 
+MEASURES = ("orders_before", "recent_orders", "recency_days", "tenure_days")
+
 
-def predict_repeat_purchases(orders: DataFrame, horizon_days: int = 90, training_periods: int = 4) -> DataFrame:
+def predict_repeat_purchases(orders: DataFrame, horizon_days: int = 90, past_periods: int = 4) -> DataFrame:
     """Each customer's ``probability`` of ordering in the last ``horizon_days``, beside whether they did.
 
-    The model learns from the same question asked at earlier cutoffs, one horizon apart, whose answers were all
-    known by the real cutoff. Four periods of 90 days cover every season once.
+    The same question is asked at earlier cutoffs, one horizon apart, whose answers were all known by the real one.
+    The model learns from the period with the median repeat rate, and measures customers against the others of their
+    time. That way one peak season neither teaches it too much hope nor makes every customer look keen afterwards.
     """
-    examples = materialize(_examples(orders, horizon_days, training_periods))
-    features = F.array(*(F.log1p(name) for name in ("orders_before", "recent_orders", "recency_days", "tenure_days")))
-    examples = examples.withColumns({"features": array_to_vector(features), "label": F.col("reordered").cast("double")})
-    training, current = examples.where(F.col("cutoff") < 0), examples.where(F.col("cutoff") == 0)
-
-    cases, repeats = training.agg(F.count("*"), F.count_if("reordered")).first()
-    if 0 < repeats < cases:
-        model = LogisticRegression(family="binomial", regParam=0.001, tol=1e-4, probabilityCol="chances").fit(training)
-        scored = model.transform(current).withColumn("probability", vector_to_array(F.col("chances"))[1])
+    examples = materialize(_examples(orders, horizon_days, past_periods))
+    examples = examples.withColumn("label", F.col("reordered").cast("double"))
+    averages = examples.groupBy("cutoff").agg(F.avg("label"), F.array(*(F.avg(F.log1p(name)) for name in MEASURES)))
+    periods = {cutoff: (rate, means) for cutoff, rate, means in averages.collect()}
+
+    def at_cutoff(cutoff: int) -> DataFrame:
+        centred = (F.log1p(name) - mean for name, mean in zip(MEASURES, periods[cutoff][1]))
+        return examples.where(F.col("cutoff") == cutoff).withColumn("features", array_to_vector(F.array(*centred)))
+
+    past_rates = [(rate, cutoff) for cutoff, (rate, _) in periods.items() if cutoff < 0]
+    typical_rate, typical_cutoff = median_low(past_rates) if past_rates else (0.5, None)
+    if past_rates and 0 < typical_rate < 1:
+        regression = LogisticRegression(family="binomial", regParam=0.001, tol=1e-4, probabilityCol="chances")
+        scored = regression.fit(at_cutoff(typical_cutoff)).transform(at_cutoff(0))
+        probability = vector_to_array(F.col("chances"))[1]
     else:
-        scored = current.withColumn("probability", F.lit((repeats + 1) / (cases + 2)))
-    return scored.select("customer_gid", "orders_before", "recency_days", "reordered", "probability")
+        scored, probability = examples.where(F.col("cutoff") == 0), F.lit(typical_rate)
+    return scored.select("customer_gid", "orders_before", "recency_days", "reordered", probability.alias("probability"))
 
 
-def _examples(orders: DataFrame, horizon_days: int, training_periods: int) -> DataFrame:
+def _examples(orders: DataFrame, horizon_days: int, past_periods: int) -> DataFrame:
     """Per customer and cutoff, in days from the real one: their history up to it and what they did next."""
     daily = orders.groupBy("customer_gid", order_day().alias("day")).agg(F.count("*").alias("orders"))
-    cutoffs = F.lit([-period * horizon_days for period in range(training_periods + 1)])
+    cutoffs = F.lit([-period * horizon_days for period in range(past_periods + 1)])
     identified = relative_to_cutoff(daily, horizon_days).dropna(subset="customer_gid")
     days = identified.withColumn("cutoff", F.explode(cutoffs))
     age = F.col("cutoff") - F.col("day_no")

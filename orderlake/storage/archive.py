@@ -46,6 +46,10 @@ class Archive:
         reader = self._spark.read.schema(f"payload string, {_PLACE_TYPES}, attempt string")
         return reader.option("basePath", self.root).text(paths).select(*_PLACE, "payload")
 
+    def last_load_id(self) -> int:
+        """The highest load id in the archive, or 0 if it is empty."""
+        return max((int(load_id) for _, _, load_id, _ in self._finished()), default=0)
+
     def _finished(self) -> list[list[str]]:
         """The entity, date, load id and attempt of every finished folder."""
         return [name.rsplit(".", 3) for name in self._markers.names()]

@@ -41,8 +41,9 @@ class AuditEntry:
     started_at: datetime
 
     @classmethod
-    def open(cls, warehouse: Warehouse) -> "AuditEntry":
-        entry = cls(warehouse, next_load_id(warehouse.read("meta_load_audit")), datetime.now(UTC))
+    def open(cls, warehouse: Warehouse, min_load_id: int = 1) -> "AuditEntry":
+        """Start a load under the next free id."""
+        entry = cls(warehouse, max(next_load_id(warehouse.read("meta_load_audit")), min_load_id), datetime.now(UTC))
         entry._store(None, RUNNING, (0, 0, 0), None)
         return entry
 

@@ -39,8 +39,9 @@ def test_feeds_reach_the_star_and_the_archive_restores_the_raw_layer(spark, ware
     assert run("compact --min-pending 2") == 0 and warehouse.table("raw_orders").pending_changes() == 0
 
     assert run(f"restore --archive {warehouse.root}/archive", root=f"{tmp_path}/restored") == 0
-    restored = Warehouse(spark, f"{tmp_path}/restored").read("raw_orders")
-    assert rows_of(restored, "gid", "load_id") == [(gid("Order", 1), 1), (gid("Order", 3), 2)]
+    restored = Warehouse(spark, f"{tmp_path}/restored")
+    assert rows_of(restored.read("raw_orders"), "gid", "load_id") == [(gid("Order", 1), 1), (gid("Order", 3), 2)]
+    assert rows_of(restored.read("meta_load_audit"), "load_id", "status", "rows_loaded") == [(3, "SUCCESS", 3)]
 
 
 def test_an_imported_store_yields_cost_estimates(spark, warehouse, tmp_path):

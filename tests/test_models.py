@@ -102,6 +102,17 @@ def test_demand_is_forecast_from_the_past_alone(spark, odd, tmp_path):
     assert all(0 <= value < math.inf for value, in rows_of(forecast, "forecast_units"))
 
 
+def test_one_huge_day_does_not_bend_the_weekly_pattern(spark, tmp_path):
+    def sale(day_no):
+        day = at("2026-01-05") + timedelta(days=day_no)
+        units = 50_000 if day_no == 60 else 200 if day.weekday() >= 5 else 100
+        return raw(order(day_no, lines=[line(day_no, quantity=units)], time=day.isoformat()))
+
+    folder = write_snapshot(tmp_path, raw_orders=map(sale, range(98)), raw_products=[raw(product(1))])
+    days = queries.demand_forecast(spark, folder).toPandas()
+    assert len(days) == 28 and days.forecast_units.tolist() == pytest.approx(days.actual_units.tolist())
+
+
 def test_learned_costs_beat_the_flat_ratio(spark, ordinary):
     skus = queries.unit_cost_model(spark, ordinary).toPandas().dropna(subset="known_cost")
     known = skus.known_cost.astype(float)
@@ -163,3 +174,9 @@ def test_a_customer_who_owns_nearly_everything_gets_the_rest(large_table_spark,
     assert rows_of(queries.product_recommendations(large_table_spark, folder), "customer_gid", "product_gid") == [
         (gid("Customer", 2), gid("Product", 28)), (gid("Customer", 2), gid("Product", 29)),
     ]
+
+
+@pytest.mark.parametrize("model", [queries.customer_segments, queries.repeat_purchase_model, queries.demand_forecast,
+                                   queries.unit_cost_model])
+def test_a_shop_without_orders_gives_no_predictions(spark, tmp_path, model):
+    assert model(spark, write_snapshot(tmp_path)).collect() == []
