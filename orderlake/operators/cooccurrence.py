@@ -73,7 +73,7 @@ class Baskets:
 
         Sets grow level by level along frequent pairs only, from the rarer item to the more common one, so that a
         best seller, which pairs with everything, extends almost nothing. MLlib's FP-growth is no option, as it
-        overflows the stack on a basket of a few hundred items.
+        does not survive a basket of a few hundred frequent items.
         """
         pairs = self.with_item_counts(self.shared_pairs(min_baskets))
         ends = [F.struct(F.col(f"{end}_baskets").alias("baskets"), F.col(end).alias("item")) for end in "ab"]
