@@ -2,18 +2,17 @@
 
 import json
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pytest
 
-from orderlake.schemas import FEEDS, STORED_TABLES
-
 
 def run_sql(statement: str, folder) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in (*FEEDS, *STORED_TABLES):
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
