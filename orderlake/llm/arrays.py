@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
@@ -87,8 +88,8 @@ def batch_slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Re
 
 
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    strings = texts.to_pylist()
-    return np.frombuffer("".join(strings).encode("utf-32-le"), "<u4"), offsets_of([len(each) for each in strings])
+    joined = str(raw_bytes(texts)[0], "utf-8")
+    return np.frombuffer(joined.encode("utf-32-le"), "<u4"), offsets_of(pc.utf8_length(texts).to_numpy())
 
 
 def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
