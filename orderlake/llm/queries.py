@@ -1,12 +1,16 @@
 """The corpus operators with production settings, over a folder of ``<table>.parquet``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.llm.decontamination import find_leaks
 from orderlake.llm.documents import read_table
+from orderlake.llm.jaccard_join import near_duplicate_groups
 from orderlake.llm.language_id import identify_languages, train_language_model
+from orderlake.llm.line_dedup import dedup_lines
 from orderlake.llm.packing import cut_into_pieces, pack_pieces
 from orderlake.llm.quality_rules import BASE_RULES, first_rejection, judge_documents
+from orderlake.llm.substring_dedup import remove_repeated_substrings
 from orderlake.llm.token_counts import count_tokens
 from orderlake.llm.token_files import read_token_files, write_token_files
 from orderlake.llm.tokenizing import tokenizer_path
@@ -24,6 +28,15 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document holds a passage of the benchmark, of which items, and how few edits away."""
+    found = find_leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+    return found.select(
+        "doc_id", (F.size("leaks") > 0).alias("contaminated"), F.array_distinct("leaks.item_id").alias("item_ids"),
+        F.array_min("leaks.edits").alias("min_edits"),
+    )
+
+
 def token_file_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the corpus as Huffman-coded token files, and give each document's place and checksum as read back."""
     path = Scratch(spark).path("tokens")
@@ -31,6 +44,14 @@ def token_file_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _with_checksum(read_token_files(spark, path))
 
 
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's text without the runs of lines that occurred before, and how much of it went."""
+    return dedup_lines(read_table(spark, sf_dir, "documents")).select(
+        "row.doc_id", "text", F.coalesce(F.array_size(F.split("row.text", "\n")), F.lit(0)).cast("long").alias("n_lines"),
+        _total_length("deleted").alias("n_removed_lines"), F.size("deleted").cast("long").alias("n_removed_runs"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's basic counts, whether they alone reject it, and the verdict of all quality rules."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -44,12 +65,25 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sequence_layout(read_table(spark, sf_dir, "documents"))
 
 
+def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group under links of at least 75% Jaccard similarity on five-word shingles."""
+    return near_duplicate_groups(read_table(spark, sf_dir, "documents"))
+
+
 def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it has more than 2,048 tokens."""
     counts = count_tokens(read_table(spark, sf_dir, "documents"), tokenizer_path(COUNTING_TOKENIZER))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def deduplicated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses when all repeats of 200 bytes or more are removed, and a digest of the rest."""
+    return remove_repeated_substrings(read_table(spark, sf_dir, "documents")).select(
+        "doc_id", "n_bytes", _total_length("removed").alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def sequence_layout(docs: DataFrame) -> DataFrame:
     """Pack any documents with the production settings. A checksum stands for the ids of each piece."""
     pieces = cut_into_pieces(docs, tokenizer_path(TRAINING_TOKENIZER), SEQUENCE_TOKENS, end_id=2)
@@ -58,3 +92,7 @@ def sequence_layout(docs: DataFrame) -> DataFrame:
 
 def _with_checksum(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def _total_length(ranges: str) -> Column:
+    return F.aggregate(ranges, F.lit(0).cast("long"), lambda total, each: total + each["end"] - each["start"])
