@@ -44,6 +44,11 @@ def boxed(docs: DataFrame) -> DataFrame:
     return docs.select(*key_columns(), F.struct("*").alias("row"))
 
 
+def join_by_key(texts: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """Findings grow with the corpus, so they are never broadcast. Hashing them in each task spares sorting the texts."""
+    return texts.join(findings.hint("shuffle_hash"), KEY, how)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, however often and in whatever loops the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -7,7 +7,7 @@ Equal stretches enter the suffix array once, which keeps a group of copies of an
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.llm.documents import KEY, boxed, key_columns, let, text_or_empty
+from orderlake.llm.documents import KEY, boxed, join_by_key, key_columns, let, text_or_empty
 from orderlake.llm.prefix_doubling import common_prefixes, suffix_array
 from orderlake.operators.salted_join import salted_join
 from orderlake.operators.split_window import SplitWindow
@@ -41,7 +41,7 @@ def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MI
         deletions = materialize(_merged_per_document(runs))
     deleted = F.coalesce("deleted", F.array()).alias("deleted")
     text = F.when(F.col("deleted").isNull(), F.col("row.text")).otherwise(_without(F.col("row.text"), F.col("deleted")))
-    return boxed(docs).join(deletions, KEY, "left").select("row", text.alias("text"), deleted)
+    return join_by_key(boxed(docs), deletions, "left").select("row", text.alias("text"), deleted)
 
 
 def _stretches(docs: DataFrame, scratch: Scratch) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from orderlake.llm import arrays
-from orderlake.llm.documents import KEY, doc_id, key_columns, let, text_or_empty
+from orderlake.llm.documents import KEY, doc_id, join_by_key, key_columns, let, text_or_empty
 from orderlake.llm.lyndon_sort import suffix_array
 from orderlake.operators.frames import union_all
 from orderlake.operators.salted_join import salted_join
@@ -52,7 +52,7 @@ def remove_repeated_substrings(docs: DataFrame, length: int = REPEAT_BYTES, grou
             F.collect_list("start").alias("starts"), F.collect_list(F.expr(f"start + windows + {length - 1}")).alias("ends"),
         ))
     schema = "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
-    return texts.join(per_document, KEY, "left").drop(*KEY).mapInArrow(_cut_out, schema)
+    return join_by_key(texts, per_document, "left").drop(*KEY).mapInArrow(_cut_out, schema)
 
 
 def _repeated_windows(texts: DataFrame, length: int, group_tiles: int, scratch: Scratch) -> Iterator[DataFrame]:
@@ -98,7 +98,7 @@ def _with_bytes(tiles: DataFrame, texts: DataFrame, length: int) -> DataFrame:
         ))
 
     wanted = tiles.repartition(*KEY).groupBy(*KEY).agg(F.collect_list(F.struct(*tiles.drop(*KEY).columns)).alias("tiles"))
-    sources = texts.join(wanted, KEY).dropDuplicates(KEY)
+    sources = join_by_key(texts, wanted, "inner").dropDuplicates(KEY)
     return sources.select(*KEY, F.inline(let(F.col("text").cast("binary"), filled)))
 
 
