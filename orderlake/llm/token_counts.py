@@ -14,11 +14,11 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from orderlake.llm import arrays
 from orderlake.llm.documents import doc_id, text_or_empty
-from orderlake.llm.tokenizing import SLICE_BYTES, Ragged, WordCache, share_tokenizer, space_led_words
+from orderlake.llm.tokenizing import SLICE_BYTES, Ragged, Splitter, WordCache, cut_into_words, share_tokenizer, survives_cuts
 
 _NO_MERGE = np.iinfo(np.int32).max
 # Words of each kind side by side, to find out whether a tokenizer lets pre-tokens depend on their neighbours.
-_PROBE = "It's 12 345 a  b. (c) \n d! ? é e "
+_PROBE = "It's 12 345 a  b. (c) \n d! ? é e.f,g.\n\nh "
 
 
 class MergeTable:
@@ -74,8 +74,7 @@ class TokenCounter:
     """Counts for a byte-level BPE file. The library only normalizes and splits; ``MergeTable`` does the merging."""
 
     def __init__(self, definition: str):
-        settings, tokenizer = json.loads(definition), Tokenizer.from_str(definition)
-        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        settings, self._splitter = json.loads(definition), Splitter(Tokenizer.from_str(definition))
         self._refuse_other_kinds(settings)
         specials = sorted((token["content"] for token in settings["added_tokens"]), key=len, reverse=True)
         self._specials = re.compile("|".join(map(re.escape, specials)) or "(?!)")
@@ -89,38 +88,39 @@ class TokenCounter:
         for character in alphabet:
             self._inner_symbols[ord(character)] = vocabulary[character]
             self._final_symbols[ord(character)] = vocabulary[character + word_end]
-        self._cache = WordCache(self._count_words)
+        self._cache = WordCache(self._splitter, self._count_pre_tokens, self._count_words)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         return arrays.row_sums(*self._cache.of_texts(texts))
 
-    def _count_words(self, words: list[str]) -> Ragged:
-        between_specials = [self._specials.split(word) for word in words]
-        pre_tokens = [[token for part in parts for token in self._pre_tokens(part)] for parts in between_specials]
-        characters, offsets = arrays.code_points(pa.array(chain.from_iterable(pre_tokens), pa.large_string()))
+    def _count_pre_tokens(self, characters: np.ndarray, offsets: np.ndarray) -> Ragged:
         symbols, last = self._inner_symbols[characters], offsets[1:] - 1
         symbols[last] = self._final_symbols[characters[last]]
-        survivors = self._merges.surviving_symbols(symbols, offsets)
+        return self._merges.surviving_symbols(symbols, offsets), np.arange(len(offsets))
+
+    def _count_words(self, words: list[str]) -> Ragged:
+        between_specials = [self._specials.split(word) for word in words]
+        pre_tokens = [self._pre_tokens_of(parts) for parts in between_specials]
+        flat = pa.array(chain.from_iterable(pre_tokens), pa.large_string())
+        survivors, _ = self._count_pre_tokens(*arrays.code_points(flat))
         counts = arrays.row_sums(survivors, arrays.offsets_of([len(tokens) for tokens in pre_tokens]))
         return counts + [len(parts) - 1 for parts in between_specials], np.arange(len(words) + 1)
 
-    def _pre_tokens(self, text: str) -> list[str]:
-        normalized = self._normalizer.normalize_str(text) if self._normalizer else text
-        return [token for token, _ in self._splitter.pre_tokenize_str(normalized)]
+    def _pre_tokens_of(self, parts: list[str]) -> list[str]:
+        return [token for part in parts for token in self._splitter.pre_tokens(part)]
 
     def _refuse_other_kinds(self, settings: dict) -> None:
         model = settings["model"]
         if model.get("type") != "BPE" or "ByteLevel" not in json.dumps(settings["pre_tokenizer"]):
             raise ValueError("only byte-level BPE tokenizers can be counted by merging")
         options = [name for name in ("dropout", "continuing_subword_prefix", "ignore_merges") if model.get(name)]
-        options += [name for name in ("single_word", "lstrip", "rstrip", "normalized")
+        options += [name for name in ("single_word", "normalized")
                     if any(token[name] for token in settings["added_tokens"])]
         if options:
             raise ValueError(f"unsupported tokenizer options: {', '.join(options)}")
-        words = space_led_words(pa.array([_PROBE]))[0].to_pylist()
-        spaced_special = any(" " in token["content"] for token in settings["added_tokens"])
-        if spaced_special or self._pre_tokens(_PROBE) != [token for word in words for token in self._pre_tokens(word)]:
-            raise ValueError("the tokenizer's pre-tokens reach across spaces")
+        by_word = self._pre_tokens_of(cut_into_words(pa.array([_PROBE]))[0].to_pylist())
+        if by_word != self._splitter.pre_tokens(_PROBE) or not all(map(survives_cuts, settings["added_tokens"])):
+            raise ValueError("the tokenizer's pre-tokens reach across words")
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:

@@ -4,19 +4,24 @@ import json
 import os
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain, repeat
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from orderlake.llm import arrays
 
-SLICE_BYTES = 2**21
-_CACHE_BYTES, _BYTES_PER_ENTRY = 2**26, 140
+SLICE_BYTES = 2**22
+_CACHE_BYTES, _WORDS_PER_CALL = 2**22, 64
+# Latin and Cyrillic letters.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x180), *range(0x400, 0x460)])))
+# How byte-level tokenizers spell the byte 0.
+_ZERO_BYTE = "\u0100"
 
 Ragged = tuple[np.ndarray, np.ndarray]
 
@@ -35,81 +40,137 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
 
-def space_led_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each space that surely follows no white space, as a ragged array of strings.
+def cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts as a ragged array of short strings, such as ``" word"`` and ``"."``. Nothing is dropped.
 
-    Nothing is dropped, and no pre-token of the usual split patterns reaches across such a cut.
+    A cut comes before a space or line end that surely follows no white space, between such a line end and a letter,
+    and between a letter and a comma or full stop. No pre-token of the usual split patterns reaches across these.
     """
     data, offsets = arrays.raw_bytes(texts)
-    spaces = np.flatnonzero(data == 0x20)
+    spaces = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
     last = data.take(spaces - 1, mode="clip")
     safe = (last > 0x20) & (last < 0x7F)
     # Unicode's other white space is encoded with the lead bytes C2 and E1 to E3.
     wide = np.flatnonzero(last > 0x7F)
     safe[wide] = (data.take(spaces[wide] - 2, mode="clip") > 0xC2) | (data.take(spaces[wide] - 3, mode="clip") > 0xE3)
+    spaces = spaces[safe]
+    line_starts = spaces[data[spaces] == ord("\n")] + 1
+    stops = np.flatnonzero((data == ord(",")) | (data == ord(".")))
+
+    def is_letter(first_byte: np.ndarray, ascii_byte: np.ndarray) -> np.ndarray:
+        lead, tail, alone = (data.take(place, mode="clip") for place in (first_byte, first_byte + 1, ascii_byte))
+        # The characters that start with C3 are letters, except for the signs of multiplication and division.
+        return ((alone | 0x20) - ord("a") < 26) | ((lead == 0xC3) & (tail | 0x20 != 0xB7))
+
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[safe]] = is_cut[offsets] = True
+    for places in (offsets, spaces, stops[is_letter(stops - 2, stops - 1)], line_starts[is_letter(line_starts, line_starts)]):
+        is_cut[places] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     return words, np.searchsorted(cuts, offsets)
 
 
+class Splitter:
+    """A tokenizer's normalizer and pre-tokenizer, with a short cut for *plain* words: letters after at most a space.
+
+    The library is asked once how it spells each letter. That serves for whole words if it makes one pre-token of all
+    the letters in a row and spells them the same there. Otherwise no word is plain.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
+        spellings = {letter: "".join(self.pre_tokens(letter)) for letter in _PLAIN_LETTERS}
+        spellings[" "] = "".join(self.pre_tokens(" a")).removesuffix(spellings["a"])
+        probes = (_PLAIN_LETTERS, " " + _PLAIN_LETTERS[::-1])
+        is_sound = all(self.pre_tokens(probe) == ["".join(map(spellings.get, probe))] for probe in probes)
+        self._plain = f"^ ?[{_PLAIN_LETTERS}]+$" if is_sound and all(map(spellings.get, _PLAIN_LETTERS)) else "$."
+        table = [spellings.get(chr(code), "") for code in range(ord(max(spellings)) + 1)]
+        self._characters, self._offsets = arrays.code_points(pa.array(table))
+
+    def pre_tokens(self, text: str) -> list[str]:
+        normalized = self._normalizer.normalize_str(text) if self._normalizer else text
+        return [token for token, _ in self._pre_tokenizer.pre_tokenize_str(normalized)]
+
+    def is_plain(self, words: pa.Array) -> np.ndarray:
+        return pc.match_substring_regex(words, self._plain).to_numpy(zero_copy_only=False)
+
+    def spell(self, plain_words: pa.Array) -> Ragged:
+        """The code points of each word's one pre-token."""
+        letters, offsets = arrays.code_points(plain_words)
+        lengths = np.diff(self._offsets).take(letters)
+        return self._characters[arrays.ranges(self._offsets.take(letters), lengths)], arrays.offsets_of(lengths)[offsets]
+
+
 class WordCache:
-    """Remembers the integers that ``compute`` gives for words. It starts afresh when its memory bound is reached."""
+    """Remembers the integers computed for words, within a bound on its memory.
+
+    ``of_pre_tokens`` gets plain words as ``Splitter.spell`` gives them, and ``of_words`` gets the others as they are.
+    """
 
-    def __init__(self, compute: Callable[[list[str]], Ragged]):
-        self._compute = compute
-        self._forget()
+    def __init__(self, splitter: Splitter, of_pre_tokens: Callable[[np.ndarray, np.ndarray], Ragged],
+                 of_words: Callable[[list[str]], Ragged]):
+        self._splitter, self._of_pre_tokens, self._of_words = splitter, of_pre_tokens, of_words
+        self._words = pa.array([], pa.large_string())
+        self._values, self._offsets = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
     def of_texts(self, texts: pa.Array) -> Ragged:
-        """For each text, the integers of its ``space_led_words`` end to end."""
-        words, word_offsets = space_led_words(texts)
-        coded = words.dictionary_encode()
-        slots = self._slots_of(coded.dictionary.to_numpy(zero_copy_only=False))
-        starts, places = self._offsets[slots], coded.indices.to_numpy()
-        lengths = (self._offsets[slots + 1] - starts).take(places)
-        return self._values.take(arrays.ranges(starts.take(places), lengths)), arrays.offsets_of(lengths)[word_offsets]
-
-    def _slots_of(self, words: np.ndarray) -> np.ndarray:
-        if self._bytes > _CACHE_BYTES:
-            self._forget()
-        slots = np.fromiter(map(self._slots.get, words, repeat(-1)), np.int64, len(words))
-        if new_words := words[slots < 0].tolist():
-            values, offsets = self._compute(new_words)
-            new_slots = range(len(self._slots), len(self._slots) + len(new_words))
-            self._offsets = np.concatenate([self._offsets, offsets[1:] + len(self._values)])
-            self._values = np.concatenate([self._values, values.astype(np.uint32)])
-            self._slots.update(zip(new_words, new_slots, strict=True))
-            self._bytes += sum(map(len, new_words)) + 4 * len(values) + _BYTES_PER_ENTRY * len(new_words)
-            slots[slots < 0] = new_slots
-        return slots
-
-    def _forget(self) -> None:
-        self._slots: dict[str, int] = {}
-        self._values, self._offsets, self._bytes = np.empty(0, np.uint32), np.zeros(1, np.int64), 0
+        """For each text, the integers of its words end to end."""
+        words, word_offsets = cut_into_words(texts)
+        known = len(self._words)
+        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        self._words, slots = coded.dictionary, coded.indices.to_numpy()[known:]
+        self._compute(self._words[known:])
+        lengths = np.diff(self._offsets).take(slots)
+        values = self._values.take(arrays.ranges(self._offsets.take(slots), lengths))
+        self._shrink()
+        return values, arrays.offsets_of(lengths)[word_offsets]
+
+    def _compute(self, words: pa.Array) -> None:
+        is_plain = self._splitter.is_plain(words)
+        plain, plain_offsets = self._of_pre_tokens(*self._splitter.spell(words.filter(is_plain)))
+        others, other_offsets = self._of_words(words.filter(~is_plain).to_pylist())
+        lengths, values = np.empty(len(words), np.int64), np.empty(len(plain) + len(others), np.uint32)
+        lengths[is_plain], lengths[~is_plain] = np.diff(plain_offsets), np.diff(other_offsets)
+        of_plain_word = np.repeat(is_plain, lengths)
+        values[of_plain_word], values[~of_plain_word] = plain, others
+        self._offsets = np.append(self._offsets, np.cumsum(lengths) + len(self._values))
+        self._values = np.append(self._values, values)
+
+    def _shrink(self) -> None:
+        """The words that were met first are mostly the common ones, so those stay."""
+        ends = arrays.raw_bytes(self._words)[1][1:]
+        if len(ends) and ends[-1] > _CACHE_BYTES:
+            kept = int(np.searchsorted(ends, _CACHE_BYTES // 2))
+            self._words, self._offsets = self._words[:kept], self._offsets[:kept + 1]
+            self._values = self._values[:self._offsets[-1]]
 
 
 class Encoder:
     """The ids that the ``tokenizers`` library gives whole texts, with no special tokens added and no truncation."""
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer, self._cache = Tokenizer.from_str(definition), None
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = WordCache(self._encode) if _encodes_words_alone(json.loads(definition)) else None
+        if _encodes_words_alone(json.loads(definition)):
+            self._model_alone = Tokenizer(self._tokenizer.model)
+            self._cache = WordCache(Splitter(self._tokenizer), self._encode_pre_tokens, self._encode_texts)
 
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
         """Each text's ids followed by ``end_id``, as little-endian unsigned 32-bit integers."""
-        ids, offsets = self._cache.of_texts(texts) if self._cache else self._encode(texts.to_pylist())
+        ids, offsets = self._cache.of_texts(texts) if self._cache else self._encode_texts(texts.to_pylist())
         return np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False), offsets + np.arange(len(offsets))
 
-    def _encode(self, texts: list[str], at_once: int = 4096) -> Ragged:
-        ids = [
-            encoding.ids
-            for first in range(0, len(texts), at_once)
-            for encoding in self._tokenizer.encode_batch_fast(texts[first:first + at_once], add_special_tokens=False)
-        ]
-        return np.fromiter(chain.from_iterable(ids), np.uint32), arrays.offsets_of([len(each) for each in ids])
+    def _encode_texts(self, texts: list[str]) -> Ragged:
+        return _library_ids(self._tokenizer, texts)
+
+    def _encode_pre_tokens(self, characters: np.ndarray, offsets: np.ndarray) -> Ragged:
+        """A call costs more than a word does, so each takes many, kept apart by a symbol that merges with nothing."""
+        joined = np.insert(characters, offsets[1:], ord(_ZERO_BYTE)).tobytes().decode("utf-32-le")
+        cuts = [*(offsets + np.arange(len(offsets)))[::_WORDS_PER_CALL].tolist(), len(joined)]
+        ids, _ = _library_ids(self._model_alone, [joined[start:end] for start, end in pairwise(cuts)])
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_ZERO_BYTE))
+        return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
 
 
 @lru_cache(maxsize=1)
@@ -119,13 +180,27 @@ def worker_encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
+def _library_ids(tokenizer: Tokenizer, texts: list[str], at_once: int = 256) -> Ragged:
+    ids = [
+        encoding.ids
+        for first in range(0, len(texts), at_once)
+        for encoding in tokenizer.encode_batch_fast(texts[first:first + at_once], add_special_tokens=False)
+    ]
+    return np.fromiter(chain.from_iterable(ids), np.uint32), arrays.offsets_of([len(each) for each in ids])
+
+
+def survives_cuts(added_token: dict) -> bool:
+    """Whether ``cut_into_words`` leaves a special string, and what it takes in around it, in one piece."""
+    return not (added_token["lstrip"] or added_token["rstrip"] or set(added_token["content"]) & set(" \n,."))
+
+
 def _encodes_words_alone(definition: dict) -> bool:
     """Whether this is plain byte-level BPE, whose ids for a text are those of its words end to end."""
     splitter = definition.get("pre_tokenizer") or {}
-    reaches_over_spaces = any(
-        token["lstrip"] or token["rstrip"] or " " in token["content"] for token in definition["added_tokens"]
-    )
+    model = definition["model"]
     return (
         splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-        and not definition.get("normalizer") and not definition["model"].get("dropout") and not reaches_over_spaces
+        and not definition.get("normalizer") and all(map(survives_cuts, definition["added_tokens"]))
+        and model.get("type") == "BPE" and [token for token in model["vocab"] if _ZERO_BYTE in token] == [_ZERO_BYTE]
+        and not any(map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"]))
     )

@@ -17,7 +17,7 @@ from tests.llm.corpus import ODD_TEXTS, bag, frame, odd_rows, plan_of, prose, sa
 
 FILES = [queries.TRAINING_TOKENIZER, queries.COUNTING_TOKENIZER]
 FRAGMENTS = [" ", " ", "\n", "\t", " ", "　", "\x85", " ", "a", "aa", "Th", "é", "́", "'s", "'", "1",
-             "!", "語", "😀", "<|endoftext|>", "<|startoftext|>", "<|", "Σ", "\x1f"]
+             "!", "語", "😀", "<|endoftext|>", "<|startoftext|>", "<|", "Σ", "\x1f", ".", ",", "İ", "Я", "\x00", "Ā", "×", "÷"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join) | st.text(), min_size=1, max_size=6)
 
 
@@ -40,8 +40,8 @@ def test_ids_and_counts_equal_the_library(name, texts):
     assert loaded(TokenCounter, name).count(pa.array(texts)).tolist() == [len(each) for each in expected]
 
 
-def test_a_full_cache_starts_afresh(monkeypatch):
-    monkeypatch.setattr(tokenizing, "_CACHE_BYTES", 1000)
+def test_a_full_cache_forgets_words(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_CACHE_BYTES", 400)
     for seed in (1, 2, 1):
         ids, _ = loaded(Encoder, FILES[0]).encode(pa.array([prose(seed, 50)]), end_id=0)
         assert ids[:-1].tolist() == library_ids(FILES[0], prose(seed, 50))
