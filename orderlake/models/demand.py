@@ -1,18 +1,23 @@
-"""A forecast of daily units per product type: the shop's recent level, the weekday's weight and the type's share."""
+"""A forecast of daily units per product type: the shop's level, weekday and season, times the type's share."""
 
 from collections.abc import Mapping
-from statistics import median
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.models.history import relative_to_cutoff
 from orderlake.plans.star import order_day
-from orderlake.storage.scratch import materialize
+from orderlake.storage.scratch import Scratch, materialize
 
 HORIZON_DAYS = 28
-# The shop's level moves with the seasons and is read from few days. Shares and weekdays are steadier but noisier.
-LEVEL_DAYS, SHARE_DAYS, WEEKDAY_DAYS = 28, 91, 364
+# Every day counts, but half as much with each half-life of its age. The level moves faster than the shares do.
+LEVEL_HALF_LIFE, SHARE_HALF_LIFE = 14, 45
+# A year in whole weeks, so that a day is compared with the same weekday.
+YEAR_DAYS = 364
+# A week is taken for a season, and not for noise, if it lies this many typical deviations off the trend.
+SEASON_FROM = 3
 
 
 def forecast_demand(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -22,18 +27,19 @@ def forecast_demand(lines: DataFrame, products: DataFrame) -> DataFrame:
     """
     per_product = lines.groupBy("product_gid", order_day().alias("day")).agg(F.sum("quantity").alias("units"))
     with_type = products.where(F.col("product_type") != "")
-    typed = relative_to_cutoff(per_product, HORIZON_DAYS).join(with_type, "product_gid")
-    daily = materialize(typed.groupBy("product_type", "day", "day_no").agg(F.sum("units").alias("units")))
+    with Scratch(lines.sparkSession) as scratch:
+        typed = relative_to_cutoff(per_product, HORIZON_DAYS, scratch).join(with_type, "product_gid")
+        daily = materialize(typed.groupBy("product_type", "day", "day_no").agg(F.sum("units").alias("units")))
     history = daily.where(F.col("day_no") <= 0)
 
-    last_year = history.where(F.col("day_no") > -WEEKDAY_DAYS).groupBy("day_no")
-    shop_units = dict(last_year.agg(F.greatest(F.sum("units"), F.lit(0))).collect())
-    share_base = max(sum(units for day_no, units in shop_units.items() if day_no > -SHARE_DAYS), 1)
+    shop_units = dict(sorted(history.groupBy("day_no").agg(F.greatest(F.sum("units"), F.lit(0))).collect()))
+    share_base = sum(units * 2 ** (day_no / SHARE_HALF_LIFE) for day_no, units in shop_units.items()) or 1.0
+    faded_units = (F.col("units") * F.pow(2, F.col("day_no") / SHARE_HALF_LIFE)).cast("decimal(28,9)")
     types = history.groupBy("product_type", F.date_sub("day", "day_no").alias("cutoff")).agg(
         (_units_in_last(HORIZON_DAYS) / HORIZON_DAYS).alias("baseline_units"),
-        (F.greatest(_units_in_last(SHARE_DAYS), F.lit(0)) / share_base).alias("share"),
+        (F.greatest(F.sum(faded_units), F.lit(0)) / share_base).alias("share"),
     )
-    ahead = types.select("*", F.posexplode(F.lit(_shop_forecast(shop_units))).alias("position", "shop_units"))
+    ahead = types.select("*", F.posexplode(F.lit(shop_forecast(shop_units))).alias("position", "shop_units"))
     dated = ahead.withColumn("day", F.date_add("cutoff", F.col("position") + 1))
     return dated.join(daily, ["product_type", "day"], "left").select(
         "product_type", F.col("day").alias("date_key"), F.coalesce("units", F.lit(0)).alias("actual_units"),
@@ -41,13 +47,33 @@ def forecast_demand(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _shop_forecast(units_by_day_no: Mapping[int, int]) -> list[float]:
+def shop_forecast(units_by_day_no: Mapping[int, int]) -> list[float]:
     """The whole shop's units on each day after the cutoff. Medians keep a sale or a bulk import from echoing on."""
-    days = {day_no: units_by_day_no.get(day_no, 0) for day_no in range(min(units_by_day_no, default=0), 1)}
-    weekdays = ([units for day_no, units in days.items() if day_no % 7 == weekday] for weekday in range(7))
-    weights = [max(median(units or days.values()), 1) for units in weekdays]
-    level = median(units / weights[day_no % 7] for day_no, units in days.items() if day_no > -LEVEL_DAYS)
-    return [level * weights[day_no % 7] for day_no in range(1, HORIZON_DAYS + 1)]
+    past = np.arange(min(units_by_day_no, default=0), 1)
+    units = np.array([units_by_day_no.get(day_no, 0) for day_no in past], float)
+    against_week = units / _weekly_medians(units)
+    by_weekday = (against_week[past % 7 == weekday] for weekday in range(7))
+    weekdays = np.array([max(np.median(ratios), 0.01) if len(ratios) else 1.0 for ratios in by_weekday])
+
+    evened = units / weekdays[past % 7]
+    seasons = _season_a_year_earlier(evened)
+    weights = 2 ** (past / LEVEL_HALF_LIFE)
+    level = np.quantile(evened / seasons[:len(past)], 0.5, weights=weights, method="inverted_cdf")
+    return (level * weekdays[np.arange(1, HORIZON_DAYS + 1) % 7] * seasons[len(past):]).tolist()
+
+
+def _season_a_year_earlier(units: np.ndarray) -> np.ndarray:
+    """For each past and coming day, the factor by which that time of the year before stood off the trend, or 1."""
+    logs = np.log(_weekly_medians(units))
+    daily_growth = np.median(logs[YEAR_DAYS:] - logs[:-YEAR_DAYS]) / YEAR_DAYS if len(logs) > YEAR_DAYS else 0.0
+    off_trend = logs - daily_growth * np.arange(len(logs))
+    off_trend -= np.median(off_trend)
+    seasons = np.where(abs(off_trend) > SEASON_FROM * np.median(abs(off_trend)), off_trend, 0)
+    return np.exp(np.append(np.zeros(YEAR_DAYS), seasons))[:len(units) + HORIZON_DAYS]
+
+
+def _weekly_medians(units: np.ndarray) -> np.ndarray:
+    return np.maximum(pd.Series(units).rolling(7, center=True, min_periods=1).median().to_numpy(), 1)
 
 
 def _units_in_last(days: int) -> Column:

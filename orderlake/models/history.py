@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.storage.scratch import materialize
+from orderlake.storage.scratch import Scratch
 
 
-def relative_to_cutoff(dated: DataFrame, held_out_days: int) -> DataFrame:
+def relative_to_cutoff(dated: DataFrame, held_out_days: int, scratch: Scratch) -> DataFrame:
     """The rows, stored, with ``day_no``: how many days their ``day`` lies after the cutoff.
 
     The cutoff is ``held_out_days`` before the last day, so a model may learn from ``day_no <= 0`` only.
     """
-    stored = materialize(dated)
+    stored = scratch.materialize(dated)
     cutoff = stored.agg(F.date_sub(F.max("day"), held_out_days)).first()[0]
     return stored.withColumn("day_no", F.datediff("day", F.lit(cutoff).cast("date")))

@@ -14,7 +14,7 @@ from orderlake.operators.components import connected_components
 from orderlake.operators.salted_join import salted_join
 from orderlake.operators.split_window import SplitWindow
 from orderlake.plans.star import order_day
-from orderlake.storage.scratch import materialize
+from orderlake.storage.scratch import Scratch, materialize
 
 # Overall popularity weighs as much as this many purchases of the customer's own.
 POPULARITY_WEIGHT = 2.0
@@ -29,11 +29,12 @@ def recommend_products(lines: DataFrame, products: DataFrame, count: int = 5, he
     firsts = lines.groupBy("customer_gid", "product_gid").agg(
         F.min("processed_at").alias("first_bought_at"), F.max(order_day()).alias("day")
     )
-    dated = relative_to_cutoff(firsts, held_out_days).dropna()
-    learnable = dated.where(F.to_date("first_bought_at") <= F.date_sub("day", "day_no")).drop("day", "day_no")
-    purchases = materialize(
-        salted_join(learnable, products.select("product_gid"), "product_gid", "left_semi", spread_by="customer_gid")
-    )
+    with Scratch(lines.sparkSession) as scratch:
+        dated = relative_to_cutoff(firsts, held_out_days, scratch).dropna()
+        learnable = dated.where(F.to_date("first_bought_at") <= F.date_sub("day", "day_no")).drop("day", "day_no")
+        purchases = materialize(
+            salted_join(learnable, products.select("product_gid"), "product_gid", "left_semi", spread_by="customer_gid")
+        )
     catalogue = _ranked_catalogue(purchases)
     owned = materialize(
         salted_join(purchases, catalogue, "product_gid", "inner", spread_by="customer_gid")

@@ -1,15 +1,17 @@
 """The chance that a customer orders again, by logistic regression on how they have ordered so far."""
 
-from statistics import median_low
+import math
+from collections.abc import Mapping
+from statistics import median
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.models.history import relative_to_cutoff
 from orderlake.plans.star import order_day
-from orderlake.storage.scratch import materialize
+from orderlake.storage.scratch import Scratch, materialize
 
 MEASURES = ("orders_before", "recent_orders", "recency_days", "tenure_days")
 
@@ -17,38 +19,57 @@ MEASURES = ("orders_before", "recent_orders", "recency_days", "tenure_days")
 def predict_repeat_purchases(orders: DataFrame, horizon_days: int = 90, past_periods: int = 4) -> DataFrame:
     """Each customer's ``probability`` of ordering in the last ``horizon_days``, beside whether they did.
 
-    The same question is asked at earlier cutoffs, one horizon apart, whose answers were all known by the real one.
-    The model learns from the period with the median repeat rate, and measures customers against the others of their
-    time. That way one peak season neither teaches it too much hope nor makes every customer look keen afterwards.
+    The same question is asked at ``past_periods`` earlier cutoffs, whose answers were all known by the real one. They
+    lie a horizon apart or, in a young shop, evenly over its history, with horizons cut short where needed. The model
+    learns from all of them. It measures customers against the others of their time, and has a term for how much the
+    shop sold in each period against all before it. That term absorbs both peak seasons and short horizons, and the
+    prediction sets it to a full horizon of ordinary days.
     """
-    examples = materialize(_examples(orders, horizon_days, past_periods))
-    examples = examples.withColumn("label", F.col("reordered").cast("double"))
-    averages = examples.groupBy("cutoff").agg(F.avg("label"), F.array(*(F.avg(F.log1p(name)) for name in MEASURES)))
-    periods = {cutoff: (rate, means) for cutoff, rate, means in averages.collect()}
-
-    def at_cutoff(cutoff: int) -> DataFrame:
-        centred = (F.log1p(name) - mean for name, mean in zip(MEASURES, periods[cutoff][1]))
-        return examples.where(F.col("cutoff") == cutoff).withColumn("features", array_to_vector(F.array(*centred)))
-
-    past_rates = [(rate, cutoff) for cutoff, (rate, _) in periods.items() if cutoff < 0]
-    typical_rate, typical_cutoff = median_low(past_rates) if past_rates else (0.5, None)
-    if past_rates and 0 < typical_rate < 1:
-        regression = LogisticRegression(family="binomial", regParam=0.001, tol=1e-4, probabilityCol="chances")
-        scored = regression.fit(at_cutoff(typical_cutoff)).transform(at_cutoff(0))
-        probability = vector_to_array(F.col("chances"))[1]
+    with Scratch(orders.sparkSession) as scratch:
+        daily = orders.groupBy("customer_gid", order_day().alias("day")).agg(F.count("*").alias("orders"))
+        days = relative_to_cutoff(daily, horizon_days, scratch).dropna(subset="customer_gid")
+        shop_orders = dict(days.where(F.col("day_no") <= 0).groupBy("day_no").sum("orders").collect())
+        step = max(1, min(horizon_days, (1 - min(shop_orders, default=0)) // (past_periods + 1)))
+        cutoffs = [-period * step for period in range(past_periods + 1)]
+        examples = scratch.materialize(_examples(days, cutoffs, horizon_days))
+
+        averages = examples.groupBy("cutoff").agg(F.array(*(F.avg(F.log1p(name)) for name in MEASURES)))
+        features = F.lit(None)
+        for cutoff, means in averages.collect():
+            centred = [F.log1p(name) - mean for name, mean in zip(MEASURES, means)]
+            growth = F.lit(_log_growth(shop_orders, cutoff, horizon_days))
+            features = F.when(F.col("cutoff") == cutoff, F.array(*centred, growth)).otherwise(features)
+        scored, probability = _scored(examples.withColumn("features", array_to_vector(features.cast("array<double>"))))
+        columns = ("customer_gid", "orders_before", "recency_days", "reordered")
+        return materialize(scored.select(*columns, probability.alias("probability")))
+
+
+def _scored(examples: DataFrame) -> tuple[DataFrame, Column]:
+    """If the past shows one outcome or none, there is nothing to tell apart, and everyone gets its smoothed rate."""
+    past = examples.where(F.col("cutoff") < 0).withColumn("label", F.col("reordered").cast("double"))
+    present = examples.where(F.col("cutoff") == 0)
+    repeats, total = past.agg(F.count_if("reordered"), F.count("*")).first()
+    if repeats in (0, total):
+        return present, F.lit((repeats + 1) / (total + 2))
+    regression = LogisticRegression(family="binomial", regParam=0.001, tol=1e-5, probabilityCol="chances")
+    return regression.fit(past).transform(present), vector_to_array(F.col("chances"))[1]
+
+
+def _log_growth(shop_orders: Mapping[int, int], cutoff: int, horizon_days: int) -> float:
+    before = sum(orders for day_no, orders in shop_orders.items() if day_no <= cutoff)
+    if cutoff < 0:
+        within = sum(orders for day_no, orders in shop_orders.items() if cutoff < day_no <= cutoff + horizon_days)
     else:
-        scored, probability = examples.where(F.col("cutoff") == 0), F.lit(typical_rate)
-    return scored.select("customer_gid", "orders_before", "recency_days", "reordered", probability.alias("probability"))
+        selling_days = horizon_days * len(shop_orders) / (1 - min(shop_orders))
+        within = selling_days * median(shop_orders.values())
+    return math.log((within + 1) / before)
 
 
-def _examples(orders: DataFrame, horizon_days: int, past_periods: int) -> DataFrame:
+def _examples(days: DataFrame, cutoffs: list[int], horizon_days: int) -> DataFrame:
     """Per customer and cutoff, in days from the real one: their history up to it and what they did next."""
-    daily = orders.groupBy("customer_gid", order_day().alias("day")).agg(F.count("*").alias("orders"))
-    cutoffs = F.lit([-period * horizon_days for period in range(past_periods + 1)])
-    identified = relative_to_cutoff(daily, horizon_days).dropna(subset="customer_gid")
-    days = identified.withColumn("cutoff", F.explode(cutoffs))
+    known = days.withColumn("cutoff", F.explode(F.lit(cutoffs))).where((F.col("day_no") <= 0) | (F.col("cutoff") == 0))
     age = F.col("cutoff") - F.col("day_no")
-    return days.groupBy("customer_gid", "cutoff").agg(
+    return known.groupBy("customer_gid", "cutoff").agg(
         F.sum(F.when(age >= 0, F.col("orders"))).alias("orders_before"),
         F.sum(F.when(age.between(0, horizon_days - 1), F.col("orders")).otherwise(0)).alias("recent_orders"),
         F.min(F.when(age >= 0, age)).alias("recency_days"),

@@ -1,4 +1,4 @@
-"""Unit costs learned from prices: cost = price x default ratio x shop, product type and vendor factors."""
+"""Unit costs learned from prices: a share of the price, moved by what is typical of shop, product type and vendor."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,59 +6,51 @@ from pyspark.sql import functions as F
 from orderlake.analytics.margin import DEFAULT_COST_RATIO
 from orderlake.operators.latest import latest_per_key
 from orderlake.operators.salted_join import salted_join
-from orderlake.storage.scratch import materialize
+from orderlake.storage.scratch import Scratch, materialize
 
 FOLDS = 5
-# A factor is pulled towards 1 as if this many more SKUs had shown no effect.
+# An effect is pulled towards 0 as if this many more SKUs had shown none.
 SHRINKAGE = 2
-# A cost further than this factor from the default ratio is taken for a slip and counts only up to there.
-MAX_DEVIATION = 4.0
 
 
 def predict_unit_costs(lines: DataFrame, products: DataFrame, costs: DataFrame) -> DataFrame:
     """Per priced SKU: ``avg_price``, the ERP's ``known_cost`` and a ``predicted_cost``.
 
-    SKUs are split into folds, and each fold's factors are learned from the other folds alone. No SKU's prediction
+    SKUs are split into folds, and each fold's effects are learned from the other folds alone. No SKU's prediction
     has seen its own cost, so the error on the known costs is an honest estimate of the error on the unknown ones.
+    Effects are medians of cost over price, so every known cost is a label, zero and negative ones too, and none of
+    them can pull far. Only a SKU without a positive price has no such ratio.
     """
-    skus = materialize(_described_skus(lines, products).join(costs.select("sku", "unit_cost"), "sku", "left"))
-    default_cost = F.greatest(F.col("avg_price"), F.lit(0.0)) * float(DEFAULT_COST_RATIO)
-    deviation = F.try_divide("unit_cost", default_cost)
-    label = F.when(deviation > 0, F.log(F.least(F.greatest(deviation, F.lit(1 / MAX_DEVIATION)), F.lit(MAX_DEVIATION))))
-
-    # One row per model and cell, holding the labels of all folds but the model's own.
-    lessons = skus.withColumn("model", F.explode(F.lit(list(range(FOLDS))))).withColumn(
-        "label", F.when(F.col("model") != F.col("fold"), label)
-    )
-    cells = lessons.groupBy(F.col("model").alias("fold"), "product_type", "vendor").agg(
-        F.count("label").alias("labels"), F.coalesce(F.sum("label"), F.lit(0.0)).alias("label_sum"),
-        F.lit(0.0).alias("effect"), F.xxhash64("product_type", "vendor").alias("cell"),
-    )
-    for level in (["fold"], ["fold", "product_type"], ["fold", "vendor"]):
-        cells = _with_effect_of(level, materialize(cells))
-
-    predicted = salted_join(skus, materialize(cells), ["fold", "product_type", "vendor"], spread_by="sku")
-    return predicted.select(
-        "sku", "avg_price", F.col("unit_cost").alias("known_cost"),
-        (default_cost * F.exp(F.round("effect", 9))).alias("predicted_cost"),
-    )
-
-
-def _described_skus(lines: DataFrame, products: DataFrame) -> DataFrame:
+    with Scratch(lines.sparkSession) as scratch:
+        described = _described_skus(lines, products, scratch).join(costs.select("sku", "unit_cost"), "sku", "left")
+        # One row per SKU and model, with a label unless the SKU is in the model's own fold.
+        is_label = (F.col("model") != F.col("fold")) & (F.col("avg_price") > 0)
+        lessons = described.withColumn("model", F.explode(F.lit(list(range(FOLDS))))).withColumns({
+            "label": F.when(is_label, F.col("unit_cost") / F.col("avg_price")), "ratio": F.lit(float(DEFAULT_COST_RATIO)),
+        })
+        for level in (["model"], ["model", "product_type"], ["model", "vendor"]):
+            lessons = _with_effect_of(level, scratch.materialize(lessons), scratch)
+        predicted_cost = F.greatest("avg_price", F.lit(0.0)) * F.greatest("ratio", F.lit(0.0))
+        return materialize(lessons.where(F.col("model") == F.col("fold")).select(
+            "sku", "avg_price", F.col("unit_cost").alias("known_cost"), predicted_cost.alias("predicted_cost")
+        ))
+
+
+def _described_skus(lines: DataFrame, products: DataFrame, scratch: Scratch) -> DataFrame:
     """Each SKU's mean price and fold, and the attributes of the known product that it was most often sold as."""
     priced = lines.where(F.col("sku") != "").dropna(subset="unit_price")
     sales = priced.groupBy("sku", "product_gid").agg(F.count("*").alias("lines"), F.sum("unit_price").alias("prices"))
     attributes = products.select("product_gid", "product_type", "vendor", F.lit(True).alias("known"))
-    described = salted_join(materialize(sales), attributes, "product_gid", spread_by="sku")
+    described = salted_join(scratch.materialize(sales), attributes, "product_gid", spread_by="sku")
     skus = latest_per_key(described, ["sku"], ["known", "lines", "product_gid"],
                           avg_price=F.sum("prices").cast("double") / F.sum("lines"))
     fold = F.pmod(F.xxhash64("sku"), F.lit(FOLDS)).cast("int")
     return skus.select("sku", "avg_price", "product_type", "vendor", fold.alias("fold")).fillna("")
 
 
-def _with_effect_of(level: list[str], cells: DataFrame) -> DataFrame:
-    """Add to each cell's log ``effect`` the shrunken mean of what is still unexplained in its group."""
-    unexplained = F.sum(F.col("label_sum") - F.col("labels") * F.col("effect"))
-    groups = cells.groupBy(*level).agg((unexplained / (F.sum("labels") + SHRINKAGE)).alias("step"))
-    stepped = salted_join(cells, groups, level, spread_by="cell")
-    return stepped.withColumn("effect", F.col("effect") + F.col("step")).drop("step")
+def _with_effect_of(level: list[str], lessons: DataFrame, scratch: Scratch) -> DataFrame:
+    """Move each ``ratio`` by the shrunken median of what is still unexplained in its group."""
+    typical, labels = F.percentile_approx(F.col("label") - F.col("ratio"), 0.5), F.count("label")
+    step = F.coalesce(typical * labels / (labels + SHRINKAGE), F.lit(0.0)).alias("step")
+    stepped = salted_join(lessons, scratch.materialize(lessons.groupBy(*level).agg(step)), level, spread_by="sku")
+    return stepped.withColumn("ratio", F.col("ratio") + F.col("step")).drop("step")

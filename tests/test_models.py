@@ -9,9 +9,12 @@ import numpy as np
 import pytest
 
 from orderlake.models import queries
+from orderlake.models.demand import forecast_demand
 from orderlake.models.recommendations import recommend_products
+from orderlake.models.repeat_purchase import predict_repeat_purchases
 from orderlake.plain_sql import statements
 from orderlake.sources.snapshot import Snapshot
+from orderlake.storage.scratch import materialize
 from tests.odd_shop import write_odd_shop
 from tests.shop import altered, at, cost_row, gid, line, order, product, raw, read_rows, rows_of, write_snapshot
 from tests.sql_check import run_sql
@@ -59,11 +62,25 @@ def test_equal_customers_share_a_segment_even_if_there_are_few(spark, tmp_path,
     assert len(set(segments)) == len({segment for _, segment in segments}) == len(set(totals))
 
 
-def test_repeat_purchases_are_ranked_well_and_calibrated(spark, ordinary):
-    customers = queries.repeat_purchase_model(spark, ordinary).toPandas()
+def area_under_curve_and_gap(predicted):
+    customers = predicted.toPandas()
     repeats, others = customers.reordered.sum(), (~customers.reordered).sum()
     area_under_curve = (customers.probability.rank()[customers.reordered].mean() - (repeats + 1) / 2) / others
-    assert area_under_curve >= 0.75 and abs(customers.probability.mean() - customers.reordered.mean()) <= 0.1
+    return area_under_curve, abs(customers.probability.mean() - customers.reordered.mean())
+
+
+def test_repeat_purchases_are_ranked_well_and_calibrated(spark, ordinary):
+    area_under_curve, gap = area_under_curve_and_gap(queries.repeat_purchase_model(spark, ordinary))
+    assert area_under_curve >= 0.75 and gap <= 0.1
+
+
+def test_a_young_shop_gets_calibrated_repeat_purchases(spark, data_dir):
+    """A short history says less about a customer, so the ranking cannot be as good."""
+    orders = materialize(Snapshot(spark, data_dir / "sf0.1").orders("customer_gid", "processed_at"))
+    for days, least_area in {175: 0.68, 200: 0.69, 300: 0.74}.items():
+        recent = orders.where(f"datediff(date '2026-03-31', processed_at) < {days}")
+        area_under_curve, gap = area_under_curve_and_gap(predict_repeat_purchases(recent))
+        assert area_under_curve >= least_area and gap <= 0.1, days
 
 
 def test_repeat_purchases_are_predicted_from_the_past_alone(spark, odd, tmp_path):
@@ -81,10 +98,13 @@ def test_repeat_purchases_are_predicted_from_the_past_alone(spark, odd, tmp_path
 
 
 def test_the_demand_forecast_beats_the_flat_baseline(spark, data_dir):
-    days = queries.demand_forecast(spark, str(data_dir / "sf0.1")).toPandas()
-    error = (days.forecast_units - days.actual_units).abs().sum()
-    baseline_error = (days.baseline_units - days.actual_units).abs().sum()
-    assert error <= 0.95 * baseline_error
+    shop = Snapshot(spark, data_dir / "sf0.1")
+    lines = materialize(shop.lines("processed_at", "product_gid", "quantity", outer=True))
+    for last_day in ("2026-03-31", "2026-01-20", "2025-12-09"):
+        so_far = lines.where(f"to_date(processed_at) <= '{last_day}'")
+        days = forecast_demand(so_far, shop.products("product_gid", "product_type")).toPandas()
+        error = (days.forecast_units - days.actual_units).abs().sum()
+        assert error <= 0.95 * (days.baseline_units - days.actual_units).abs().sum(), last_day
 
 
 def test_demand_is_forecast_from_the_past_alone(spark, odd, tmp_path):
