@@ -1,30 +1,37 @@
-"""Estimates from one pass over the orders, shuffling fixed-size sketches instead of rows."""
+"""Estimates from one pass over the orders, shuffling fixed-size sketches instead of rows.
 
-from pyspark.sql import Column, DataFrame, Window
+Every task sketches its own split. The sketches of a group then merge in two steps, so no task merges all of them.
+"""
+
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from orderlake.analytics.sales import without_gaps
 from orderlake.functions.times import year_month
 from orderlake.plans.star import order_day
 from orderlake.schemas import MONEY
-from orderlake.session import parallelism
 
 # 2^14 registers give a standard error of 0.8%.
 DISTINCT_LOG_REGISTERS = 14
-# The rank of a quantile is off by at most one part in this many.
-QUANTILE_ACCURACY = 1000
+# With a KLL sketch of this size, the rank of a quantile is off by less than 0.1%.
+QUANTILE_SKETCH_SIZE = 4096
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A SKU is heavy from this share of a month's lines on. With this many counters a count is off by less than 0.05%.
 HEAVY_SHARE = 0.003
 TRACKED_SKUS = 5000
+# The first step leaves at most this many sketches per group.
+MERGE_LANES = 1024
 
 
 def active_customers(orders: DataFrame) -> DataFrame:
     """Per calendar day: its orders, and the distinct customers of that day, of 30 days and of all days so far."""
-    daily = _bounded_fan_in(orders).groupBy(order_day().alias("date_key")).agg(
+    lanes = _in_lanes(orders, order_day().alias("date_key")).agg(
         F.count("*").alias("order_count"),
         F.hll_sketch_agg(_hash_or_null("customer_gid"), DISTINCT_LOG_REGISTERS).alias("customers"),
     )
+    daily = lanes.groupBy("date_key").agg(
+        F.sum("order_count").alias("order_count"), F.hll_union_agg("customers").alias("customers")
+    )
     first_days = {"customers_1d": 0, "customers_30d": -29, "customers_to_date": Window.unboundedPreceding}
     estimates = (
         F.hll_sketch_estimate(F.hll_union_agg("customers").over(Window.orderBy("date_key").rowsBetween(first, 0)))
@@ -37,11 +44,18 @@ def active_customers(orders: DataFrame) -> DataFrame:
 def order_value_quantiles(orders: DataFrame) -> DataFrame:
     """Per month and currency: the exact extremes of the order totals, and totals close to three quantiles."""
     cents = (F.col("total_amount") * 100).cast("bigint")
-    groups = _bounded_fan_in(orders).groupBy(year_month("processed_at").alias("year_month"), "currency").agg(
+    lanes = _in_lanes(orders, year_month("processed_at").alias("year_month"), "currency").agg(
         F.count("*").alias("order_count"),
         F.min("total_amount").alias("min_total"),
         F.max("total_amount").alias("max_total"),
-        F.percentile_approx(cents, list(QUANTILES.values()), QUANTILE_ACCURACY).alias("cents"),
+        F.kll_sketch_agg_bigint(cents, QUANTILE_SKETCH_SIZE).alias("sketch"),
+    )
+    sketch = F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE)
+    groups = lanes.groupBy("year_month", "currency").agg(
+        F.sum("order_count").alias("order_count"),
+        F.min("min_total").alias("min_total"),
+        F.max("max_total").alias("max_total"),
+        F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(QUANTILES.values()))).alias("cents"),
     )
     amounts = {name: (F.col("cents")[i].cast("decimal(12,0)") / 100).cast(MONEY) for i, name in enumerate(QUANTILES)}
     return groups.withColumns(amounts).drop("cents")
@@ -50,17 +64,19 @@ def order_value_quantiles(orders: DataFrame) -> DataFrame:
 def heavy_skus(lines: DataFrame) -> DataFrame:
     """Each month's most frequently ordered SKUs with their estimated line counts."""
     most_that_can_be_heavy = int(1 / HEAVY_SHARE) * 2
-    top = F.call_function("approx_top_k", F.col("sku"), F.lit(most_that_can_be_heavy), F.lit(TRACKED_SKUS))
-    months = _bounded_fan_in(lines.where(F.col("sku") != "")).groupBy(year_month("processed_at").alias("year_month"))
-    counted = months.agg(F.count("*").alias("month_lines"), top.alias("top")).select("*", F.inline("top"))
+    lanes = _in_lanes(lines.where(F.col("sku") != ""), year_month("processed_at").alias("year_month")).agg(
+        F.count("*").alias("lines"), F.expr(f"approx_top_k_accumulate(sku, {TRACKED_SKUS})").alias("sketch")
+    )
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_SKUS}), {most_that_can_be_heavy})")
+    months = lanes.groupBy("year_month").agg(F.sum("lines").alias("month_lines"), top.alias("top"))
+    counted = months.select("*", F.inline("top"))
     return counted.where(F.col("count") >= F.col("month_lines") * HEAVY_SHARE).select(
         "year_month", F.col("item").alias("sku"), "month_lines", F.col("count").alias("line_count")
     )
 
 
-def _bounded_fan_in(rows: DataFrame) -> DataFrame:
-    """Let each task scan many file splits, so the sketches to merge per group do not grow with the table."""
-    return rows.coalesce(parallelism(rows.sparkSession))
+def _in_lanes(rows: DataFrame, *group: Column | str) -> GroupedData:
+    return rows.withColumn("lane", F.spark_partition_id() % MERGE_LANES).groupBy(*group, "lane")
 
 
 def _hash_or_null(name: str) -> Column:

@@ -10,6 +10,8 @@ from orderlake.storage.scratch import Scratch, materialize
 
 # Up to this size a basket's pairs are counted where its row lies, which is a constant amount of work per row.
 SMALL_BASKET = 16
+# Longer lists of items are cut into blocks of this size, and each pair of blocks goes to a task of its own.
+BLOCK_ITEMS = 256
 
 
 class Baskets:
@@ -38,13 +40,14 @@ class Baskets:
         """
         if min_baskets < 2:
             raise ValueError("pairs that share just one basket are all pairs of every basket")
-        homes = self._homes()
-        visitors = self._visitors(homes, self._large).select("copies", F.col("visitors").alias("items"))
-        paired = self._small.select("copies", "items").unionByName(visitors)
-        later_items = F.slice("items", F.col("position") + 2, F.size("items"))
-        firsts = paired.select("*", F.posexplode("items").alias("position", "a"))
-        pairs = firsts.select("copies", "a", F.explode(later_items).alias("b"))
-        seen = materialize(_counted(pairs, "a", "b").where(F.col("baskets") >= min_baskets - 1))
+        with Scratch(self._spark) as scratch:
+            return materialize(self._shared_pairs(min_baskets, scratch))
+
+    def _shared_pairs(self, min_baskets: int, scratch: Scratch) -> DataFrame:
+        homes = self._homes(scratch)
+        visitors = scratch.materialize(self._visitors(homes, self._large))
+        pairs = _pairs_within(self._small).unionByName(block_pairs(visitors, "visitors"))
+        seen = scratch.materialize(_counted(pairs, "a", "b").where(F.col("baskets") >= min_baskets - 1))
 
         housed = seen
         for end, other_end in (("a", "b"), ("b", "a")):
@@ -56,9 +59,7 @@ class Baskets:
         )
         at_home = lookups.join(_members(self._large), ["basket", "item"], "left_semi")
         both = seen.unionByName(at_home.select("a", "b", F.lit(1).alias("baskets")))
-        return materialize(
-            both.groupBy("a", "b").agg(F.sum("baskets").alias("baskets")).where(F.col("baskets") >= min_baskets)
-        )
+        return both.groupBy("a", "b").agg(F.sum("baskets").alias("baskets")).where(F.col("baskets") >= min_baskets)
 
     def with_item_counts(self, pairs: DataFrame) -> DataFrame:
         """Stored pairs with ``a_baskets`` and ``b_baskets``, the number of baskets that hold each item."""
@@ -101,20 +102,21 @@ class Baskets:
 
     def neighbour_counts(self) -> DataFrame:
         """``item, neighbours``: with how many other items it shares a basket, for the items that do."""
-        homes, distinct_large = self._homes(), self._large.where(~F.col("is_repeat"))
-        visits = self._small.select(F.col("items").alias("visitors"), "items").unionByName(
-            self._visitors(homes, distinct_large).join(distinct_large, "basket").select("visitors", "items")
-        )
-        meetings = visits.withColumn("item", F.explode("visitors")).select("item", F.explode("items").alias("other"))
-        met = materialize(meetings.where(F.col("item") != F.col("other")).distinct())
-        housed = salted_join(met, homes, "item", "inner", spread_by="other").withColumn("basket", F.col("home.basket"))
-        housemates = _members(self._large).select("basket", F.col("item").alias("other"))
-        parts = [
-            met.select("item", F.lit(1).alias("change")),
-            homes.select("item", (F.col("home.size") - 1).alias("change")),
-            housed.join(housemates, ["basket", "other"], "left_semi").select("item", F.lit(-1).alias("change")),
-        ]
-        return union_all(parts).groupBy("item").agg(F.sum("change").alias("neighbours"))
+        with Scratch(self._spark) as scratch:
+            homes, distinct_large = self._homes(scratch), self._large.where(~F.col("is_repeat"))
+            visited = self._visitors(homes, distinct_large).join(distinct_large.select("basket", "items"), "basket")
+            visits = scratch.materialize(visited.withColumn("items", F.array_except("items", "visitors")))
+            pairs = [_pairs_within(self._small), block_pairs(visits, "visitors"), block_pairs(visits, "visitors", "items")]
+            met = scratch.materialize(union_all(pairs).select("a", "b").distinct())
+
+            # An item meets all of its home without any pair, so the pairs with those housemates are taken off again.
+            parts = [homes.select("item", (F.col("home.size") - 1).alias("change"))]
+            housemates = _members(self._large).select("basket", F.col("item").alias("other"))
+            for from_end in (met.toDF("item", "other"), met.toDF("other", "item")):
+                housed = salted_join(from_end, homes.select("item", "home.basket"), "item", "inner", spread_by="other")
+                at_home = housed.join(housemates, ["basket", "other"], "left_semi")
+                parts += [rows.select("item", F.lit(n).alias("change")) for rows, n in ((from_end, 1), (at_home, -1))]
+            return materialize(union_all(parts).groupBy("item").agg(F.sum("change").alias("neighbours")))
 
     def page_rank(self, iterations: int, damping: float) -> DataFrame:
         """``item, score``: PageRank over the items, with links weighted by the number of baskets shared.
@@ -122,13 +124,13 @@ class Baskets:
         The links are never built. Each item puts its score per unit of link weight into all its baskets and takes
         out what the others put in, so an iteration is linear in the number of basket members.
         """
-        members = materialize(_members(self.rows.where(F.col("size") > 1)))
-        hot_items = HotKeys(members, "item")
         link_weight = F.sum(F.col("copies") * (F.col("size") - 1)).alias("weight")
-        weights = materialize(members.groupBy("item").agg(link_weight))
-        even_share = 1 / max(weights.count(), 1)
-        scores = weights.withColumn("score", F.lit(even_share))
         with Scratch(self._spark) as scratch:
+            members = scratch.materialize(_members(self.rows.where(F.col("size") > 1)))
+            hot_items = HotKeys(members, "item")
+            weights = scratch.materialize(members.groupBy("item").agg(link_weight))
+            even_share = 1 / max(weights.count(), 1)
+            scores = weights.withColumn("score", F.lit(even_share))
             for _ in range(iterations):
                 offers = scratch.materialize(scores.select("item", (F.col("score") / F.col("weight")).alias("offer")))
                 offered = salted_join(members, offers, "item", "inner", spread_by="basket", hot_keys=hot_items)
@@ -138,8 +140,9 @@ class Baskets:
                 )
             return materialize(scores.select("item", "score"))
 
-    def _homes(self) -> DataFrame:
-        return materialize(_members(self._large).groupBy("item").agg(F.max(F.struct("size", "basket")).alias("home")))
+    def _homes(self, scratch: Scratch) -> DataFrame:
+        largest = F.max(F.struct("size", "basket")).alias("home")
+        return scratch.materialize(_members(self._large).groupBy("item").agg(largest))
 
     def _visitors(self, homes: DataFrame, large: DataFrame) -> DataFrame:
         """Per large basket, those of its items whose home is another one."""
@@ -148,6 +151,36 @@ class Baskets:
         return away.groupBy("basket", "copies").agg(F.sort_array(F.collect_list("item")).alias("visitors"))
 
 
+def block_pairs(baskets: DataFrame, items: str, other_items: str | None = None) -> DataFrame:
+    """``copies, a, b`` with a < b, for the pairs within one sorted list of each basket or between two disjoint ones.
+
+    However long the lists are, a row of a task expands into at most ``BLOCK_ITEMS`` squared pairs.
+    """
+    tasks = parallelism(baskets.sparkSession)
+
+    def blocks(own: str, partner: str, side: str, partner_side: str) -> DataFrame:
+        count, partners = (F.ceil(F.size(name) / BLOCK_ITEMS).cast("int") for name in (own, partner))
+        cut = F.transform(F.sequence(F.lit(0), count - 1), lambda n: F.slice(own, n * BLOCK_ITEMS + 1, BLOCK_ITEMS))
+        rows = baskets.where((count > 0) & (partners > 0)).select(
+            "basket", "copies", partners.alias("partners"), F.posexplode(cut).alias(side, f"{side}_items")
+        )
+        each_partner = F.explode(F.sequence(F.lit(0), F.col("partners") - 1))
+        return rows.repartition(tasks, "basket", side).withColumn(partner_side, each_partner).drop("partners")
+
+    meeting = ["basket", "copies", "left", "right"]
+    sides = blocks(items, other_items or items, "left", "right"), blocks(other_items or items, items, "right", "left")
+    left, right = (side.where("true" if other_items else "left <= right").repartition(tasks, *meeting) for side in sides)
+    pairs = left.join(right, meeting).withColumn("x", F.explode("left_items")).withColumn("y", F.explode("right_items"))
+    return pairs.where("true" if other_items else "x < y").select(
+        "copies", F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")
+    )
+
+
+def _pairs_within(small: DataFrame) -> DataFrame:
+    firsts = small.select("copies", "items", F.posexplode("items").alias("position", "a"))
+    return firsts.select("copies", "a", F.explode(F.slice("items", F.col("position") + 2, F.size("items"))).alias("b"))
+
+
 def _with_copies_counted(baskets: DataFrame) -> DataFrame:
     """One row per distinct basket. Repeats of a large one get a second row, so that a home is always one copy."""
     distinct = baskets.groupBy("items").agg(

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.analytics import queries
-from orderlake.operators.cooccurrence import SMALL_BASKET, Baskets
+from orderlake.operators.cooccurrence import SMALL_BASKET, Baskets, block_pairs
 from orderlake.plain_sql import statements
 from orderlake.session import local_frame
 from tests.shop import line, order, raw, read_rows, rows_of, write_snapshot
@@ -92,3 +92,13 @@ def test_copies_of_a_large_basket_are_paired_once(spark):
     """Copy by copy they would make four and a half billion pairs."""
     copies = spark.range(100_000).select(F.col("id").alias("basket"), F.sequence(F.lit(1), F.lit(300)).alias("items"))
     assert rows_of(Baskets(copies).shared_pairs(2).groupBy("baskets").count()) == [(100_000, 300 * 299 // 2)]
+
+
+def test_two_large_baskets_that_overlap_are_paired_in_many_tasks(spark):
+    rows = [("one", list(range(1300))), ("two", list(range(100, 1350)))]
+    mined = Baskets(local_frame(spark, rows, "basket string, items array<int>"))
+    per_task = block_pairs(mined.rows.where("basket = 'two'"), "items").groupBy(F.spark_partition_id()).count()
+    counts = [count for _, count in per_task.collect()]
+    assert sum(counts) == 1250 * 1249 // 2 and max(counts) < 0.4 * sum(counts)
+    assert rows_of(mined.shared_pairs(2).groupBy("baskets").count()) == [(2, 1200 * 1199 // 2)]
+    assert rows_of(mined.neighbour_counts().groupBy("neighbours").count()) == [(1249, 50), (1299, 100), (1349, 1200)]
