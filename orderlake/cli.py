@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame
 
 from orderlake.analytics.margin import DEFAULT_COST_RATIO
 from orderlake.errors import DataError
+from orderlake.ingest.validation import Leniency
 from orderlake.jobs.batch_load import BatchLoader
 from orderlake.jobs.cost_sync import COST_MASTER, merge_cost_estimates, sync_costs
-from orderlake.jobs.dashboard import refresh_dashboard
-from orderlake.jobs.rebuild import parsed_orders, rebuild
+from orderlake.jobs.dashboard import Dashboard
+from orderlake.jobs.rebuild import rebuild, refresh_costs
+from orderlake.jobs.reject_replay import replay_rejects
 from orderlake.jobs.upkeep import compact_tables, restore_from_archive
 from orderlake.plans.layouts import ORDER
 from orderlake.schemas import STORED_TABLES
@@ -58,6 +60,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _init(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Create the layers and tables that are missing, and optionally fill them from an earlier store."""
     warehouse.bootstrap()
+    if options.by_delivery_time:
+        warehouse.order_by_delivery_time()
     if options.import_from:
         export = Snapshot(warehouse.spark, options.import_from)
         warehouse.import_tables({name: export.read(name) for name in STORED_TABLES})
@@ -80,15 +84,23 @@ def _rebuild(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _sync_costs(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Sync the ERP's changed cost and stock rows."""
+    """Sync the ERP's changed cost and stock rows, and publish the margins at the new costs."""
     result = sync_costs(warehouse, _erp_costs(warehouse, options))
     logger.info("synced %d rows, up to %s", result.rows_synced, result.bookmark)
+    if not options.no_publish and (build := refresh_costs(warehouse)):
+        logger.info("published %s", build.build_id)
+
+
+def _replay_rejects(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Load the stored rejects that pass under relaxed rules."""
+    outcomes = replay_rejects(warehouse, Leniency(tuple(options.may_be_missing), tuple(options.may_be_numbers)))
+    logger.info("outcomes: %s", dict(outcomes.groupBy("outcome").count().collect()))
 
 
 def _estimate_costs(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Merge costs estimated from selling prices into a cost master."""
     master = Table(warehouse.spark, options.master, COST_MASTER, starts_from=options.starts_from)
-    lines = ORDER.items(parsed_orders(warehouse), "sku", "unit_price")
+    lines = ORDER.items(warehouse.read("raw_orders"), "sku", "unit_price")
     merge_cost_estimates(master, lines, datetime.now(UTC), options.cost_ratio)
 
 
@@ -96,7 +108,8 @@ def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Ingest landed webhook deliveries."""
     secret = _signing_secret()
     views = [LIVE_VIEWS[name](warehouse).update for name in options.views]
-    _run_stream(OrderIngest(warehouse, secret, [*warehouse_consumers(warehouse), *views]), warehouse, options)
+    ingest = OrderIngest(warehouse, secret, [*warehouse_consumers(warehouse), *views], options.allow_late_files)
+    _run_stream(ingest, warehouse, options)
 
 
 def _monitor(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -106,11 +119,11 @@ def _monitor(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _dashboard(warehouse: Warehouse, _: argparse.Namespace) -> None:
     """Write the dashboard's tables from the published build."""
-    logger.info("wrote %s", ", ".join(refresh_dashboard(warehouse)) or "nothing, as no build is published")
+    logger.info("wrote %s", ", ".join(Dashboard(warehouse).refresh()) or "nothing, as no build is published")
 
 
 def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Fold the pending writes of the raw and meta tables."""
+    """Fold the pending writes of the raw, meta and live tables."""
     logger.info("compacted %s", ", ".join(compact_tables(warehouse, options.min_pending)) or "nothing")
 
 
@@ -152,7 +165,14 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(job=job)
         return added
 
-    command("init", _init).add_argument("--import-from", help="snapshot folder to fill a new warehouse from")
+    init = command("init", _init)
+    init.add_argument("--import-from", help="snapshot folder to fill a new warehouse from")
+    init.add_argument("--by-delivery-time", action="store_true", help="let the order version delivered last win")
+
+    replay = command("replay-rejects", _replay_rejects)
+    replay.add_argument("--may-be-missing", nargs="*", default=[], help="required fields that may be null or missing")
+    replay.add_argument("--may-be-numbers", nargs="*", default=[], help="required fields that may be JSON numbers")
+
     command("dashboard", _dashboard)
     command("compact", _compact).add_argument("--min-pending", type=int, default=1, help="fewest writes worth folding")
     build, restore = command("rebuild", _rebuild), command("restore", _restore)
@@ -167,6 +187,7 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--table", default="product_costs", help="the database's cost table")
     sync.add_argument("--slice-by", help="SQL that maps a row to a number from 0 to {count} - 1")
     sync.add_argument("--slices", type=int, default=8, help="connections to read over, with --slice-by")
+    sync.add_argument("--no-publish", action="store_true", help="leave the margins to the next build")
 
     estimate = command("estimate-costs", _estimate_costs)
     estimate.add_argument("--master", required=True, help="URI of the cost master to write")
@@ -175,6 +196,7 @@ def _parser() -> argparse.ArgumentParser:
 
     stream, monitor = command("stream", _stream), command("monitor", _monitor)
     stream.add_argument("--views", nargs="*", choices=LIVE_VIEWS, default=[], help="live views to keep as well")
+    stream.add_argument("--allow-late-files", action="store_true", help="go on when files land out of order")
     monitor.add_argument("monitor", choices=MONITORS)
 
     for each in (load, build):

@@ -5,15 +5,19 @@ null or missing.
 """
 
 import json
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-_END_MARK = "end of the JSON document"
+# No sender can know these marks, so no document can imitate them.
+_END_MARK, _NUMBER_MARK = uuid.uuid4().hex, uuid.uuid4().hex
 # Everything up to the next number outside a string, then that number.
 _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
+# Where a number may stand that parsing would respell or round: -0, a fraction, an exponent or over 38 digits.
+_FRAGILE_NUMBER = r'(?:"\s*+:|[,\[])\s*+(?:-0|-?\d++[.eE]|-?\d{39})'
 _MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
@@ -32,9 +36,24 @@ def parse_strict(text: Column, as_type: str = "variant", path: str = "") -> Colu
     return F.transform(F.array(pair), first_if_alone)[0]
 
 
-def quote_numbers(text: Column) -> Column:
+def quote_numbers(text: Column, mark: str = "") -> Column:
     """Valid JSON text with each number turned into a string, so that ``24.50`` is not read back as ``24.5``."""
-    return F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
+    return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{mark}$2"')
+
+
+def shield_numbers(text: Column) -> Column:
+    """JSON text with its numbers as marked strings, for a second parse that keeps them. Null if none needs that."""
+    return F.when(text.rlike(_FRAGILE_NUMBER), quote_numbers(text, _NUMBER_MARK))
+
+
+def as_written(value: Column, shielded: Column) -> Column:
+    """A parsed value as one line of JSON, with the numbers of its ``shield_numbers`` twin if it has one."""
+    numbers_restored = F.regexp_replace(F.to_json(shielded), f'"{_NUMBER_MARK}([^"]*)"', "$1")
+    return F.coalesce(without_shields(numbers_restored), F.to_json(value))
+
+
+def without_shields(text: Column) -> Column:
+    return F.replace(text, F.lit(_NUMBER_MARK))
 
 
 def text_at(value: Column, path: str = "") -> Column:
@@ -67,6 +86,12 @@ def json_type(value: Column) -> Column:
     return F.coalesce(F.try_element_at(names, F.substring(F.to_json(value), 1, 1)), F.lit("number"))
 
 
+def type_at(value: Column, path: str) -> Column:
+    """The ``json_type`` of the value at the dotted path; null if it is missing."""
+    found = F.try_variant_get(value, _json_path(path), "variant")
+    return F.when(found.isNotNull(), json_type(found))
+
+
 def to_exact_json(value: Column) -> Column:
     """A struct or an array as JSON text that ``array_literal`` reads back unchanged, microseconds included."""
     return F.to_json(value, _MICROSECONDS)

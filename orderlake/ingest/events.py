@@ -3,17 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.json_values import text_at
 from orderlake.functions.signatures import has_valid_signature
 from orderlake.ingest.validation import reject_reason
-from orderlake.ingest.webhook_orders import with_order_record
-from orderlake.operators.frames import on_every_core, with_costly_column
+from orderlake.ingest.webhook_orders import parse_failure, verbatim_text, with_order_record, with_payload
+from orderlake.operators.frames import spread_for_parsing, with_costly_column
+from orderlake.operators.salted_join import salted_join
 from orderlake.storage.scratch import Scratch
 
 UNAUTHORIZED, DUPLICATE, REJECTED, PROCESSED = "unauthorized", "duplicate", "rejected", "processed"
 # The ledger id that all deliveries without an event id share.
 UNKNOWN_EVENT_ID = "unknown"
-PARSE_REASON = "parse: the body is not a UTF-8 JSON order"
+# The fault of a body that gives no record.
+PARSE_FAULT = "parse"
 
 
 def is_authentic(deliveries: DataFrame, secret: str) -> Column:
@@ -28,39 +29,63 @@ def ledger_id() -> Column:
     return F.when(lacks_event_id(), UNKNOWN_EVENT_ID).otherwise(F.col("event_id"))
 
 
-def classify_deliveries(deliveries: DataFrame, ledger: DataFrame, secret: str, scratch: Scratch) -> DataFrame:
-    """Each delivery's ``outcome``: unauthorized, else duplicate, else rejected, else processed.
+def inspect_deliveries(deliveries: DataFrame, secret: str) -> DataFrame:
+    """What a delivery shows by itself: whether it is ``authentic`` and, if so, its ``gid``, ``reason`` and ``payload``.
 
-    The signature comes first, so a forgery cannot use up an event id, while a rejected body does. Deliveries
-    without an event id are never duplicates. ``opens_ledger`` marks the first authentic delivery of each ledger
-    id that ``ledger`` lacks. Rejected and processed deliveries also get ``gid``, ``reason``, ``payload`` and the
-    variant ``record``; the bodies of the others are never parsed.
+    The signature comes first, so a forged body is never parsed.
     """
-    stamps = deliveries.where(is_authentic(deliveries, secret)).select("arrival_seq", ledger_id().alias("event_id"))
-    authentic = scratch.materialize(stamps)
-    flagged = (
-        on_every_core(deliveries)
-        .join(authentic.select("arrival_seq", F.lit(True).alias("authentic")), "arrival_seq", "left")
-        .join(_ledger_openers(authentic, ledger), "arrival_seq", "left")
-        .fillna(False, ["authentic", "opens_ledger"])
+    authentic = F.col("authentic")
+    verified = with_costly_column(spread_for_parsing(deliveries), "authentic", is_authentic(deliveries, secret))
+    reason = F.when(F.col("record").isNotNull(), reject_reason("orders")).when(
+        authentic, F.concat(F.lit(f"{PARSE_FAULT}: "), parse_failure())
+    )
+    unparsed = F.to_json(F.struct(F.make_valid_utf8(F.col("body").cast("string")).alias("raw")))
+    return with_payload(with_order_record(verified, only_if=authentic)).select(
+        "arrival_seq", "received_at", "event_id", "topic", "authentic", verbatim_text("id").alias("gid"),
+        reason.alias("reason"), F.when(authentic, F.coalesce("payload", unparsed)).alias("payload"),
     )
-    is_fresh = F.col("opens_ledger") | (F.col("authentic") & lacks_event_id())
-    reason = F.when(F.col("record").isNotNull(), reject_reason("orders")).when(is_fresh, PARSE_REASON)
-    checked = with_costly_column(with_order_record(flagged, only_if=is_fresh), "reason", reason)
+
+
+def repeated_ids(sightings: DataFrame) -> DataFrame:
+    """Each ``ledger_id`` that occurs more than once, with its number of ``sightings``."""
+    return sightings.groupBy("ledger_id").agg(F.count("*").alias("sightings")).where(F.col("sightings") > 1)
+
+
+def with_outcomes(inspected: DataFrame, repeated: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each stored, inspected delivery's ``outcome``: unauthorized, else duplicate, else rejected, else processed.
+
+    ``repeated`` are the ``repeated_ids`` among the authentic ones together with all that came before them. So a
+    forgery cannot use up an event id, while a rejected body does. Deliveries without an event id are never duplicates.
+    ``opens_ledger`` marks the first sighting of a ledger id. A duplicate has no ``gid``, ``reason`` or ``payload``.
+    """
+    stamped = inspected.withColumn("ledger_id", F.when(F.col("authentic"), ledger_id()))
+    here = stamped.groupBy("ledger_id").agg(F.count("*").alias("here"), F.min("arrival_seq").alias("first_here"))
+    openers = scratch.materialize(repeated.join(here, "ledger_id").select(
+        "ledger_id", "sightings", F.when(F.col("here") == F.col("sightings"), F.col("first_here")).alias("opener"),
+    ))
+    is_first = F.col("sightings").isNull() | F.col("opener").eqNullSafe(F.col("arrival_seq"))
+    is_fresh = F.col("authentic") & (is_first | lacks_event_id())
     outcome = (
         F.when(~F.col("authentic"), UNAUTHORIZED)
         .when(~is_fresh, DUPLICATE)
         .when(F.col("reason").isNotNull(), REJECTED)
         .otherwise(PROCESSED)
     )
-    unparsed = F.to_json(F.struct(F.make_valid_utf8(F.col("body").cast("string")).alias("raw")))
-    return checked.select(
-        "arrival_seq", "received_at", "event_id", "topic", "opens_ledger", outcome.alias("outcome"),
-        text_at(F.col("record"), "id").alias("gid"), "reason",
-        F.when(is_fresh, F.coalesce(F.to_json("record"), unparsed)).alias("payload"), "record",
+    return salted_join(stamped, openers, "ledger_id", spread_by="arrival_seq").select(
+        "arrival_seq", "received_at", "event_id", "topic", (F.col("authentic") & is_first).alias("opens_ledger"),
+        outcome.alias("outcome"), *(F.when(is_fresh, F.col(name)).alias(name) for name in ("gid", "reason", "payload")),
     )
 
 
+def classify_deliveries(deliveries: DataFrame, ledger: DataFrame, secret: str, scratch: Scratch) -> DataFrame:
+    """Recorded deliveries ``with_outcomes``, judged against a ledger table."""
+    inspected = scratch.materialize(inspect_deliveries(deliveries, secret))
+    sightings = inspected.where("authentic").select(ledger_id().alias("ledger_id"))
+    # Cutting the ledger down to the ids at hand lets a small batch scan it without a shuffle.
+    recorded = ledger.select(F.col("event_id").alias("ledger_id")).join(sightings.distinct(), "ledger_id", "left_semi")
+    return with_outcomes(inspected, repeated_ids(sightings.unionByName(recorded)), scratch)
+
+
 def processed(events: DataFrame) -> DataFrame:
     """The classified deliveries that were accepted."""
     return events.where(F.col("outcome") == PROCESSED)
@@ -69,10 +94,3 @@ def processed(events: DataFrame) -> DataFrame:
 def accepted_deliveries(deliveries: DataFrame, ledger: DataFrame, secret: str) -> DataFrame:
     """The recorded deliveries that the order stream would accept."""
     return processed(classify_deliveries(deliveries, ledger, secret, Scratch(deliveries.sparkSession)))
-
-
-def _ledger_openers(authentic: DataFrame, ledger: DataFrame) -> DataFrame:
-    # The ledger only ever grows. Cutting it down to the ids at hand lets a small batch scan it without a shuffle.
-    recorded = ledger.select("event_id").join(authentic.select("event_id").distinct(), "event_id", "left_semi")
-    firsts = authentic.groupBy("event_id").agg(F.min("arrival_seq").alias("arrival_seq"))
-    return firsts.join(recorded, "event_id", "left_anti").select("arrival_seq", F.lit(True).alias("opens_ledger"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderlake import demo
 from orderlake.functions.json_values import object_fields, string_at, text_at
 from orderlake.functions.times import iso_time
-from orderlake.ingest.events import is_authentic
+from orderlake.ingest.events import PARSE_FAULT, classify_deliveries, is_authentic
 from orderlake.ingest.records import (
     check_records,
     extract_counts,
@@ -24,11 +24,11 @@ from orderlake.ingest.records import (
 )
 from orderlake.ingest.validation import fault_of
 from orderlake.ingest.webhook_orders import normalized_lines, normalized_orders
-from orderlake.operators.frames import union_all
+from orderlake.operators.frames import spread_for_parsing, union_all
 from orderlake.operators.split_window import SplitWindow
 from orderlake.schemas import COST_FEED, ENTITIES, raw_table_name
 from orderlake.session import concurrently
-from orderlake.sources.api_pages import ARRIVAL_ORDER, page_records, since_bookmarks
+from orderlake.sources.api_pages import ARRIVAL_ORDER, page_content, page_records, since_bookmarks
 from orderlake.sources.erp import changed_after
 from orderlake.sources.snapshot import Snapshot
 from orderlake.storage.archive import Archive
@@ -38,11 +38,15 @@ from orderlake.storage.scratch import Scratch, materialize
 
 def scan_api_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every record on the landed pages, valid or not, numbered per entity in the order of arrival."""
-    records = page_records(Snapshot(spark, folder).read("api_pages"))
-    records = materialize(records.withColumn("payload", F.to_json("record")).drop("record", "fetched_at"))
-    arrivals = SplitWindow(records, ARRIVAL_ORDER, partition_by="entity")
-    arrival_no = arrivals.row_number().alias("arrival_no")
-    return arrivals.select(*ARRIVAL_ORDER, "entity", arrival_no, "gid", "updated_at", "payload")
+    pages = Snapshot(spark, folder).read("api_pages")
+    size = F.coalesce(F.array_size(page_content("edges:array<struct<>>")["edges"]), F.lit(0))
+    sizes = SplitWindow(materialize(spread_for_parsing(pages).select("page_id", "entity", size.alias("size"))),
+                        ["page_id"], partition_by="entity")
+    offsets = sizes.select("page_id", (sizes.running_sum(F.col("size")) - F.col("size")).alias("records_before"))
+    arrival_no = (F.col("records_before") + F.col("record_pos") + 1).alias("arrival_no")
+    return page_records(pages).join(offsets, "page_id", "left").select(
+        *ARRIVAL_ORDER, "entity", arrival_no, "gid", "updated_at", "payload"
+    )
 
 
 def ordered_change_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,6 +136,15 @@ def verify_signatures(spark: SparkSession, folder: str, secret: str = demo.SIGNI
     )
 
 
+def parse_failure_causes(spark: SparkSession, folder: str, secret: str = demo.SIGNING_SECRET) -> DataFrame:
+    """Why each signed, new delivery that gives no record could not be parsed, as its reject would say."""
+    snapshot = Snapshot(spark, folder)
+    deliveries, ledger = snapshot.read("webhook_deliveries"), snapshot.read("meta_webhook_events")
+    failures = classify_deliveries(deliveries, ledger, secret, Scratch(spark)).where(fault_of("reason") == PARSE_FAULT)
+    parts = F.split("reason", ": (found )?")
+    return failures.select("arrival_seq", "event_id", parts[1].alias("cause"), F.get(parts, 2).alias("found_type"), "reason")
+
+
 def normalize_webhook_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The order in each parseable delivery, in the nested form that batch loads use."""
     return normalized_orders(Snapshot(spark, folder).read("webhook_deliveries"))

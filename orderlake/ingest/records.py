@@ -1,5 +1,7 @@
 """The steps between page records and the raw layer: check, deduplicate, count, quarantine and upsert."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
@@ -11,6 +13,7 @@ from orderlake.operators.latest import latest_per_key
 from orderlake.session import parallelism
 from orderlake.sources.api_pages import ARRIVAL_ORDER, extract_date, extract_dates, page_records
 from orderlake.storage.scratch import materialize
+from orderlake.storage.table import Table
 from orderlake.storage.warehouse import Warehouse
 
 # monotonically_increasing_id keeps a row's position within its task in this many low bits.
@@ -18,9 +21,9 @@ _POSITION_BITS = 33
 
 
 def check_records(records: DataFrame) -> DataFrame:
-    """Page records with their reject ``reason``, null if valid, and their ``payload`` as one line of JSON."""
+    """Page records with their reject ``reason``, null if valid. A missing record's payload is JSON's null."""
     checked = with_costly_column(records, "reason", reject_reason_by_entity())
-    return checked.withColumn("payload", F.coalesce(F.to_json("record"), F.lit("null")))
+    return checked.withColumn("payload", F.coalesce("payload", F.lit("null")))
 
 
 def is_valid() -> Column:
@@ -72,7 +75,8 @@ def store_rejects(warehouse: Warehouse, checked: DataFrame, load_id: int, label:
     first_id = table.read().agg(F.greatest(F.max("reject_id"), F.lit(0)) + 1).scalar()
     # Task t of n takes the ids t, t + n, t + 2n, ..., so tasks need not know of each other, even when rerun.
     position = F.monotonically_increasing_id() % (1 << _POSITION_BITS)
-    rejects = checked.where(~is_valid()).coalesce(tasks).withColumns({
+    invalid = checked.where(~is_valid()).repartition(tasks, *ARRIVAL_ORDER).sortWithinPartitions(*ARRIVAL_ORDER)
+    rejects = invalid.withColumns({
         "reject_id": first_id + position * tasks + F.spark_partition_id(),
         "load_id": F.lit(load_id),
         "rejected_at": F.col("fetched_at"),
@@ -83,6 +87,19 @@ def store_rejects(warehouse: Warehouse, checked: DataFrame, load_id: int, label:
 def store_records(warehouse: Warehouse, entity: str, checked: DataFrame, load_id: int) -> DataFrame:
     """Upsert the entity's last valid record per id, all or nothing, and return the raw rows written."""
     table = warehouse.raw_table(entity)
-    winners = last_arrived(checked.where(is_valid() & (F.col("entity") == entity)), "payload", "fetched_at")
-    lineage = {"load_id": F.lit(load_id), "extracted_at": F.col("fetched_at"), "loaded_at": F.current_timestamp()}
-    return table.write(winners.withColumns(lineage), f"load-{load_id}")
+    valid = checked.where(is_valid() & (F.col("entity") == entity))
+    return table.write(raw_rows(valid, table, load_id, "fetched_at", ARRIVAL_ORDER), f"load-{load_id}")
+
+
+def raw_rows(versions: DataFrame, table: Table, load_id: int, delivered_at: str, arrival: Sequence[str]) -> DataFrame:
+    """Each id's last version to arrive, with its lineage.
+
+    In a table that goes by delivery time, that time chooses the version and is its ``loaded_at``.
+    """
+    by_delivery = bool(table.spec.precedence)
+    candidates = versions.select("gid", "payload", delivered_at, *arrival)
+    return latest_per_key(candidates, ["gid"], [delivered_at, *arrival] if by_delivery else arrival).withColumns({
+        "load_id": F.lit(load_id),
+        "extracted_at": F.col(delivered_at),
+        "loaded_at": F.col(delivered_at) if by_delivery else F.current_timestamp(),
+    })

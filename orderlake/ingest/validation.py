@@ -5,11 +5,12 @@ The check is shallow on purpose: it covers what identifies and dates a record an
 
 from collections.abc import Iterator
 from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderlake.functions.json_values import is_object, is_string, text_at
+from orderlake.functions.json_values import is_object, is_string, text_at, type_at
 from orderlake.functions.times import iso_time
 
 # Each entity's required fields, in the order in which they are checked. All of them are JSON strings.
@@ -25,25 +26,34 @@ TIME_FIELDS = ("createdAt", "processedAt", "updatedAt")
 OPTIONAL_OBJECTS = ("customer",)
 
 
+class Leniency(NamedTuple):
+    """Required fields, by dotted path, that may be null or missing, and those that may be JSON numbers."""
+
+    may_be_missing: tuple[str, ...] = ()
+    may_be_numbers: tuple[str, ...] = ()
+
+
 @cache
-def reject_reason(entity: str) -> Column:
+def reject_reason(entity: str, leniency: Leniency = Leniency()) -> Column:
     """Why the ``record`` column is no valid record of the entity, as ``<fault>: <message>``; null if it is valid.
 
     The fault is the dotted path of the first field that fails, cut after the first step that is no object.
     """
+    if {"id", *TIME_FIELDS} & {*leniency.may_be_missing, *leniency.may_be_numbers}:
+        raise ValueError("the rules for a record's id and times cannot be relaxed")
     record = F.col("record")
     reason = F.when(~is_object(record), ": the record is not a JSON object")
     for path in REQUIRED_FIELDS[entity]:
-        for is_faulty, message in _requirements(record, path):
+        for is_faulty, message in _requirements(record, path, leniency):
             reason = reason.when(is_faulty, message)
     return reason
 
 
-def reject_reason_by_entity() -> Column:
+def reject_reason_by_entity(leniency: Leniency = Leniency()) -> Column:
     """``reject_reason`` for the entity that each row names. An unknown entity makes its record invalid."""
     reason = F.when(~F.col("entity").isin(*REQUIRED_FIELDS) | F.col("entity").isNull(), "entity: not known")
     for entity in REQUIRED_FIELDS:
-        reason = reason.when(F.col("entity") == entity, reject_reason(entity))
+        reason = reason.when(F.col("entity") == entity, reject_reason(entity, leniency))
     return reason
 
 
@@ -51,13 +61,17 @@ def fault_of(reason: Column | str) -> Column:
     return F.substring_index(reason, ":", 1)
 
 
-def _requirements(record: Column, path: str) -> Iterator[tuple[Column, str]]:
+def _requirements(record: Column, path: str, leniency: Leniency) -> Iterator[tuple[Column, str]]:
     """The ways in which one required field can fail, outermost first, each with its reason."""
     steps = path.split(".")
     applies = text_at(record, steps[0]).isNotNull() if steps[0] in OPTIONAL_OBJECTS else F.lit(True)
     for depth in range(1, len(steps)):
         parent = ".".join(steps[:depth])
         yield applies & ~is_object(record, parent), f"{parent}: expected an object"
+    if path in leniency.may_be_missing:
+        applies &= text_at(record, path).isNotNull()
+    if path in leniency.may_be_numbers:
+        applies &= ~type_at(record, path).eqNullSafe("number")
     if path in TIME_FIELDS:
         yield applies & iso_time(text_at(record, path)).isNull(), f"{path}: expected an ISO time with a zone"
     else:

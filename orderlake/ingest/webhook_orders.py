@@ -6,8 +6,18 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.json_values import is_object, object_fields, parse_strict, quote_numbers, text_at
-from orderlake.operators.frames import on_every_core, with_costly_column
+from orderlake.functions.json_values import (
+    as_written,
+    is_object,
+    json_type,
+    object_fields,
+    parse_strict,
+    shield_numbers,
+    text_at,
+    type_at,
+    without_shields,
+)
+from orderlake.operators.frames import spread_for_parsing, with_costly_column
 
 # The shop's global ids are this prefix, the kind of thing, a slash and its number.
 GID_PREFIX = "gid://shopify/"
@@ -50,6 +60,38 @@ def with_order_record(deliveries: DataFrame, only_if: Column | None = None, name
     return _with_record(deliveries, text if only_if is None else F.when(only_if, text), name)
 
 
+def with_payload(parsed: DataFrame) -> DataFrame:
+    """Add the ``record`` as a JSON ``payload``, and as a ``verbatim`` variant, with numbers as the body spells them."""
+    shielded_body = F.when(F.col("record").isNotNull(), shield_numbers(F.col("body").cast("string")))
+    return _with_record(parsed, shielded_body, "verbatim").withColumns({
+        "payload": as_written(F.col("record"), F.col("verbatim")), "verbatim": F.coalesce("verbatim", "record"),
+    })
+
+
+def verbatim_text(path: str, column: str = "verbatim") -> Column:
+    return without_shields(text_at(F.col(column), path))
+
+
+def parse_failure() -> Column:
+    """Why a ``body`` that gave no record did not, as ``<cause>`` or ``<cause>: found <JSON type>``."""
+    def found(cause: str, kind: Column, allowed: list[str]) -> Column:
+        return F.when(~kind.isin(allowed), F.concat(F.lit(f"{cause}: found "), kind))
+
+    def of_json(body: Column) -> Column:
+        line_types = F.transform(F.try_variant_get(body, "$.line_items", "array<variant>"), json_type)
+        return F.coalesce(
+            F.when(body.isNull(), "not_json"),
+            found("not_object", json_type(body), ["object"]),
+            found("bad_customer", type_at(body, "customer"), ["null", "object"]),
+            found("bad_line_items", type_at(body, "line_items"), ["array"]),
+            found("bad_line", F.get(F.array_remove(line_types, "object"), 0), ["object"]),
+            F.lit("not_json"),
+        )
+
+    text = F.try_validate_utf8(F.col("body").cast("string"))
+    return F.when(text.isNull(), "not_utf8").otherwise(F.transform(F.array(parse_strict(text)), of_json)[0])
+
+
 def normalized_orders(deliveries: DataFrame) -> DataFrame:
     """One row per parseable delivery: its values as the sender wrote them, and its record as JSON."""
     texts = {
@@ -63,11 +105,11 @@ def normalized_orders(deliveries: DataFrame) -> DataFrame:
         "subtotal_text": ORDER_VALUES["subtotal_price"],
         "customer_gid": "customer.id",
     }
-    return _with_verbatim_record(deliveries).select(
+    return _parseable(deliveries).select(
         "arrival_seq",
-        *(text_at(F.col("verbatim"), path).alias(name) for name, path in texts.items()),
+        *(verbatim_text(path).alias(name) for name, path in texts.items()),
         F.size(F.variant_get("record", "$.lineItems.edges", "array<struct<>>")).alias("line_count"),
-        F.to_json("record").alias("payload"),
+        "payload",
     )
 
 
@@ -82,19 +124,14 @@ def normalized_lines(deliveries: DataFrame) -> DataFrame:
         "price_text": LINE_VALUES["price"],
     }
     edges = F.variant_get("verbatim", "$.lineItems.edges", "array<struct<node:variant>>")
-    lines = _with_verbatim_record(deliveries).select("arrival_seq", F.posexplode(edges).alias("line_pos", "edge"))
+    lines = _parseable(deliveries).select("arrival_seq", F.posexplode(edges).alias("line_pos", "edge"))
     return lines.select(
-        "arrival_seq", "line_pos", *(text_at(F.col("edge.node"), path).alias(name) for name, path in texts.items())
+        "arrival_seq", "line_pos", *(verbatim_text(path, "edge.node").alias(name) for name, path in texts.items())
     )
 
 
-def _with_verbatim_record(deliveries: DataFrame) -> DataFrame:
-    """Parseable deliveries with their ``record``, and a ``verbatim`` one that spells numbers like the body."""
-    parseable = with_order_record(on_every_core(deliveries)).where(F.col("record").isNotNull())
-    text = F.col("body").cast("string")
-    # Whole numbers other than -0 survive parsing as they are, so most bodies need no second look.
-    respelled = F.when(text.rlike(r'"\s*:\s*(-0|-?\d+[.eE])'), quote_numbers(text))
-    return _with_record(parseable, respelled, "verbatim").withColumn("verbatim", F.coalesce("verbatim", "record"))
+def _parseable(deliveries: DataFrame) -> DataFrame:
+    return with_payload(with_order_record(spread_for_parsing(deliveries)).where(F.col("record").isNotNull()))
 
 
 def _with_record(rows: DataFrame, text: Column, name: str) -> DataFrame:

@@ -68,13 +68,15 @@ class LoadFailedError(Exception):
 class BatchLoader:
     """Runs loads into one warehouse. It holds no state: each run starts from what is stored.
 
-    ``today`` ends the calendar a month ahead, and orders dated beyond that fail the load.
+    ``today`` ends the calendar a month ahead, and orders dated beyond that fail the load. With ``raw_only`` a load
+    stops once its records are stored: it builds nothing and moves no bookmark, which suits the steps of a backfill.
     """
 
     warehouse: Warehouse
     archive: Archive
     today: date
     gates: Mapping[str, Gate] = field(default_factory=lambda: GATES)
+    raw_only: bool = False
 
     def run(self, source: RecordSource, *, full: bool = False, load_date: date | None = None) -> LoadResult:
         """Load what changed since the bookmarks, or everything if ``full``. Raises ``LoadFailedError``.
@@ -86,7 +88,7 @@ class BatchLoader:
         audit = AuditEntry.open(self.warehouse)
         result = LoadResult(audit.load_id)
         try:
-            self._load_and_publish(source, full, load_date or self.today, result)
+            self._load_and_publish(source, full, load_date or self.today, audit, result)
         except Exception as error:
             result.error = error
         audit.close(result.status, result.totals, str(result.error) if result.error else None)
@@ -104,7 +106,8 @@ class BatchLoader:
                 raise
             return failure.result
 
-    def _load_and_publish(self, source: RecordSource, full: bool, load_date: date, result: LoadResult) -> None:
+    def _load_and_publish(self, source: RecordSource, full: bool, load_date: date, audit: AuditEntry,
+                          result: LoadResult) -> None:
         bookmarks = {} if full else read_bookmarks(self.warehouse.read("meta_watermarks"))
         spark, newest_changes = self.warehouse.spark, {}
         with Scratch(spark) as scratch:
@@ -112,22 +115,27 @@ class BatchLoader:
             readings = outcomes_of(spark, [partial(_extract, source, each, bookmarks, scratch) for each in ENTITIES])
             for entity, reading in zip(ENTITIES, readings):
                 checked, counts, newest_changes[entity] = reading.result()
-                self._store(entity, checked, counts, result.load_id, load_date)
+                location = self._store(entity, checked, counts, result.load_id, load_date)
                 result.counts[entity] = counts
-        rebuild(self.warehouse, self.today, label=f"{_BUILD_LABEL_PREFIX}{result.load_id}", gates=self.gates)
-        move_bookmarks(self.warehouse, newest_changes)
-
-    def _store(self, entity: str, checked: DataFrame, counts: RowCounts, load_id: int, load_date: date) -> None:
+                audit.log_entity(entity, load_date, counts, location)
+                logger.info("load %d stored %s: %s, archived at %s", result.load_id, entity, counts, location)
+        if not self.raw_only:
+            rebuild(self.warehouse, self.today, label=f"{_BUILD_LABEL_PREFIX}{result.load_id}", gates=self.gates)
+            move_bookmarks(self.warehouse, newest_changes)
+
+    def _store(self, entity: str, checked: DataFrame, counts: RowCounts, load_id: int, load_date: date) -> str | None:
+        """Returns where the entity's records were archived, if it had any."""
         def quarantine() -> None:
             if counts.rejected:
                 store_rejects(self.warehouse, checked, load_id, f"load-{load_id}-{entity}")
 
-        def upsert_and_archive() -> None:
-            if counts.loaded:
-                written = store_records(self.warehouse, entity, checked, load_id)
-                self.archive.write(written.withColumns({"entity": F.lit(entity), "load_date": F.lit(load_date)}))
+        def upsert_and_archive() -> str | None:
+            if not counts.loaded:
+                return None
+            written = store_records(self.warehouse, entity, checked, load_id)
+            return self.archive.write(written.withColumns({"entity": F.lit(entity), "load_date": F.lit(load_date)}))[0]
 
-        concurrently(self.warehouse.spark, [quarantine, upsert_and_archive])
+        return concurrently(self.warehouse.spark, [quarantine, upsert_and_archive])[1]
 
 
 def published_load_id(warehouse: Warehouse) -> int | None:

@@ -28,7 +28,7 @@ class SyncResult(NamedTuple):
 
 
 def sync_costs(warehouse: Warehouse, erp_costs: DataFrame) -> SyncResult:
-    """Upsert the ERP rows changed since the bookmark, then move it. Margins follow at the next rebuild.
+    """Upsert the ERP rows changed since the bookmark, then move it. Margins follow with ``refresh_costs``.
 
     ``erp_costs`` comes from ``read_cost_table`` or ``read_cost_files``. If the job stops between the two steps,
     the next run syncs the same rows again, to the same effect.

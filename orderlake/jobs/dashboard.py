@@ -1,6 +1,6 @@
 """Writing the small tables that the dashboard reads, so that it never has to scan the facts."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,11 +8,27 @@ from pyspark.sql import functions as F
 
 from orderlake.analytics import customers, inventory, margin, sales
 from orderlake.functions.times import year_month
-from orderlake.schemas import STREAM_LOAD_ID, TableSpec
+from orderlake.operators.frames import union_all
 from orderlake.session import concurrently
-from orderlake.storage.table import Table
+from orderlake.storage.commits import CommitLog, label_of, new_write_id
+from orderlake.storage.files import Folder
 from orderlake.storage.warehouse import Build, Warehouse
 
+# The column by whose sum each chart is reconciled.
+CONTROL_COLUMNS = {
+    "revenue_by_month": "revenue",
+    "top_products": "revenue",
+    "sales_kpis": "aov",
+    "new_vs_repeat": "identified_order_count",
+    "cumulative_revenue_curve": "running_revenue",
+    "customer_cohorts": "customers",
+    "margin_summary": "margin",
+    "margin_by_product": "cost",
+    "on_hand_by_product": "on_hand",
+}
+
+Charts = Mapping[str, DataFrame]
+
 
 def orders_with_line_totals(build: Build, streamed_ids: DataFrame) -> DataFrame:
     """The order fact with each order's ``line_revenue`` and ``margin``, and whether its ``gid`` was ``streamed``."""
@@ -35,30 +51,54 @@ def monthly_figures(build: Build, streamed_ids: DataFrame) -> DataFrame:
     )
 
 
-def write_chart(warehouse: Warehouse, build: Build, name: str, rows: DataFrame) -> DataFrame:
-    """Make the rows the content of ``dashboard/<name>``, once per build, and return them as stored."""
-    table = Table(warehouse.spark, f"{warehouse.root}/dashboard/{name}", TableSpec(rows.schema))
-    return table.replace(rows, build.build_id)
-
-
-def refresh_dashboard(warehouse: Warehouse) -> Mapping[str, DataFrame]:
-    """Write every chart from the published build, if there is one, and return the charts by name."""
-    build = warehouse.published()
-    if build is None:
-        return {}
+def standard_charts(build: Build) -> Charts:
     orders, lines = build.read("stg_orders"), build.read("stg_order_items")
     products, stock = build.read("dim_product"), build.read("dim_inventory")
-    streamed_ids = warehouse.read("raw_orders").where(F.col("load_id") == STREAM_LOAD_ID)
-    charts = {
-        "monthly_figures": monthly_figures(build, streamed_ids),
-        "sales_kpis": sales.headline_figures(orders),
-        "cumulative_revenue_curve": sales.cumulative_revenue(orders),
+    return {
+        "revenue_by_month": sales.monthly_revenue(orders),
         "top_products": sales.best_selling_titles(lines, products),
+        "sales_kpis": sales.headline_figures(orders),
         "new_vs_repeat": customers.orders_by_sequence(orders),
+        "cumulative_revenue_curve": sales.cumulative_revenue(orders),
         "customer_cohorts": customers.monthly_cohorts(orders, build.read("dim_customer")),
         "margin_summary": margin.overall_margin(lines, stock),
         "margin_by_product": margin.product_margins(lines, products, stock),
         "on_hand_by_product": inventory.stock_by_product(lines, products, stock),
     }
-    writes = [partial(write_chart, warehouse, build, name, rows) for name, rows in charts.items()]
-    return dict(zip(charts, concurrently(warehouse.spark, writes)))
+
+
+class Dashboard:
+    """A set of charts under ``<name>/``. One marker covers them all, so readers never see those of two builds."""
+
+    def __init__(self, warehouse: Warehouse, name: str = "dashboard",
+                 charts_of: Callable[[Build], Charts] = standard_charts):
+        self._warehouse, self._charts_of = warehouse, charts_of
+        self._root = f"{warehouse.root}/{name}"
+        self._log = CommitLog(warehouse.spark, self._root)
+
+    def refresh(self) -> Charts:
+        """Write the charts of the published build, unless there is none or they are written, and ``read`` them."""
+        build, refreshes = self._warehouse.published(), self._log.read()
+        if build and build.build_id not in map(label_of, refreshes):
+            write_id = new_write_id(build.build_id, refreshes)
+            concurrently(self._warehouse.spark, [
+                partial(rows.write.parquet, f"{self._root}/{write_id}/{name}")
+                for name, rows in self._charts_of(build).items()
+            ])
+            self._log.add(write_id)
+        return self.read()
+
+    def read(self) -> Charts:
+        """The charts of the last refresh that finished, by name."""
+        spark = self._warehouse.spark
+        folders = [Folder(spark, f"{self._root}/{write_id}") for write_id in self._log.read()[-1:]]
+        return {name: spark.read.parquet(f"{folder.uri}/{name}") for folder in folders for name in folder.names()}
+
+
+def chart_figures(charts: Charts) -> DataFrame:
+    """Each standard chart's ``row_count`` and ``control_total``."""
+    return union_all(
+        charts[name].agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"),
+                         F.sum(column).cast("decimal(32,2)").alias("control_total"))
+        for name, column in CONTROL_COLUMNS.items()
+    )

@@ -4,6 +4,7 @@ Each returns a report of what the job left behind, which makes them dry runs: th
 refresh or a recovery would do before it is let loose on the real warehouse.
 """
 
+from contextlib import suppress
 from datetime import date
 from functools import partial
 
@@ -11,35 +12,42 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import demo
-from orderlake.errors import SourceError
+from orderlake.errors import DataError, SourceError
 from orderlake.functions.times import iso_time, start_of_day
 from orderlake.ingest.events import processed
-from orderlake.ingest.records import extracts_as_loads
+from orderlake.ingest.records import extracts_as_loads, store_records, valid_records
+from orderlake.ingest.validation import Leniency
 from orderlake.jobs.batch_load import BatchLoader, LoadResult, published_load_id
 from orderlake.jobs.cost_sync import COST_MASTER, SyncResult, merge_cost_estimates, store_cost_changes, sync_costs
-from orderlake.jobs.dashboard import monthly_figures, orders_with_line_totals, write_chart
-from orderlake.jobs.rebuild import REBUILD_INPUTS, control_figures, rebuild, write_line_tables
-from orderlake.jobs.shared_orders import SharedOrders
+from orderlake.jobs.dashboard import Dashboard, chart_figures, monthly_figures, orders_with_line_totals
+from orderlake.jobs.rebuild import REBUILD_INPUTS, control_figures, rebuild, refresh_costs
+from orderlake.jobs.reject_replay import raw_records, replay_rejects
 from orderlake.jobs.upkeep import restore_from_archive
 from orderlake.operators.frames import union_all
+from orderlake.operators.salted_join import salted_join
+from orderlake.plans import staging, star
 from orderlake.plans.layouts import ORDER, as_text
-from orderlake.quality.constraints import measure_unique_keys
-from orderlake.quality.gates import enforce
+from orderlake.quality.constraints import with_unique_keys
 from orderlake.schemas import COST_FEED, ENTITIES, STORED_TABLES, STREAM_LOAD_ID, raw_table_name
 from orderlake.session import concurrently, local_frame
 from orderlake.sources.api_pages import extract_dates, page_records, pages_of_extract
 from orderlake.sources.snapshot import Snapshot
 from orderlake.storage.archive import Archive
 from orderlake.storage.control import next_load_id
-from orderlake.storage.scratch import Scratch
+from orderlake.storage.scratch import Scratch, materialize
 from orderlake.storage.table import Table
-from orderlake.storage.warehouse import Warehouse
+from orderlake.storage.warehouse import Build, Warehouse
 from orderlake.streaming.live_views import OutcomeLog
 from orderlake.streaming.order_ingest import OrderIngest, warehouse_consumers
 from orderlake.streaming.runs import replay
 
 _LOAD_TABLES = (*REBUILD_INPUTS, "raw_rejects", "meta_watermarks", "meta_load_audit")
 _COUNTS = ("rows_extracted", "rows_loaded", "rows_rejected")
+# Names and the status may be missing, and the two totals may be JSON numbers.
+_RELAXED_RULES = Leniency(
+    may_be_missing=("name", "title", "status", "displayName"),
+    may_be_numbers=("totalPriceSet.shopMoney.amount", "subtotalPriceSet.shopMoney.amount"),
+)
 
 
 def bootstrap_layers(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,15 +172,14 @@ def erp_cost_sync_restart(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def erp_sync_to_margin(spark: SparkSession, folder: str) -> DataFrame:
-    """Sync the costs, rewrite the tables that depend on them, and return every line at its new cost."""
+def erp_sync_to_margin(spark: SparkSession, folder: str, today: date = demo.TODAY) -> DataFrame:
+    """Publish a build, sync the costs, publish the two tables that depend on them, and return the lines."""
     snapshot = Snapshot(spark, folder)
     warehouse = snapshot.branch("raw_orders", "raw_products", "raw_erp_costs", "meta_watermarks")
+    with suppress(DataError):
+        rebuild(warehouse, today, gates={})
     sync_costs(warehouse, snapshot.read("erp_product_costs"))
-    build = warehouse.new_build("margin")
-    write_line_tables(build, *map(warehouse.read, ("raw_orders", "raw_products", "raw_erp_costs")))
-    lines = build.read("fact_order_items")
-    enforce(measure_unique_keys({"fact_order_items": lines}))
+    lines = (refresh_costs(warehouse) or _margin_preview(warehouse)).read("fact_order_items")
     return lines.select(
         "line_item_gid", "order_gid", "sku", "product_key", "line_revenue", "unit_cost", "line_cost", "line_margin"
     )
@@ -202,15 +209,31 @@ def merge_batch_and_stream(spark: SparkSession, folder: str, secret: str = demo.
     """Let the pages and the order stream write one order table at the same time, and return who won each order."""
     snapshot = Snapshot(spark, folder)
     warehouse = snapshot.branch("raw_orders", "meta_webhook_events")
-    orders = SharedOrders(warehouse)
+    warehouse.order_by_delivery_time()
+    warehouse.bootstrap()
+    records, log = materialize(valid_records(snapshot.read("api_pages"), "orders").drop("record")), OutcomeLog(warehouse)
+    ingest = OrderIngest(warehouse, secret, [*warehouse_consumers(warehouse), log.update])
     concurrently(spark, [
-        lambda: orders.write_pages(snapshot.read("api_pages"), "pages"),
-        lambda: replay(OrderIngest(warehouse, secret, [orders.write_events]), snapshot.read("webhook_deliveries")),
+        partial(store_records, warehouse, "orders", records, load_id=1),
+        partial(replay, ingest, snapshot.read("webhook_deliveries")),
     ])
-    winners = ORDER.records(
-        orders.read(), "order_gid", "origin", "written_at", "updated_at", "total_amount", "write_count", numbers=as_text
+
+    stored = snapshot.read("raw_orders").select("gid", F.col("loaded_at").alias("at"), F.lit("stored").alias("writer"))
+    accepted = processed(log.read()).join(snapshot.read("webhook_deliveries"), "arrival_seq")
+    writes = stored.union(records.select("gid", "fetched_at", F.lit("batch"))).union(
+        accepted.select("order_gid", "received_at", F.lit("webhook"))
     )
-    return winners.withColumnsRenamed({"origin": "writer", "total_amount": "total_text"})
+    tally = writes.groupBy("gid").agg(
+        F.count("*").alias("write_count"), F.max(F.when(F.col("writer") != "stored", F.col("at"))).alias("last_fed_at")
+    )
+    feed = F.when(F.col("load_id") == STREAM_LOAD_ID, "webhook").otherwise("batch")
+    winners = warehouse.read("raw_orders").join(tally, "gid").withColumns({
+        "writer": F.when(F.col("loaded_at") <= F.col("last_fed_at"), feed).otherwise("stored"),
+        "written_at": F.col("loaded_at"),
+    })
+    return ORDER.records(
+        winners, "order_gid", "writer", "written_at", "updated_at", "total_amount", "write_count", numbers=as_text
+    ).withColumnRenamed("total_amount", "total_text")
 
 
 def all_sources_to_dashboard(spark: SparkSession, folder: str, today: date = demo.TODAY,
@@ -221,13 +244,51 @@ def all_sources_to_dashboard(spark: SparkSession, folder: str, today: date = dem
     streamed_ids = _stream_orders(snapshot, warehouse, secret)
     sync_costs(warehouse, snapshot.read("erp_product_costs"))
     _loader(warehouse, today).attempt(partial(page_records, snapshot.read("api_pages")))
-    build = warehouse.published()
-    if build is None:
+    if warehouse.published() is None:
         return local_frame(spark, [], """year_month string, order_count bigint, revenue decimal(22,2),
             webhook_orders bigint, line_revenue decimal(22,2), margin decimal(22,2)""")
     not_loaded_since = warehouse.read("raw_orders").where(F.col("load_id") == STREAM_LOAD_ID)
-    months = monthly_figures(build, not_loaded_since.join(streamed_ids, "gid", "left_semi"))
-    return write_chart(warehouse, build, "monthly_figures", months)
+    streamed = not_loaded_since.join(streamed_ids, "gid", "left_semi")
+    return Dashboard(warehouse, "monthly", lambda each: {"months": monthly_figures(each, streamed)}).refresh()["months"]
+
+
+def dashboard_refresh(spark: SparkSession, folder: str, today: date = demo.TODAY) -> DataFrame:
+    """Load, write all nine charts from the published build, and report their figures; none if the load failed."""
+    snapshot = Snapshot(spark, folder)
+    warehouse = snapshot.branch(*_LOAD_TABLES)
+    _loader(warehouse, today).attempt(partial(page_records, snapshot.read("api_pages")))
+    nothing = local_frame(spark, [], "table_name string, load_id bigint, row_count bigint, control_total decimal(32,2)")
+    if not (charts := Dashboard(warehouse).refresh()):
+        return nothing
+    load_id = F.lit(published_load_id(warehouse)).cast("bigint")
+    return chart_figures(charts).withColumn("load_id", load_id).select(*nothing.columns)
+
+
+def load_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Store each extract as a load, and set the loads' log against the archive and the lineage of the raw rows."""
+    snapshot = Snapshot(spark, folder)
+    warehouse, pages = snapshot.branch(*map(raw_table_name, ENTITIES), "meta_load_audit"), snapshot.read("api_pages")
+    archive, key = Archive(spark, f"{warehouse.root}/archive"), ["load_id", "entity"]
+    for day in extract_dates(pages):
+        BatchLoader(warehouse, archive, day, raw_only=True).run(partial(page_records, pages_of_extract(pages, day)), full=True)
+    log = warehouse.read("meta_load_log")
+    archived = archive.read([row[0] for row in log.select("archive_location").dropna().collect()])
+    for name, rows in {"archived_lines": archived, "rows_current": raw_records(warehouse)}.items():
+        log = log.join(rows.groupBy(*key).agg(F.count("*").alias(name)), key, "left").fillna(0, [name])
+    return log.select(*key, "load_date", "rows_extracted", "rows_rejected", "rows_loaded", "archive_location",
+                      "archived_lines", "rows_current")
+
+
+def reject_replay(spark: SparkSession, folder: str, leniency: Leniency = _RELAXED_RULES) -> DataFrame:
+    """Load the stored rejects that pass under relaxed rules, and report each one beside its record's raw row."""
+    warehouse = Snapshot(spark, folder).branch(*map(raw_table_name, ENTITIES), "raw_rejects", "meta_load_audit")
+    outcomes, record = replay_rejects(warehouse, leniency), ["entity", "gid"]
+    stored = raw_records(warehouse).join(outcomes.select(*record).distinct(), record, "left_semi").select(
+        *record, F.col("load_id").alias("raw_load_id"),
+        iso_time(F.get_json_object("payload", "$.updatedAt")).alias("raw_updated_at"),
+    )
+    joined = salted_join(outcomes, stored, record, spread_by="reject_id")
+    return joined.select(*outcomes.columns, "raw_load_id", "raw_updated_at")
 
 
 def archive_restore(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,6 +309,16 @@ def _loader(warehouse: Warehouse, today: date) -> BatchLoader:
     return BatchLoader(warehouse, Archive(warehouse.spark, f"{warehouse.root}/archive"), today)
 
 
+def _margin_preview(warehouse: Warehouse) -> Build:
+    """The two cost tables, unpublished, for a shop whose orders allow no build. Faults in the lines still raise."""
+    build = warehouse.new_build("margin-preview")
+    lines = with_unique_keys("stg_order_items", staging.stg_order_items(warehouse.read("raw_orders")))
+    stock = build.write("dim_inventory", star.dim_inventory(warehouse.read("raw_erp_costs")))
+    product_keys = star.surrogate_keys(warehouse.read("raw_products"), "product")
+    build.write("fact_order_items", star.fact_order_items(lines, product_keys, stock))
+    return build
+
+
 def _stream_orders(snapshot: Snapshot, warehouse: Warehouse, secret: str) -> DataFrame:
     """Replay the deliveries into the warehouse and return each ``gid`` that they wrote."""
     log = OutcomeLog(warehouse)

@@ -1,6 +1,6 @@
 """Rebuilding staging and star from the raw layer, and publishing the result if it is sound."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date
 from functools import partial
 
@@ -12,84 +12,65 @@ from orderlake.operators.frames import union_all
 from orderlake.plans import staging, star
 from orderlake.plans.layouts import ORDER
 from orderlake.quality.constraints import measure_foreign_keys, measure_unique_keys
-from orderlake.quality.gates import GATES, Gate, enforce, measure_gates
-from orderlake.schemas import MONEY_TOTAL, TableSpec
+from orderlake.quality.gates import GATES, Gate, Tables, enforce, measure_gates
+from orderlake.schemas import MONEY_TOTAL
 from orderlake.session import concurrently
-from orderlake.storage.table import Table
-from orderlake.storage.warehouse import Build, Warehouse
+from orderlake.storage.scratch import Scratch
+from orderlake.storage.warehouse import STAGING_TABLES, Build, Warehouse
 
 # The raw tables that a build is made from.
 REBUILD_INPUTS = ("raw_orders", "raw_products", "raw_customers", "raw_erp_costs")
+# The facts take their keys from these through joins on unique keys, so the same keys need no second check there.
+_KEY_SOURCES = (*STAGING_TABLES, "dim_inventory")
+_NUMBERED_DIMENSIONS = ("dim_date", "dim_product", "dim_customer")
 
 
 def rebuild(warehouse: Warehouse, today: date, *, label: str = "rebuild", gates: Mapping[str, Gate] = GATES) -> Build:
     """Write a new build, check its keys and the gates, and publish it.
 
-    Raises ``UnreadableNumberError`` or ``QualityError`` otherwise, and readers keep the build they had.
+    Raises ``UnreadableNumberError`` or ``QualityError`` otherwise, and readers keep the build they had. The keys of
+    staging are checked before the facts are written, so a bad id costs only half a build.
     """
-    build = write_build(warehouse, today, label)
-    tables = build.tables()
-    gate_reports = [measure_gates(tables, gates)] if gates else []
-    enforce(measure_unique_keys(tables), measure_foreign_keys(tables), *gate_reports)
+    build = _write_staging(warehouse, label)
+    concurrently(warehouse.spark, [lambda: enforce(staging_checks(build)), partial(_write_dimensions, build, today)])
+    _write_facts(build)
+    enforce(*star_checks(build, gates))
     warehouse.publish(build)
     return build
 
 
 def write_build(warehouse: Warehouse, today: date, label: str) -> Build:
-    """Write all ten tables, unchecked and unpublished.
-
-    The orders are read once, so orders and lines agree even while the order stream keeps writing.
-    """
-    build = warehouse.new_build(label)
-    orders = parsed_orders(warehouse)
-    products, customers, costs = map(warehouse.read, ("raw_products", "raw_customers", "raw_erp_costs"))
-    concurrently(warehouse.spark, [
-        partial(write_order_tables, build, orders, customers, today),
-        partial(write_line_tables, build, orders, products, costs),
-    ])
+    """Write all ten tables, unchecked and unpublished."""
+    build = _write_staging(warehouse, label)
+    _write_dimensions(build, today)
+    _write_facts(build)
     return build
 
 
-def parsed_orders(warehouse: Warehouse) -> DataFrame:
-    """The raw orders as columnar documents, kept from build to build.
+@naming_unreadable_numbers()
+def refresh_costs(warehouse: Warehouse) -> Build | None:
+    """Publish the current build again at today's costs, rewriting only the inventory and the line fact.
 
-    Parsing JSON is the costliest part of a rebuild and few orders change between two, so only those are parsed.
+    The lines, their keys and their revenue stay those that passed the gates. Without a build this does nothing.
     """
-    raw = warehouse.table("raw_orders")
-    spec = TableSpec(ORDER.documents(raw.read()).schema, raw.spec.key)
-    parsed = Table(warehouse.spark, f"{warehouse.root}/staging/parsed_orders", spec, self_compacting=True)
-    return parsed.follow(raw, ORDER.documents)
+    published = warehouse.published()
+    if published is None:
+        return None
+    build = warehouse.new_cost_revision(published)
+    build.write("dim_inventory", star.dim_inventory(warehouse.read("raw_erp_costs")))
+    enforce(measure_unique_keys(_tables(build, ["dim_inventory"])))
+    _write_line_fact(build)
+    warehouse.publish(build)
+    return build
 
 
-@naming_unreadable_numbers()
-def write_order_tables(build: Build, raw_orders: DataFrame, raw_customers: DataFrame, today: date) -> None:
-    """Write the order fact and the tables that it needs."""
-    def write_customers() -> DataFrame:
-        staged = build.write("stg_customers", staging.stg_customers(raw_customers))
-        return build.write("dim_customer", star.dim_customer(staged))
-
-    orders, customers = concurrently(raw_orders.sparkSession, [
-        lambda: build.write("stg_orders", staging.stg_orders(raw_orders)), write_customers,
-    ])
-    concurrently(raw_orders.sparkSession, [
-        lambda: build.write("fact_orders", star.fact_orders(orders, customers)),
-        lambda: build.write("dim_date", star.dim_date(orders, today)),
-    ])
+def staging_checks(build: Build) -> DataFrame:
+    return measure_unique_keys(_tables(build, _KEY_SOURCES))
 
 
-@naming_unreadable_numbers()
-def write_line_tables(build: Build, raw_orders: DataFrame, raw_products: DataFrame, costs: DataFrame) -> None:
-    """Write the line fact and the tables that it needs, which include all that depend on costs."""
-    def write_products() -> DataFrame:
-        staged = build.write("stg_products", staging.stg_products(raw_products))
-        return build.write("dim_product", star.dim_product(staged))
-
-    lines, products, inventory = concurrently(raw_orders.sparkSession, [
-        lambda: build.write("stg_order_items", staging.stg_order_items(raw_orders)),
-        write_products,
-        lambda: build.write("dim_inventory", star.dim_inventory(costs)),
-    ])
-    build.write("fact_order_items", star.fact_order_items(lines, products, inventory))
+def star_checks(build: Build, gates: Mapping[str, Gate]) -> list[DataFrame]:
+    gate_reports = [measure_gates(build.tables(), gates)] if gates else []
+    return [measure_unique_keys(_tables(build, _NUMBERED_DIMENSIONS)), measure_foreign_keys(build.tables()), *gate_reports]
 
 
 def control_figures(build: Build) -> DataFrame:
@@ -109,3 +90,51 @@ def control_figures(build: Build) -> DataFrame:
         )
         for name, rows in build.tables().items()
     )
+
+
+@naming_unreadable_numbers()
+def _write_staging(warehouse: Warehouse, label: str) -> Build:
+    """The orders are read and parsed once, so orders and lines agree even while the order stream keeps writing."""
+    build = warehouse.new_build(label)
+    orders, products, customers, costs = map(warehouse.read, REBUILD_INPUTS)
+
+    def write_orders_and_lines() -> None:
+        with Scratch(warehouse.spark) as scratch:
+            parsed = scratch.materialize(ORDER.documents(orders))
+            concurrently(warehouse.spark, [
+                lambda: build.write("stg_orders", staging.stg_orders(parsed)),
+                lambda: build.write("stg_order_items", staging.stg_order_items(parsed)),
+            ])
+
+    concurrently(warehouse.spark, [
+        write_orders_and_lines,
+        lambda: build.write("stg_products", staging.stg_products(products)),
+        lambda: build.write("stg_customers", staging.stg_customers(customers)),
+        lambda: build.write("dim_inventory", star.dim_inventory(costs)),
+    ])
+    return build
+
+
+def _write_dimensions(build: Build, today: date) -> None:
+    concurrently(build.spark, [
+        lambda: build.write("dim_date", star.dim_date(build.read("stg_orders"), today)),
+        lambda: build.write("dim_product", star.dim_product(build.read("stg_products"))),
+        lambda: build.write("dim_customer", star.dim_customer(build.read("stg_customers"))),
+    ])
+
+
+@naming_unreadable_numbers()
+def _write_facts(build: Build) -> None:
+    concurrently(build.spark, [
+        lambda: build.write("fact_orders", star.fact_orders(build.read("stg_orders"), build.read("dim_customer"))),
+        partial(_write_line_fact, build),
+    ])
+
+
+def _write_line_fact(build: Build) -> None:
+    sources = map(build.read, ("stg_order_items", "dim_product", "dim_inventory"))
+    build.write("fact_order_items", star.fact_order_items(*sources))
+
+
+def _tables(build: Build, names: Iterable[str]) -> Tables:
+    return {name: build.read(name) for name in names}

@@ -10,15 +10,18 @@ from orderlake.session import concurrently
 from orderlake.storage.archive import Archive
 from orderlake.storage.control import AuditEntry
 from orderlake.storage.warehouse import Warehouse
+from orderlake.streaming.live_tables import live_tables
 
 
 def compact_tables(warehouse: Warehouse, min_pending: int = 1) -> list[str]:
-    """Compact each raw and meta table that has at least that many pending writes, and name those tables.
+    """Compact each raw, meta and live table that has at least that many pending writes, and name those tables.
 
-    Loads and the stream may keep running meanwhile. No rows change and no files are removed.
+    This is the only job that rewrites them. Loads and streams may keep running meanwhile. No rows change and no files
+    are removed.
     """
-    due = [name for name in STORED_TABLES if warehouse.table(name).pending_changes() >= max(min_pending, 1)]
-    concurrently(warehouse.spark, [warehouse.table(name).compact for name in due])
+    tables = {name: warehouse.table(name) for name in (*STORED_TABLES, "meta_load_log")} | live_tables(warehouse)
+    due = [name for name, table in tables.items() if table.pending_changes() >= max(min_pending, 1)]
+    concurrently(warehouse.spark, [tables[name].compact for name in due])
     return due
 
 

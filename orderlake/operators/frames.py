@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Below the first size a table is parsed faster than it is shuffled. From the second on, per core, its scan splits well.
-_SPREAD_FROM_BYTES, _SPREAD_UP_TO_BYTES_PER_CORE = 512 * 1024, 32 * 1024 * 1024
+# The session setting that spreads JSON over so many tasks before it is parsed. Unset, nothing is shuffled for it.
+PARSE_TASKS = "spark.orderlake.parseTasks"
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -28,17 +28,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def on_every_core(documents: DataFrame) -> DataFrame:
-    """Spread a table of few, small files by its first column, ahead of parsing it. Others stay as they are.
+def spread_for_parsing(documents: DataFrame) -> DataFrame:
+    """Spread a table by its first column if it has fewer files than ``PARSE_TASKS`` asks for.
 
-    JSON compresses so well that one file split can hold many seconds of parsing.
+    JSON compresses so well that one small file can hold many seconds of parsing.
     """
-    if documents.isStreaming:
-        return documents
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    is_small = _SPREAD_FROM_BYTES < estimated_bytes(documents) < cores * _SPREAD_UP_TO_BYTES_PER_CORE
-    if is_small and 0 < len(documents.inputFiles()) < cores:
-        return documents.repartition(cores, documents.columns[0])
+    tasks = int(documents.sparkSession.conf.get(PARSE_TASKS, "0"))
+    if tasks and not documents.isStreaming and 0 < len(documents.inputFiles()) < tasks:
+        return documents.repartition(tasks, documents.columns[0])
     return documents
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
 from orderlake.functions.numbers import required_number
-from orderlake.operators.frames import on_every_core, with_costly_column
+from orderlake.operators.frames import spread_for_parsing, with_costly_column
 from orderlake.schemas import INT, MONEY, TEXT, TIME
 
 
@@ -105,7 +105,7 @@ class Layout:
         quick = F.from_json("payload", schema, {"columnNameOfCorruptRecord": "_misfit"})
         careful = F.try_variant_get(F.parse_json("payload"), "$", schema)
         document = F.when(F.col("_quick._misfit").isNull(), F.col("_quick")).otherwise(careful)
-        return with_costly_column(on_every_core(rows).withColumn("_quick", quick), "document", document)
+        return with_costly_column(spread_for_parsing(rows).withColumn("_quick", quick), "document", document)
 
 
 def _member(path: str) -> str:

@@ -4,12 +4,13 @@ Each measurement counts per key before it shuffles, so a hot or null key costs o
 """
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.frames import union_all
-from orderlake.quality.gates import Tables, enforce
+from orderlake.quality.gates import Tables, enforce, measure_gates, orphan_lines
 from orderlake.schemas import TableSpec
 from orderlake.session import local_frame
 from orderlake.storage.scratch import materialize
@@ -31,7 +32,6 @@ UNIQUE_KEYS = {
 FOREIGN_KEYS = (
     ("fact_orders", "date_key", "dim_date"),
     ("fact_orders", "customer_key", "dim_customer"),
-    ("fact_order_items", "order_gid", "fact_orders"),
     ("fact_order_items", "product_key", "dim_product"),
 )
 
@@ -70,19 +70,23 @@ def link_profile(links: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
 
 
 def measure_unique_keys(tables: Tables) -> DataFrame:
-    """``check_name, violations`` for the unique keys of the given tables of a build."""
-    keys = {f"unique {name}.{key}": rows.select(key) for name, rows in tables.items() for key in UNIQUE_KEYS[name]}
-    violations = F.col("null_keys") + F.col("repeated_keys")
-    return key_profile(keys).select(F.col("name").alias("check_name"), violations.alias("violations"))
+    """``check_name, violations`` for the unique keys of the given tables of a build: null rows and repeated keys."""
+    def violations(name: str, key: str, build: Tables) -> DataFrame:
+        broken = build[name].groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1))
+        return broken.agg(F.sum(F.when(F.col(key).isNull(), F.col("count")).otherwise(1)))
+
+    checks = {f"unique {name}.{key}": partial(violations, name, key) for name in tables for key in UNIQUE_KEYS[name]}
+    return measure_gates(tables, checks)
 
 
 def measure_foreign_keys(tables: Tables) -> DataFrame:
-    """``check_name, violations`` for the foreign keys of a whole build."""
-    links = {
-        f"{table}.{column} in {target}": (tables[table].select(column), tables[target].select(column))
-        for table, column, target in FOREIGN_KEYS
-    }
-    return link_profile(links).select(F.col("name").alias("check_name"), F.col("unmatched_rows").alias("violations"))
+    """``check_name, violations`` for the foreign keys of a whole build. The lines' order shares the gates' plan."""
+    def violations(name: str, column: str, target: str, build: Tables) -> DataFrame:
+        references = build[name].dropna(subset=column).groupBy(column).count()
+        return references.join(build[target], column, "left_anti").agg(F.sum("count"))
+
+    checks = {"{}.{} in {}".format(*link): partial(violations, *link) for link in FOREIGN_KEYS}
+    return measure_gates(tables, {**checks, "fact_order_items.order_gid in fact_orders": orphan_lines})
 
 
 def with_unique_keys(table_name: str, rows: DataFrame) -> DataFrame:

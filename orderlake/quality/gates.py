@@ -30,21 +30,28 @@ def _orders_lost_or_gained(tables: Tables) -> DataFrame:
     return tables["fact_orders"].agg(F.abs(F.count("*") - count_rows(tables["stg_orders"]).scalar()))
 
 
-def _lines_per_order(tables: Tables) -> DataFrame:
-    """The count and total of each order's lines, beside the order's row in the fact if there is one."""
+def _finding_on_lines(tables: Tables, finding: str) -> DataFrame:
+    """One of the counts that need each order's lines summed.
+
+    They all come out of one plan, and only then is one picked, so that checks which run together share its shuffles.
+    """
     sums = tables["fact_order_items"].groupBy("order_gid").agg(
         F.count("*").alias("line_count"), F.sum("line_revenue").alias("item_total")
     )
     orders = tables["fact_orders"].select("order_gid", "subtotal_amount", F.lit(True).alias("in_fact"))
-    return sums.join(orders, "order_gid", "left")
+    findings = sums.join(orders, "order_gid", "left").agg(F.create_map(
+        F.lit("orphan lines"), F.coalesce(F.sum(F.when(F.col("in_fact").isNull(), F.col("line_count"))), F.lit(0)),
+        F.lit("unreconciled orders"), F.count_if(is_unreconciled()),
+    ).alias("findings"))
+    return findings.select(F.explode("findings")).where(F.col("key") == finding).select("value")
 
 
-def _orphan_lines(tables: Tables) -> DataFrame:
-    return _lines_per_order(tables).where(F.col("in_fact").isNull()).agg(F.sum("line_count"))
+def orphan_lines(tables: Tables) -> DataFrame:
+    return _finding_on_lines(tables, "orphan lines")
 
 
 def _unreconciled_orders(tables: Tables) -> DataFrame:
-    return count_rows(_lines_per_order(tables).where(is_unreconciled()))
+    return _finding_on_lines(tables, "unreconciled orders")
 
 
 def _repeated_values(table: str, column: str) -> Gate:
@@ -53,7 +60,7 @@ def _repeated_values(table: str, column: str) -> Gate:
 
 GATES: Mapping[str, Gate] = {
     "fact_orders_matches_staging": _orders_lost_or_gained,
-    "no_orphan_order_items": _orphan_lines,
+    "no_orphan_order_items": orphan_lines,
     "no_duplicate_product_gids": _repeated_values("dim_product", "product_gid"),
     "no_duplicate_customer_gids": _repeated_values("dim_customer", "customer_gid"),
     "item_revenue_reconciles_per_order": _unreconciled_orders,

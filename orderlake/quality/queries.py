@@ -10,13 +10,13 @@ from orderlake import demo
 from orderlake.errors import QualityError
 from orderlake.ingest.events import accepted_deliveries
 from orderlake.ingest.records import valid_records
-from orderlake.jobs.rebuild import REBUILD_INPUTS, write_build
+from orderlake.jobs.rebuild import REBUILD_INPUTS, staging_checks, star_checks, write_build
 from orderlake.operators.frames import union_all
 from orderlake.plans.layouts import CUSTOMER, ORDER
 from orderlake.plans.star import dim_date, order_day
 from orderlake.quality import api_feed, order_versions, store_reports
 from orderlake.quality.constraints import column_domains, key_profile, link_profile
-from orderlake.quality.gates import GATES, Gate, enforce, measure_gates
+from orderlake.quality.gates import GATES, Gate, enforce
 from orderlake.schemas import COST_FEED, ENTITIES, FAILED, STORED_TABLES, SUCCESS, raw_table_name
 from orderlake.session import local_frame
 from orderlake.sources.api_pages import since_bookmarks
@@ -27,19 +27,20 @@ from orderlake.storage.scratch import materialize
 
 def quality_gate_report(spark: SparkSession, folder: str, today: date = demo.TODAY,
                         gates: Mapping[str, Gate] = GATES) -> DataFrame:
-    """Build the star schema, publish it only if every gate passes, and report each gate's violations."""
+    """Build the star schema, publish it only if its keys hold and every gate passes, and report each gate."""
     warehouse = Snapshot(spark, folder).branch(*REBUILD_INPUTS)
     audit = AuditEntry.open(warehouse)
     build = write_build(warehouse, today, "gated")
     try:
-        violations = enforce(measure_gates(build.tables(), gates))
+        violations = enforce(staging_checks(build), *star_checks(build, gates))
     except QualityError as error:
         violations = error.violations
         audit.close(FAILED, error=str(error))
     else:
         warehouse.publish(build)
         audit.close(SUCCESS)
-    return local_frame(spark, violations.items(), "check_name string, violations bigint").withColumns(
+    report = local_frame(spark, [(name, violations[name]) for name in gates], "check_name string, violations bigint")
+    return report.withColumns(
         {"passed": F.col("violations") == 0, "published": F.lit(warehouse.published() is not None)}
     )
 
@@ -163,6 +164,12 @@ def reject_triage(spark: SparkSession, folder: str) -> DataFrame:
     return store_reports.triage_rejects(snapshot.read("raw_rejects"), _raw_by_entity(snapshot))
 
 
+def raw_lineage_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows and rejects by the load that wrote them, with those that no gate has seen yet."""
+    snapshot = Snapshot(spark, folder)
+    return store_reports.lineage(_raw_by_entity(snapshot), snapshot.read("raw_rejects"), snapshot.read("meta_load_audit"))
+
+
 def load_health(spark: SparkSession, folder: str) -> DataFrame:
     """The load audit summarized by month."""
     return store_reports.loads_by_month(Snapshot(spark, folder).read("meta_load_audit"))

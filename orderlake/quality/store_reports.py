@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.json_values import string_at
-from orderlake.functions.times import year_month
+from orderlake.functions.times import iso_time, year_month
 from orderlake.ingest.validation import fault_of
 from orderlake.operators.frames import union_all, with_costly_column
 from orderlake.plans.layouts import ORDER
@@ -73,6 +73,30 @@ def triage_rejects(rejects: DataFrame, raw_by_entity: Tables) -> DataFrame:
     )
 
 
+def lineage(raw_by_entity: Tables, rejects: DataFrame, audit: DataFrame) -> DataFrame:
+    """Per entity and load: its status, what it left in the raw tables and rejects, and the rows not yet gated.
+
+    A row is ungated if it was written after the last successful load finished.
+    """
+    last_gated = audit.where(F.col("status") == SUCCESS).agg(F.max("finished_at")).scalar()
+    raw = union_all(rows.withColumn("entity", F.lit(entity)) for entity, rows in raw_by_entity.items()).select(
+        "entity", "load_id", F.coalesce(F.col("loaded_at") > last_gated, F.lit(True)).alias("is_ungated"),
+        iso_time(F.get_json_object("payload", "$.updatedAt")).alias("updated_at"),
+    )
+    written = raw.unionByName(rejects.select("entity", "load_id"), allowMissingColumns=True)
+    loads = written.groupBy("entity", "load_id").agg(
+        F.count("is_ungated").alias("raw_rows"),
+        F.count_if(F.isnull("is_ungated")).alias("reject_rows"),
+        F.count_if("is_ungated").alias("ungated_rows"),
+        F.min("updated_at").alias("oldest_updated_at"),
+        F.max("updated_at").alias("newest_updated_at"),
+    )
+    status = F.when(F.col("load_id") == STREAM_LOAD_ID, "WEBHOOK").otherwise(F.col("status"))
+    return loads.join(audit.select("load_id", "status"), "load_id", "left").select(
+        "entity", "load_id", status.alias("load_status"), *loads.columns[2:]
+    )
+
+
 def loads_by_month(audit: DataFrame) -> DataFrame:
     """Outcomes, volumes, reject rate and mean duration of the loads started in each month."""
     outcomes = {"succeeded": SUCCESS, "failed": FAILED, "unfinished": RUNNING}

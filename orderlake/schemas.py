@@ -36,17 +36,15 @@ FEEDS = {"api_pages": API_PAGES, "webhook_deliveries": DELIVERIES, "erp_product_
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A stored table. With a ``key`` a write replaces the rows that share it; without one writes only add."""
+    """A stored table. With a ``key`` a write replaces the rows that share it; without one writes only add.
+
+    With a ``precedence`` of SQL expressions the greatest row of a key wins instead, and the later write breaks ties.
+    """
 
     schema: T.StructType
     key: tuple[str, ...] = ()
     allowed_values: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
-    looked_up_by: tuple[str, ...] = ()
-
-    @property
-    def lookup_columns(self) -> tuple[str, ...]:
-        """The columns that the table is joined on, which are its key unless ``looked_up_by`` names others."""
-        return self.looked_up_by or self.key
+    precedence: tuple[str, ...] = ()
 
 
 RAW_RECORDS = TableSpec(columns(gid=TEXT, payload=TEXT, load_id=LONG, extracted_at=TIME, loaded_at=TIME), ("gid",))
@@ -68,7 +66,6 @@ STORED_TABLES = {
         columns(event_id=TEXT, topic=TEXT, gid=TEXT, hmac_valid=T.BooleanType(), status=TEXT, received_at=TIME,
                 optional=("topic", "gid", "hmac_valid")),
         allowed_values={"status": ("received", "processed", "rejected")},
-        looked_up_by=("event_id",),
     ),
     "meta_load_audit": TableSpec(
         columns(load_id=LONG, started_at=TIME, finished_at=TIME, status=TEXT, rows_extracted=LONG,
@@ -79,6 +76,10 @@ STORED_TABLES = {
     "meta_watermarks": TableSpec(columns(entity=TEXT, last_updated_at=TIME), key=("entity",)),
 }
 
+# What each batch load did to each entity, kept beside the audit.
+LOAD_LOG = TableSpec(columns(load_id=LONG, entity=TEXT, load_date=T.DateType(), rows_extracted=LONG, rows_loaded=LONG,
+                             rows_rejected=LONG, archive_location=TEXT, optional=("archive_location",)))
+
 
 def known_entity(entity: str) -> str:
     """The entity itself, after making sure that the shop has it."""

@@ -6,9 +6,9 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.json_values import parse_strict, string_at, text_at
+from orderlake.functions.json_values import as_written, parse_strict, shield_numbers, string_at, text_at
 from orderlake.functions.times import iso_time, start_of_day
-from orderlake.operators.frames import on_every_core
+from orderlake.operators.frames import spread_for_parsing
 from orderlake.schemas import API_PAGES, known_entity
 
 # Records arrive page by page, and within a page in the order of its list.
@@ -20,24 +20,33 @@ def read_pages(spark: SparkSession, path: str, file_format: str = "parquet") ->
     return spark.read.schema(API_PAGES).format(file_format).load(path)
 
 
-def page_content(fields: str) -> Column:
+def page_content(fields: str, body: Column | None = None) -> Column:
     """The given struct fields of ``data.<entity>`` in a page's body. Null for errors, HTML and cut-off JSON."""
-    return F.try_element_at(parse_strict(F.col("body"), f"map<string,struct<{fields}>>", "data"), F.col("entity"))
+    data = parse_strict(F.col("body") if body is None else body, f"map<string,struct<{fields}>>", "data")
+    return F.try_element_at(data, F.col("entity"))
 
 
 def page_records(pages: DataFrame, entity: str | None = None) -> DataFrame:
     """One row per record on a usable page, of one entity or of all.
 
-    ``record`` is the document as a variant. ``gid`` and ``updated_at`` are null unless it has them in due form.
+    ``record`` is the document as a variant, and ``payload`` is one line of JSON with its numbers as the page wrote
+    them. ``gid`` and ``updated_at`` are null unless it has them in due form.
     """
     if entity is not None:
         pages = pages.where(F.col("entity") == known_entity(entity)).withColumn("entity", F.lit(entity))
-    nodes = page_content("edges:array<struct<node:variant>>")["edges"]["node"]
-    records = on_every_core(pages).select(
-        "page_id", "entity", "fetched_at", F.posexplode(nodes).alias("record_pos", "record")
+    nodes, shielded_nodes = (
+        page_content("edges:array<struct<node:variant>>", body)["edges"]["node"]
+        for body in (F.col("body"), shield_numbers(F.col("body")))
+    )
+    records = spread_for_parsing(pages).withColumn("shielded", shielded_nodes).select(
+        "page_id", "entity", "fetched_at", "shielded", F.posexplode(nodes).alias("record_pos", "record")
     )
     record = F.col("record")
-    return records.withColumns({"gid": string_at(record, "id"), "updated_at": iso_time(text_at(record, "updatedAt"))})
+    return records.withColumns({
+        "gid": string_at(record, "id"),
+        "updated_at": iso_time(text_at(record, "updatedAt")),
+        "payload": as_written(record, F.get("shielded", "record_pos")),
+    }).drop("shielded")
 
 
 def is_due(bookmarks: Mapping[str, datetime]) -> Column:

@@ -1,5 +1,7 @@
 """The JSON-lines archive, which keeps what every load wrote so that the raw layer can be replayed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,25 +24,28 @@ class Archive:
         self._spark = spark
         self._markers = Folder(spark, f"{self.root}/_finished")
 
-    def write(self, records: DataFrame) -> None:
+    def write(self, records: DataFrame) -> list[str]:
         """Archive the single-line ``payload`` of stored records by their ``entity``, ``load_date`` and ``load_id``.
 
-        What a load has already archived for an entity stays as it is, and no records make no folder.
+        Returns the folders that hold them. What a load has already archived for an entity stays as it is, and no
+        records make no folder.
         """
         place = F.concat_ws(".", *_PLACE)
-        archived = {".".join(parts[:-1]) for parts in self._finished()}
-        new_places = {row[0] for row in records.select(place).distinct().collect()} - archived
-        if not new_places:
-            return
-        attempt = new_token()
-        lines = records.where(place.isin(new_places)).select(*_PLACE, F.lit(attempt).alias("attempt"), "payload")
-        lines.write.mode("append").partitionBy(*_PLACE, "attempt").text(self.root)
-        for finished in new_places:
-            self._markers.touch(f"{finished}.{attempt}")
-
-    def read(self) -> DataFrame:
-        """Every archived line as ``entity, load_date, load_id, payload``. Filters on the first three skip folders."""
-        paths = [f"{self.root}/{_FOLDER.format(*parts)}" for parts in self._finished()]
+        places = {row[0] for row in records.select(place).distinct().collect()}
+        if new_places := places - self._locations().keys():
+            attempt = new_token()
+            lines = records.where(place.isin(new_places)).select(*_PLACE, F.lit(attempt).alias("attempt"), "payload")
+            lines.write.mode("append").partitionBy(*_PLACE, "attempt").text(self.root)
+            for finished in new_places:
+                self._markers.touch(f"{finished}.{attempt}")
+        return [location for each, location in self._locations().items() if each in places]
+
+    def read(self, locations: Sequence[str] | None = None) -> DataFrame:
+        """The lines of all folders or of the given ones, as ``entity, load_date, load_id, payload``.
+
+        Filters on the first three skip folders.
+        """
+        paths = list(self._locations().values() if locations is None else locations)
         if not paths:
             return local_frame(self._spark, [], f"{_PLACE_TYPES}, payload string")
         reader = self._spark.read.schema(f"payload string, {_PLACE_TYPES}, attempt string")
@@ -50,6 +55,9 @@ class Archive:
         """The highest load id in the archive, or 0 if it is empty."""
         return max((int(load_id) for _, _, load_id, _ in self._finished()), default=0)
 
+    def _locations(self) -> dict[str, str]:
+        return {".".join(parts[:-1]): f"{self.root}/{_FOLDER.format(*parts)}" for parts in self._finished()}
+
     def _finished(self) -> list[list[str]]:
         """The entity, date, load id and attempt of every finished folder."""
         return [name.rsplit(".", 3) for name in self._markers.names()]

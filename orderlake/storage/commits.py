@@ -1,46 +1,44 @@
-"""Marker files that say which writes were finished, and in which order.
+"""Marker files that say which writes were finished.
 
 Data is always written to a new folder. It counts only once its marker exists, so a write is all or nothing.
 """
 
-from typing import NamedTuple
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
 from orderlake.storage.files import Folder, new_token
 
-# What a write holds. At an equal number, the whole table sorts before changes made to it.
-ALL_ROWS, CHANGES = "all", "changes"
 
-
-class Commit(NamedTuple):
-    number: int
-    kind: str
-    write_id: str
-
-
-def new_write_id(label: str) -> str:
-    """A folder name for one attempt at the work that ``label`` names, such as ``load-7``."""
-    return f"{label}.{new_token()}"
+def new_write_id(label: str, earlier: list[str]) -> str:
+    """A name for one attempt at the work that ``label`` names, such as ``load-7``. It sorts after the earlier ones."""
+    number = int(earlier[-1].partition(".")[0]) + 1 if earlier else 1
+    return f"{number:012d}.{label}.{new_token()}"
 
 
 def label_of(write_id: str) -> str:
-    return write_id.rpartition(".")[0]
+    return write_id.partition(".")[2].rpartition(".")[0]
 
 
 class CommitLog:
-    """The markers kept in the ``_commits`` folder under ``parent``."""
+    """The markers kept under ``parent``."""
 
     def __init__(self, spark: SparkSession, parent: str):
         self._folder = Folder(spark, f"{parent}/_commits")
+        self._retired = Folder(spark, f"{parent}/_retired")
+
+    def read(self) -> list[str]:
+        """The ids of the finished writes that are not retired, in the order in which they began."""
+        return self._folder.names()
+
+    def add(self, write_id: str) -> None:
+        self._folder.touch(write_id)
 
-    def read(self) -> list[Commit]:
-        """All commits, oldest first."""
-        names = (name.split(".", 2) for name in self._folder.names())
-        return sorted(Commit(int(number), kind, write_id) for number, kind, write_id in names)
+    def retire(self, write_ids: Iterable[str]) -> None:
+        """Take markers out of the listing. Their labels are kept, where each can be looked up by name."""
+        self._retired.create()
+        for write_id in write_ids:
+            self._folder.move(write_id, self._retired, label_of(write_id))
 
-    def add(self, kind: str, write_id: str, after: list[Commit] | None = None) -> None:
-        """Commit a write as the newest one, or as the one that directly follows the commits in ``after``."""
-        earlier = self.read() if after is None else after
-        number = earlier[-1].number + 1 if earlier else 1
-        self._folder.touch(f"{number:012d}.{kind}.{write_id}")
+    def is_retired(self, label: str) -> bool:
+        return self._retired.has(label)

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +51,11 @@ class AuditEntry:
         """End the load with its counts of records extracted, loaded and rejected."""
         self._store(datetime.now(UTC), status, counts, error)
 
+    def log_entity(self, entity: str, load_date: date, counts: tuple[int, int, int], location: str | None) -> None:
+        """Record what the load did to one entity, and where it archived the records."""
+        row = (self.load_id, entity, load_date, *counts, location)
+        _write_rows(self.warehouse, "meta_load_log", [row], f"load-{self.load_id}-{entity}")
+
     def _store(self, finished_at: datetime | None, status: str, counts: tuple[int, ...], error: str | None) -> None:
         row = (self.load_id, self.started_at, finished_at, status, *counts, error)
         _write_rows(self.warehouse, "meta_load_audit", [row], f"load-{self.load_id}-{status.lower()}")

@@ -4,6 +4,7 @@ They go through the session's Hadoop file systems, so any URI that Spark can wri
 """
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +27,9 @@ class Folder:
     def exists(self) -> bool:
         return self.file_system.exists(self.path)
 
+    def has(self, name: str) -> bool:
+        return self.file_system.exists(self._to_path(self.path, name))
+
     def create(self) -> None:
         self.file_system.mkdirs(self.path)
 
@@ -33,6 +37,17 @@ class Folder:
         """Create an empty file. Unlike renaming a folder, this is atomic on object stores too."""
         self.file_system.create(self._to_path(self.path, name), False).close()
 
+    def write_text(self, name: str, text: str) -> None:
+        with closing(self.file_system.create(self._to_path(self.path, name), True)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        with closing(self.file_system.open(self._to_path(self.path, name))) as stream:
+            return stream.readAllBytes().decode()
+
+    def move(self, name: str, target: "Folder", new_name: str) -> None:
+        self.file_system.rename(self._to_path(self.path, name), self._to_path(target.path, new_name))
+
     def names(self) -> list[str]:
         """The sorted names of what lies directly in the folder."""
         if not self.exists():

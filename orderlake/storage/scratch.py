@@ -4,6 +4,7 @@ A written result outlives any executor, cuts the lineage, can be read by column,
 """
 
 import tempfile
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,5 +49,10 @@ def _shared_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if context.master.partition("[")[0] not in ("local", "local-cluster"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="orderlake-"))
-    return context.getCheckpointDir()
+    return _single_machine_root()
+
+
+@cache
+def _single_machine_root() -> str:
+    """Stands in for the setting where driver and executors share one machine, as in tests."""
+    return tempfile.mkdtemp(prefix="orderlake-")

@@ -1,24 +1,30 @@
 """A Parquet table that takes upserts without rewriting or deleting what it already holds."""
 
-from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from orderlake.functions.json_values import array_literal
 from orderlake.operators.latest import latest_per_key, upsert
 from orderlake.schemas import TEXT, TableSpec
 from orderlake.session import local_frame
-from orderlake.storage.buckets import bucket_count, read_bucketed, write_bucketed
-from orderlake.storage.commits import ALL_ROWS, CHANGES, Commit, CommitLog, label_of, new_write_id
+from orderlake.storage.commits import CommitLog, label_of, new_write_id
 from orderlake.storage.files import Folder, new_token
 
-# How many folders of changes a self-compacting table gathers before it folds them into one.
-COMPACT_AFTER = 24
-# A compaction's label is this, followed by its number of buckets.
-_COMPACTION = "compaction-"
-_EMPTY_WRITE = "schema"
+_COMPACTION, _FOLDED_LIST, _EMPTY_WRITE = "compaction-", "_folded", "schema"
+
+
+class _State(NamedTuple):
+    """The ``listed`` writes, the one among them that holds the oldest rows, and those to lay over it."""
+
+    listed: list[str]
+    base: str | None
+    pending: list[str]
+
+    @property
+    def superseded(self) -> list[str]:
+        return sorted(set(self.listed) - {self.base, *self.pending})
 
 
 class Table:
@@ -28,17 +34,14 @@ class Table:
     load or micro-batch harmless. A DataFrame from ``read`` keeps showing the table as it was at that moment.
 
     ``starts_from`` names existing Parquet data that serves as the table's first rows and is never changed.
-    ``self_compacting`` suits tables that are read as often as they are written.
     """
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, *, starts_from: str | None = None,
-                 self_compacting: bool = False):
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, *, starts_from: str | None = None):
         self._home = Folder(spark, path)
         self.path = self._home.uri
         self.spec = spec
         self._spark = spark
         self._starts_from = starts_from
-        self._self_compacting = self_compacting
         self._log = CommitLog(spark, path)
 
     def exists(self) -> bool:
@@ -50,129 +53,90 @@ class Table:
             self.read().write.mode("ignore").parquet(self._folder(_EMPTY_WRITE))
 
     def read(self) -> DataFrame:
-        return self._merged(*self._current(self._log.read()))
+        return self._merged(self._state())
 
     def labels(self) -> list[str]:
-        """The labels of the committed writes, oldest first."""
-        return [label_of(commit.write_id) for commit in _without_compactions(self._log.read())]
+        """The labels of the writes since the compaction before the last one, oldest first."""
+        return [label_of(write_id) for write_id in self._log.read() if not _is_compaction(write_id)]
 
-    def write(self, rows: DataFrame, label: str) -> DataFrame:
-        """Add rows, at most one per key, in place of the stored rows of those keys. Returns them as stored."""
-        stored = self._write_once(rows, label, CHANGES)
-        if self._self_compacting and self.pending_changes() >= COMPACT_AFTER:
-            self.compact()
-        return stored
-
-    def replace(self, rows: DataFrame, label: str) -> DataFrame:
-        """Make the rows the table's whole content. Returns them as stored."""
-        return self._write_once(rows, label, ALL_ROWS)
+    def has_write(self, label: str) -> bool:
+        return label in self.labels() or self._log.is_retired(label)
 
-    def follow(self, source: "Table", transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Bring this table up to date with ``transform(source)`` and read it, transforming only what is new.
+    def write(self, rows: DataFrame, label: str) -> DataFrame:
+        """Add rows, at most one per key, in place of the stored rows of those keys.
 
-        Both tables have the same key, and ``transform`` turns each row into one row. Each write here is labelled
-        with the point in the source's history that it reaches. If the source has no such point, it starts over.
+        Returns them as stored, or as given if this repeats a write that has since been compacted.
         """
-        commits = source._log.read()
-        writes = _without_compactions(commits)
-        points = ["0", *(f"{count}-{write.write_id}" for count, write in enumerate(writes, start=1))]
-        reached = next(reversed(self.labels()), "").partition("+")[0]
-        since = writes[points.index(reached):] if reached in points else None
-        if since is not None and all(write.kind == CHANGES for write in since):
-            pending = [write.write_id for write in since]
-        else:
-            base_id, pending = source._current(commits)
-            self.replace(transform(source._base(base_id)), f"{points[len(writes) - len(pending)]}+{new_token()}")
-        if pending:
-            self.write(transform(source._latest_of(pending)), f"{points[-1]}+{new_token()}")
-        return self.read()
+        state = self._state()
+        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.spec.schema))
+        write_id = next((each for each in state.listed if label_of(each) == label), None)
+        if write_id in state.superseded or self._log.is_retired(label):
+            return typed
+        if write_id is None:
+            write_id = new_write_id(label, state.listed)
+            typed.write.parquet(self._folder(write_id))
+            self._log.add(write_id)
+        return self._scan([write_id]).drop("write")
 
     def pending_changes(self) -> int:
         """How many folders a read has to merge into the oldest one."""
-        return len(self._current(self._log.read())[1])
+        return len(self._state().pending)
 
     def compact(self) -> None:
-        """Fold all pending changes into one folder. Writes that finish meanwhile stay on top of it.
-
-        A large table is bucketed on the way, so that later changes and lookups of any size leave it unshuffled.
-        """
-        commits = self._log.read()
-        base_id, pending = self._current(commits)
-        if not pending:
+        """Rewrite the table as one folder, which lists the writes that it holds. Any other write stays on top of it."""
+        state = self._state()
+        if not state.pending:
             return
-        rows = self._merged(base_id, pending)
-        buckets = bucket_count(rows) if self.spec.lookup_columns else 0
-        write_id = new_write_id(f"{_COMPACTION}{buckets}")
-        if buckets:
-            write_bucketed(rows, self._folder(write_id), buckets, self.spec.lookup_columns)
-        else:
-            rows.write.parquet(self._folder(write_id))
-        self._log.add(ALL_ROWS, write_id, after=commits)
+        write_id = new_write_id(f"{_COMPACTION}{new_token()}", state.listed)
+        self._merged(state).write.parquet(self._folder(write_id))
+        Folder(self._spark, self._folder(write_id)).write_text(_FOLDED_LIST, "\n".join(state.listed))
+        self._log.add(write_id)
+        # Only what the previous compaction folded is retired, as a reader may not have seen this one's marker yet.
+        self._log.retire(state.superseded)
 
     def superseded(self) -> list[str]:
-        """The folders that new reads no longer use, for whoever is in charge of freeing storage."""
-        commits = self._log.read()
-        base_id, pending = self._current(commits)
-        return [self._folder(commit.write_id) for commit in commits if commit.write_id not in {base_id, *pending}]
-
-    def _write_once(self, rows: DataFrame, label: str, kind: str) -> DataFrame:
-        for commit in self._log.read():
-            if label_of(commit.write_id) == label:
-                return self._scan([commit.write_id])
-        write_id = new_write_id(label)
-        typed = [F.col(field.name).cast(field.dataType) for field in self.spec.schema]
-        rows.select(*typed).write.parquet(self._folder(write_id))
-        self._log.add(kind, write_id)
-        return self._scan([write_id])
-
-    def _current(self, commits: list[Commit]) -> tuple[str | None, list[str]]:
-        """The write that holds the oldest rows that still count, if one does, and the writes made since."""
-        base_id, pending = None, []
-        for commit in commits:
-            if commit.kind == ALL_ROWS or not (base_id or self._starts_from):
-                base_id, pending = commit.write_id, []
-            else:
-                pending.append(commit.write_id)
-        return base_id, pending
-
-    def _merged(self, base_id: str | None, pending: list[str]) -> DataFrame:
-        base, key = self._base(base_id), self.spec.key
-        if not pending:
-            return base
+        """The folders that the last compaction made obsolete, for whoever is in charge of freeing storage."""
+        return [self._folder(write_id) for write_id in self._state().superseded]
+
+    def _state(self) -> _State:
+        listed = self._log.read()
+        writes = [write_id for write_id in listed if not _is_compaction(write_id)]
+        if compaction := next(filter(_is_compaction, reversed(listed)), None):
+            folded = set(Folder(self._spark, self._folder(compaction)).read_text(_FOLDED_LIST).split("\n"))
+            return _State(listed, compaction, [write_id for write_id in writes if write_id not in folded])
+        if self._starts_from or not writes:
+            return _State(listed, None, writes)
+        return _State(listed, writes[0], writes[1:])
+
+    def _merged(self, state: _State) -> DataFrame:
+        base, key = self._scan([state.base]) if state.base else self._first_rows(), list(self.spec.key)
+        if not state.pending:
+            return base.drop("write")
+        changes = written = self._scan(state.pending)
         if not key:
-            return base.unionByName(self._scan(pending))
-        return upsert(base, self._latest_of(pending), key, changed_keys=self._scan(pending).select(*key))
-
-    def _base(self, write_id: str | None) -> DataFrame:
-        if write_id is None:
-            return self._rows_before_any_write()
-        buckets = int(label_of(write_id).removeprefix(_COMPACTION)) if write_id.startswith(_COMPACTION) else 0
-        if not buckets:
-            return self._scan([write_id])
-        return read_bucketed(self._spark, self._folder(write_id), self.spec.schema, buckets, self.spec.lookup_columns)
-
-    def _rows_before_any_write(self) -> DataFrame:
+            return base.unionByName(written).drop("write")
+        if self.spec.precedence:
+            changes = written.unionByName(base.join(written, key, "left_semi"))
+        if self.spec.precedence or len(state.pending) > 1:
+            changes = latest_per_key(changes, key, [*map(F.expr, self.spec.precedence), "write"])
+        return upsert(base, changes, key, changed_keys=written.select(*key)).drop("write")
+
+    def _first_rows(self) -> DataFrame:
         if self._starts_from:
-            return self._spark.read.schema(self.spec.schema).parquet(self._starts_from)
-        if Folder(self._spark, self._folder(_EMPTY_WRITE)).exists():
-            return self._scan([_EMPTY_WRITE])
-        return local_frame(self._spark, [], self.spec.schema)
-
-    def _latest_of(self, write_ids: list[str]) -> DataFrame:
-        """Each key's row from the last of these writes that has one."""
-        if len(write_ids) == 1:
-            return self._scan(write_ids)
-        schema = StructType([*self.spec.schema, StructField("write", TEXT)])
-        rows = self._spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, write_ids))
-        write_no = F.array_position(array_literal(write_ids, TEXT), F.col("write"))
-        return latest_per_key(rows, self.spec.key, [write_no]).drop("write")
+            rows = self._spark.read.schema(self.spec.schema).parquet(self._starts_from)
+        elif self._home.has(f"write={_EMPTY_WRITE}"):
+            rows = self._scan([_EMPTY_WRITE])
+        else:
+            rows = local_frame(self._spark, [], self.spec.schema)
+        return rows.withColumn("write", F.lit(None).cast(TEXT))
 
     def _scan(self, write_ids: list[str]) -> DataFrame:
-        return self._spark.read.schema(self.spec.schema).parquet(*map(self._folder, write_ids))
+        schema = StructType([*self.spec.schema, StructField("write", TEXT)])
+        return self._spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, write_ids))
 
     def _folder(self, write_id: str) -> str:
         return f"{self.path}/write={write_id}"
 
 
-def _without_compactions(commits: list[Commit]) -> list[Commit]:
-    return [commit for commit in commits if not commit.write_id.startswith(_COMPACTION)]
+def _is_compaction(write_id: str) -> bool:
+    return label_of(write_id).startswith(_COMPACTION)

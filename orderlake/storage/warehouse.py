@@ -5,40 +5,50 @@
 """
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.schemas import STORED_TABLES, raw_table_name
+from orderlake.schemas import LOAD_LOG, STORED_TABLES, STREAM_LOAD_ID, raw_table_name
 from orderlake.session import concurrently, configure
-from orderlake.storage.commits import ALL_ROWS, CommitLog, label_of, new_write_id
+from orderlake.storage.commits import CommitLog, label_of, new_write_id
 from orderlake.storage.files import Folder
 from orderlake.storage.table import Table
 
 LAYERS = ("raw", "staging", "curated", "meta")
 STAGING_TABLES = ("stg_orders", "stg_order_items", "stg_products", "stg_customers")
 STAR_TABLES = ("dim_date", "dim_product", "dim_customer", "dim_inventory", "fact_orders", "fact_order_items")
+COST_TABLES = ("dim_inventory", "fact_order_items")
+
+_BY_DELIVERY_TIME = "_orders_by_delivery_time"
+# At one instant the stream beats a load, and both beat the rows that the warehouse started from.
+_DELIVERY_PRECEDENCE = ("loaded_at", f"write is not null and load_id = {STREAM_LOAD_ID}")
 
 
 class Build:
-    """One generation of the staging and star tables, each in a folder of its own."""
+    """One generation of the staging and star tables, each in a folder of its own.
+
+    A build named ``<whole build>+<revision>`` has its own ``COST_TABLES`` and shares the others with the whole one.
+    """
 
     def __init__(self, spark: SparkSession, root: str, build_id: str):
         self.build_id = build_id
-        self.label = label_of(build_id)
-        self._spark = spark
+        self.whole_build_id = build_id.partition("+")[0]
+        self.label = label_of(self.whole_build_id)
+        self.spark = spark
         self._root = root
         self._tables: dict[str, DataFrame] = {}
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Store one table and return it as stored."""
         rows.write.parquet(self._path(name))
-        self._tables[name] = self._spark.read.schema(rows.schema).parquet(self._path(name))
+        self._tables[name] = self.spark.read.schema(rows.schema).parquet(self._path(name))
         return self._tables[name]
 
     def read(self, name: str) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = self._spark.read.parquet(self._path(name))
+            self._tables[name] = self.spark.read.parquet(self._path(name))
         return self._tables[name]
 
     def tables(self) -> dict[str, DataFrame]:
@@ -51,7 +61,7 @@ class Build:
 
     def _path(self, name: str) -> str:
         layer = "staging" if name in STAGING_TABLES else "curated"
-        return f"{self._root}/{layer}/{name}/{self.build_id}"
+        return f"{self._root}/{layer}/{name}/{self.build_id if name in COST_TABLES else self.whole_build_id}"
 
 
 class Warehouse:
@@ -65,6 +75,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._starts_from = dict(starts_from or {})
         self._publications = CommitLog(spark, f"{self.root}/curated")
+        self._raw_layer = Folder(spark, f"{self.root}/raw")
 
     def bootstrap(self) -> None:
         """Create whichever layers and raw and meta tables are missing. Existing data is left alone."""
@@ -77,10 +88,20 @@ class Warehouse:
         imports = [partial(self.table(name).write, rows, "import") for name, rows in tables.items()]
         concurrently(self.spark, imports)
 
+    def order_by_delivery_time(self) -> None:
+        """From now on an order's raw row is the version that its source delivered last, not the one written last.
+
+        Feeds that race each other, such as a backfill beside a stream that is catching up, then leave the same table
+        whichever finishes first. The choice is stored, so that every job follows it.
+        """
+        self._raw_layer.write_text(_BY_DELIVERY_TIME, "")
+
     def table(self, name: str) -> Table:
         layer, _, short_name = name.partition("_")
-        return Table(self.spark, f"{self.root}/{layer}/{short_name}", STORED_TABLES[name],
-                     starts_from=self._starts_from.get(name), self_compacting=layer == "meta")
+        spec = LOAD_LOG if name == "meta_load_log" else STORED_TABLES[name]
+        if name == "raw_orders" and self._raw_layer.has(_BY_DELIVERY_TIME):
+            spec = replace(spec, precedence=_DELIVERY_PRECEDENCE)
+        return Table(self.spark, f"{self.root}/{layer}/{short_name}", spec, starts_from=self._starts_from.get(name))
 
     def raw_table(self, entity: str) -> Table:
         return self.table(raw_table_name(entity))
@@ -89,13 +110,19 @@ class Warehouse:
         return self.table(name).read()
 
     def new_build(self, label: str) -> Build:
-        return Build(self.spark, self.root, new_write_id(label))
+        return Build(self.spark, self.root, new_write_id(label, self._publications.read()))
+
+    def new_cost_revision(self, build: Build) -> Build:
+        """A build that sorts after this one but before any later whole build, which it must never displace."""
+        revision = build.build_id.partition("+")[2]
+        revision_id = new_write_id("costs", [revision] if revision else [])
+        return Build(self.spark, self.root, f"{build.whole_build_id}+{revision_id}")
 
     def publish(self, build: Build) -> None:
         """Switch readers to all tables of the build at once."""
-        self._publications.add(ALL_ROWS, build.build_id)
+        self._publications.add(build.build_id)
 
     def published(self) -> Build | None:
         """The build that readers should use, if any has been published yet."""
-        commits = self._publications.read()
-        return Build(self.spark, self.root, commits[-1].write_id) if commits else None
+        build_ids = self._publications.read()
+        return Build(self.spark, self.root, build_ids[-1]) if build_ids else None

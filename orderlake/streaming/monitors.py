@@ -11,7 +11,7 @@ from orderlake.ingest.events import is_authentic, lacks_event_id
 from orderlake.ingest.webhook_orders import with_order_record
 from orderlake.storage.scratch import Scratch
 from orderlake.storage.warehouse import Warehouse
-from orderlake.streaming.live_views import live_table
+from orderlake.streaming.live_tables import live_table
 from orderlake.streaming.runs import StreamJob
 
 
@@ -24,9 +24,7 @@ class DeliveryHealth(StreamJob):
     def __init__(self, warehouse: Warehouse, secret: str, delayed_after: timedelta = timedelta(minutes=5)):
         self._secret = secret
         self._delayed_after = delayed_after
-        counters = ("delivery_count", "unauthorized", "without_event_id", "unparseable", "delayed")
-        schema = ", ".join(["hour_start timestamp", *(f"{name} bigint" for name in counters)])
-        self._hours = live_table(warehouse, "delivery_health", schema, ["hour_start"])
+        self._hours = live_table(warehouse, "delivery_health")
 
     def transform(self, deliveries: DataFrame) -> DataFrame:
         authentic, record = F.col("authentic"), F.col("record")
@@ -42,7 +40,7 @@ class DeliveryHealth(StreamJob):
         ).withColumn("hour_start", F.col("window.start")).drop("window")
 
     def process(self, batch: DataFrame, label: str) -> None:
-        if label in self._hours.labels():
+        if self._hours.has_write(label):
             # The state store only moves on if the repeated micro-batch is read to its end.
             batch.write.format("noop").mode("append").save()
         else:
@@ -63,8 +61,7 @@ class UpdateBursts(StreamJob):
         self._spark = warehouse.spark
         self._secret = secret
         self._gap = gap
-        schema = "order_gid string, burst_start timestamp, burst_end timestamp, delivery_count bigint"
-        self._bursts = live_table(warehouse, "update_bursts", schema, ["order_gid", "burst_start"])
+        self._bursts = live_table(warehouse, "update_bursts")
 
     def process(self, batch: DataFrame, label: str) -> None:
         with Scratch(self._spark) as scratch:

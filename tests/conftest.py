@@ -13,6 +13,7 @@ def spark(tmp_path_factory):
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         # Test data is tiny, so the JVM's quick compiler beats its optimizing one.
@@ -32,6 +33,8 @@ def large_table_spark(spark):
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

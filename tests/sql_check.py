@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime
+from fractions import Fraction
 from pathlib import Path
 
 import duckdb
@@ -26,6 +27,11 @@ def assert_matches_sql(actual: pa.Table, statement: str, folder) -> None:
         assert row == nearly, f"{row} instead of {wanted}"
 
 
+def exact_json(text: str):
+    """Parsed JSON in which no number loses a digit."""
+    return json.loads(text, parse_int=Fraction, parse_float=Fraction)
+
+
 def _sorted_rows(table: pa.Table) -> list[list]:
     rows = [[_comparable(name, value) for name, value in row.items()] for row in table.to_pylist()]
     return sorted(rows, key=lambda row: [repr(value) for value in row if not isinstance(value, float)])
@@ -33,5 +39,5 @@ def _sorted_rows(table: pa.Table) -> list[list]:
 
 def _comparable(name: str, value):
     if name == "payload":
-        return json.dumps(json.loads(value or "null", parse_int=float), sort_keys=True)
+        return json.dumps(exact_json(value or "null"), sort_keys=True, default=repr)
     return value.replace(tzinfo=None) if isinstance(value, datetime) else value

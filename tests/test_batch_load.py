@@ -7,15 +7,21 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake.ingest.validation import Leniency
 from orderlake.jobs import queries
 from orderlake.jobs.batch_load import BatchLoader, LoadFailedError, RowCounts, published_load_id
+from orderlake.jobs.reject_replay import replay_rejects
 from orderlake.plain_sql import with_dependencies
+from orderlake.quality.queries import quality_gate_report
 from orderlake.schemas import ENTITIES
 from orderlake.sources.api_pages import page_records
 from orderlake.storage.archive import Archive
 from orderlake.storage.control import read_bookmarks
 from tests.odd_shop import write_odd_shop
-from tests.shop import JUNE_1, altered, at, customer, frame, order, page, product, read_rows, rows_of
+from tests.shop import (
+    JUNE_1, altered, at, customer, frame, gid, line, money, order, page, product, raw, read_rows, rows_of, without,
+    write_snapshot,
+)
 from tests.sql_check import run_sql
 
 RECORDS_SQL = """-- uses: all_records, record_blockers
@@ -123,3 +129,46 @@ def test_a_fault_is_audited_and_raised(spark, warehouse, loader):
     assert rows_of(audit, "status", "rows_loaded", "error_text") == [("FAILED", 1, "out of room")]
     assert warehouse.read("raw_customers").count() == 1
     assert warehouse.read("meta_watermarks").isEmpty() and warehouse.published() is None
+    logged = rows_of(warehouse.read("meta_load_log"), "entity", "rows_loaded", "archive_location")
+    assert [row[:2] for row in logged] == [("customers", 1), ("products", 0)] and logged[1][2] is None
+    assert loader.archive.read([logged[0][2]]).count() == 1
+
+
+def test_the_dashboard_is_refreshed_only_after_a_good_load(spark, tmp_path):
+    good = [page(1, "customers", [customer(1)]), page(2, "orders", [order(1), order(2, total="5.01")])]
+    figures = queries.dashboard_refresh(spark, write_snapshot(tmp_path / "good", api_pages=good))
+    found = {name: (load_id, rows, total and float(total)) for name, load_id, rows, total in rows_of(figures)}
+    assert len(found) == 9 and found["sales_kpis"] == (1, 1, 7.51) and found["new_vs_repeat"] == (1, 2, 2)
+    assert found["margin_summary"] == (1, 1, None) and found["customer_cohorts"] == (1, 1, 1)
+    bad = write_snapshot(tmp_path / "bad", api_pages=[page(1, "orders", [order(1, total="N/A")])])
+    assert rows_of(queries.dashboard_refresh(spark, bad)) == []
+
+
+def test_a_repeated_line_id_withholds_a_build_that_passes_every_gate(spark, tmp_path):
+    folder = write_snapshot(tmp_path, raw_orders=[raw(order(n, lines=[line(1)])) for n in (1, 2)])
+    assert rows_of(quality_gate_report(spark, folder), "passed", "published") == [(True, False)] * 5
+
+
+def test_rejects_are_replayed_without_overwriting_newer_rows(spark, warehouse, tmp_path):
+    cases = [
+        ("orders", without(order(1), "name"), "2026-03-01", None, "superseded", 1),
+        ("orders", order(2, totalPriceSet=money(1.5)), "2026-04-01", None, "replaced", 8),
+        ("products", product(3, title=None), "2026-03-02", None, "superseded", 8),
+        ("products", product(3, status=None), "2026-03-02", None, "inserted", 8),
+        ("products", product(3), "2026-03-01", None, "superseded", 8),
+        ("products", product(3, title=5), "2026-03-09", "title", "invalid", 8),
+        ("orders", {"raw": "<html>"}, "2026-03-01", "id", "invalid", None),
+        ("invoices", order(2), "2026-05-01", "entity", "invalid", None),
+    ]
+    rejects = [(n, entity, json.dumps(record), "x: y", 0, at(day)) for n, (entity, record, day, *_) in enumerate(cases)]
+    folder = write_snapshot(tmp_path / "shop", raw_orders=[raw(order(1)), raw(order(2))], raw_rejects=rejects,
+                            meta_load_audit=[(7, at("2026-04-01"), None, "RUNNING", 0, 0, 0, None)])
+    replayed = rows_of(queries.reject_replay(spark, folder), "reject_id", "fault", "outcome", "raw_load_id")
+    assert replayed == [(n, *case[3:]) for n, case in enumerate(cases)]
+
+    warehouse.import_tables({"raw_rejects": frame(spark, "raw_rejects", rejects)})
+    for _ in range(2):
+        replay_rejects(warehouse, Leniency())
+    stored, audit = warehouse.read("raw_products"), warehouse.read("meta_load_audit")
+    assert rows_of(stored, "gid", "payload", "load_id") == [(gid("Product", 3), rejects[4][2], 1)]
+    assert rows_of(audit, "load_id", "status", "rows_loaded") == [(1, "SUCCESS", 1), (2, "SUCCESS", 0)]

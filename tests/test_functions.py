@@ -23,7 +23,7 @@ def evaluate(spark, expression, texts) -> dict:
 
 def test_only_strict_json_parses(spark):
     loose = ["", "{", "{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": 01}', '{"a": 1} x', '{"a": 1}]', '{"a": 1},"b":2',
-             "1,2"]
+             "1,2", '{"a": 1},"end of the JSON document"] <html>']
     expected = {' {"a": [1]}\n': '{"a":[1]}', "null": "null", '"x"': '"x"', **dict.fromkeys(loose)}
     assert evaluate(spark, F.to_json(parse_strict(F.col("text"))), expected) == expected
 

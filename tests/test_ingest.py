@@ -4,6 +4,8 @@ import json
 
 import pytest
 
+from orderlake.demo import SIGNING_SECRET
+from orderlake.ingest.events import inspect_deliveries
 from orderlake.ingest.records import check_records, store_rejects
 from orderlake.ingest.validation import fault_of
 from orderlake.ingest.webhook_orders import normalized_lines, normalized_orders
@@ -11,6 +13,7 @@ from orderlake.sources.api_pages import page_records, read_pages
 from tests.shop import (
     customer, delivery, flat_order, frame, gid, line, money, order, page, product, rows_of, without,
 )
+from tests.sql_check import exact_json
 
 
 def test_the_fault_is_the_first_field_that_fails(spark):
@@ -69,3 +72,30 @@ def test_numbers_pass_through_as_written(spark):
     assert (normalized.order_gid, normalized.total_text) == (gid("Order", "9" * 18), "24.50")
     assert json.loads(normalized.payload)["totalPriceSet"] == money(24.5)
     assert rows_of(normalized_lines(deliveries)) == [(1, 0, None, gid("Product", 0), None, None, "2.0", "1E2")]
+
+
+def test_payloads_keep_every_digit(spark):
+    numbers = f'[1e400,1.2345678901234567891e3,{"9" * 45},2.0,-0,7,"1.50",{{"n":[0.10]}}]'
+    record = f'{{"id":"x [1.0","n":{numbers}}}'
+    pages = [page(1, "orders", f'{{"data": {{"orders": {{"edges": [{{"node": 1}}, {{"node": {record}}}]}}}}}}')]
+    assert rows_of(page_records(frame(spark, "api_pages", pages)), "payload") == [("1",), (record,)]
+
+    deliveries = frame(spark, "webhook_deliveries", [delivery(1, f'{{"id": 5, "name": {numbers}}}'.encode())])
+    for rows in (normalized_orders(deliveries), inspect_deliveries(deliveries, SIGNING_SECRET)):
+        payload = exact_json(rows.first().payload)
+        assert (payload["id"], payload["name"]) == (gid("Order", 5), exact_json(numbers))
+
+
+def test_each_parse_failure_names_its_cause(spark):
+    # Deliberately broken bodies.
+    causes = {
+        b'{"name": "caf\xc3"}': "not_utf8", b"": "not_json", b"{'id': 1}": "not_json", b"{} {}": "not_json",
+        b"null": "not_object: found null", b"[1]": "not_object: found array",
+        b'{"customer": "x", "line_items": 1}': "bad_customer: found string",
+        b'{"customer": null, "line_items": null}': "bad_line_items: found null",
+        b'{"line_items": {}}': "bad_line_items: found object",
+        b'{"line_items": [{}, null, 1]}': "bad_line: found null", b'{"line_items": [true]}': "bad_line: found boolean",
+    }
+    deliveries = frame(spark, "webhook_deliveries", [delivery(n, body) for n, body in enumerate(causes)])
+    reasons = rows_of(inspect_deliveries(deliveries, SIGNING_SECRET), "arrival_seq", "reason")
+    assert [reason for _, reason in reasons] == [f"parse: {cause}" for cause in causes.values()]

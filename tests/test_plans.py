@@ -6,9 +6,8 @@ import pytest
 
 from orderlake.analytics import queries as analytics
 from orderlake.ingest import queries as ingest
-from orderlake.jobs.rebuild import parsed_orders
+from orderlake.operators.frames import PARSE_TASKS
 from orderlake.plans import queries as plans
-from orderlake.plans.staging import stg_orders
 from orderlake.quality import queries as quality
 from orderlake.sources.erp import changed_after
 from orderlake.sources.snapshot import Snapshot
@@ -36,8 +35,21 @@ def test_large_tables_are_neither_broadcast_nor_gathered_in_one_task(large_table
 
 @pytest.mark.parametrize("query", [ingest.validate_records, ingest.verify_signatures, ingest.normalize_webhook_lines,
                                    plans.stg_orders, quality.check_revenue_reconciles])
-def test_per_record_work_needs_neither_a_shuffle_nor_python(spark, folder, plan_of, query):
-    assert not re.search("Exchange|Python|Pandas", plan_of(query(spark, folder)))
+def test_per_record_work_needs_neither_a_shuffle_nor_python(spark, data_dir, plan_of, query):
+    for scale in ("sf0.001", "sf0.1"):
+        assert not re.search("Exchange|Python|Pandas", plan_of(query(spark, str(data_dir / scale))))
+
+
+def test_parsing_is_spread_only_on_request(spark, folder, plan_of):
+    session = spark.newSession()
+    session.conf.set(PARSE_TASKS, "5")
+    assert re.search(r"hashpartitioning\(gid#\d+, 5\)", plan_of(plans.stg_orders(session, folder)))
+
+
+@pytest.mark.parametrize("query", [analytics.approx_active_customers, analytics.approx_order_value_quantiles,
+                                   analytics.approx_heavy_skus])
+def test_sketches_scan_at_full_width(spark, folder, plan_of, query):
+    assert not re.search(r"\) Coalesce", plan_of(query(spark, folder)))
 
 
 @pytest.mark.parametrize("query", [analytics.margin_summary, analytics.sku_cost_estimates, analytics.sales_kpis,
@@ -58,8 +70,7 @@ def test_the_cost_bookmark_reaches_the_scan(spark, folder, plan_of):
     assert "GreaterThan(updated_at,2026-04-01T00:00)" in plan_of(changes)
 
 
-def test_a_small_upsert_does_not_shuffle_the_table_and_staging_reads_no_json(spark, folder, plan_of):
+def test_a_small_upsert_does_not_shuffle_the_table(spark, folder, plan_of):
     warehouse = Snapshot(spark, folder).branch("raw_orders")
     warehouse.table("raw_orders").write(frame(spark, "raw_orders", [raw(order(1))]), "small")
     assert "hashpartitioning" not in plan_of(warehouse.read("raw_orders"))
-    assert not re.search("payload|lineItems", plan_of(stg_orders(parsed_orders(warehouse))))

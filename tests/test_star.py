@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.errors import QualityError, UnreadableNumberError
-from orderlake.jobs.dashboard import refresh_dashboard
-from orderlake.jobs.rebuild import REBUILD_INPUTS, rebuild
+from orderlake.jobs.dashboard import Dashboard, chart_figures, monthly_figures, standard_charts
+from orderlake.jobs.rebuild import REBUILD_INPUTS, rebuild, refresh_costs, star_checks
+from orderlake.operators.frames import union_all
 from orderlake.plans import queries, star
 from orderlake.quality.constraints import measure_foreign_keys, measure_unique_keys
 from orderlake.quality.gates import GATES, count_rows, enforce, measure_gates
@@ -59,11 +60,48 @@ def test_calendar(built):
 
 
 def test_dashboard(built):
-    charts = refresh_dashboard(built)
+    charts = Dashboard(built).refresh()
     assert rows_of(charts["sales_kpis"]) == [(D("46.56"), 4, D("11.64"))]
     assert rows_of(charts["margin_summary"]) == [(2, 1, D("19.05"), D("48.78"))]
     assert rows_of(charts["new_vs_repeat"]) == [(1, "new", 3, 2), (2, "repeat", 1, 1)]
-    assert rows_of(charts["monthly_figures"]) == [("2026-03", 4, D("46.56"), 0, D("44.05"), D("19.05"))]
+    assert rows_of(charts["revenue_by_month"]) == [("2026-03", D("46.56"))]
+    assert rows_of(charts["top_products"], "revenue", "title") == [(2, None), (5, "Product 10"), (D("37.05"), "Product 9")]
+    assert rows_of(charts["cumulative_revenue_curve"], "running_revenue") == [(D("2.50"),), (D("44.55"),), (D("46.56"),)]
+    assert rows_of(charts["customer_cohorts"]) == [("2026-03", 0, 1, D("42.05"), 1.0)]
+    assert rows_of(charts["margin_by_product"].dropna(subset="cost"), "product_key", "cost", "margin") == [
+        (None, 8, -6), (2, 12, D("25.05")),
+    ]
+    assert (2, "Product 9", 7) in rows_of(charts["on_hand_by_product"], "product_key", "title", "on_hand")
+    assert ("cumulative_revenue_curve", 3, D("93.61")) in rows_of(chart_figures(charts))
+    months = monthly_figures(built.published(), built.read("raw_orders").limit(0))
+    assert rows_of(months) == [("2026-03", 4, D("46.56"), 0, D("44.05"), D("19.05"))]
+
+
+def test_a_cost_refresh_publishes_margins_and_a_failed_dashboard_refresh_shows_none_of_them(spark, warehouse):
+    warehouse.import_tables({"raw_orders": frame(spark, "raw_orders", map(raw, ORDERS))})
+    assert refresh_costs(warehouse) is None and Dashboard(warehouse).refresh() == {}
+    before = rebuild(warehouse, TODAY)
+    Dashboard(warehouse).refresh()
+    for cost in ("9.00", "1.00"):
+        warehouse.table("raw_erp_costs").write(frame(spark, "raw_erp_costs", [cost_row("KETTLE", cost, 7)]), cost)
+        refresh_costs(warehouse)
+    after = warehouse.published()
+    assert rows_of(after.read("fact_order_items"), "line_margin") == [(None,), (0,), (D("34.05"),)]
+    assert sorted(after.read("fact_orders").inputFiles()) == sorted(before.read("fact_orders").inputFiles())
+
+    def with_a_broken_chart(build):
+        return {**standard_charts(build), "broken": spark.range(1).select(F.raise_error("made to fail").cast("int"))}
+
+    with pytest.raises(Exception, match="made to fail"):
+        Dashboard(warehouse, charts_of=with_a_broken_chart).refresh()
+    assert rows_of(Dashboard(warehouse).read()["margin_summary"], "margin") == [(None,)]
+
+
+def test_the_checks_sum_the_lines_by_order_once(built):
+    checks = union_all(star_checks(built.published(), GATES))
+    checks.collect()
+    plan = checks._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString()
+    assert plan.count("partial_sum(line_revenue") == 1
 
 
 def test_one_error_names_every_broken_gate_and_key(built):
@@ -87,9 +125,12 @@ def test_a_failed_rebuild_leaves_the_published_one(spark, built):
     published = built.published().build_id
     too_far_ahead = order(13, lines=[line(1)], time="2026-04-10T00:00:00Z")
     built.table("raw_orders").write(frame(spark, "raw_orders", [raw(too_far_ahead)]), "bad keys")
-    with pytest.raises(QualityError) as failure:
+    with pytest.raises(QualityError, match="stg_order_items.line_item_gid = 1"):
+        rebuild(built, TODAY)
+    still_ahead = order(13, time="2026-04-10T00:00:00Z")
+    built.table("raw_orders").write(frame(spark, "raw_orders", [raw(still_ahead)]), "bad date")
+    with pytest.raises(QualityError, match="date_key in dim_date = 1"):
         rebuild(built, TODAY)
-    assert failure.match("stg_order_items.line_item_gid = 1") and failure.match("date_key in dim_date = 1")
     built.table("raw_customers").write(frame(spark, "raw_customers", [raw(customer(1, numberOfOrders="1.5"))]), "bad")
     with pytest.raises(UnreadableNumberError, match="numberOfOrders: '1.5'"):
         rebuild(built, TODAY)

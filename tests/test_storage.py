@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from orderlake.jobs.upkeep import compact_tables
 from orderlake.schemas import INT, STORED_TABLES, TEXT, TableSpec, columns
 from orderlake.session import concurrently, local_frame
-from orderlake.storage import buckets
 from orderlake.storage import table as table_module
 from orderlake.storage.archive import Archive
+from orderlake.storage.commits import CommitLog, label_of
 from orderlake.storage.control import move_bookmarks, read_bookmarks
 from orderlake.storage.scratch import Scratch
 from orderlake.storage.table import Table
@@ -52,10 +52,10 @@ def test_a_label_is_written_once(table, pairs):
 def test_a_failed_write_changes_nothing_and_can_be_retried(table, pairs):
     table.write(pairs(a=1), "first")
     with pytest.raises(Exception, match="on fire"):
-        table.replace(failing(pairs(a=2, b=2)), "second")
+        table.write(failing(pairs(a=2, b=2)), "second")
     assert rows_of(table.read()) == [("a", 1)]
-    table.replace(pairs(b=2), "second")
-    assert rows_of(table.read()) == [("b", 2)]
+    table.write(pairs(b=2), "second")
+    assert rows_of(table.read()) == [("a", 1), ("b", 2)]
 
 
 def test_writers_side_by_side_lose_nothing(spark, table, pairs):
@@ -79,64 +79,40 @@ def test_a_write_during_a_compaction_survives_it(table, pairs, monkeypatch):
     table.write(pairs(b=1), "second")
     new_write_id = table_module.new_write_id
 
-    def write_meanwhile(label):
+    def write_meanwhile(label, earlier):
         monkeypatch.undo()
         table.write(pairs(a=9), "meanwhile")
-        return new_write_id(label)
+        return new_write_id(label, earlier)
 
     monkeypatch.setattr(table_module, "new_write_id", write_meanwhile)
     table.compact()
     assert (rows_of(table.read()), table.pending_changes()) == ([("a", 9), ("b", 1)], 1)
 
 
-def test_a_self_compacting_table_keeps_its_labels(spark, tmp_path, pairs, monkeypatch):
-    monkeypatch.setattr(table_module, "COMPACT_AFTER", 2)
-    table = Table(spark, str(tmp_path / "log"), TableSpec(SPEC.schema), self_compacting=True)
-    for label in "xyzx":
-        table.write(pairs(a=1), label)
-    assert (table.read().count(), table.pending_changes()) == (3, 0)
-    superseded = table.superseded()
-    assert [Path(path).name.partition(".")[0] for path in superseded] == ["write=x", "write=y", "write=z"]
+def test_a_marker_delayed_past_other_writes_and_compactions_loses_nothing(table, pairs, monkeypatch):
+    table.write(pairs(a=1), "first")
+
+    def add_late(log, write_id):
+        monkeypatch.undo()
+        for key in "cd":
+            table.write(pairs(**{key: 1}), key)
+            table.compact()
+        log.add(write_id)
 
+    monkeypatch.setattr(CommitLog, "add", add_late)
+    table.write(pairs(b=1), "slow")
+    assert rows_of(table.read()) == [(key, 1) for key in "abcd"]
 
-def test_a_large_table_is_bucketed_and_then_merged_without_being_shuffled(large_table_spark, tmp_path, monkeypatch,
-                                                                         capsys):
-    def numbered(first, end, value):
-        return large_table_spark.range(first, end).select(F.col("id").alias("key"), F.lit(value).alias("value"))
 
-    monkeypatch.setattr(buckets, "BUCKET_BYTES", 500)
-    table = Table(large_table_spark, str(tmp_path / "it's a table"), SPEC)
-    table.write(numbered(0, 1000, 1), "first")
-    table.write(numbered(900, 1100, 2), "second")
-    table.compact()
-    table.write(numbered(0, 10, 3), "third")
-    # A new application would not find the folder in its catalog either.
-    for declared in large_table_spark.catalog.listTables(pattern="orderlake_*"):
-        large_table_spark.sql(f"DROP TABLE {declared.name}")
-    assert rows_of(table.read().groupBy("value").count()) == [(1, 890), (2, 200), (3, 10)]
-    table.read().explain()
-    plan = capsys.readouterr().out
-    assert "Bucketed: true" in plan and plan.count("Exchange") == 1
-
-
-def test_a_follower_transforms_only_new_rows(spark, tmp_path, table, pairs):
-    follower, transformed = Table(spark, str(tmp_path / "follower"), SPEC), []
-
-    def doubled(rows):
-        transformed.append("".join(key for key, in rows_of(rows, "key")))
-        return rows.withColumn("value", F.col("value") * 2)
-
-    assert rows_of(follower.follow(table, doubled)) == []
-    table.write(pairs(a=1, b=1), "first")
-    follower.follow(table, doubled)
-    table.write(pairs(b=2, c=2), "second")
-    table.compact()
-    table.write(pairs(c=3), "third")
-    follower.follow(table, doubled)
-    assert rows_of(follower.follow(table, doubled)) == [("a", 2), ("b", 4), ("c", 6)]
-    table.replace(pairs(z=5), "anew")
-    assert rows_of(follower.follow(table, doubled)) == [("z", 10)]
-    assert transformed == ["", "ab", "bc", "z"]
+def test_compaction_shortens_the_listing_but_keeps_every_label(spark, tmp_path, pairs):
+    table = Table(spark, str(tmp_path / "it's a log"), TableSpec(SPEC.schema))
+    for label in "vwxyzvz":
+        table.write(pairs(a=1), label)
+        table.compact()
+    assert (table.read().count(), table.pending_changes(), table.labels()) == (5, 0, ["z"])
+    assert all(map(table.has_write, "vwxyz")) and not table.has_write("u")
+    assert label_of(Path(table.superseded()[-1]).name) == "z"
+    assert not any(Path(folder).name in file for folder in table.superseded() for file in table.read().inputFiles())
 
 
 def test_bootstrap_stores_schemas_and_keeps_data(spark, warehouse):
@@ -171,7 +147,8 @@ def test_the_archive_keeps_each_load_once(spark, tmp_path):
     crashed = tmp_path / "archive/entity=products/load_date=2026-06-01/load_id=2/attempt=crashed"
     crashed.mkdir(parents=True)
     (crashed / "part-0.txt").write_text('{"half": ')
-    archive.write(records(first, second))
+    locations = archive.write(records(first, second))
+    assert rows_of(archive.read(locations[:1])) == [first] and archive.write(records()) == []
     assert rows_of(archive.read()) == [first, second]
 
 
@@ -180,6 +157,6 @@ def test_scratch_lies_under_the_checkpoint_folder_and_removes_only_itself(spark,
     with Scratch(spark) as scratch:
         scratch.materialize(pairs(b=1))
         folder = Path(scratch.path("").removeprefix("file:"))
-        shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+        shared = spark.conf.get("spark.checkpoint.dir")
         assert folder.is_dir() and folder.parent == Path(shared.removeprefix("file:"))
     assert not folder.exists() and rows_of(neighbour) == [("a", 1)]
