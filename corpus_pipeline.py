@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.decontamination import decontaminate
-from orderlake.llm.documents import WHITE_SPACE, freeing_shuffles, read_table
+from orderlake.llm.documents import WHITE_SPACE, read_table
 from orderlake.llm.jaccard_join import drop_near_duplicates
 from orderlake.llm.line_dedup import dedup_lines
+from orderlake.llm.packing import cut_into_pieces, pack_pieces
 from orderlake.llm.quality_rules import keep_good_documents
-from orderlake.llm.queries import sequence_layout
+from orderlake.llm.queries import PACKING_END_ID, SEQUENCE_TOKENS, TRAINING_TOKENIZER
+from orderlake.llm.tokenizing import tokenizer_path
 from orderlake.storage.scratch import Scratch
 
 
@@ -23,7 +25,6 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of runs of lines. ``n_chars`` follows the text, and a document left without a word goes."""
-    freeing_shuffles(spark)
     changed = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         changed = changed.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -34,7 +35,6 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    freeing_shuffles(spark)
     return drop_near_duplicates(docs)
 
 
@@ -44,8 +44,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
-    return sequence_layout(docs)
+    """The token ids of every piece of every document, with their checksum and their place in a training sequence."""
+    pieces = cut_into_pieces(docs, tokenizer_path(TRAINING_TOKENIZER), SEQUENCE_TOKENS, PACKING_END_ID)
+    return pack_pieces(pieces, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
