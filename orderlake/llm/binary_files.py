@@ -1,4 +1,4 @@
-"""Binary files written and read by Spark itself, so that any Hadoop file system will do and lost tasks leave nothing."""
+"""Binary files written and read by Spark itself: any Hadoop file system will do, and lost tasks leave nothing."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -86,10 +86,10 @@ class PassageIndex:
         """For each text, the closest match of every item that it leaks. Of equally close ones the first counts."""
         border = _BORDER * (self._most_edits + 1)
         characters, is_kept = _normalized(border.join(["", *texts, ""]))
-        passages, lowest_diagonals = np.hstack([np.empty((2, 0), np.int64), *self._dense_bands(characters, 0)])
+        bands = np.hstack([np.empty((2, 0), np.int64), *self._dense_bands(characters, 0)])
         matches = sorted(
-            match for first in range(0, len(passages), _BANDS_AT_ONCE)
-            for match in self._align(characters, passages[first:][:_BANDS_AT_ONCE], lowest_diagonals[first:][:_BANDS_AT_ONCE])
+            match for first in range(0, bands.shape[1], _BANDS_AT_ONCE)
+            for match in self._align(characters, *bands[:, first:first + _BANDS_AT_ONCE])
         )
         found: list[dict] = [{} for _ in texts]
         if matches:
@@ -183,7 +183,8 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule, index_pas
 def _search(index: Broadcast, text: Column) -> Column:
     @F.arrow_udf(_LEAKS)
     def leaks(texts: pa.Array) -> pa.Array:
-        found = [each for some in arrays.text_slices(texts, _SLICE_CHARS) for each in index.value.leaks(some.to_pylist())]
+        slices = arrays.text_slices(texts, _SLICE_CHARS)
+        found = [each for some in slices for each in index.value.leaks(some.to_pylist())]
         return pa.array(found, pa.list_(pa.struct(dict.fromkeys(["item_id", "end", "edits"], pa.int64()))))
 
     return leaks(text)

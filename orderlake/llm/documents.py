@@ -1,26 +1,36 @@
 """What the operators share about tables of documents, which have an integer ``doc_id`` and a ``text``."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.storage.scratch import Scratch
+
 # A word is a run of anything but ASCII white space.
 WHITE_SPACE = r"\x20\x09-\x0D"
 
 # Ids may be null or repeated, so results find their way back to a row by its id and a hash of its text.
 KEY = ["doc_key", "text_key"]
 _LAST_ID = 2**63 - 1
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def freeing_shuffles(spark: SparkSession) -> SparkSession:
-    """Have Spark drop an action's shuffle files when it ends. The operators store what later steps read."""
-    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
-    return spark
+@contextmanager
+def work_space(spark: SparkSession) -> Iterator[Scratch]:
+    """Scratch space for steps that store what later ones read. Meanwhile each drops its shuffle files as it ends."""
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        with Scratch(spark) as scratch:
+            yield scratch
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return freeing_shuffles(spark).read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
 def doc_id() -> Column:
@@ -45,7 +55,7 @@ def boxed(docs: DataFrame) -> DataFrame:
 
 
 def join_by_key(texts: DataFrame, findings: DataFrame, how: str) -> DataFrame:
-    """Findings grow with the corpus, so they are never broadcast. Hashing them in each task spares sorting the texts."""
+    """Findings grow with the corpus, so they are never broadcast. Hashing them per task spares sorting the texts."""
     return texts.join(findings.hint("shuffle_hash"), KEY, how)
 
 

@@ -7,7 +7,7 @@ Equal stretches enter the suffix array once, which keeps a group of copies of an
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.llm.documents import KEY, boxed, join_by_key, key_columns, let, text_or_empty
+from orderlake.llm.documents import KEY, boxed, join_by_key, key_columns, let, text_or_empty, work_space
 from orderlake.llm.prefix_doubling import common_prefixes, suffix_array
 from orderlake.operators.salted_join import salted_join
 from orderlake.operators.split_window import SplitWindow
@@ -27,7 +27,7 @@ def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MI
     Null ids come last, and texts with one id follow a hash. Repeated rows are one document and get the same result.
     A null or empty text stays as it is, and an empty table stays empty. The caller's columns all sit in ``row``.
     """
-    with Scratch(docs.sparkSession) as scratch:
+    with work_space(docs.sparkSession) as scratch:
         occurrences = scratch.materialize(_stretches(docs, scratch))
         is_long_enough = (F.size("lines") >= min_lines) & (F.col("chars") >= min_chars)
         stretches = scratch.materialize(occurrences.where(is_long_enough).groupBy("sequence").agg(
@@ -48,7 +48,8 @@ def _stretches(docs: DataFrame, scratch: Scratch) -> DataFrame:
     """Each maximal run of lines that all occur again: its ``place``, its ``lines`` and their digest, ``sequence``."""
     split = docs.select(*key_columns(), text_or_empty()).select(*KEY, F.posexplode(F.split("text", "\n")))
     lines = scratch.materialize(split.select(
-        *KEY, F.col("pos").alias("line_no"), F.unhex(F.md5("col")).alias("symbol"), (F.length("col") + 1).alias("chars"),
+        *KEY, F.col("pos").alias("line_no"), F.unhex(F.md5("col")).alias("symbol"),
+        (F.length("col") + 1).alias("chars"),
     ))
     repeated = scratch.materialize(lines.groupBy("symbol").count().where("count > 1").select("symbol"))
     shared = salted_join(lines, repeated, "symbol", "left_semi", spread_by="doc_key")
@@ -64,14 +65,15 @@ def _stretches(docs: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _line_symbols(stretches: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """The lines of each stretch, with the number ``needed`` for a long enough run from there; null if too few follow."""
+    """The lines of each stretch, with how many are ``needed`` for a long enough run from there, if enough follow."""
     lines = stretches.select("sequence", "origin", F.posexplode("lines").alias("offset", "line"))
     in_order, chars = Window.partitionBy("sequence").orderBy("offset"), F.col("line.chars")
     within_reach = Window.partitionBy("sequence").orderBy("chars_before").rangeBetween(0, max(min_chars, 1) - 1)
-    needed = F.when(F.sum(chars).over(within_reach) >= min_chars, F.greatest(F.count("*").over(within_reach), F.lit(min_lines)))
+    enough_chars = F.sum(chars).over(within_reach) >= min_chars
+    needed = F.when(enough_chars, F.greatest(F.count("*").over(within_reach), F.lit(min_lines)))
     return lines.withColumn("chars_before", F.sum(chars).over(in_order) - chars).select(
         "sequence", "offset", "line.symbol", needed.alias("needed"),
-        F.col("origin").withField("line_no", F.col("line.line_no")).alias("place"),
+        F.col("origin").withField("line_no", F.col("origin.line_no") + F.col("offset")).alias("place"),
     )
 
 
@@ -93,7 +95,8 @@ def _merged_per_document(runs: DataFrame) -> DataFrame:
     ranges = runs.select(*KEY, F.col("line_no").alias("start"), (F.col("line_no") + F.col("n_lines")).alias("end"))
     in_order = Window.partitionBy(*KEY).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = ranges.withColumn("opens", F.col("start") > reached).withColumn("run", F.count_if("opens").over(in_order))
+    marked = ranges.withColumn("opens", F.col("start") > reached)
+    numbered = marked.withColumn("run", F.count_if("opens").over(in_order))
     merged = numbered.groupBy(*KEY, "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     return merged.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("deleted"))
 

@@ -58,7 +58,7 @@ class PackingPlan:
             while waiting := self._waiting[length]:
                 gap = self._capacity - length
                 fitting = bisect_left(partners, gap + 1)
-                candidates = [other for other in partners[max(0, fitting - 2):fitting] if other != length or waiting > 1]
+                candidates = [each for each in partners[max(0, fitting - 2):fitting] if each != length or waiting > 1]
                 if not candidates:
                     self._offer(self._place(length, self._open(waiting), self._capacity), gap)
                     continue

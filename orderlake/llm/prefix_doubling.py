@@ -68,7 +68,8 @@ def _split_buckets(suffixes: DataFrame, scratch: Scratch) -> DataFrame:
     tied = suffixes.where("tied")
     parts = scratch.materialize(tied.groupBy("rank", "ahead").agg(F.count("*").alias("size")))
     in_bucket = SplitWindow(parts, ["ahead"], partition_by="rank")
-    moves = in_bucket.select("rank", "ahead", "size", (in_bucket.running_sum(F.col("size")) - F.col("size")).alias("up"))
+    smaller = in_bucket.running_sum(F.col("size")) - F.col("size")
+    moves = in_bucket.select("rank", "ahead", "size", smaller.alias("up"))
     moved = salted_join(tied, moves, ["rank", "ahead"], spread_by="sequence").withColumns({
         "rank": F.col("rank") + F.col("up"), "tied": F.col("size") > 1,
     })

@@ -18,6 +18,7 @@ from orderlake.storage.scratch import Scratch
 
 TRAINING_TOKENIZER, COUNTING_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
 SEQUENCE_TOKENS, TOKEN_LIMIT = 1024, 2048
+FILE_END_ID, PACKING_END_ID = 0, 2
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -40,14 +41,15 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_file_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the corpus as Huffman-coded token files, and give each document's place and checksum as read back."""
     path = Scratch(spark).path("tokens")
-    write_token_files(read_table(spark, sf_dir, "documents"), path, tokenizer_path(TRAINING_TOKENIZER), end_id=0)
+    write_token_files(read_table(spark, sf_dir, "documents"), path, tokenizer_path(TRAINING_TOKENIZER), FILE_END_ID)
     return _with_checksum(read_token_files(spark, path))
 
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's text without the runs of lines that occurred before, and how much of it went."""
     return dedup_lines(read_table(spark, sf_dir, "documents")).select(
-        "row.doc_id", "text", F.coalesce(F.array_size(F.split("row.text", "\n")), F.lit(0)).cast("long").alias("n_lines"),
+        "row.doc_id", "text",
+        F.coalesce(F.array_size(F.split("row.text", "\n")), F.lit(0)).cast("long").alias("n_lines"),
         _total_length("deleted").alias("n_removed_lines"), F.size("deleted").cast("long").alias("n_removed_runs"),
     )
 
@@ -62,7 +64,9 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 1,024 tokens."""
-    return sequence_layout(read_table(spark, sf_dir, "documents"))
+    docs = read_table(spark, sf_dir, "documents")
+    pieces = cut_into_pieces(docs, tokenizer_path(TRAINING_TOKENIZER), SEQUENCE_TOKENS, PACKING_END_ID)
+    return pack_pieces(_with_checksum(pieces), SEQUENCE_TOKENS)
 
 
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -79,17 +83,12 @@ def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def deduplicated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each document loses when all repeats of 200 bytes or more are removed, and a digest of the rest."""
     return remove_repeated_substrings(read_table(spark, sf_dir, "documents")).select(
-        "doc_id", "n_bytes", _total_length("removed").alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        "doc_id", "n_bytes", _total_length("removed").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
 
 
-def sequence_layout(docs: DataFrame) -> DataFrame:
-    """Pack any documents with the production settings. A checksum stands for the ids of each piece."""
-    pieces = cut_into_pieces(docs, tokenizer_path(TRAINING_TOKENIZER), SEQUENCE_TOKENS, end_id=2)
-    return pack_pieces(_with_checksum(pieces), SEQUENCE_TOKENS)
-
-
 def _with_checksum(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 

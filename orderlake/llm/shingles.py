@@ -102,7 +102,8 @@ def scan_sets(texts: DataFrame, similarity: Similarity, scratch: Scratch) -> tup
     sets = evidence.unionByName(shared_elsewhere, allowMissingColumns=True).groupBy("set_id").agg(
         F.min("key").alias("key"), (F.sum("shared") >= F.max("needed")).alias("is_suspect"),
     )
-    return rows.select("doc_id", *KEY, "set_id", "n_shingles"), scratch.materialize(sets.where("is_suspect").select("key.*"))
+    suspects = scratch.materialize(sets.where("is_suspect").select("key.*"))
+    return rows.select("doc_id", *KEY, "set_id", "n_shingles"), suspects
 
 
 def postings(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -112,7 +113,8 @@ def postings(texts: DataFrame, similarity: Similarity) -> DataFrame:
             sets = similarity.sets(batch["text"])
             sizes = np.array([len(each) for each in sets])
             yield pa.record_batch({
-                "set_id": np.repeat(_set_ids(sets), sizes), "size": np.repeat(sizes, sizes), "shingle": np.concatenate(sets),
+                "set_id": np.repeat(_set_ids(sets), sizes), "size": np.repeat(sizes, sizes),
+                "shingle": np.concatenate(sets),
             })
 
     return texts.select("text").mapInArrow(explode, "set_id long, size long, shingle long")
@@ -159,7 +161,8 @@ def _parcels(cells: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Array]:
     """One row per cell, with its values of each column packed into a binary."""
     order = np.argsort(cells.astype(np.min_scalar_type(cells.max(initial=0))), kind="stable")
     starts = np.flatnonzero(arrays.run_starts(cells[order]))
-    packed = {name: arrays.binary_array(values[order], np.append(starts, len(order))) for name, values in columns.items()}
+    offsets = np.append(starts, len(order))
+    packed = {name: arrays.binary_array(values[order], offsets) for name, values in columns.items()}
     return {"cell": pa.array(cells[order[starts]], pa.int32()), **packed}
 
 

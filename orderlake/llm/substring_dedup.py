@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from orderlake.llm import arrays
-from orderlake.llm.documents import KEY, doc_id, join_by_key, key_columns, let, text_or_empty
+from orderlake.llm.documents import KEY, doc_id, join_by_key, key_columns, let, text_or_empty, work_space
 from orderlake.llm.lyndon_sort import suffix_array
 from orderlake.operators.frames import union_all
 from orderlake.operators.salted_join import salted_join
@@ -30,9 +30,11 @@ _SLICE_BYTES, _SORT_BYTES, _WORD_BYTES, _PLACE_BITS, _SPLIT_WAYS = 2**21, 2**18,
 # A run of ``windows`` windows from byte ``start`` of a document. In a tile, the anchor lies ``lead`` bytes in.
 _RUN = [*KEY, "start", "windows"]
 _RUN_TYPES = "doc_key long, text_key long, start int, windows int"
+_TILE_TYPES = f"{_RUN_TYPES}, lead int, core long, variant long"
 
 
-def remove_repeated_substrings(docs: DataFrame, length: int = REPEAT_BYTES, group_tiles: int = GROUP_TILES) -> DataFrame:
+def remove_repeated_substrings(docs: DataFrame, length: int = REPEAT_BYTES,
+                               group_tiles: int = GROUP_TILES) -> DataFrame:
     """``doc_id, n_bytes, removed, kept`` for every row, with its whole text taken as UTF-8 bytes.
 
     A byte goes if it lies in ``length`` bytes that also start anywhere else, in the same document too, overlapping or
@@ -46,28 +48,33 @@ def remove_repeated_substrings(docs: DataFrame, length: int = REPEAT_BYTES, grou
         raise ValueError(f"the length must be from 1 to {2**_PLACE_BITS - 1}")
     arrays.importable_on_workers(docs.sparkSession)
     texts = docs.select(doc_id(), *key_columns(), text_or_empty())
-    with Scratch(docs.sparkSession) as scratch:
+    with work_space(docs.sparkSession) as scratch:
         runs = union_all(found.select(*_RUN) for found in _repeated_windows(texts, length, group_tiles, scratch))
         per_document = materialize(runs.repartition(*KEY).groupBy(*KEY).agg(
-            F.collect_list("start").alias("starts"), F.collect_list(F.expr(f"start + windows + {length - 1}")).alias("ends"),
+            F.collect_list("start").alias("starts"),
+            F.collect_list(F.col("start") + F.col("windows") + (length - 1)).alias("ends"),
         ))
     schema = "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
     return join_by_key(texts, per_document, "left").drop(*KEY).mapInArrow(_cut_out, schema)
 
 
 def _repeated_windows(texts: DataFrame, length: int, group_tiles: int, scratch: Scratch) -> Iterator[DataFrame]:
-    tiles = scratch.materialize(texts.mapInArrow(partial(_cut_tiles, length), f"{_RUN_TYPES}, lead int, core long, variant long"))
-    cores = tiles.groupBy("core").agg(F.count("*").alias("tiles"), (F.min("variant") < F.max("variant")).alias("is_mixed"))
+    tiles = scratch.materialize(texts.mapInArrow(partial(_cut_tiles, length), _TILE_TYPES))
+    is_mixed = F.min("variant") < F.max("variant")
+    cores = tiles.groupBy("core").agg(F.count("*").alias("tiles"), is_mixed.alias("is_mixed"))
     shared_cores = scratch.materialize(cores.where("tiles > 1").drop("tiles"))
     shared = scratch.materialize(salted_join(tiles, shared_cores, "core", "inner", spread_by="doc_key"))
     yield shared.where("not is_mixed")
 
-    tiles, offsets_per_core = shared.where("is_mixed").drop("is_mixed").withColumn("copies", F.lit(1)), _anchor_offsets(length)
+    tiles = shared.where("is_mixed").drop("is_mixed").withColumn("copies", F.lit(1))
+    offsets_per_core = _anchor_offsets(length)
     sortable = []
     while True:
         copied, contested = _distinct_tiles(tiles, scratch)
         yield copied
-        contested = scratch.materialize(contested if "bytes" in contested.columns else _with_bytes(contested, texts, length))
+        if "bytes" not in contested.columns:
+            contested = _with_bytes(contested, texts, length)
+        contested = scratch.materialize(contested)
         is_crowded = (F.col("group_size") > group_tiles) & F.lit(offsets_per_core > 1)
         sortable.append(contested.where(~is_crowded).select("core", *_RUN, "lead", "bytes"))
         if contested.where(is_crowded).isEmpty():
@@ -97,13 +104,14 @@ def _with_bytes(tiles: DataFrame, texts: DataFrame, length: int) -> DataFrame:
             "bytes", F.substring(data, tile["start"] + 1, tile["windows"] + (length - 1))
         ))
 
-    wanted = tiles.repartition(*KEY).groupBy(*KEY).agg(F.collect_list(F.struct(*tiles.drop(*KEY).columns)).alias("tiles"))
+    listed = F.collect_list(F.struct(*tiles.drop(*KEY).columns)).alias("tiles")
+    wanted = tiles.repartition(*KEY).groupBy(*KEY).agg(listed)
     sources = join_by_key(texts, wanted, "inner").dropDuplicates(KEY)
     return sources.select(*KEY, F.inline(let(F.col("text").cast("binary"), filled)))
 
 
 def _with_longer_cores(tiles: DataFrame, length: int, width: int) -> DataFrame:
-    """Windows whose anchors lie in one band of ``width`` offsets overlap in all but ``width - 1`` bytes: the new core."""
+    """Windows with their anchors in one band of ``width`` offsets share all but ``width - 1`` bytes: the new core."""
     bands = F.expr(f"sequence(int((lead - windows + 1) div {width}), int(lead div {width}))")
     lowest, lead = F.col("band") * width, F.col("lead")
     new_lead = F.least(lead, lowest + (width - 1))
@@ -139,7 +147,8 @@ def _cut_tiles(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         yield pa.record_batch({
             **{name: batch[name].take(rows) for name in KEY}, "start": (starts - offsets[rows]).astype(np.int32),
             "windows": windows.astype(np.int32), "lead": (anchors - starts).astype(np.int32),
-            "core": _hashes(raw, anchors, anchors + anchor_bytes), "variant": _hashes(raw, starts, starts + windows + length - 1),
+            "core": _hashes(raw, anchors, anchors + anchor_bytes),
+            "variant": _hashes(raw, starts, starts + windows + length - 1),
         })
 
 
@@ -147,7 +156,8 @@ def _anchor_changes(data: np.ndarray, length: int, anchor_bytes: int) -> Iterato
     """The windows at which the anchor may move, above where it then lies. Of equal hashes the leftmost wins."""
     choices, places = length - anchor_bytes + 1, np.arange(1 << _PLACE_BITS, dtype=np.uint32)
     for first in range(0, len(data) - length + 1, len(places) - choices + 1):
-        hashes = arrays.window_hashes(data[first:first + len(places) + anchor_bytes - 1].astype(np.uint32), anchor_bytes)
+        part = data[first:first + len(places) + anchor_bytes - 1]
+        hashes = arrays.window_hashes(part.astype(np.uint32), anchor_bytes)
         best, covered = hashes & ~places[-1] | places[:len(hashes)], 1
         while covered < choices:
             step = min(covered, choices - covered)
@@ -200,8 +210,8 @@ def _repeats_among(tiles: pa.RecordBatch, length: int) -> pa.RecordBatch:
     rows, shifts, heads, bodies = (each[bodies >= 0] for each in (rows, shifts, heads, bodies))
     starts = offsets[rows] + shifts
     tails, tail_sizes = starts + heads + word * body, length - heads - word * body
-    keys = [bytes_at(tails + _WORD_BYTES, tail_sizes - _WORD_BYTES), bytes_at(tails, tail_sizes), bytes_at(starts, heads),
-            bodies * word + heads]
+    keys = [bytes_at(tails + _WORD_BYTES, tail_sizes - _WORD_BYTES), bytes_at(tails, tail_sizes),
+            bytes_at(starts, heads), bodies * word + heads]
     order = np.lexsort(keys)
     repeated = np.sort(order[_in_company(arrays.run_starts(*(key[order] for key in keys)))])
 
@@ -215,7 +225,7 @@ def _repeats_among(tiles: pa.RecordBatch, length: int) -> pa.RecordBatch:
 
 
 def _equal_prefix_intervals(symbols: np.ndarray, depth: int) -> np.ndarray:
-    """For each suffix, a number that it shares with those that begin with the same ``depth`` symbols; -1 if none does."""
+    """For each suffix, a number shared with those that begin with the same ``depth`` symbols; -1 if none does."""
     suffixes = suffix_array(symbols)
     suffixes = suffixes[suffixes <= len(symbols) - depth]
     agreeing = np.arange(1, len(suffixes))
@@ -244,5 +254,6 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             between = pairwise([(0, 0), *removed[row], (n_bytes[row], n_bytes[row])])
             texts[row] = b"".join(texts[row][start:end] for (_, start), (end, _) in between)
         yield pa.record_batch({
-            "doc_id": batch["doc_id"], "n_bytes": n_bytes, "removed": pa.array(removed, pa.list_(range_type)), "kept": texts,
+            "doc_id": batch["doc_id"], "n_bytes": n_bytes, "removed": pa.array(removed, pa.list_(range_type)),
+            "kept": texts,
         })

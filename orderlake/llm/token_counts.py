@@ -14,7 +14,15 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from orderlake.llm import arrays
 from orderlake.llm.documents import doc_id, text_or_empty
-from orderlake.llm.tokenizing import SLICE_BYTES, Ragged, Splitter, WordCache, cut_into_words, share_tokenizer, survives_cuts
+from orderlake.llm.tokenizing import (
+    SLICE_BYTES,
+    Ragged,
+    Splitter,
+    WordCache,
+    cut_into_words,
+    share_tokenizer,
+    survives_cuts,
+)
 
 _NO_MERGE = np.iinfo(np.int32).max
 # Words of each kind side by side, to find out whether a tokenizer lets pre-tokens depend on their neighbours.

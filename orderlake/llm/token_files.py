@@ -28,11 +28,10 @@ from pyspark.sql import functions as F
 from orderlake.errors import DataError
 from orderlake.llm import arrays
 from orderlake.llm.binary_files import FRAME_END, read_files, write_frames
-from orderlake.llm.documents import doc_id, text_or_empty
+from orderlake.llm.documents import doc_id, text_or_empty, work_space
 from orderlake.llm.huffman import CanonicalCode, code_lengths
 from orderlake.llm.tokenizing import SLICE_BYTES, share_tokenizer, worker_encoder
 from orderlake.session import parallelism
-from orderlake.storage.scratch import Scratch
 
 _MAGIC, _SUFFIX = b"HUFT", ".tokens"
 _HEADER = struct.Struct("<4sQIIQI")
@@ -105,7 +104,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             whole = np.array([0, len(batch)])
             yield pa.record_batch({
                 "shard": shard, "start": [start], "n_tokens": [len(ids)],
-                "doc_ids": arrays.list_array(batch["doc_id"], whole), "sizes": arrays.list_array(np.diff(offsets), whole),
+                "doc_ids": arrays.list_array(batch["doc_id"], whole),
+                "sizes": arrays.list_array(np.diff(offsets), whole),
                 "ids": [ids.astype("<u2" if ids.max() < 2**16 else "<u4").tobytes()],
             })
             start += len(ids)
@@ -113,7 +113,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     # The hash lets the rows of one id, such as the null id, span several shards.
     order = ["doc_id", F.xxhash64("text")]
     ordered = docs.select(doc_id(), text_or_empty()).repartitionByRange(shards or parallelism(spark), *order)
-    with Scratch(spark) as scratch:
+    with work_space(spark) as scratch:
         runs = scratch.materialize(ordered.sortWithinPartitions(*order).mapInArrow(tokenize, _RUNS))
         lengths = code_lengths(_count_ids(runs), max_bits)
         frames = _encode_runs(runs, CanonicalCode(lengths), block_size)
@@ -140,7 +140,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 offsets = arrays.offsets_of(frame.sizes)
                 yield pa.record_batch({
                     "doc_id": frame.doc_ids, "start": frame.start + offsets[:-1], "n_tokens": np.diff(offsets),
-                    "ids": arrays.binary_array(frame.ids(code.value, 0, offsets[-1]).astype("<u4", copy=False), offsets),
+                    "ids": arrays.binary_array(frame.ids(code.value, 0, offsets[-1]).astype("<u4"), offsets),
                 })
 
     files = read_files(spark, path, f"*{_SUFFIX}")

@@ -63,7 +63,8 @@ def cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         return ((alone | 0x20) - ord("a") < 26) | ((lead == 0xC3) & (tail | 0x20 != 0xB7))
 
     is_cut = np.zeros(len(data) + 1, bool)
-    for places in (offsets, spaces, stops[is_letter(stops - 2, stops - 1)], line_starts[is_letter(line_starts, line_starts)]):
+    after_letters, before_letters = is_letter(stops - 2, stops - 1), is_letter(line_starts, line_starts)
+    for places in (offsets, spaces, stops[after_letters], line_starts[before_letters]):
         is_cut[places] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -98,7 +99,8 @@ class Splitter:
         """The code points of each word's one pre-token."""
         letters, offsets = arrays.code_points(plain_words)
         lengths = np.diff(self._offsets).take(letters)
-        return self._characters[arrays.ranges(self._offsets.take(letters), lengths)], arrays.offsets_of(lengths)[offsets]
+        characters = self._characters[arrays.ranges(self._offsets.take(letters), lengths)]
+        return characters, arrays.offsets_of(lengths)[offsets]
 
 
 class WordCache:

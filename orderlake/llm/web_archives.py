@@ -120,7 +120,8 @@ def parse_warc(path: str, content: bytes) -> Iterator[dict]:
                        "payload_digest": fields.get("warc-payload-digest", "").removeprefix("sha1:")}
         yield record | {
             "path": path, "record_id": fields["warc-record-id"], "record_type": fields["warc-type"],
-            "url": fields.get("warc-target-uri"), "date": fields["warc-date"], "refers_to": fields.get("warc-refers-to"),
+            "url": fields.get("warc-target-uri"), "date": fields["warc-date"],
+            "refers_to": fields.get("warc-refers-to"),
         }
 
 
@@ -214,7 +215,10 @@ def _split_block(block: bytes, may_be_http: bool) -> dict:
         blank_line = _END_OF_HTTP_HEADERS.search(block)
         cut = blank_line.end() if blank_line else len(block)
     payload = block[cut:]
-    return {"http_headers": block[:cut], "payload": payload, "payload_bytes": len(payload), "payload_digest": _digest(payload)}
+    return {
+        "http_headers": block[:cut], "payload": payload, "payload_bytes": len(payload),
+        "payload_digest": _digest(payload),
+    }
 
 
 def _digest(data: bytes) -> str:

@@ -32,7 +32,7 @@ def test_the_filter_loses_no_match_of_the_full_alignment(passages, texts, percen
     rule = LeakRule(passage_chars=16, min_chars=8, error_percent=percent, q=2)
     for text, leaks in zip(texts, PassageIndex(list(enumerate(passages)), rule).leaks(texts), strict=True):
         distances = {number: closest(passage, text) for number, passage in enumerate(passages)}
-        expected = {number: edits for number, edits in distances.items() if edits <= rule.edit_budget(len(passages[number]))}
+        expected = {n: edits for n, edits in distances.items() if edits <= rule.edit_budget(len(passages[n]))}
         assert {leak["item_id"]: leak["edits"] for leak in leaks} == expected
         assert all(closest(passages[leak["item_id"]], text[:leak["end"]]) == leak["edits"] for leak in leaks)
 
@@ -45,7 +45,8 @@ def test_the_budget_is_exact_and_no_match_crosses_documents(monkeypatch):
     found = index.leaks([edited(budget), edited(budget + 1), ITEM[:50], ITEM[50:]])
     assert [[leak["edits"] for leak in leaks] for leaks in found] == [[budget], [], [], []]
     monkeypatch.setattr(decontamination, "_MAX_HITS", 1)
-    assert all(index.leaks(["z" * shift + ITEM + "z" * 900])[0][0]["end"] == shift + len(ITEM) for shift in range(0, 999, 37))
+    for shift in range(0, 999, 37):
+        assert index.leaks(["z" * shift + ITEM + "z" * 900])[0][0]["end"] == shift + len(ITEM)
     with pytest.raises(ValueError, match="every q-gram"):
         LeakRule(error_percent=20)
 

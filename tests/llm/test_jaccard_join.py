@@ -56,7 +56,8 @@ def test_divide_skip_equals_counting(data, sets, query):
 
 
 def test_sets_follow_the_definition():
-    texts = [text or "" for text in ODD_TEXTS] + ["A b\x0bC", " a B c ", "É b c", "é b c", "a b c d e a b c d e", "x " * 9]
+    texts = [text or "" for text in ODD_TEXTS]
+    texts += ["A b\x0bC", " a B c ", "É b c", "é b c", "a b c d e a b c d e", "x " * 9]
     found = Similarity().sets(pa.array(texts))
     assert [len(each) for each in found] == [len(shingles_of(text)) for text in texts]
     assert found[-6] == found[-5] and found[-4] != found[-3]

@@ -56,7 +56,8 @@ def test_posteriors_equal_plain_naive_bayes(model):
 
 def test_slicing_a_long_text_counts_every_ngram_once():
     hasher, texts = NgramHasher(), ["ab", "xyz" * 100_000, "", "q"]
-    totals = sum(arrays.row_sums(columns < hasher.buckets, offsets) for columns, offsets in hasher.sparse_rows(pa.array(texts)))
+    matrices = hasher.sparse_rows(pa.array(texts))
+    totals = sum(arrays.row_sums(columns < hasher.buckets, offsets) for columns, offsets in matrices)
     assert totals.tolist() == [sum(max(0, len(text) + 3 - order) for order in hasher.orders) for text in texts]
 
 

@@ -39,11 +39,15 @@ def without_later_copies(rows, min_lines, min_chars):
 
 def test_suffix_array_and_common_prefixes_equal_sorting(spark):
     sequences = ["banana", "ananas", "aaaaaaaa", "banana", "b"]
-    cells = [{"sequence": n, "offset": place, "symbol": each} for n, text in enumerate(sequences) for place, each in enumerate(text)]
+    cells = [
+        {"sequence": n, "offset": place, "symbol": each}
+        for n, text in enumerate(sequences) for place, each in enumerate(text)
+    ]
     ordered = sorted((sequences[cell["sequence"]][cell["offset"]:], cell["sequence"], cell["offset"]) for cell in cells)
     with Scratch(spark) as scratch:
         suffixes = suffix_array(spark.createDataFrame(pa.Table.from_pylist(cells)), scratch)
-        assert bag(suffixes.select("rank", "sequence", "offset")) == bag((n, *each[1:]) for n, each in enumerate(ordered))
+        ranks = suffixes.select("rank", "sequence", "offset")
+        assert bag(ranks) == bag((n, *each[1:]) for n, each in enumerate(ordered))
         lengths = enumerate((len(commonprefix([a[0], b[0]])) for a, b in pairwise(ordered)), start=1)
         assert bag(common_prefixes(suffixes, scratch)) == bag(each for each in lengths if each[1])
 
@@ -56,6 +60,13 @@ def test_random_runs_equal_brute_force(large_table_spark):
     assert dict(found.collect()) == without_later_copies(rows, 2, 9)
 
 
+def test_equal_stretches_may_start_on_different_lines(spark):
+    rows = [(number, "".join(f"own {number} {n}\n" for n in range(number)) + "shared\nx") for number in range(9, 0, -1)]
+    rows.append((0, "shared"))
+    found = dedup_lines(frame(spark, rows, partitions=1), min_chars=5).select("row.doc_id", "text")
+    assert dict(found.collect()) == without_later_copies(rows, 1, 5)
+
+
 def test_odd_rows(spark):
     banner, body = prose(1, 12), "\n".join(f"line {number}" for number in range(60_000))
     expected = {
@@ -74,5 +85,6 @@ def test_odd_rows(spark):
 
 def test_the_query_equals_brute_force_without_python(spark, data_dir):
     found = queries.deduplicated_lines(spark, str(data_dir / "sf0.001"))
-    assert {row.doc_id: row.text for row in found.collect()} == without_later_copies(sample_rows(data_dir), MIN_LINES, MIN_CHARS)
+    expected = without_later_copies(sample_rows(data_dir), MIN_LINES, MIN_CHARS)
+    assert {row.doc_id: row.text for row in found.collect()} == expected
     assert not re.search("Python|Arrow", plan_of(found))

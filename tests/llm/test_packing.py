@@ -52,8 +52,8 @@ def test_the_plan_equals_packing_one_by_one(data, capacity):
     lengths = data.draw(st.lists(st.integers(1, capacity), max_size=60))
     plan = PackingPlan(Counter(lengths), capacity)
     places = [
-        (each.first_sequence + n // each.per_sequence, each.first_offset + n % each.per_sequence * each.length, each.length)
-        for each in plan.placements for n in range(each.pieces)
+        (first_sequence + n // per_sequence, first_offset + n % per_sequence * length, length)
+        for length, _, pieces, first_sequence, per_sequence, first_offset in plan.placements for n in range(pieces)
     ]
     assert sorted(place[2] for place in places) == sorted(lengths)
     assert fills(places) == packed_one_by_one(lengths, capacity) and plan.sequences == len(fills(places))

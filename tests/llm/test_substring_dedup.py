@@ -50,8 +50,8 @@ def test_repeats_in_crowded_groups_equal_brute_force(large_table_spark, length,
 
 def test_odd_rows(spark):
     long, edge = prose(1, 25_000), prose(2, 99)
-    texts = [long, f"<{long[32_600:33_000]}>{long[-200:]}", f"<{edge[:199]}>", f"[{edge[:199]}]", edge[250:350], edge[350:450],
-             edge[250:450], "ab" * 100, "ab" * 100 + "c", "xy" * 101, *ODD_TEXTS]
+    texts = [long, f"<{long[32_600:33_000]}>{long[-200:]}", f"<{edge[:199]}>", f"[{edge[:199]}]", edge[250:350],
+             edge[350:450], edge[250:450], "ab" * 100, "ab" * 100 + "c", "xy" * 101, *ODD_TEXTS]
     rows = odd_rows(texts)
     assert results(remove_repeated_substrings(frame(spark, rows, clashing=True))) == bag(brute_force(rows, 200))
     assert remove_repeated_substrings(frame(spark, [])).collect() == []

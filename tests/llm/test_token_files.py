@@ -46,7 +46,8 @@ def test_every_block_decodes_on_its_own(ids, block_size, max_bits):
 
 def test_odd_rows_round_trip_in_order(spark, tmp_path):
     rows, path = odd_rows([prose(1, 300) * 1200, *ODD_TEXTS]), tmp_path / "tokens"
-    write_token_files(frame(spark, rows, clashing=True), str(path), tokenizer_path(queries.TRAINING_TOKENIZER), 0, shards=3)
+    docs = frame(spark, rows, clashing=True)
+    write_token_files(docs, str(path), tokenizer_path(queries.TRAINING_TOKENIZER), end_id=0, shards=3)
     read = sorted(read_token_files(spark, str(path)).collect(), key=lambda row: row.start)
     assert bag((row.doc_id, bytes(row.ids)) for row in read) == bag((n, expected_ids(text)) for n, text in rows)
     assert [row.start for row in read] == np.cumsum([0, *(row.n_tokens for row in read)])[:-1].tolist()

@@ -17,7 +17,8 @@ from tests.llm.corpus import ODD_TEXTS, bag, frame, odd_rows, plan_of, prose, sa
 
 FILES = [queries.TRAINING_TOKENIZER, queries.COUNTING_TOKENIZER]
 FRAGMENTS = [" ", " ", "\n", "\t", " ", "　", "\x85", " ", "a", "aa", "Th", "é", "́", "'s", "'", "1",
-             "!", "語", "😀", "<|endoftext|>", "<|startoftext|>", "<|", "Σ", "\x1f", ".", ",", "İ", "Я", "\x00", "Ā", "×", "÷"]
+             "!", "語", "😀", "<|endoftext|>", "<|startoftext|>", "<|", "Σ", "\x1f", ".", ",", "İ", "Я", "\x00",
+             "Ā", "×", "÷"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join) | st.text(), min_size=1, max_size=6)
 
 

@@ -37,7 +37,8 @@ def test_header_lines_and_declared_lengths(version):
 
 def test_damage_is_reported_and_reading_goes_on():
     good = record("http://a.example/", HTTP)
-    content = version_block(1) + b"junk\nmore junk\n" + good + record("http://b/", b"", "19961399000000") + good + good[:-9]
+    misdated = record("http://b/", b"", "19961399000000")
+    content = version_block(1) + b"junk\nmore junk\n" + good + misdated + good + good[:-9]
     assert [each.get("fault") for each in parse_arc("a", content)] == [
         None, "unreadable header line", None, "unreadable header line", None, "shorter than its declared length"]
     assert list(parse_arc("a", gzip.compress(good)[:-12]))[-1]["fault"] == "broken compression"
@@ -56,18 +57,21 @@ def test_conversion_stores_each_payload_once(large_table_spark, tmp_path):
         record("http://long/", HTTP + bytes(range(256)) * 20_000), b"junk\n",
     ]))
     (tmp_path / "arc/two.arc.gz").write_bytes(b"".join(map(gzip.compress, [
-        version_block(2), *[record("http://early/", HTTP + TRICKY, version=2)] * 2, record("http://tiny/2", HTTP, version=2),
+        version_block(2), *[record("http://early/", HTTP + TRICKY, version=2)] * 2,
+        record("http://tiny/2", HTTP, version=2),
     ])))
     faults = convert_arc_to_warc(large_table_spark, str(tmp_path / "arc"), str(tmp_path / "warc"), min_revisit_bytes=1)
     assert [row.fault for row in faults.collect()] == ["unreadable header line"]
 
     records = {row.record_id: row for row in read_warc(large_table_spark, str(tmp_path / "warc")).collect()}
     assert sorted((row.url, row.record_type, row.payload_bytes) for row in records.values() if row.url) == [
-        ("http://early/", "response", len(TRICKY)), ("http://early/", "revisit", None), ("http://late/", "revisit", None),
+        ("http://early/", "response", len(TRICKY)), ("http://early/", "revisit", None),
+        ("http://late/", "revisit", None),
         ("http://long/", "response", 5_120_000), ("http://tiny/1", "response", 0), ("http://tiny/2", "response", 0)]
     for revisit in (row for row in records.values() if row.refers_to):
         original = records[revisit.refers_to]
-        assert (original.payload, original.payload_digest, revisit.http_headers) == (TRICKY, revisit.payload_digest, HTTP)
+        assert (original.payload, revisit.http_headers) == (TRICKY, HTTP)
+        assert original.payload_digest == revisit.payload_digest
     content = max((file.read_bytes() for file in (tmp_path / "warc").glob("part-*.warc.gz")), key=len)
     first_member = zlib.decompressobj(31).decompress(content)
     assert first_member.startswith(b"WARC/1.1\r\nWARC-Type: warcinfo\r\n") and first_member.count(b"WARC/1.1") == 1
