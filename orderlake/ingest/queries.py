@@ -142,7 +142,9 @@ def parse_failure_causes(spark: SparkSession, folder: str, secret: str = demo.SI
     deliveries, ledger = snapshot.read("webhook_deliveries"), snapshot.read("meta_webhook_events")
     failures = classify_deliveries(deliveries, ledger, secret, Scratch(spark)).where(fault_of("reason") == PARSE_FAULT)
     parts = F.split("reason", ": (found )?")
-    return failures.select("arrival_seq", "event_id", parts[1].alias("cause"), F.get(parts, 2).alias("found_type"), "reason")
+    return failures.select(
+        "arrival_seq", "event_id", parts[1].alias("cause"), F.get(parts, 2).alias("found_type"), "reason"
+    )
 
 
 def normalize_webhook_orders(spark: SparkSession, folder: str) -> DataFrame:

@@ -211,7 +211,8 @@ def merge_batch_and_stream(spark: SparkSession, folder: str, secret: str = demo.
     warehouse = snapshot.branch("raw_orders", "meta_webhook_events")
     warehouse.order_by_delivery_time()
     warehouse.bootstrap()
-    records, log = materialize(valid_records(snapshot.read("api_pages"), "orders").drop("record")), OutcomeLog(warehouse)
+    records = materialize(valid_records(snapshot.read("api_pages"), "orders").drop("record"))
+    log = OutcomeLog(warehouse)
     ingest = OrderIngest(warehouse, secret, [*warehouse_consumers(warehouse), log.update])
     concurrently(spark, [
         partial(store_records, warehouse, "orders", records, load_id=1),
@@ -270,7 +271,8 @@ def load_manifest(spark: SparkSession, folder: str) -> DataFrame:
     warehouse, pages = snapshot.branch(*map(raw_table_name, ENTITIES), "meta_load_audit"), snapshot.read("api_pages")
     archive, key = Archive(spark, f"{warehouse.root}/archive"), ["load_id", "entity"]
     for day in extract_dates(pages):
-        BatchLoader(warehouse, archive, day, raw_only=True).run(partial(page_records, pages_of_extract(pages, day)), full=True)
+        source = partial(page_records, pages_of_extract(pages, day))
+        BatchLoader(warehouse, archive, day, raw_only=True).run(source, full=True)
     log = warehouse.read("meta_load_log")
     archived = archive.read([row[0] for row in log.select("archive_location").dropna().collect()])
     for name, rows in {"archived_lines": archived, "rows_current": raw_records(warehouse)}.items():

@@ -70,7 +70,8 @@ def staging_checks(build: Build) -> DataFrame:
 
 def star_checks(build: Build, gates: Mapping[str, Gate]) -> list[DataFrame]:
     gate_reports = [measure_gates(build.tables(), gates)] if gates else []
-    return [measure_unique_keys(_tables(build, _NUMBERED_DIMENSIONS)), measure_foreign_keys(build.tables()), *gate_reports]
+    dimensions = _tables(build, _NUMBERED_DIMENSIONS)
+    return [measure_unique_keys(dimensions), measure_foreign_keys(build.tables()), *gate_reports]
 
 
 def control_figures(build: Build) -> DataFrame:

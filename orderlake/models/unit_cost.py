@@ -26,7 +26,8 @@ def predict_unit_costs(lines: DataFrame, products: DataFrame, costs: DataFrame)
         # One row per SKU and model, with a label unless the SKU is in the model's own fold.
         is_label = (F.col("model") != F.col("fold")) & (F.col("avg_price") > 0)
         lessons = described.withColumn("model", F.explode(F.lit(list(range(FOLDS))))).withColumns({
-            "label": F.when(is_label, F.col("unit_cost") / F.col("avg_price")), "ratio": F.lit(float(DEFAULT_COST_RATIO)),
+            "label": F.when(is_label, F.col("unit_cost") / F.col("avg_price")),
+            "ratio": F.lit(float(DEFAULT_COST_RATIO)),
         })
         for level in (["model"], ["model", "product_type"], ["model", "vendor"]):
             lessons = _with_effect_of(level, scratch.materialize(lessons), scratch)

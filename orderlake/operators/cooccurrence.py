@@ -106,7 +106,8 @@ class Baskets:
             homes, distinct_large = self._homes(scratch), self._large.where(~F.col("is_repeat"))
             visited = self._visitors(homes, distinct_large).join(distinct_large.select("basket", "items"), "basket")
             visits = scratch.materialize(visited.withColumn("items", F.array_except("items", "visitors")))
-            pairs = [_pairs_within(self._small), block_pairs(visits, "visitors"), block_pairs(visits, "visitors", "items")]
+            among_visitors, with_residents = block_pairs(visits, "visitors"), block_pairs(visits, "visitors", "items")
+            pairs = [_pairs_within(self._small), among_visitors, with_residents]
             met = scratch.materialize(union_all(pairs).select("a", "b").distinct())
 
             # An item meets all of its home without any pair, so the pairs with those housemates are taken off again.
@@ -169,7 +170,8 @@ def block_pairs(baskets: DataFrame, items: str, other_items: str | None = None)
 
     meeting = ["basket", "copies", "left", "right"]
     sides = blocks(items, other_items or items, "left", "right"), blocks(other_items or items, items, "right", "left")
-    left, right = (side.where("true" if other_items else "left <= right").repartition(tasks, *meeting) for side in sides)
+    wanted = "true" if other_items else "left <= right"
+    left, right = (side.where(wanted).repartition(tasks, *meeting) for side in sides)
     pairs = left.join(right, meeting).withColumn("x", F.explode("left_items")).withColumn("y", F.explode("right_items"))
     return pairs.where("true" if other_items else "x < y").select(
         "copies", F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")

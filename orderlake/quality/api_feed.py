@@ -73,8 +73,9 @@ def field_profile(pages: DataFrame) -> DataFrame:
 
 def blocking_problems(pages: DataFrame) -> DataFrame:
     """One row per valid incoming order and problem that would fail every rebuild once the order is loaded."""
+    # The payload is what a rebuild will read. It still tells a quantity of 2.0, which is unreadable, from 2.
     orders = ORDER.records(
-        valid_records(pages, "orders"), *ARRIVAL_ORDER, "order_gid", "total_amount", "subtotal_amount",
+        valid_records(pages, "orders").drop("record"), *ARRIVAL_ORDER, "order_gid", "total_amount", "subtotal_amount",
         items=("line_item_gid", "quantity", "unit_price"), numbers=as_text,
     ).withColumn("line_ids", F.sort_array(F.array_compact("items.line_item_gid")))
     problems = {

@@ -167,7 +167,8 @@ def reject_triage(spark: SparkSession, folder: str) -> DataFrame:
 def raw_lineage_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows and rejects by the load that wrote them, with those that no gate has seen yet."""
     snapshot = Snapshot(spark, folder)
-    return store_reports.lineage(_raw_by_entity(snapshot), snapshot.read("raw_rejects"), snapshot.read("meta_load_audit"))
+    rejects, audit = snapshot.read("raw_rejects"), snapshot.read("meta_load_audit")
+    return store_reports.lineage(_raw_by_entity(snapshot), rejects, audit)
 
 
 def load_health(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,9 @@ REQUIRED_SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
+# Event ids never expire, so the order stream's state must be able to outgrow the heap.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -33,8 +36,7 @@ def start_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
         "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.sql.streaming.stateStore.providerClass":
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        STATE_STORE: ON_DISK_STATE,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

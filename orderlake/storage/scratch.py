@@ -54,5 +54,5 @@ def _shared_root(spark: SparkSession) -> str:
 
 @cache
 def _single_machine_root() -> str:
-    """Stands in for the setting where driver and executors share one machine, as in tests."""
+    """Stands in for the setting where all of Spark runs on one machine, as in tests."""
     return tempfile.mkdtemp(prefix="orderlake-")

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from orderlake.session import configure, start_session
+from orderlake.session import STATE_STORE, configure, start_session
 from orderlake.storage.warehouse import Warehouse
 
 
@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        STATE_STORE: "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider",
         # Test data is tiny, so the JVM's quick compiler beats its optimizing one.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     })

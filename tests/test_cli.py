@@ -28,11 +28,12 @@ def test_feeds_reach_the_star_and_the_archive_restores_the_raw_layer(spark, ware
 
     load = f"load --pages {feeds}/api_pages.parquet --today 2026-06-12 --extract"
     assert run(f"stream --landing {tmp_path}/landing --checkpoint {tmp_path}/progress --views revenue") == 0
+    assert rows_of(DailyRevenue(warehouse).read(), "revenue") == [(Decimal(25),)]
     assert run(f"sync-costs --source {feeds}/erp_product_costs.parquet") == 0
     assert run(f"{load} 2026-06-10") == 0
     assert run(f"{load} 2026-06-11") == 1
     assert rows_of(warehouse.published().read("fact_order_items"), "line_margin") == [(Decimal(6),), (Decimal(21),)]
-    assert rows_of(DailyRevenue(warehouse).read(), "revenue") == [(Decimal(25),)]
+    assert rows_of(DailyRevenue(warehouse).read(), "revenue") == [(Decimal(35),)]
 
     assert run(f"monitor bursts --landing {tmp_path}/landing --checkpoint {tmp_path}/watched") == 0
     assert UpdateBursts(warehouse, SIGNING_SECRET).read(min_deliveries=1).count() == 1

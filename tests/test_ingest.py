@@ -9,6 +9,7 @@ from orderlake.ingest.events import inspect_deliveries
 from orderlake.ingest.records import check_records, store_rejects
 from orderlake.ingest.validation import fault_of
 from orderlake.ingest.webhook_orders import normalized_lines, normalized_orders
+from orderlake.quality.api_feed import blocking_problems
 from orderlake.sources.api_pages import page_records, read_pages
 from tests.shop import (
     customer, delivery, flat_order, frame, gid, line, money, order, page, product, rows_of, without,
@@ -86,6 +87,11 @@ def test_payloads_keep_every_digit(spark):
         assert (payload["id"], payload["name"]) == (gid("Order", 5), exact_json(numbers))
 
 
+def test_a_quantity_with_a_fraction_is_known_to_block_the_rebuild(spark):
+    pages = frame(spark, "api_pages", [page(1, "orders", [order(1, lines=[line(1, quantity=2.0, price=1.5)])])])
+    assert rows_of(blocking_problems(pages), "problem") == [("bad_quantity",)]
+
+
 def test_each_parse_failure_names_its_cause(spark):
     # Deliberately broken bodies.
     causes = {

@@ -62,7 +62,8 @@ def test_each_order_is_parsed_once_and_only_for_the_fields_used(spark, folder, p
 
 def test_each_page_is_parsed_once_and_only_for_its_entity(spark, folder, plan_of):
     plan = plan_of(quality.rebuild_blockers(spark, folder))
-    assert plan.count("parseJson(") == 1 and "EqualTo(entity,orders)" in plan
+    assert plan.count("parseJson(concat([, body") == 1 and "EqualTo(entity,orders)" in plan
+    assert plan_of(ingest.validate_records(spark, folder)).count("parseJson(") == 1
 
 
 def test_the_cost_bookmark_reaches_the_scan(spark, folder, plan_of):

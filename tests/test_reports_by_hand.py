@@ -7,7 +7,8 @@ import pytest
 from orderlake.analytics import queries as analytics
 from orderlake.quality import queries as quality
 from tests.shop import (
-    at, cost_row, customer, delivery, erp_row, flat_order, gid, line, order, page, product, raw, rows_of, write_snapshot,
+    at, cost_row, customer, delivery, erp_row, flat_order, gid, line, order, page, product, raw, rows_of,
+    write_snapshot,
 )
 
 JANUARY, MARCH_1, MARCH_5, MARCH_11 = (f"2026-{day}T00:00:00Z" for day in ("01-10", "03-01", "03-05", "03-11"))

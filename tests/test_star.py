@@ -65,8 +65,10 @@ def test_dashboard(built):
     assert rows_of(charts["margin_summary"]) == [(2, 1, D("19.05"), D("48.78"))]
     assert rows_of(charts["new_vs_repeat"]) == [(1, "new", 3, 2), (2, "repeat", 1, 1)]
     assert rows_of(charts["revenue_by_month"]) == [("2026-03", D("46.56"))]
-    assert rows_of(charts["top_products"], "revenue", "title") == [(2, None), (5, "Product 10"), (D("37.05"), "Product 9")]
-    assert rows_of(charts["cumulative_revenue_curve"], "running_revenue") == [(D("2.50"),), (D("44.55"),), (D("46.56"),)]
+    assert rows_of(charts["top_products"], "revenue", "title") == [
+        (2, None), (5, "Product 10"), (D("37.05"), "Product 9"),
+    ]
+    assert rows_of(charts["cumulative_revenue_curve"], "running_revenue") == [(D("2.5"),), (D("44.55"),), (D("46.56"),)]
     assert rows_of(charts["customer_cohorts"]) == [("2026-03", 0, 1, D("42.05"), 1.0)]
     assert rows_of(charts["margin_by_product"].dropna(subset="cost"), "product_key", "cost", "margin") == [
         (None, 8, -6), (2, 12, D("25.05")),
