@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm import arrays
 from orderlake.llm.divide_skip import NEVER, InvertedLists
-from orderlake.llm.documents import KEY, boxed, doc_id, key_columns, text_or_empty
+from orderlake.llm.documents import KEY, boxed, doc_id, join_by_key, key_columns, text_or_empty
 from orderlake.llm.shingles import Similarity, postings, scan_sets
 from orderlake.operators.components import connected_components
 from orderlake.operators.salted_join import salted_join
@@ -46,9 +46,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
     Null ids come last. Of rows with the same id and text one stays, but texts without words all stay.
     """
     verdicts = _grouped(docs, similarity, block_load).where("n_shingles > 0").groupBy(*KEY, "is_first").count()
-    marked = boxed(docs).join(materialize(verdicts.where("not is_first or count > 1")), KEY, "left")
+    marked = join_by_key(boxed(docs), materialize(verdicts.where("not is_first or count > 1")), "left")
     repeated_firsts = marked.where("is_first").groupBy(*KEY).agg(F.min_by("row", F.to_json("row")).alias("row"))
-    return marked.where("is_first is null").select("row.*").unionAll(repeated_firsts.select("row.*"))
+    return marked.where("is_first is null").select("row").unionAll(repeated_firsts.select("row")).select(F.inline(F.array("row")))
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity(),
@@ -92,7 +92,8 @@ class _Join:
         self._similarity, self._block_load, self._scratch = similarity, block_load, scratch
         texts = docs.select(doc_id(), *key_columns(), text_or_empty())
         self.rows, suspects = scan_sets(texts, similarity, scratch)
-        shingles = scratch.materialize(postings(texts.join(suspects, KEY, "left_semi").dropDuplicates(KEY), similarity))
+        suspect_texts = join_by_key(texts, suspects, "left_semi").dropDuplicates(KEY)
+        shingles = scratch.materialize(postings(suspect_texts, similarity))
         self._members = self._in_blocks(scratch.materialize(self._neighbourhoods(shingles)))
 
     def merges(self) -> list[DataFrame]:
