@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm import arrays
 from orderlake.llm.divide_skip import NEVER, InvertedLists
-from orderlake.llm.documents import KEY, boxed, doc_id, join_by_key, key_columns, text_or_empty
+from orderlake.llm.documents import KEY, boxed, doc_id, join_by_key, key_columns, text_or_empty, work_space
 from orderlake.llm.shingles import Similarity, postings, scan_sets
 from orderlake.operators.components import connected_components
 from orderlake.operators.salted_join import salted_join
@@ -48,7 +48,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
     verdicts = _grouped(docs, similarity, block_load).where("n_shingles > 0").groupBy(*KEY, "is_first").count()
     marked = join_by_key(boxed(docs), materialize(verdicts.where("not is_first or count > 1")), "left")
     repeated_firsts = marked.where("is_first").groupBy(*KEY).agg(F.min_by("row", F.to_json("row")).alias("row"))
-    return marked.where("is_first is null").select("row").unionAll(repeated_firsts.select("row")).select(F.inline(F.array("row")))
+    kept = marked.where("is_first is null").select("row").unionAll(repeated_firsts.select("row"))
+    return kept.select(F.inline(F.array("row")))
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity(),
@@ -58,27 +59,29 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity(),
     Rows with equal sets form a class under their smallest id, and links name classes. Unlike the groups, the pairs
     grow with the square of a group of near copies. Odd rows are treated as in ``near_duplicate_groups``.
     """
-    with Scratch(docs.sparkSession) as scratch:
+    with work_space(docs.sparkSession) as scratch:
         join = _Join(docs, similarity, block_load, scratch)
         links = join.all_links()
         classes = scratch.materialize(join.rows.groupBy("set_id").agg(F.min("doc_id").alias("class_id")))
         for end, other_end in (("a", "b"), ("b", "a")):
             links = salted_join(scratch.materialize(links), classes.toDF(end, f"{end}_id"), end, spread_by=other_end)
-        pairs = links.select(F.least("a_id", "b_id").alias("first_id"), F.greatest("a_id", "b_id").alias("second_id"), "jaccard")
+        ends = F.least("a_id", "b_id").alias("first_id"), F.greatest("a_id", "b_id").alias("second_id")
+        pairs = links.select(*ends, "jaccard")
         class_id = F.when(F.col("n_shingles") > 0, F.col("class_id")).otherwise(F.col("doc_id")).alias("class_id")
         members = salted_join(join.rows, classes, "set_id", spread_by="doc_key").select("doc_id", class_id)
         return materialize(pairs), materialize(members)
 
 
 def _grouped(docs: DataFrame, similarity: Similarity, block_load: int) -> DataFrame:
-    with Scratch(docs.sparkSession) as scratch:
+    with work_space(docs.sparkSession) as scratch:
         join = _Join(docs, similarity, block_load, scratch)
         rows = join.rows.where("n_shingles > 0").withColumn("label", F.col("set_id"))
         for components in join.merges():
             rows = scratch.materialize(_relabelled(rows, components, spread_by="doc_key"))
         groups = rows.groupBy("label").agg(F.min("doc_id").alias("component_id"), F.min(F.struct(*KEY)).alias("first"))
         linked = salted_join(rows, groups, "label", spread_by="doc_key")
-        alone = join.rows.where("n_shingles = 0").withColumns({"component_id": F.col("doc_id"), "first": F.struct(*KEY)})
+        own_group = {"component_id": F.col("doc_id"), "first": F.struct(*KEY)}
+        alone = join.rows.where("n_shingles = 0").withColumns(own_group)
         return materialize(linked.drop("label").unionByName(alone).select(
             "doc_id", *KEY, "n_shingles", "component_id", (F.struct(*KEY) == F.col("first")).alias("is_first"),
         ))
@@ -143,7 +146,8 @@ class _Join:
         ))
 
     def _blocks_needed(self) -> Column:
-        return F.ceil(F.sum(F.least(F.col("n_shared") + _LOAD_PER_SET, F.lit(self._block_load // 4))) / self._block_load)
+        load = F.least(F.col("n_shared") + _LOAD_PER_SET, F.lit(self._block_load // 4))
+        return F.ceil(F.sum(load) / self._block_load)
 
     def _search_within_blocks(self, every_link: bool) -> DataFrame:
         blocks = F.when(F.col("is_pivot"), _all_of("blocks")).otherwise(F.array(_own_of("blocks")))
@@ -154,7 +158,8 @@ class _Join:
     def _search_across_blocks(self, queries: DataFrame, members: DataFrame, every_link: bool) -> DataFrame:
         """Each block of the queries meets each block of their neighbourhood."""
         queries = self._scratch.materialize(queries.select(*members.columns))
-        counts = self._scratch.materialize(queries.groupBy("neighbourhood").agg(self._blocks_needed().alias("query_blocks")))
+        query_blocks = self._blocks_needed().alias("query_blocks")
+        counts = self._scratch.materialize(queries.groupBy("neighbourhood").agg(query_blocks))
 
         def dealt(sets: DataFrame, own: str, every: str, is_query: bool) -> DataFrame:
             counted = salted_join(sets, counts, "neighbourhood", "inner", spread_by="set_id")
@@ -186,7 +191,8 @@ def _links_in_block(similarity: Similarity, every_link: bool, block: pa.Table) -
     lists = InvertedLists(sets[:n_indexed]) if n_indexed else None
     for query in np.flatnonzero(block["is_query"].to_numpy()[order]) if lists else ():
         needed = similarity.needed_overlap(sizes[:n_indexed], sizes[query])
-        needed[(needed > np.minimum(n_shared[:n_indexed], n_shared[query])) | (labels[:n_indexed] == labels[query])] = NEVER
+        needed[needed > np.minimum(n_shared[:n_indexed], n_shared[query])] = NEVER
+        needed[labels[:n_indexed] == labels[query]] = NEVER
         needed[query:] = NEVER
         for other, overlap in lists.search(sets[query], needed):
             low, high = sorted([labels[query], labels[other]])
