@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.operators.frames import union_all
 from orderlake.operators.salted_join import salted_join
 from orderlake.operators.split_window import SplitWindow
+from orderlake.session import parallelism
 from orderlake.storage.scratch import Scratch
 
 
@@ -19,59 +20,81 @@ def suffix_array(symbols: DataFrame, scratch: Scratch) -> DataFrame:
     step splits the buckets by the bucket found ``2 ** k`` symbols on. Sequences leave once all their suffixes stand
     alone, so the steps shrink, and their number is the logarithm of the longest repeat.
     """
-    in_sequence = Window.partitionBy("sequence")
-    unsorted = scratch.materialize(symbols.withColumns({
-        "rank": F.lit(0).cast("long"), "buckets": F.array().cast("array<long>"), "tied": F.lit(True),
-    }).withColumnRenamed("symbol", "ahead"))
+    in_sequence, stored = Window.partitionBy("sequence"), scratch.materialize(symbols)
+    largest = stored.count()
+    fair_share = max(1, largest // parallelism(symbols.sparkSession))
+    unsorted = stored.withColumnRenamed("symbol", "ahead").withColumns({
+        "rank": F.lit(0).cast("long"), "size": F.lit(largest).cast("long"), "buckets": F.array().cast("array<long>"),
+    })
     finished = []
     for step in count():
-        bucket_ahead = F.lead("rank", 2**step).over(in_sequence.orderBy("offset"))
-        ahead = F.struct(bucket_ahead.alias("bucket"), F.when(bucket_ahead.isNull(), F.col("sequence")).alias("end_of"))
-        refined = scratch.materialize(_split_buckets(unsorted, scratch).withColumns({
-            "ahead": ahead, "has_ties": F.max("tied").over(in_sequence),
+        ranked = _split_small_buckets(unsorted.where(F.col("size") <= fair_share))
+        if largest > fair_share:
+            ranked = ranked.unionByName(_split_large_buckets(unsorted.where(F.col("size") > fair_share), scratch))
+        ahead = F.lead("rank", 2**step).over(in_sequence.orderBy("offset"))
+        refined = scratch.materialize(ranked.withColumns({
+            "buckets": F.array_append("buckets", F.col("rank")),
+            "ahead": F.struct(ahead.alias("bucket"), F.when(ahead.isNull(), F.col("sequence")).alias("end_of")),
+            "has_ties": F.max("size").over(in_sequence) > 1,
         }))
-        finished.append(refined.where("not has_ties").drop("ahead", "tied", "has_ties"))
+        finished.append(refined.where("not has_ties").drop("ahead", "size", "has_ties"))
         unsorted = refined.where("has_ties").drop("has_ties")
-        if unsorted.isEmpty():
-            return union_all(finished)
+        largest = unsorted.agg(F.max("size")).first()[0]
+        if largest is None:
+            return scratch.materialize(union_all(finished))
 
 
 def common_prefixes(suffixes: DataFrame, scratch: Scratch) -> DataFrame:
     """``rank, common`` for each suffix that shares a prefix with the one ranked just before it, with its length.
 
-    Two suffixes that shared ``k`` buckets agree on ``2 ** (k - 1)`` symbols but not on twice as many. Skipping those
-    and comparing again yields the length bit by bit, without reading any symbol.
+    If the same symbol precedes both, they share one symbol less than the suffixes that start there. Only the other
+    pairs are compared, and their prefixes add up to O(n log n) symbols (Kärkkäinen, Manzini and Puglisi, CPM 2009).
     """
-    def side(name: str, rank_shift: int = 0) -> DataFrame:
-        return suffixes.select((F.col("rank") + rank_shift).alias("rank"), *(
-            F.col(column).alias(f"{name}_{column}") for column in ("sequence", "offset", "buckets")
-        ))
+    in_order = Window.partitionBy("sequence").orderBy("offset")
+    columns = ("sequence", "offset", "buckets", "before")
+    own = suffixes.withColumn("before", F.lag(F.col("buckets")[0]).over(in_order)).select("rank", *columns)
+    other = own.select((F.col("rank") + 1).alias("rank"), F.struct(*columns).alias("other"))
+    shared = F.array_size(F.filter(F.zip_with("buckets", "other.buckets", lambda a, b: a == b), lambda same: same))
+    pairs = scratch.materialize(own.join(other, "rank", "left").select(
+        "rank", "sequence", "offset", F.struct("other.sequence", "other.offset").alias("other"),
+        F.coalesce(shared, F.lit(0)).alias("shared_buckets"),
+        F.coalesce(F.col("before") == F.col("other.before"), F.lit(False)).alias("is_implied"),
+    ))
+    compared = _compare(pairs.where("shared_buckets > 1 and not is_implied"), suffixes)
+    end = F.when(~F.col("is_implied"), F.col("offset") + F.coalesce("length", "shared_buckets"))
+    common = (F.last(end, ignorenulls=True).over(in_order) - F.col("offset")).cast("int").alias("common")
+    return pairs.join(compared, "rank", "left").select("rank", common).where("common > 0")
+
+
+def _compare(pairs: DataFrame, suffixes: DataFrame) -> DataFrame:
+    """``rank, length`` of each pair's common prefix, which is below ``2 ** shared_buckets``."""
+    ends = F.inline(F.array(F.struct("sequence", "offset"), "other"))
+    bound = F.pow(2, "shared_buckets").cast("int").alias("bound")
+    requests = pairs.select("rank", bound, ends).groupBy("sequence").agg(
+        F.collect_list(F.struct("rank", "offset", "bound")).alias("requests")
+    )
+    cells = F.sort_array(F.collect_list(F.struct("offset", F.col("buckets")[0].alias("symbol"))))
+    sequences = suffixes.groupBy("sequence").agg(cells["symbol"].alias("symbols"))
+    prefixes = requests.join(sequences, "sequence").select(F.inline(F.transform("requests", lambda each: F.struct(
+        each["rank"].alias("rank"), F.slice("symbols", each["offset"] + 1, each["bound"]).alias("prefix"),
+    ))))
+    agrees = F.zip_with(F.min("prefix"), F.max("prefix"), lambda a, b: a.eqNullSafe(b))
+    return prefixes.groupBy("rank").agg((F.array_position(F.array_append(agrees, False), False) - 1).alias("length"))
 
-    shared = F.size(F.filter(F.zip_with("own_buckets", "other_buckets", lambda a, b: a == b), lambda same: same))
-    skip = F.pow(2, F.col("shared") - 1).cast("int")
-    pairs, skips = side("own").join(side("other", rank_shift=1), "rank"), []
-    while True:
-        matched = scratch.materialize(pairs.withColumn("shared", shared).where("shared > 0").select(
-            "rank", "own_sequence", "other_sequence", skip.alias("skip"),
-            (F.col("own_offset") + skip).alias("own_offset"), (F.col("other_offset") + skip).alias("other_offset"),
-        ))
-        skips.append(matched.select("rank", "skip"))
-        pairs = matched.where("skip > 1")
-        if pairs.isEmpty():
-            return union_all(skips).groupBy("rank").agg(F.sum("skip").cast("int").alias("common"))
-        for name in ("own", "other"):
-            pairs = pairs.join(side(name).drop("rank"), [f"{name}_sequence", f"{name}_offset"])
 
+def _split_small_buckets(suffixes: DataFrame) -> DataFrame:
+    """Suffixes move up by the number of those in their bucket that have something smaller ``ahead``."""
+    in_bucket = Window.partitionBy("rank").orderBy("ahead")
+    equals = in_bucket.rangeBetween(Window.currentRow, Window.currentRow)
+    smaller = F.rank().over(in_bucket) - 1
+    return suffixes.withColumns({"rank": F.col("rank") + smaller, "size": F.count("*").over(equals)})
 
-def _split_buckets(suffixes: DataFrame, scratch: Scratch) -> DataFrame:
-    """Tied suffixes move up by the number of those in their bucket that have something smaller ``ahead``."""
-    tied = suffixes.where("tied")
-    parts = scratch.materialize(tied.groupBy("rank", "ahead").agg(F.count("*").alias("size")))
+
+def _split_large_buckets(suffixes: DataFrame, scratch: Scratch) -> DataFrame:
+    """The same for buckets above a task's fair share: their parts are counted first, and summed across tasks."""
+    parts = scratch.materialize(suffixes.groupBy("rank", "ahead").agg(F.count("*").alias("size")))
     in_bucket = SplitWindow(parts, ["ahead"], partition_by="rank")
     smaller = in_bucket.running_sum(F.col("size")) - F.col("size")
     moves = in_bucket.select("rank", "ahead", "size", smaller.alias("up"))
-    moved = salted_join(tied, moves, ["rank", "ahead"], spread_by="sequence").withColumns({
-        "rank": F.col("rank") + F.col("up"), "tied": F.col("size") > 1,
-    })
-    ranked = suffixes.where("not tied").unionByName(moved.drop("up", "size"))
-    return ranked.withColumn("buckets", F.array_append("buckets", F.col("rank")))
+    moved = salted_join(suffixes.drop("size"), moves, ["rank", "ahead"], spread_by="sequence")
+    return moved.withColumn("rank", F.col("rank") + F.col("up")).drop("up")
