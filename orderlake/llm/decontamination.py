@@ -39,18 +39,19 @@ class LeakRule:
     """
 
     passage_chars: int = 128
-    min_chars: int = 56
+    min_chars: int = 24
     error_percent: int = 8
     q: int = 10
 
     def __post_init__(self):
         if not 0 < self.q <= self.min_chars <= self.passage_chars:
             raise ValueError("the sizes must satisfy 0 < q <= min_chars <= passage_chars")
-        if self.shared_qgrams(np.arange(self.min_chars, self.passage_chars + 1)).min() < 1:
+        if self.edit_budget(self.passage_chars) < self.passage_chars * self.error_percent // 100:
             raise ValueError("so many edits could destroy every q-gram of a passage; lower q or error_percent")
 
     def edit_budget(self, length: np.ndarray | int) -> np.ndarray | int:
-        return length * self.error_percent // 100
+        """``error_percent`` of the length. A short item gets at most the edits that must leave it one q-gram."""
+        return np.minimum(length * self.error_percent // 100, length // self.q - 1)
 
     def shared_qgrams(self, length: np.ndarray) -> np.ndarray:
         return length + 1 - self.q * (self.edit_budget(length) + 1)
@@ -70,7 +71,7 @@ class PassageIndex:
         self._item_ids = [item_id for item_id, _ in rows]
         characters, offsets = arrays.code_points(pa.array([passage for _, passage in rows], pa.string()))
         self._characters, self._starts, self._lengths = characters, offsets[:-1], np.diff(offsets)
-        self._most_edits = rule.edit_budget(rule.passage_chars)
+        self._most_edits = int(rule.edit_budget(rule.passage_chars))
         # Bands are two steps wide and one step apart, so some band holds all diagonals of a match.
         self._step = max(self._most_edits, 1)
 

@@ -26,10 +26,11 @@ def benchmark(spark, rows):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(passages=st.lists(st.text("ab", min_size=8, max_size=16), min_size=1, max_size=3),
-       texts=st.lists(st.text("abc", max_size=50), max_size=4), percent=st.sampled_from([0, 13, 25]))
-def test_the_filter_loses_no_match_of_the_full_alignment(passages, texts, percent):
-    rule = LeakRule(passage_chars=16, min_chars=8, error_percent=percent, q=2)
+@given(passages=st.lists(st.text("ab", min_size=3, max_size=16), min_size=1, max_size=3),
+       texts=st.lists(st.text("abc", max_size=50), max_size=4), percent=st.sampled_from([0, 13, 25]),
+       q=st.integers(2, 3))
+def test_the_filter_loses_no_match_of_the_full_alignment(passages, texts, percent, q):
+    rule = LeakRule(passage_chars=16, min_chars=3, error_percent=percent, q=q)
     for text, leaks in zip(texts, PassageIndex(list(enumerate(passages)), rule).leaks(texts), strict=True):
         distances = {number: closest(passage, text) for number, passage in enumerate(passages)}
         expected = {n: edits for n, edits in distances.items() if edits <= rule.edit_budget(len(passages[n]))}

@@ -2,6 +2,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from orderlake.llm import queries
@@ -47,5 +48,15 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path):
     assert tokens == {number: len(library_ids(queries.TRAINING_TOKENIZER, text)) + 1 for number, text in kept}
 
 
+@pytest.mark.parametrize(("name", "kept_ids"), [
+    ("line_dedup", [None, 1, 2, 3, 3]), ("ngram_jaccard_join", [None, 1, 2, 3]),
+    ("benchmark_decontamination", [None, 1, 2, 3, 3]), ("best_fit_packing", [None, 1, 2, 3, 3]),
+])
+def test_later_stages_take_the_rows_that_the_first_would_have_dropped(spark, tmp_path, name, kept_ids):
+    folder = write_tables(tmp_path, [(None, None), (1, None), (2, ""), (3, BANNER), (3, BANNER)])
+    kept = dict(corpus_pipeline.STAGES)[name](spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert Counter(row.doc_id for row in kept.collect()) == Counter(kept_ids)
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, [])).collect() == []
