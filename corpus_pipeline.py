@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the input tables. All but
-the last return the columns that they were given. The operators that they call say how odd rows are treated.
+the last return the columns that they were given, whatever their names. Every stage reads whole texts of any length,
+accepts nulls in any column, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +20,19 @@ from orderlake.storage.scratch import Scratch
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects, which include those with a null or empty text."""
+    """Drop the documents that a quality rule rejects, which include those with a null or empty text.
+
+    Rows are judged one by one, so repeated rows share their fate. A measure exactly on its limit passes.
+    """
     return keep_good_documents(docs)
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines. ``n_chars`` follows the text, and a document left without a word goes."""
+    """Delete later copies of runs of lines. ``n_chars`` follows the text, and a document left without a word goes.
+
+    The smallest id keeps a run, and null ids come last. Repeated rows count as one document and all stay. So do texts
+    that were null or empty to begin with.
+    """
     changed = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         changed = changed.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -34,17 +42,26 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Null ids come last, and of repeated rows one stays. Null and empty texts resemble nothing and all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the folder's ``benchmark`` table."""
+    """Drop the documents that hold a passage of the folder's ``benchmark`` table.
+
+    Rows are judged one by one. A match exactly on the edit budget counts, and null and empty texts stay.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every piece of every document, with their checksum and their place in a training sequence."""
+    """The token ids of every piece of every document, with their checksum and their place in a training sequence.
+
+    Every row is packed, repeated or not. A null or empty text is its end id alone. Equal lengths are placed by id.
+    """
     pieces = cut_into_pieces(docs, tokenizer_path(TRAINING_TOKENIZER), SEQUENCE_TOKENS, PACKING_END_ID)
     return pack_pieces(pieces, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
 
