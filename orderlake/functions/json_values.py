@@ -17,7 +17,7 @@ _END_MARK, _NUMBER_MARK = uuid.uuid4().hex, uuid.uuid4().hex
 # Everything up to the next number outside a string, then that number.
 _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
 # Where a number may stand that parsing would respell or round: -0, a fraction, an exponent or over 38 digits.
-_FRAGILE_NUMBER = r'(?:"\s*+:|[,\[])\s*+(?:-0|-?\d++[.eE]|-?\d{39})'
+_FRAGILE_NUMBER = r"[:,\[](?<!\d:)\s*+(?=[-\d])(?:-0|-?\d++[.eE]|-?\d{39})"
 _MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 

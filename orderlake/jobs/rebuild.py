@@ -31,9 +31,8 @@ def rebuild(warehouse: Warehouse, today: date, *, label: str = "rebuild", gates:
     Raises ``UnreadableNumberError`` or ``QualityError`` otherwise, and readers keep the build they had. The keys of
     staging are checked before the facts are written, so a bad id costs only half a build.
     """
-    build = _write_staging(warehouse, label)
-    concurrently(warehouse.spark, [lambda: enforce(staging_checks(build)), partial(_write_dimensions, build, today)])
-    _write_facts(build)
+    build = _write_fact_inputs(warehouse, today, label)
+    _write_facts(build, staging_checks(build))
     enforce(*star_checks(build, gates))
     warehouse.publish(build)
     return build
@@ -41,8 +40,7 @@ def rebuild(warehouse: Warehouse, today: date, *, label: str = "rebuild", gates:
 
 def write_build(warehouse: Warehouse, today: date, label: str) -> Build:
     """Write all ten tables, unchecked and unpublished."""
-    build = _write_staging(warehouse, label)
-    _write_dimensions(build, today)
+    build = _write_fact_inputs(warehouse, today, label)
     _write_facts(build)
     return build
 
@@ -59,7 +57,7 @@ def refresh_costs(warehouse: Warehouse) -> Build | None:
     build = warehouse.new_cost_revision(published)
     build.write("dim_inventory", star.dim_inventory(warehouse.read("raw_erp_costs")))
     enforce(measure_unique_keys(_tables(build, ["dim_inventory"])))
-    _write_line_fact(build)
+    build.write("fact_order_items", _line_fact(build))
     warehouse.publish(build)
     return build
 
@@ -94,47 +92,43 @@ def control_figures(build: Build) -> DataFrame:
 
 
 @naming_unreadable_numbers()
-def _write_staging(warehouse: Warehouse, label: str) -> Build:
-    """The orders are read and parsed once, so orders and lines agree even while the order stream keeps writing."""
+def _write_fact_inputs(warehouse: Warehouse, today: date, label: str) -> Build:
+    """Staging and the dimensions. Orders are read and parsed once, so they agree with their lines whoever writes."""
     build = warehouse.new_build(label)
     orders, products, customers, costs = map(warehouse.read, REBUILD_INPUTS)
+    write = build.write
 
     def write_orders_and_lines() -> None:
         with Scratch(warehouse.spark) as scratch:
             parsed = scratch.materialize(ORDER.documents(orders))
             concurrently(warehouse.spark, [
-                lambda: build.write("stg_orders", staging.stg_orders(parsed)),
-                lambda: build.write("stg_order_items", staging.stg_order_items(parsed)),
+                lambda: write("dim_date", star.dim_date(write("stg_orders", staging.stg_orders(parsed)), today)),
+                lambda: write("stg_order_items", staging.stg_order_items(parsed)),
             ])
 
     concurrently(warehouse.spark, [
         write_orders_and_lines,
-        lambda: build.write("stg_products", staging.stg_products(products)),
-        lambda: build.write("stg_customers", staging.stg_customers(customers)),
-        lambda: build.write("dim_inventory", star.dim_inventory(costs)),
+        lambda: write("dim_product", star.dim_product(write("stg_products", staging.stg_products(products)))),
+        lambda: write("dim_customer", star.dim_customer(write("stg_customers", staging.stg_customers(customers)))),
+        lambda: write("dim_inventory", star.dim_inventory(costs)),
     ])
     return build
 
 
-def _write_dimensions(build: Build, today: date) -> None:
-    concurrently(build.spark, [
-        lambda: build.write("dim_date", star.dim_date(build.read("stg_orders"), today)),
-        lambda: build.write("dim_product", star.dim_product(build.read("stg_products"))),
-        lambda: build.write("dim_customer", star.dim_customer(build.read("stg_customers"))),
-    ])
-
-
 @naming_unreadable_numbers()
-def _write_facts(build: Build) -> None:
-    concurrently(build.spark, [
-        lambda: build.write("fact_orders", star.fact_orders(build.read("stg_orders"), build.read("dim_customer"))),
-        partial(_write_line_fact, build),
+def _write_facts(build: Build, *prior_checks: DataFrame) -> None:
+    """The checks run while the facts sample their inputs, and nothing is written unless they pass."""
+    _, orders, lines = concurrently(build.spark, [
+        partial(enforce, *prior_checks),
+        partial(star.fact_orders, build.read("stg_orders"), build.read("dim_customer")),
+        partial(_line_fact, build),
     ])
+    writes = [partial(build.write, "fact_orders", orders), partial(build.write, "fact_order_items", lines)]
+    concurrently(build.spark, writes)
 
 
-def _write_line_fact(build: Build) -> None:
-    sources = map(build.read, ("stg_order_items", "dim_product", "dim_inventory"))
-    build.write("fact_order_items", star.fact_order_items(*sources))
+def _line_fact(build: Build) -> DataFrame:
+    return star.fact_order_items(*map(build.read, ("stg_order_items", "dim_product", "dim_inventory")))
 
 
 def _tables(build: Build, names: Iterable[str]) -> Tables:

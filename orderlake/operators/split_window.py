@@ -33,16 +33,17 @@ class SplitWindow:
         per_buyer.select("id", per_buyer.row_number().alias("number"))
 
     ``rows`` is scanned a few times, by column, and must be stored. ``order_by`` sorts ascending with nulls first
-    and must be unique within a group.
+    and must be unique within a group. Windows over the same rows can share one ``shared_sample`` of their keys.
     """
 
-    def __init__(self, rows: DataFrame, order_by: Sequence[str | Column], partition_by: str | None = None):
+    def __init__(self, rows: DataFrame, order_by: Sequence[str | Column], partition_by: str | None = None,
+                 sample: DataFrame | None = None):
         order = [F.col(column) if isinstance(column, str) else column for column in order_by]
         self._group = F.col(partition_by) if partition_by else F.lit(0)
         self._key = F.struct(self._group.alias("group"), *(c.alias(f"order_{i}") for i, c in enumerate(order)))
         keys = rows.select(self._key.alias("key"))
         self._key_type = keys.schema["key"].dataType
-        self._cuts = _choose_cuts(keys)
+        self._cuts = _choose_cuts(_draw(keys) if sample is None else sample.select(self._key.alias("key")))
         self._cut_groups = [cut.get("group") for cut in self._cuts]
         self._group_by_cut = array_literal(self._cut_groups, self._key_type["group"].dataType)
 
@@ -110,13 +111,21 @@ class SplitWindow:
         return F.get(self._group_by_cut, cut_no).eqNullSafe(self._group)
 
 
-def _choose_cuts(keys: DataFrame) -> list[dict]:
+def shared_sample(keys: DataFrame) -> DataFrame:
+    """A sample of the key columns of several windows, drawn now. Its size is bounded by ``MAX_RANGES``."""
+    return keys.sparkSession.createDataFrame(_draw(keys).toArrow(), keys.schema).coalesce(1)
+
+
+def _draw(rows: DataFrame) -> DataFrame:
+    size = min(RANGES_PER_TASK * parallelism(rows.sparkSession), MAX_RANGES) * SAMPLES_PER_RANGE
+    return sample_of(rows, size)[0].repartition(1).limit(2 * size)
+
+
+def _choose_cuts(sample: DataFrame) -> list[dict]:
     """Ascending keys, each of which ends a range. They affect only the balance of the work, never its result."""
-    size = min(RANGES_PER_TASK * parallelism(keys.sparkSession), MAX_RANGES) * SAMPLES_PER_RANGE
-    sample, _ = sample_of(keys, size)
     ascending = F.sort_array(F.collect_list("key"))
     cuts = F.filter(ascending, lambda _, position: (position + 1) % SAMPLES_PER_RANGE == 0)
-    return _from_json(sample.limit(2 * size).agg(to_exact_json(cuts)).first()[0])
+    return _from_json(sample.agg(to_exact_json(cuts)).first()[0])
 
 
 def _unboxed_or(boxed_neighbour: Column, carried: Column) -> Column:

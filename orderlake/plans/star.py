@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.times import each_day, year_month
 from orderlake.operators.salted_join import HotKeys, salted_join
-from orderlake.operators.split_window import SplitWindow
+from orderlake.operators.split_window import SplitWindow, shared_sample
 from orderlake.schemas import MONEY, MONEY_TOTAL
 from orderlake.session import concurrently
 
@@ -84,9 +84,10 @@ def fact_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
     Guests and unknown customers get no key. All guests share one sequence; each unknown customer has their own.
     """
+    sample = shared_sample(orders.select("customer_gid", *ORDER_OF_SALE))
     per_customer, overall = concurrently(orders.sparkSession, [
-        lambda: SplitWindow(orders, ORDER_OF_SALE, partition_by="customer_gid"),
-        lambda: SplitWindow(orders, ORDER_OF_SALE),
+        lambda: SplitWindow(orders, ORDER_OF_SALE, partition_by="customer_gid", sample=sample),
+        lambda: SplitWindow(orders, ORDER_OF_SALE, sample=sample),
     ])
     sequence, running_revenue = concurrently(orders.sparkSession, [
         per_customer.row_number, lambda: overall.running_sum(F.col("total_amount")),

@@ -3,13 +3,12 @@
 Each measurement counts per key before it shuffles, so a hot or null key costs one row per task.
 """
 
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.frames import union_all
 from orderlake.quality.gates import Tables, enforce, measure_gates, orphan_lines
 from orderlake.schemas import TableSpec
 from orderlake.session import local_frame
@@ -38,9 +37,8 @@ FOREIGN_KEYS = (
 
 def key_profile(keys: Mapping[str, DataFrame]) -> DataFrame:
     """Per ``name`` of a one-column frame: ``row_count``, ``null_keys``, ``repeated_keys`` and ``surplus_rows``."""
-    tagged = union_all(_tagged(name, column) for name, column in keys.items())
-    counted = tagged.groupBy("name", "key").agg(F.count("*").alias("rows"))
-    has_key, rows = F.col("key").isNotNull(), F.col("rows")
+    counted = _per_key((_tagged(number, column) for number, column in enumerate(keys.values())), rows=F.count("*"))
+    has_key, rows = F.col("has_key"), F.col("rows")
     return _sums_per_name(
         counted, keys,
         row_count=rows,
@@ -52,18 +50,16 @@ def key_profile(keys: Mapping[str, DataFrame]) -> DataFrame:
 
 def link_profile(links: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
     """Per ``name`` of a pair of one-column frames: how many values of the first are not found in the second."""
-    sides = union_all(
-        _tagged(name, column).withColumn("is_target", F.lit(is_target))
-        for name, pair in links.items() for column, is_target in zip(pair, (False, True))
+    sides = (
+        _tagged(number, column).withColumn("is_target", F.lit(is_target))
+        for number, pair in enumerate(links.values()) for column, is_target in zip(pair, (False, True))
     )
-    counted = sides.groupBy("name", "key").agg(
-        F.count_if(~F.col("is_target")).alias("rows"), F.max("is_target").alias("found")
-    )
-    unmatched, rows = F.col("key").isNotNull() & ~F.col("found"), F.col("rows")
+    counted = _per_key(sides, rows=F.count_if(~F.col("is_target")), found=F.max("is_target"))
+    unmatched, rows = F.col("has_key") & ~F.col("found"), F.col("rows")
     return _sums_per_name(
         counted, links,
         rows_checked=rows,
-        null_refs=F.when(F.col("key").isNull(), rows),
+        null_refs=F.when(~F.col("has_key"), rows),
         unmatched_rows=F.when(unmatched, rows),
         unmatched_keys=F.when(unmatched, 1),
     )
@@ -71,22 +67,19 @@ def link_profile(links: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
 
 def measure_unique_keys(tables: Tables) -> DataFrame:
     """``check_name, violations`` for the unique keys of the given tables of a build: null rows and repeated keys."""
-    def violations(name: str, key: str, build: Tables) -> DataFrame:
-        broken = build[name].groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1))
-        return broken.agg(F.sum(F.when(F.col(key).isNull(), F.col("count")).otherwise(1)))
-
-    checks = {f"unique {name}.{key}": partial(violations, name, key) for name in tables for key in UNIQUE_KEYS[name]}
-    return measure_gates(tables, checks)
+    keys = {f"unique {name}.{key}": rows.select(key) for name, rows in tables.items() for key in UNIQUE_KEYS[name]}
+    violations = F.col("null_keys") + F.col("repeated_keys")
+    return key_profile(keys).select(F.col("name").alias("check_name"), violations.alias("violations"))
 
 
 def measure_foreign_keys(tables: Tables) -> DataFrame:
     """``check_name, violations`` for the foreign keys of a whole build. The lines' order shares the gates' plan."""
-    def violations(name: str, column: str, target: str, build: Tables) -> DataFrame:
-        references = build[name].dropna(subset=column).groupBy(column).count()
-        return references.join(build[target], column, "left_anti").agg(F.sum("count"))
-
-    checks = {"{}.{} in {}".format(*link): partial(violations, *link) for link in FOREIGN_KEYS}
-    return measure_gates(tables, {**checks, "fact_order_items.order_gid in fact_orders": orphan_lines})
+    links = {
+        f"{table}.{column} in {target}": (tables[table].select(column), tables[target].select(column))
+        for table, column, target in FOREIGN_KEYS
+    }
+    of_lines = measure_gates(tables, {"fact_order_items.order_gid in fact_orders": orphan_lines})
+    return of_lines.union(link_profile(links).select("name", "unmatched_rows"))
 
 
 def with_unique_keys(table_name: str, rows: DataFrame) -> DataFrame:
@@ -112,12 +105,21 @@ def column_domains(table_name: str, rows: DataFrame, spec: TableSpec) -> DataFra
     return rows.agg(per_column.alias("columns")).select(F.inline("columns"))
 
 
-def _tagged(name: str, column: DataFrame) -> DataFrame:
-    return column.select(F.lit(name).alias("name"), F.col(column.columns[0]).cast("string").alias("key"))
+def _tagged(number: int, column: DataFrame) -> DataFrame:
+    """Keys of each type get a column of their own, so that all share one shuffle without being turned into text."""
+    return column.toDF(f"key_{column.schema[0].dataType.typeName()}").withColumn("number", F.lit(number))
+
+
+def _per_key(tagged: Iterable[DataFrame], **summaries: Column) -> DataFrame:
+    rows = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), tagged)
+    keys = [name for name in rows.columns if name.startswith("key_")]
+    counted = rows.groupBy("number", *keys).agg(*(summary.alias(name) for name, summary in summaries.items()))
+    return counted.select("number", F.greatest(F.lit(False), *map(F.isnotnull, keys)).alias("has_key"), *summaries)
 
 
 def _sums_per_name(counted: DataFrame, names: Mapping[str, object], **addends: Column) -> DataFrame:
     """Sum per name, with zeros for names that have no rows."""
-    every_name = local_frame(counted.sparkSession, [(name,) for name in names], "name string").coalesce(1)
+    numbers = local_frame(counted.sparkSession, [(number,) for number in range(len(names))], "number int").coalesce(1)
     sums = (F.coalesce(F.sum(addend), F.lit(0)).alias(column) for column, addend in addends.items())
-    return counted.unionByName(every_name, allowMissingColumns=True).groupBy("name").agg(*sums)
+    summed = counted.unionByName(numbers, allowMissingColumns=True).groupBy("number").agg(*sums)
+    return summed.select(F.lit(list(names))[F.col("number")].alias("name"), *addends)
