@@ -3,19 +3,25 @@
 import random
 import re
 from collections import Counter
+from functools import cache
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+
+from orderlake.llm.tokenizing import tokenizer_path
 
 # Names that the operators use for their own working and result columns.
 CLASHING = ("row", "doc_key", "text_key", "rank", "start", "length", "offset", "count", "kept", "score", "report",
             "n_tokens", "n_words", "leaks", "line_no", "a.b")
 
 ODD_TEXTS = [
-    None, "", " ", "\n\n", "\t \r\n", "a", "123 456", "It's  two spaces,   then three ", "naïve café  x  y",
-    "日本語のテキスト。 另一个 句子　 end", "😀 emoji 👩‍👩‍👧 é ́x", "a <|endoftext|> b  <|endoftext|><|startoftext|>c",
-    "ΟΔΟΣ İstanbul STRASSE ǅ", "nul\x00byte \x1c sep\x85 next  line", "a" * 3001, "=" * 500 + " " * 70 + "\n" * 9,
+    None, "", " ", "\n\n", "\t \r\n", "a", "123 456", "It's  two spaces,   then three ", "naïve café\u00a0 x\u2003 y",
+    "日本語のテキスト。 另一个 句子\u3000 end", "😀 emoji 👩\u200d👩\u200d👧 e\u0301 \u0301x",
+    "a <|endoftext|> b  <|endoftext|><|startoftext|>c",
+    "ΟΔΟΣ İstanbul STRASSE ǅ", "nul\x00byte \x1c sep\x85 next\u2028 line", "a" * 3001, "=" * 500 + " " * 70 + "\n" * 9,
 ]
 
 
@@ -47,6 +53,15 @@ def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+@cache
+def loaded(kind, name):
+    return kind(Path(tokenizer_path(name)).read_text(encoding="utf-8"))
+
+
+def library_ids(name, text):
+    return loaded(Tokenizer.from_str, name).encode(text or "", add_special_tokens=False).ids
+
+
 def bag(rows):
     """Rows as a multiset of tuples."""
     return Counter(map(tuple, rows.collect() if hasattr(rows, "collect") else rows))

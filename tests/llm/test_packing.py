@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from orderlake.llm import queries
 from orderlake.llm.packing import PackingPlan, assemble_sequences, cut_into_pieces, pack_pieces
 from orderlake.llm.tokenizing import tokenizer_path
-from tests.llm.corpus import ODD_TEXTS, bag, frame, odd_rows, prose, sample_rows
-from tests.llm.test_tokens import library_ids
+from tests.llm.corpus import ODD_TEXTS, bag, frame, library_ids, odd_rows, prose, sample_rows
 
 
 def packed_one_by_one(lengths, capacity):

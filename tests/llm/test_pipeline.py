@@ -7,8 +7,7 @@ import pytest
 import corpus_pipeline
 from orderlake.llm import queries
 from orderlake.storage.scratch import materialize
-from tests.llm.corpus import CLASHING, bag, prose
-from tests.llm.test_tokens import library_ids
+from tests.llm.corpus import CLASHING, bag, library_ids, prose
 
 BANNER, ITEM = prose(100, 12), prose(101, 30)
 COLUMNS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "n_chars": pa.int64(),

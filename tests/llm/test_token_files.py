@@ -11,8 +11,7 @@ from orderlake.llm import queries
 from orderlake.llm.huffman import CanonicalCode, code_lengths
 from orderlake.llm.token_files import parse_frames, read_code, read_token_files, write_token_files
 from orderlake.llm.tokenizing import tokenizer_path
-from tests.llm.corpus import ODD_TEXTS, bag, frame, odd_rows, prose, sample_rows
-from tests.llm.test_tokens import library_ids
+from tests.llm.corpus import ODD_TEXTS, bag, frame, library_ids, odd_rows, prose, sample_rows
 
 
 def expected_ids(text):

@@ -1,36 +1,23 @@
 """Cached encoding and rank-synchronous counting, against the ``tokenizers`` library on whole texts."""
 
-from functools import cache
-from pathlib import Path
-
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
 
 from orderlake.llm import queries, tokenizing
 from orderlake.llm.token_counts import MergeTable, TokenCounter, count_tokens
 from orderlake.llm.tokenizing import Encoder, tokenizer_path
-from tests.llm.corpus import ODD_TEXTS, bag, frame, odd_rows, plan_of, prose, sample_rows
+from tests.llm.corpus import ODD_TEXTS, bag, frame, library_ids, loaded, odd_rows, plan_of, prose, sample_rows
 
 FILES = [queries.TRAINING_TOKENIZER, queries.COUNTING_TOKENIZER]
-FRAGMENTS = [" ", " ", "\n", "\t", " ", "　", "\x85", " ", "a", "aa", "Th", "é", "́", "'s", "'", "1",
+FRAGMENTS = [" ", " ", "\n", "\t", "\u00a0", "\u3000", "\x85", " ", "a", "aa", "Th", "é", "\u0301", "'s", "'", "1",
              "!", "語", "😀", "<|endoftext|>", "<|startoftext|>", "<|", "Σ", "\x1f", ".", ",", "İ", "Я", "\x00",
              "Ā", "×", "÷"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join) | st.text(), min_size=1, max_size=6)
 
 
-@cache
-def loaded(kind, name):
-    return kind(Path(tokenizer_path(name)).read_text(encoding="utf-8"))
-
-
-def library_ids(name, text):
-    return loaded(Tokenizer.from_str, name).encode(text or "", add_special_tokens=False).ids
-
-
 @pytest.mark.parametrize("name", FILES)
 @settings(max_examples=150, deadline=None, database=None)
 @given(texts=TEXTS)
