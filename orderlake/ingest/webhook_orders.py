@@ -72,6 +72,7 @@ def verbatim_text(path: str, column: str = "verbatim") -> Column:
     return without_shields(text_at(F.col(column), path))
 
 
+@cache
 def parse_failure() -> Column:
     """Why a ``body`` that gave no record did not, as ``<cause>`` or ``<cause>: found <JSON type>``."""
     def found(cause: str, kind: Column, allowed: list[str]) -> Column:
