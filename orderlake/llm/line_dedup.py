@@ -20,9 +20,9 @@ def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MI
     """Every input ``row`` as a struct, its ``text`` without later copies, and the ``deleted`` ranges of line numbers.
 
     Lines are split at ``\\n`` and compared exactly. A run is long enough from ``min_lines`` lines and ``min_chars``
-    characters on, line ends included, so a blank line or a lone brace goes only as part of something longer. The
-    shortest such run from each line is extended for as long as all its occurrences agree, which makes it a maximal
-    repeat. Its first occurrence by id and line stays, and all others go, in the same document too.
+    characters on, line ends included, so a blank line or a lone brace goes only as part of something longer. A line
+    is deleted exactly if it lies in a long enough run that also starts earlier, by id and line, in the same document
+    too. So every maximal repeat loses its later copies whole. Runs are judged on the input, not on what is left.
 
     Null ids come last, and texts with one id follow a hash. Repeated rows are one document and get the same result.
     A null or empty text stays as it is, and an empty table stays empty. The caller's columns all sit in ``row``.
@@ -65,28 +65,38 @@ def _stretches(docs: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _line_symbols(stretches: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """The lines of each stretch, with how many are ``needed`` for a long enough run from there, if enough follow."""
-    lines = stretches.select("sequence", "origin", F.posexplode("lines").alias("offset", "line"))
+    """The lines of each stretch, with the lengths from ``shortest`` to ``longest`` of the runs to look up from there.
+
+    Those are the runs that would be too short without their first or without their last line. They cover every longer
+    run, and there are at most two for each line. ``shortest`` is null where too little follows.
+    """
+    lines = stretches.select(
+        "sequence", "origin", F.size("lines").alias("end"), F.posexplode("lines").alias("offset", "line")
+    )
     in_order, chars = Window.partitionBy("sequence").orderBy("offset"), F.col("line.chars")
     within_reach = Window.partitionBy("sequence").orderBy("chars_before").rangeBetween(0, max(min_chars, 1) - 1)
     enough_chars = F.sum(chars).over(within_reach) >= min_chars
-    needed = F.when(enough_chars, F.greatest(F.count("*").over(within_reach), F.lit(min_lines)))
-    return lines.withColumn("chars_before", F.sum(chars).over(in_order) - chars).select(
-        "sequence", "offset", "line.symbol", needed.alias("needed"),
+    shortest = F.when(enough_chars, F.greatest(F.count("*").over(within_reach), F.lit(min_lines))).cast("int")
+    measured = lines.withColumn("chars_before", F.sum(chars).over(in_order) - chars).withColumn("shortest", shortest)
+    needing_first_line = F.least(F.lead("shortest").over(in_order), F.col("end") - F.col("offset"))
+    return measured.select(
+        "sequence", "offset", "line.symbol", "shortest", F.greatest("shortest", needing_first_line).alias("longest"),
         F.col("origin").withField("line_no", F.col("origin.line_no") + F.col("offset")).alias("place"),
     )
 
 
 def _later_copies(symbols: DataFrame, scratch: Scratch) -> DataFrame:
-    """Neighbours in the suffix array with a long enough common prefix form an interval: one repeat's occurrences."""
+    """Neighbours in the suffix array whose common prefix has ``n_lines`` form an interval: one run's occurrences."""
     suffixes = suffix_array(symbols, scratch)
-    candidates = suffixes.where("needed is not null").join(common_prefixes(suffixes, scratch), "rank", "left")
-    long_enough = F.when(F.col("common") >= F.col("needed"), F.col("common")).alias("common")
-    in_rank_order = SplitWindow(scratch.materialize(candidates.select("rank", "place", long_enough)), ["rank"])
-    interval = in_rank_order.running_sum(F.isnull("common").cast("int")).alias("interval")
-    members = scratch.materialize(in_rank_order.select("place", "common", interval))
-    repeats = members.groupBy("interval").agg(F.min("common").alias("n_lines"), F.min("place").alias("first"))
-    occurrences = salted_join(members, repeats.where("n_lines is not null"), "interval", "inner", spread_by="place")
+    starts = suffixes.where("shortest is not null").join(common_prefixes(suffixes, scratch), "rank", "left")
+    runs = starts.withColumn("n_lines", F.explode(F.sequence("shortest", "longest"))).select(
+        "n_lines", "rank", "place", (F.coalesce("common", F.lit(0)) < F.col("n_lines")).alias("opens_interval")
+    )
+    in_order = SplitWindow(scratch.materialize(runs), ["n_lines", "rank"])
+    interval = in_order.running_sum(F.col("opens_interval").cast("int")).alias("interval")
+    members = scratch.materialize(in_order.select("place", "n_lines", interval))
+    repeats = members.groupBy("interval").agg(F.count("*").alias("copies"), F.min("place").alias("first"))
+    occurrences = salted_join(members, repeats.where("copies > 1"), "interval", "inner", spread_by="place")
     return occurrences.where("place != first").select("place.*", "n_lines")
 
 

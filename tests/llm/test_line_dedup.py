@@ -1,7 +1,7 @@
 import random
 import re
-from collections import Counter, defaultdict
-from itertools import groupby, pairwise
+from collections import defaultdict
+from itertools import pairwise
 from os.path import commonprefix
 
 import pyarrow as pa
@@ -14,25 +14,15 @@ from tests.llm.corpus import CLASHING, ODD_TEXTS, bag, frame, plan_of, prose, sa
 
 
 def without_later_copies(rows, min_lines, min_chars):
-    def is_long_enough(run):
-        return len(run) >= min_lines and sum(len(line) + 1 for line in run) >= min_chars
-
+    """Compares the rest of each document, from every line on, with all earlier ones that begin alike."""
     documents = {number: tuple(text.split("\n")) for number, text in sorted(rows)}
-    counts = Counter(line for lines in documents.values() for line in lines)
-    occurrences, stretches, deleted = defaultdict(list), set(), set()
+    earlier, deleted = defaultdict(list), set()
     for number, lines in documents.items():
-        for start in range(len(lines)):
-            runs = (lines[start:end + 1] for end in range(start, len(lines)))
-            if shortest := next(filter(is_long_enough, runs), None):
-                occurrences[shortest].append((number, start))
-        for _, group in groupby(enumerate(lines), lambda each: counts[each[1]] > 1):
-            places, stretch = zip(*group, strict=True)
-            if stretch in stretches and is_long_enough(stretch):
-                deleted |= {(number, place) for place in places}
-            stretches.add(stretch)
-    for places in occurrences.values():
-        length = len(commonprefix([documents[number][start:] for number, start in places]))
-        deleted |= {(number, start + step) for number, start in places[1:] for step in range(length)}
+        for start, line in enumerate(lines):
+            run = max((commonprefix([lines[start:], other]) for other in earlier[line]), key=len, default=())
+            if len(run) >= min_lines and sum(len(each) + 1 for each in run) >= min_chars:
+                deleted |= {(number, start + step) for step in range(len(run))}
+            earlier[line].append(lines[start:])
     return {number: "\n".join(line for place, line in enumerate(lines) if (number, place) not in deleted)
             for number, lines in documents.items()}
 
@@ -67,6 +57,13 @@ def test_equal_stretches_may_start_on_different_lines(spark):
     assert dict(found.collect()) == without_later_copies(rows, 1, 5)
 
 
+def test_a_short_tail_goes_with_the_copies_that_share_it(spark):
+    banner = prose(1, 12)
+    rows = [(1, f"{banner}\nHome"), (2, f"{banner}\nShop\nCart\nown"), (3, f"{banner}\nShop\nCart\nHome")]
+    found = dedup_lines(frame(spark, rows)).select("row.doc_id", "text")
+    assert dict(found.collect()) == {1: rows[0][1], 2: "Shop\nCart\nown", 3: "Home"}
+
+
 def test_odd_rows(spark):
     banner, body = prose(1, 12), "\n".join(f"line {number}" for number in range(60_000))
     expected = {
