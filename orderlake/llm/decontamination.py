@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm import arrays
-from orderlake.llm.documents import text_or_empty
+from orderlake.llm.documents import let, text_or_empty
 from orderlake.storage.scratch import Scratch, materialize
 
 # The most passages in one broadcast index, which then takes about 60 MB.
@@ -144,12 +144,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     """``doc_id, leaks`` for every row, against a benchmark of ``item_id, text``.
 
     A leak names the item, the number of the document's characters up to the ``end`` of the match, and its ``edits``.
-    A passage that several items share counts for the smallest id. Null and empty texts, on either side, match
-    nothing. Rows are searched one by one over their whole text with no shuffle, so null ids and repeated rows pass
-    through, an empty table gives no rows, and other columns are ignored.
+    Each item is listed once, with its closest match and of those the first. A passage that several items share counts
+    for all of them. Null and empty texts, on either side, match nothing. Rows are searched one by one over their whole
+    text with no shuffle, so null ids and repeated rows pass through, an empty table gives no rows, and other columns
+    are ignored.
     """
     found = _with_leaks(docs.select("doc_id", "text"), benchmark, rule, index_passages)
-    return found.select(F.col("row.doc_id").cast("long").alias("doc_id"), F.sort_array("leaks").alias("leaks"))
+    return found.select(F.col("row.doc_id").cast("long").alias("doc_id"), _closest_per_item("leaks").alias("leaks"))
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(),
@@ -168,10 +169,9 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule, index_pas
         return pa.array([rule.passages(item) for item in items.to_pylist()], pa.list_(pa.string()))
 
     passages = benchmark.select(F.col("item_id").cast("long"), F.explode(cut(text_or_empty())).alias("passage"))
-    distinct = passages.groupBy("passage").agg(F.min("item_id").alias("item_id")).select("item_id", "passage")
     found, index = docs.select(F.struct("*").alias("row"), F.array().cast(_LEAKS).alias("leaks")), None
     with Scratch(spark) as scratch:
-        remaining = scratch.materialize(distinct).toLocalIterator()
+        remaining = scratch.materialize(passages.distinct()).toLocalIterator()
         while part := list(islice(remaining, index_passages)):
             if index:
                 found = materialize(found)
@@ -181,6 +181,18 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule, index_pas
     return found
 
 
+def _closest_per_item(leaks: str) -> Column:
+    """The passages of one item may lie in several indexes, each of which reports a match of its own."""
+    def firsts(ordered: Column) -> Column:
+        return F.filter(ordered, lambda each, place: (place == 0)
+                        | ~each["item_id"].eqNullSafe(F.get(ordered, place - 1)["item_id"]))
+
+    ranked = F.transform(leaks, lambda leak: F.struct(
+        leak["item_id"].alias("item_id"), leak["edits"].alias("edits"), leak.alias("leak")
+    ))
+    return let(F.sort_array(ranked), firsts)["leak"]
+
+
 def _search(index: Broadcast, text: Column) -> Column:
     @F.arrow_udf(_LEAKS)
     def leaks(texts: pa.Array) -> pa.Array:

@@ -56,16 +56,22 @@ def test_odd_rows_against_a_benchmark_in_several_indexes(spark):
     shouted = ITEM.upper().replace(" ", " \n\t")
     rows = odd_rows([*ODD_TEXTS, f"{prose(3, 300) * 700} {OTHER_ITEM[150:350]}", prose(4, 99), f"é {shouted} é"])
     items = benchmark(spark, [(5, ITEM), (6, ITEM), (8, OTHER_ITEM), (9, None), (None, ""), (10, "a")])
-    leaked = {rows[-7][1]: 8, f"é {shouted} é": 5}
+    leaked = {rows[-7][1]: [8], f"é {shouted} é": [5, 6]}
     docs = frame(spark, rows, partitions=2, clashing=True)
     found = find_leaks(docs, items, index_passages=5).collect()
-    assert bag((row.doc_id, *{leak.item_id for leak in row.leaks}) for row in found) == bag(
-        (n, leaked[text]) if text in leaked else (n,) for n, text in rows)
+    assert bag((row.doc_id, *(leak.item_id for leak in row.leaks)) for row in found) == bag(
+        (n, *leaked.get(text, [])) for n, text in rows)
     assert bag(decontaminate(docs, items)) == bag((*row, *CLASHING) for row in rows if row[1] not in leaked)
     assert decontaminate(docs, benchmark(spark, [])).count() == len(rows)
     assert find_leaks(frame(spark, []), items).collect() == []
 
 
+def test_an_item_in_several_indexes_is_listed_once_with_its_closest_match(spark):
+    item = OTHER_ITEM[:191] + "x"
+    found = find_leaks(frame(spark, [(1, f"###{item[3:]}")], 1), benchmark(spark, [(None, item)]), index_passages=1)
+    assert [tuple(leak) for leak in found.first().leaks] == [(None, len(item), 0)]
+
+
 def test_the_query_finds_the_copied_items_without_a_shuffle(spark, data_dir):
     found = queries.benchmark_leaks(spark, str(data_dir / "sf0.01"))
     items = pa.compute.utf8_lower(pq.read_table(data_dir / "sf0.01" / "benchmark.parquet")["text"]).to_pylist()
