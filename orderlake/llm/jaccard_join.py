@@ -3,6 +3,7 @@
 1. Equal sets count once, and ``scan_sets`` rules out the sets that share too little with the rest of the corpus.
 2. The others order their shingles from rare to common. Similar sets meet among the first few, so each set goes to the
    *neighbourhood* of each of those shingles. Boilerplate comes last in that order and draws nobody together.
+   A set leaves again if too few of its shingles follow for a partner of any size there, as with pages of one template.
 3. A neighbourhood is cut into blocks of bounded size, and DivideSkip searches the inverted lists of each block.
 4. Where there are several blocks, every set that is not yet in its neighbourhood's main component searches them all.
 """
@@ -26,6 +27,8 @@ from orderlake.storage.scratch import Scratch, materialize
 BLOCK_LOAD, _LOAD_PER_SET = 2**17, 256
 # About so many sets of a neighbourhood sit in all its blocks, and tie a group of near copies together across them.
 _PIVOTS = 8
+# The width of a size class. It decides how many hopeless sets reach the search, never which sets link.
+_CLASS_RATIO = 1.05
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity(),
@@ -97,12 +100,12 @@ class _Join:
         self.rows, suspects = scan_sets(texts, similarity, scratch)
         suspect_texts = join_by_key(texts, suspects, "left_semi").dropDuplicates(KEY)
         shingles = scratch.materialize(postings(suspect_texts, similarity))
-        self._members = self._in_blocks(scratch.materialize(self._neighbourhoods(shingles)))
+        self.members = self._in_blocks(scratch.materialize(self._neighbourhoods(shingles)))
 
     def merges(self) -> list[DataFrame]:
         """Tables of ``node, component`` that, applied in turn, take a set id to the label of its component."""
         within = connected_components(self._search_within_blocks(every_link=False))
-        spread = self._members.where("blocks > 1")
+        spread = self.members.where("blocks > 1")
         if spread.isEmpty():
             return [within]
         labelled = self._scratch.materialize(_relabelled(spread, within, spread_by="neighbourhood"))
@@ -114,7 +117,7 @@ class _Join:
         return [within] if links.isEmpty() else [within, connected_components(links)]
 
     def all_links(self) -> DataFrame:
-        spread = self._members.where("blocks > 1")
+        spread = self.members.where("blocks > 1")
         across = self._search_across_blocks(spread, spread, every_link=True)
         return self._search_within_blocks(every_link=True).unionByName(across).distinct()
 
@@ -128,18 +131,34 @@ class _Join:
         # Shingles that no other set has come first of all. They use up the prefix, and need not travel.
         least_overlap = F.expr(f"(size * {self._similarity.percent} + 99) div 100")
         prefix = F.slice("shared.neighbourhood", 1, F.greatest(F.size("shared") - least_overlap + 1, F.lit(0)))
-        return sets.select(
+        members = sets.select(
             "set_id", "size", F.col("shared.shingle").alias("shingles"), F.size("shared").alias("n_shared"),
-            F.explode(F.array_distinct(prefix)).alias("neighbourhood"),
-        )
+            prefix.alias("prefix"),
+        ).withColumn("neighbourhood", F.explode(F.array_distinct("prefix")))
+        # Sets that first meet here share at most what follows, and that overlap suffices only up to some size.
+        most_overlap = F.col("n_shared") - F.array_position("prefix", F.col("neighbourhood")) + 1
+        percent = F.lit(self._similarity.percent)
+        largest_partner = F.call_function("div", most_overlap * (100 + percent), percent) - F.col("size")
+        return members.withColumn("largest_partner", largest_partner).drop("prefix")
+
+    def _size_classes(self, members: DataFrame) -> DataFrame:
+        """What each neighbourhood offers as a partner. Classes widen geometrically, so it has a few hundred at most."""
+        size_class = F.floor(F.log(_CLASS_RATIO, "largest_partner"))
+        classes = members.groupBy("neighbourhood", size_class).agg(F.struct(
+            F.min("size").alias("size"), F.max("largest_partner").alias("largest_partner"), F.count("*").alias("sets"),
+        ).alias("best"))
+        return self._scratch.materialize(classes.groupBy("neighbourhood").agg(F.collect_list("best").alias("classes")))
 
     def _in_blocks(self, members: DataFrame) -> DataFrame:
-        sizes = members.groupBy("neighbourhood").agg(
-            F.count("*").alias("sets"), self._blocks_needed().alias("blocks"),
+        """The members that may have a partner in their neighbourhood, and the number of ``blocks`` that they fill."""
+        may_link = F.exists("classes", _may_hold_partner)
+        offered = salted_join(members, self._size_classes(members), "neighbourhood", spread_by="set_id")
+        sizes = self._scratch.materialize(offered.where(may_link).groupBy("neighbourhood").agg(
+            F.count("*").alias("sets"), self._blocks_needed().alias("blocks"), F.first("classes").alias("classes"),
             F.max(F.struct(F.col("n_shared") / F.col("size"), "set_id"))["set_id"].alias("most_typical"),
-        )
+        ).where("sets > 1"))
         is_pivot = (F.col("set_id") == F.col("most_typical")) | (F.pmod(F.xxhash64("set_id"), F.col("sets")) < _PIVOTS)
-        sized = salted_join(members, sizes.where("sets > 1"), "neighbourhood", "inner", spread_by="set_id")
+        sized = salted_join(members, sizes, "neighbourhood", "inner", spread_by="set_id").where(may_link)
         return self._scratch.materialize(sized.select(
             "neighbourhood", "set_id", "size", "shingles", "n_shared", "blocks", is_pivot.alias("is_pivot"),
             F.col("set_id").alias("label"),
@@ -151,7 +170,7 @@ class _Join:
 
     def _search_within_blocks(self, every_link: bool) -> DataFrame:
         blocks = F.when(F.col("is_pivot"), _all_of("blocks")).otherwise(F.array(_own_of("blocks")))
-        placed = self._members.withColumn("block", F.explode(blocks))
+        placed = self.members.withColumn("block", F.explode(blocks))
         roles = {"query_block": F.lit(0), "is_indexed": F.lit(True), "is_query": F.lit(True)}
         return self._search(placed.withColumns(roles), every_link)
 
@@ -203,6 +222,12 @@ def _links_in_block(similarity: Similarity, every_link: bool, block: pa.Table) -
     return pa.Table.from_pylist(links, pa.schema({"a": pa.int64(), "b": pa.int64(), "jaccard": pa.float64()}))
 
 
+def _may_hold_partner(size_class: Column) -> Column:
+    size, largest_partner = F.col("size"), F.col("largest_partner")
+    is_only_itself = (size_class["sets"] == 1) & (size_class["largest_partner"] == largest_partner)
+    return (size_class["size"] <= largest_partner) & (size <= size_class["largest_partner"]) & ~is_only_itself
+
+
 def _relabelled(rows: DataFrame, components: DataFrame, spread_by: str) -> DataFrame:
     joined = salted_join(rows, components.toDF("label", "component"), "label", spread_by=spread_by)
     return joined.withColumn("label", F.coalesce("component", "label")).drop("component")

@@ -8,8 +8,9 @@ from hypothesis import strategies as st
 
 from orderlake.llm import queries
 from orderlake.llm.divide_skip import NEVER, InvertedLists
-from orderlake.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
+from orderlake.llm.jaccard_join import _Join, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from orderlake.llm.shingles import Similarity
+from orderlake.storage.scratch import Scratch
 from tests.llm.corpus import CLASHING, ODD_TEXTS, bag, frame, odd_rows, prose, sample_rows
 
 
@@ -79,6 +80,17 @@ def test_pairs_equal_brute_force(spark):
     assert bag(members) == bag((number, classes[shingles_of(text, 1)]) for number, text in rows)
 
 
+def test_pages_of_one_template_reach_the_search_only_if_they_can_link(spark):
+    template, excerpt = prose(0, 164), prose(0, 100)
+    texts = [f"{template} {prose(seed, own)}" for seed, own in enumerate([20, 33, *[34, 40, 50] * 200], start=1)]
+    rows = list(enumerate([*texts, excerpt]))
+    with Scratch(spark) as scratch:
+        join = _Join(frame(spark, rows), Similarity(), 2500, scratch)
+        assert bag(join.members.select("size")) == bag([(180,), (193,)])
+        expected = [link[2:] for link in links_of([shingles_of(text) for _, text in rows])]
+        assert bag(join.all_links().select("jaccard")) == bag(expected) and len(expected) == 1
+
+
 def test_odd_rows(spark):
     on_threshold, below = [prose(2, 44), prose(2, 34)], [prose(3, 45), prose(3, 34)]
     rows = odd_rows([prose(1, 60_000), prose(1, 50_000), *on_threshold, *below, "A", *ODD_TEXTS])
