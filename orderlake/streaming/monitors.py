@@ -9,22 +9,35 @@ from orderlake.functions.json_values import text_at
 from orderlake.functions.times import iso_time
 from orderlake.ingest.events import is_authentic, lacks_event_id
 from orderlake.ingest.webhook_orders import with_order_record
-from orderlake.storage.scratch import Scratch
 from orderlake.storage.warehouse import Warehouse
 from orderlake.streaming.live_tables import live_table
 from orderlake.streaming.runs import StreamJob
 
 
-class DeliveryHealth(StreamJob):
+class Monitor(StreamJob):
+    """An aggregation in Spark's state store. A micro-batch writes the groups that it changed, and reads no table."""
+
+    def __init__(self, warehouse: Warehouse, secret: str, table_name: str):
+        self._secret = secret
+        self._groups = live_table(warehouse, table_name)
+
+    def process(self, batch: DataFrame, label: str) -> None:
+        if self._groups.has_write(label):
+            # The state store only moves on if the repeated micro-batch is read to its end.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self._groups.write(batch, label)
+
+
+class DeliveryHealth(Monitor):
     """Hourly counts of deliveries and of their defects.
 
     The aggregation has no watermark: its state is one small row per clock hour, whatever the traffic.
     """
 
     def __init__(self, warehouse: Warehouse, secret: str, delayed_after: timedelta = timedelta(minutes=5)):
-        self._secret = secret
+        super().__init__(warehouse, secret, "delivery_health")
         self._delayed_after = delayed_after
-        self._hours = live_table(warehouse, "delivery_health")
 
     def transform(self, deliveries: DataFrame) -> DataFrame:
         authentic, record = F.col("authentic"), F.col("record")
@@ -39,47 +52,23 @@ class DeliveryHealth(StreamJob):
             F.count_if(delay > F.lit(self._delayed_after)).alias("delayed"),
         ).withColumn("hour_start", F.col("window.start")).drop("window")
 
-    def process(self, batch: DataFrame, label: str) -> None:
-        if self._hours.has_write(label):
-            # The state store only moves on if the repeated micro-batch is read to its end.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self._hours.write(batch, label)
-
     def read(self) -> DataFrame:
-        return self._hours.read()
+        return self._groups.read()
 
 
-class UpdateBursts(StreamJob):
+class UpdateBursts(Monitor):
     """Runs of deliveries for one order with no pause longer than ``gap``, as update loops and retry storms cause.
 
-    Deliveries within one time slot of that length always belong together, so they are counted per slot before
-    anything is sorted. An order then has a row per slot of the calendar at most, however many deliveries it gets.
+    Deliveries within one time slot of that length always belong together, so the stream counts them per slot. An order
+    then has a row per slot of the calendar at most, however many deliveries it gets. Slots are joined into bursts when
+    they are read, so a late delivery that bridges two bursts changes one row and withdraws nothing.
     """
 
     def __init__(self, warehouse: Warehouse, secret: str, gap: timedelta = timedelta(minutes=10)):
-        self._spark = warehouse.spark
-        self._secret = secret
+        super().__init__(warehouse, secret, "update_slots")
         self._gap = gap
-        self._bursts = live_table(warehouse, "update_bursts")
-
-    def process(self, batch: DataFrame, label: str) -> None:
-        with Scratch(self._spark) as scratch:
-            slots = scratch.materialize(self._slots(batch))
-            touched = self.read(min_deliveries=1).join(slots, "order_gid", "left_semi")
-            # A late delivery can move a burst's start or join two bursts. An empty row retires each old start.
-            retired = touched.select("order_gid", "burst_start", F.lit(0).alias("delivery_count"))
-            parts = self._with_joint_starts(slots.unionByName(touched)).unionByName(retired, allowMissingColumns=True)
-            bursts = parts.groupBy("order_gid", "burst_start").agg(
-                F.max("burst_end").alias("burst_end"), F.sum("delivery_count").alias("delivery_count")
-            )
-            self._bursts.write(bursts, label)
-
-    def read(self, min_deliveries: int = 3) -> DataFrame:
-        """The bursts of at least that size so far, open ones included."""
-        return self._bursts.read().where(F.col("delivery_count") >= min_deliveries)
 
-    def _slots(self, deliveries: DataFrame) -> DataFrame:
+    def transform(self, deliveries: DataFrame) -> DataFrame:
         parsed = with_order_record(deliveries.where(is_authentic(deliveries, self._secret)))
         sightings = parsed.select(text_at(F.col("record"), "id").alias("order_gid"), "received_at").dropna()
         slot = F.window("received_at", f"{self._gap // timedelta(microseconds=1)} microseconds")
@@ -87,7 +76,14 @@ class UpdateBursts(StreamJob):
             F.min("received_at").alias("burst_start"),
             F.max("received_at").alias("burst_end"),
             F.count("*").alias("delivery_count"),
-        ).drop("window")
+        ).withColumn("slot_start", F.col("window.start")).drop("window")
+
+    def read(self, min_deliveries: int = 3) -> DataFrame:
+        """The bursts of at least that size so far, open ones included."""
+        bursts = self._with_joint_starts(self._groups.read()).groupBy("order_gid", "burst_start").agg(
+            F.max("burst_end").alias("burst_end"), F.sum("delivery_count").alias("delivery_count")
+        )
+        return bursts.where(F.col("delivery_count") >= min_deliveries)
 
     def _with_joint_starts(self, spans: DataFrame) -> DataFrame:
         """Give each span the start of the burst that it is part of."""
