@@ -13,8 +13,10 @@ from pyspark.sql.types import DecimalType
 from orderlake.analytics.sales import total
 from orderlake.functions.numbers import rounded_quotient
 from orderlake.functions.times import year_month
+from orderlake.operators.salted_join import salted_join
 from orderlake.plans.star import line_revenue
 from orderlake.schemas import MONEY, MONEY_TOTAL
+from orderlake.storage.scratch import materialize
 
 # The share of its selling price that a SKU is taken to cost when nothing better is known.
 DEFAULT_COST_RATIO = Decimal("0.55")
@@ -52,7 +54,9 @@ def overall_margin(lines: DataFrame, costs: DataFrame) -> DataFrame:
 
 def product_margins(lines: DataFrame, dim_product: DataFrame, costs: DataFrame) -> DataFrame:
     """Revenue, cost and margin of each product's costed lines. Missing and unknown products share a null key."""
-    costed = sales_per_sku(lines, "product_gid").join(costs.select("sku", "unit_cost"), "sku")
+    # A placeholder SKU may have been sold under a large share of the products.
+    subtotals = materialize(sales_per_sku(lines, "product_gid").select("product_gid", "sku", "units", "revenue"))
+    costed = salted_join(subtotals, costs.select("sku", "unit_cost"), "sku", "inner", spread_by="product_gid")
     per_id = costed.where(subtotal_margin().isNotNull()).groupBy("product_gid").agg(
         total("revenue").alias("revenue"), total(subtotal_margin()).alias("margin")
     )
