@@ -7,7 +7,7 @@ from orderlake.operators.components import connected_components
 from orderlake.operators.salted_join import salted_join
 from orderlake.plans.star import order_day
 from orderlake.schemas import MONEY, MONEY_TOTAL
-from orderlake.storage.scratch import materialize
+from orderlake.storage.scratch import Scratch, materialize
 
 RECENT_DAYS = 28
 
@@ -58,19 +58,20 @@ def product_families(products: DataFrame, variants: DataFrame, lines: DataFrame)
     """Each product with the family of all products that a chain of shared SKUs, listed or sold, connects it to."""
     products = products.select("product_gid")
     mentions = variants.select("product_gid", "sku").unionByName(lines.select("product_gid", "sku"))
-    pairs = materialize(mentions.where(F.col("sku") != "").distinct())
-    carried = materialize(salted_join(pairs, products, "product_gid", "left_semi", spread_by="sku"))
-    # Linking all products of a SKU to one of them connects them as well as linking every pair would.
-    anchors = materialize(carried.groupBy("sku").agg(F.min("product_gid").alias("anchor")))
-    links = salted_join(carried, anchors, "sku", spread_by="product_gid")
-    components = connected_components(links.select(F.col("product_gid").alias("a"), F.col("anchor").alias("b")))
+    with Scratch(products.sparkSession) as scratch:
+        pairs = scratch.materialize(mentions.where(F.col("sku") != "").distinct())
+        carried = scratch.materialize(salted_join(pairs, products, "product_gid", "left_semi", spread_by="sku"))
+        # Linking all products of a SKU to one of them connects them as well as linking every pair would.
+        anchors = scratch.materialize(carried.groupBy("sku").agg(F.min("product_gid").alias("anchor")))
+        links = salted_join(carried, anchors, "sku", spread_by="product_gid")
+        components = connected_components(links.select(F.col("product_gid").alias("a"), F.col("anchor").alias("b")))
 
-    anchored_skus = anchors.groupBy(F.col("anchor").alias("product_gid")).agg(F.count("*").alias("skus"))
-    members = materialize(
-        products.join(components.withColumnRenamed("node", "product_gid"), "product_gid", "left")
-        .join(anchored_skus, "product_gid", "left")
-        .select("product_gid", F.coalesce("component", "product_gid").alias("component"), "skus")
-    )
+        anchored_skus = anchors.groupBy(F.col("anchor").alias("product_gid")).agg(F.count("*").alias("skus"))
+        members = materialize(
+            products.join(components.withColumnRenamed("node", "product_gid"), "product_gid", "left")
+            .join(anchored_skus, "product_gid", "left")
+            .select("product_gid", F.coalesce("component", "product_gid").alias("component"), "skus")
+        )
     families = members.groupBy("component").agg(
         F.min("product_gid").alias("family_gid"),
         F.count("*").alias("family_size"),

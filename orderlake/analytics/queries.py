@@ -12,7 +12,7 @@ from orderlake.plans.star import known_ids, with_surrogate_key
 from orderlake.schemas import COST_FEED
 from orderlake.sources.erp import changed_after
 from orderlake.sources.snapshot import Snapshot
-from orderlake.storage.scratch import materialize
+from orderlake.storage.scratch import Scratch, materialize
 
 _SALE = ("quantity", "unit_price")
 
@@ -52,9 +52,10 @@ def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
 def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Line sales and margin for every combination of month, vendor and product type."""
     snapshot = Snapshot(spark, folder)
-    lines = materialize(snapshot.lines("order_gid", "processed_at", "product_gid", "sku", *_SALE))
     products = snapshot.products("product_gid", "vendor", "product_type")
-    return sales.cube_of_sales(lines, products, snapshot.read("raw_erp_costs"))
+    with Scratch(spark) as scratch:
+        lines = scratch.materialize(snapshot.lines("order_gid", "processed_at", "product_gid", "sku", *_SALE))
+        return materialize(sales.cube_of_sales(lines, products, snapshot.read("raw_erp_costs")))
 
 
 def new_vs_repeat(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,11 +73,11 @@ def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
 def customer_value_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every buying customer scored on recency, frequency and spend, with their lifetime margin."""
     snapshot = Snapshot(spark, folder)
-    orders = materialize(ORDER.records(
-        snapshot.read("raw_orders"), "order_gid", "customer_gid", "processed_at", "total_amount", items=("sku", *_SALE)
-    ))
-    lines = orders.select("order_gid", "customer_gid", F.inline("items"))
-    return customers.value_scores(orders, lines, snapshot.read("raw_erp_costs"))
+    columns = "order_gid", "customer_gid", "processed_at", "total_amount"
+    with Scratch(spark) as scratch:
+        orders = scratch.materialize(ORDER.records(snapshot.read("raw_orders"), *columns, items=("sku", *_SALE)))
+        lines = orders.select("order_gid", "customer_gid", F.inline("items"))
+        return materialize(customers.value_scores(orders, lines, snapshot.read("raw_erp_costs")))
 
 
 def margin_summary(spark: SparkSession, folder: str) -> DataFrame:

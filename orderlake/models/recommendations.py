@@ -32,21 +32,21 @@ def recommend_products(lines: DataFrame, products: DataFrame, count: int = 5, he
     with Scratch(lines.sparkSession) as scratch:
         dated = relative_to_cutoff(firsts, held_out_days, scratch).dropna()
         learnable = dated.where(F.to_date("first_bought_at") <= F.date_sub("day", "day_no")).drop("day", "day_no")
-        purchases = materialize(
+        purchases = scratch.materialize(
             salted_join(learnable, products.select("product_gid"), "product_gid", "left_semi", spread_by="customer_gid")
         )
-    catalogue = _ranked_catalogue(purchases)
-    owned = materialize(
-        salted_join(purchases, catalogue, "product_gid", "inner", spread_by="customer_gid")
-        .select("customer_gid", "product_gid", "taste", "taste_place", "overall_place", "taste_start")
-    )
-    scored = _scored(_candidates(owned, catalogue, count), owned)
-    best_first = Window.partitionBy("customer_gid").orderBy(F.desc("score"), "product_gid")
-    ranked = scored.withColumn("rank_no", F.row_number().over(best_first)).where(F.col("rank_no") <= count)
-    return ranked.select("customer_gid", "rank_no", "product_gid", "score")
+        catalogue = _ranked_catalogue(purchases, scratch)
+        owned = scratch.materialize(
+            salted_join(purchases, catalogue, "product_gid", "inner", spread_by="customer_gid")
+            .select("customer_gid", "product_gid", "taste", "taste_place", "overall_place", "taste_start")
+        )
+        scored = _scored(_candidates(owned, catalogue, count, scratch), owned)
+        best_first = Window.partitionBy("customer_gid").orderBy(F.desc("score"), "product_gid")
+        ranked = scored.withColumn("rank_no", F.row_number().over(best_first)).where(F.col("rank_no") <= count)
+        return materialize(ranked.select("customer_gid", "rank_no", "product_gid", "score"))
 
 
-def _tastes(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
+def _tastes(purchases: DataFrame, buyers: DataFrame, scratch: Scratch) -> DataFrame:
     """Cluster products by linking each to its closest one (Sarfraz et al., CVPR 2019).
 
     Two products are the closer the more often, beyond chance, a customer discovers one right after the other. That
@@ -57,36 +57,36 @@ def _tastes(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
     )
     steps = in_turn.select("product_gid", in_turn.lag(F.col("product_gid")).alias("previous")).dropna()
     both_ways = F.stack(F.lit(2), "product_gid", "previous", "previous", "product_gid").alias("a", "b")
-    links = materialize(steps.select(both_ways).groupBy("a", "b").count())
+    links = scratch.materialize(steps.select(both_ways).groupBy("a", "b").count())
     weighed = salted_join(links, buyers.withColumnRenamed("product_gid", "b"), "b", "inner", spread_by="a")
     closeness = F.col("count") / F.sqrt("buyers")
     return connected_components(weighed.groupBy("a").agg(F.max_by("b", F.struct(closeness, "b")).alias("b")))
 
 
-def _ranked_catalogue(purchases: DataFrame) -> DataFrame:
+def _ranked_catalogue(purchases: DataFrame, scratch: Scratch) -> DataFrame:
     """Each bought product with its taste, its shares, and its places in two lists that run from popular to rare.
 
     The list of all products comes first, from place 1, and the lists of the tastes follow one after another.
     """
-    buyers = materialize(purchases.groupBy("product_gid").agg(F.count("*").alias("buyers")))
-    tastes = _tastes(purchases, buyers).withColumnRenamed("node", "product_gid")
-    products = materialize(
+    buyers = scratch.materialize(purchases.groupBy("product_gid").agg(F.count("*").alias("buyers")))
+    tastes = _tastes(purchases, buyers, scratch).withColumnRenamed("node", "product_gid")
+    products = scratch.materialize(
         buyers.join(tastes, "product_gid", "left").withColumn("taste", F.coalesce("component", "product_gid"))
     )
     product_count, purchase_count = products.agg(F.count("*"), F.sum("buyers")).first()
     popular_first = [-F.col("buyers"), "product_gid"]
     overall, by_taste = SplitWindow(products, popular_first), SplitWindow(products, ["taste", *popular_first])
-    placed = materialize(overall.ranged(by_taste.ranged(products)).select(
+    placed = scratch.materialize(overall.ranged(by_taste.ranged(products)).select(
         "product_gid", "buyers", "taste", overall.row_number().alias("overall_place"),
         (by_taste.row_number() + product_count).alias("taste_place"),
     ))
     totals = placed.groupBy("taste").agg(F.sum("buyers").alias("in_taste"), F.min("taste_place").alias("taste_start"))
-    return materialize(salted_join(placed, totals, "taste", spread_by="product_gid").withColumns({
+    return scratch.materialize(salted_join(placed, totals, "taste", spread_by="product_gid").withColumns({
         "taste_share": F.col("buyers") / F.col("in_taste"), "overall_share": F.col("buyers") / F.lit(purchase_count),
     }))
 
 
-def _candidates(owned: DataFrame, catalogue: DataFrame, count: int) -> DataFrame:
+def _candidates(owned: DataFrame, catalogue: DataFrame, count: int, scratch: Scratch) -> DataFrame:
     """Per customer, products not owned that include the first ``count`` such ones of every list that matters.
 
     Each of those lies within ``count`` places after the start of its list or after a product that is owned.
@@ -94,7 +94,7 @@ def _candidates(owned: DataFrame, catalogue: DataFrame, count: int) -> DataFrame
     anchors = F.array(F.lit(0), F.col("taste_start") - 1, "overall_place", "taste_place")
     after_anchor = F.sequence(F.col("anchor") + 1, F.col("anchor") + count)
     wanted = owned.select("customer_gid", F.explode(anchors).alias("anchor"))
-    wanted = materialize(wanted.select("customer_gid", F.explode(after_anchor).alias("place")).distinct())
+    wanted = scratch.materialize(wanted.select("customer_gid", F.explode(after_anchor).alias("place")).distinct())
     listed = catalogue.select(
         F.explode(F.array("overall_place", "taste_place")).alias("place"),
         "product_gid", "taste", "taste_share", "overall_share",

@@ -22,7 +22,7 @@ from orderlake.session import local_frame
 from orderlake.sources.api_pages import since_bookmarks
 from orderlake.sources.snapshot import Snapshot
 from orderlake.storage.control import AuditEntry
-from orderlake.storage.scratch import materialize
+from orderlake.storage.scratch import Scratch, materialize
 
 
 def quality_gate_report(spark: SparkSession, folder: str, today: date = demo.TODAY,
@@ -71,17 +71,18 @@ def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, folder: str, today: date = demo.TODAY) -> DataFrame:
     """How many orders and lines point to a date, customer, order, product or cost row that does not exist."""
     snapshot = Snapshot(spark, folder)
-    orders = materialize(ORDER.records(
-        snapshot.read("raw_orders"), "order_gid", "processed_at", "customer_gid", items=("product_gid", "sku")
-    ))
-    lines = orders.select("order_gid", F.inline("items"))
-    return link_profile({
-        "order_date": (orders.select(order_day().alias("day")), dim_date(orders, today).select("date_key")),
-        "order_customer": (orders.select("customer_gid"), snapshot.read("raw_customers").select("gid")),
-        "item_order": (lines.select("order_gid"), snapshot.read("raw_orders").select("gid")),
-        "item_product": (lines.select("product_gid"), snapshot.read("raw_products").select("gid")),
-        "item_cost": (lines.select("sku"), snapshot.read("raw_erp_costs").select("sku")),
-    }).withColumnRenamed("name", "relation_name")
+    with Scratch(spark) as scratch:
+        orders = scratch.materialize(ORDER.records(
+            snapshot.read("raw_orders"), "order_gid", "processed_at", "customer_gid", items=("product_gid", "sku")
+        ))
+        lines = orders.select("order_gid", F.inline("items"))
+        return materialize(link_profile({
+            "order_date": (orders.select(order_day().alias("day")), dim_date(orders, today).select("date_key")),
+            "order_customer": (orders.select("customer_gid"), snapshot.read("raw_customers").select("gid")),
+            "item_order": (lines.select("order_gid"), snapshot.read("raw_orders").select("gid")),
+            "item_product": (lines.select("product_gid"), snapshot.read("raw_products").select("gid")),
+            "item_cost": (lines.select("sku"), snapshot.read("raw_erp_costs").select("sku")),
+        }).withColumnRenamed("name", "relation_name"))
 
 
 def check_column_domains(spark: SparkSession, folder: str) -> DataFrame:
