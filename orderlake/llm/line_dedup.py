@@ -7,36 +7,40 @@ Equal stretches enter the suffix array once, which keeps a group of copies of an
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.llm.documents import KEY, boxed, join_by_key, key_columns, let, text_or_empty, work_space
+from orderlake.llm.documents import KEY, WHITE_SPACE, boxed, join_by_key, key_columns, let, text_or_empty, work_space
 from orderlake.llm.prefix_doubling import common_prefixes, suffix_array
 from orderlake.operators.salted_join import salted_join
 from orderlake.operators.split_window import SplitWindow
 from orderlake.storage.scratch import Scratch, materialize
 
-MIN_LINES, MIN_CHARS = 1, 40
+MIN_LINES, MIN_CHARS, MIN_WORDS, MIN_DOCUMENTS = 1, 40, 2, 20
+_WORD = rf"[\p{{L}}\p{{N}}][^{WHITE_SPACE}]*"
 
 
-def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS, min_words: int = MIN_WORDS,
+                min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """Every input ``row`` as a struct, its ``text`` without later copies, and the ``deleted`` ranges of line numbers.
 
-    Lines are split at ``\\n`` and compared exactly. A run is long enough from ``min_lines`` lines and ``min_chars``
-    characters on, line ends included, so a blank line or a lone brace goes only as part of something longer. A line
-    is deleted exactly if it lies in a long enough run that also starts earlier, by id and line, in the same document
-    too. So every maximal repeat loses its later copies whole. Runs are judged on the input, not on what is left.
+    Lines are split at ``\\n`` and compared exactly. A run of at least ``min_lines`` lines qualifies if it has
+    ``min_chars`` characters, line ends included, or ``min_words`` words, or a line with a word that ``min_documents``
+    documents hold. Only words with a letter or digit count, so a blank line, a lone brace or a word that recurs by
+    chance goes only as part of something longer. A line is deleted exactly if it lies in a qualifying run that also
+    starts earlier, by id and line, in the same document too. So every maximal repeat loses its later copies whole.
+    Runs are judged on the input, not on what is left.
 
     Null ids come last, and texts with one id follow a hash. Repeated rows are one document and get the same result.
     A null or empty text stays as it is, and an empty table stays empty. The caller's columns all sit in ``row``.
     """
     with work_space(docs.sparkSession) as scratch:
-        occurrences = scratch.materialize(_stretches(docs, scratch))
-        is_long_enough = (F.size("lines") >= min_lines) & (F.col("chars") >= min_chars)
-        stretches = scratch.materialize(occurrences.where(is_long_enough).groupBy("sequence").agg(
+        occurrences = scratch.materialize(_stretches(docs, scratch, min_chars, min_words, min_documents))
+        qualifies = (F.size("lines") >= min_lines) & ((F.col("chars") >= min_chars) | (F.col("words") >= min_words))
+        stretches = scratch.materialize(occurrences.where(qualifies).groupBy("sequence").agg(
             F.min("place").alias("origin"), F.first("lines").alias("lines"), F.count("*").alias("copies"),
         ))
         copied = stretches.where("copies > 1").select("sequence", "origin")
         whole_copies = salted_join(occurrences, copied, "sequence", "inner", spread_by="place").where("place != origin")
         runs = whole_copies.select("place.*", F.size("lines").alias("n_lines")).unionByName(
-            _later_copies(_line_symbols(stretches, min_lines, min_chars), scratch)
+            _later_copies(_line_symbols(stretches, min_lines, min_chars, min_words), scratch)
         )
         deletions = materialize(_merged_per_document(runs))
     deleted = F.coalesce("deleted", F.array()).alias("deleted")
@@ -44,40 +48,48 @@ def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MI
     return join_by_key(boxed(docs), deletions, "left").select("row", text.alias("text"), deleted)
 
 
-def _stretches(docs: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each maximal run of lines that all occur again: its ``place``, its ``lines`` and their digest, ``sequence``."""
+def _stretches(docs: DataFrame, scratch: Scratch, min_chars: int, min_words: int, min_documents: int) -> DataFrame:
+    """Each maximal run of lines that all occur again: its ``place``, its ``lines`` and their digest, ``sequence``.
+
+    Words are counted only in lines that are too short to qualify without them. A line with a word that
+    ``min_documents`` documents hold counts as ``min_words`` words.
+    """
     split = docs.select(*key_columns(), text_or_empty()).select(*KEY, F.posexplode(F.split("text", "\n")))
+    chars = F.length("col") + 1
     lines = scratch.materialize(split.select(
         *KEY, F.col("pos").alias("line_no"), F.unhex(F.md5("col")).alias("symbol"),
-        (F.length("col") + 1).alias("chars"),
+        chars.alias("chars"), F.when(chars < min_chars, F.regexp_count("col", F.lit(_WORD))).alias("words"),
     ))
-    repeated = scratch.materialize(lines.groupBy("symbol").count().where("count > 1").select("symbol"))
-    shared = salted_join(lines, repeated, "symbol", "left_semi", spread_by="doc_key")
+    holders = lines.where(F.col("words").between(1, min_words - 1)).select("symbol", *KEY).distinct()
+    common = holders.groupBy("symbol").agg((F.count("*") >= min_documents).alias("is_common"))
+    repeated = lines.groupBy("symbol").count().where("count > 1").select("symbol")
+    repeated = scratch.materialize(repeated.join(common.hint("shuffle_hash"), "symbol", "left"))
+    words = F.coalesce(F.when(F.col("is_common"), min_words), "words", F.lit(0))
+    shared = salted_join(lines, repeated, "symbol", "inner", spread_by="doc_key").withColumn("words", words)
     gaps_before = F.col("line_no") - F.dense_rank().over(Window.partitionBy(*KEY).orderBy("line_no"))
     runs = shared.withColumn("gaps_before", gaps_before).groupBy(*KEY, "gaps_before").agg(
-        F.sort_array(F.collect_set(F.struct("line_no", "symbol", "chars"))).alias("lines")
+        F.sort_array(F.collect_set(F.struct("line_no", "symbol", "chars", "words"))).alias("lines")
     )
     return runs.select(
         F.struct(*KEY, F.col("lines")[0]["line_no"].alias("line_no")).alias("place"), "lines",
         F.aggregate("lines.chars", F.lit(0).cast("long"), lambda total, chars: total + chars).alias("chars"),
+        F.aggregate("lines.words", F.lit(0).cast("long"), lambda total, words: total + words).alias("words"),
         F.unhex(F.md5(F.array_join(F.transform("lines.symbol", lambda each: F.hex(each)), ""))).alias("sequence"),
     )
 
 
-def _line_symbols(stretches: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+def _line_symbols(stretches: DataFrame, min_lines: int, min_chars: int, min_words: int) -> DataFrame:
     """The lines of each stretch, with the lengths from ``shortest`` to ``longest`` of the runs to look up from there.
 
-    Those are the runs that would be too short without their first or without their last line. They cover every longer
+    Those are the runs that would not qualify without their first or without their last line. They cover every longer
     run, and there are at most two for each line. ``shortest`` is null where too little follows.
     """
     lines = stretches.select(
         "sequence", "origin", F.size("lines").alias("end"), F.posexplode("lines").alias("offset", "line")
     )
-    in_order, chars = Window.partitionBy("sequence").orderBy("offset"), F.col("line.chars")
-    within_reach = Window.partitionBy("sequence").orderBy("chars_before").rangeBetween(0, max(min_chars, 1) - 1)
-    enough_chars = F.sum(chars).over(within_reach) >= min_chars
-    shortest = F.when(enough_chars, F.greatest(F.count("*").over(within_reach), F.lit(min_lines))).cast("int")
-    measured = lines.withColumn("chars_before", F.sum(chars).over(in_order) - chars).withColumn("shortest", shortest)
+    in_order, fewest = Window.partitionBy("sequence").orderBy("offset"), F.least("lines_for_chars", "lines_for_words")
+    measured = _with_lines_for(_with_lines_for(lines, "chars", min_chars), "words", min_words)
+    measured = measured.withColumn("shortest", F.when(fewest.isNotNull(), F.greatest(fewest, F.lit(min_lines))))
     needing_first_line = F.least(F.lead("shortest").over(in_order), F.col("end") - F.col("offset"))
     return measured.select(
         "sequence", "offset", "line.symbol", "shortest", F.greatest("shortest", needing_first_line).alias("longest"),
@@ -85,6 +97,16 @@ def _line_symbols(stretches: DataFrame, min_lines: int, min_chars: int) -> DataF
     )
 
 
+def _with_lines_for(lines: DataFrame, measure: str, amount: int) -> DataFrame:
+    """``lines_for_<measure>``: how many lines, from each on, add up to ``amount``. Null if its stretch ends first."""
+    in_stretch, own = Window.partitionBy("sequence"), F.col("line")[measure]
+    within_reach = in_stretch.orderBy("before").rangeBetween(0, max(amount, 1) - 1)
+    is_enough = F.sum(own).over(within_reach) >= amount
+    needed = F.when(is_enough, F.max("offset").over(within_reach) - F.col("offset") + 1) if amount > 0 else F.lit(1)
+    summed = lines.withColumn("before", F.sum(own).over(in_stretch.orderBy("offset")) - own)
+    return summed.withColumn(f"lines_for_{measure}", needed).drop("before")
+
+
 def _later_copies(symbols: DataFrame, scratch: Scratch) -> DataFrame:
     """Neighbours in the suffix array whose common prefix has ``n_lines`` form an interval: one run's occurrences."""
     suffixes = suffix_array(symbols, scratch)

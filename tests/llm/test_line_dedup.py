@@ -1,6 +1,6 @@
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import pairwise
 from os.path import commonprefix
 
@@ -10,17 +10,20 @@ from orderlake.llm import queries
 from orderlake.llm.line_dedup import MIN_CHARS, MIN_LINES, dedup_lines
 from orderlake.llm.prefix_doubling import common_prefixes, suffix_array
 from orderlake.storage.scratch import Scratch
-from tests.llm.corpus import CLASHING, ODD_TEXTS, bag, frame, plan_of, prose, sample_rows
+from tests.llm.corpus import CLASHING, ODD_TEXTS, bag, frame, plan_of, prose, sample_rows, words_of
 
 
-def without_later_copies(rows, min_lines, min_chars):
+def without_later_copies(rows, min_lines, min_chars, min_words=2, min_documents=20):
     """Compares the rest of each document, from every line on, with all earlier ones that begin alike."""
     documents = {number: tuple(text.split("\n")) for number, text in sorted(rows)}
+    holders = Counter(line for lines in documents.values() for line in set(lines))
     earlier, deleted = defaultdict(list), set()
     for number, lines in documents.items():
         for start, line in enumerate(lines):
             run = max((commonprefix([lines[start:], other]) for other in earlier[line]), key=len, default=())
-            if len(run) >= min_lines and sum(len(each) + 1 for each in run) >= min_chars:
+            word_holders = [holders[each] for each in run for word in words_of(each) if any(map(str.isalnum, word))]
+            says_enough = len(word_holders) >= min_words or max(word_holders, default=0) >= min_documents
+            if len(run) >= min_lines and (says_enough or sum(len(each) + 1 for each in run) >= min_chars):
                 deleted |= {(number, start + step) for step in range(len(run))}
             earlier[line].append(lines[start:])
     return {number: "\n".join(line for place, line in enumerate(lines) if (number, place) not in deleted)
@@ -50,6 +53,28 @@ def test_random_runs_equal_brute_force(large_table_spark):
     assert dict(found.collect()) == without_later_copies(rows, 2, 9)
 
 
+def test_random_short_runs_equal_brute_force(spark):
+    generator = random.Random(6)
+    lines = ["", "", "}", "* * *", "a", "a", "a", "b", "c", "d", "é 1", "e - f", "g h i"]
+    rows = [(n, "\n".join(generator.choices([*lines, f"only{n}"], k=n % 12))) for n in range(60)]
+    found = dedup_lines(frame(spark, rows), min_words=3, min_documents=30).select("row.doc_id", "text")
+    assert dict(found.collect()) == without_later_copies(rows, MIN_LINES, MIN_CHARS, 3, 30)
+
+
+def test_short_boilerplate_goes_but_blanks_punctuation_and_chance_words_stay(spark):
+    boilerplate = {"Shared under the open licence.": 300, "Read more": 2, "Advertisement": 20}
+    spared = {"": 300, "}": 300, "* * *": 300, "Yes.": 19}
+    rows, expected = [], []
+    for line, documents in (boilerplate | spared).items():
+        for copy in range(documents):
+            n = len(rows)
+            rows.append((n, f"top {n}\n{line}\nend {n}"))
+            expected.append((n, f"top {n}\nend {n}") if copy and line in boilerplate else rows[-1])
+    # Neither a repeated row nor many copies in one text add to the documents that hold a line.
+    more = [rows[-1], (len(rows), "\n".join(f"No.\nown {n}" for n in range(30)))]
+    assert bag(dedup_lines(frame(spark, rows + more)).select("row.doc_id", "text")) == bag(expected + more)
+
+
 def test_equal_stretches_may_start_on_different_lines(spark):
     rows = [(number, "".join(f"own {number} {n}\n" for n in range(number)) + "shared\nx") for number in range(9, 0, -1)]
     rows.append((0, "shared"))
