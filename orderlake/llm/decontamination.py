@@ -1,15 +1,14 @@
 """Finding benchmark passages in documents, even slightly edited: a q-gram filter, then banded alignment.
 
 By the q-gram lemma, a passage of ``m`` characters and a text within ``k`` edits of it share at least
-``m + 1 - q * (k + 1)`` q-grams, and those lie on ``k + 1`` neighbouring diagonals. Bands of diagonals with fewer
-shared q-grams hold no match, so only the others are aligned. The filter loses nothing.
+``m + 1 - q * (k + 1)`` q-grams, and those lie on ``k + 1`` neighbouring diagonals. A window slides along each band
+of diagonals, and the passage at every offset where it holds that many is aligned. The filter loses nothing.
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +20,10 @@ from orderlake.llm import arrays
 from orderlake.llm.documents import let, text_or_empty
 from orderlake.storage.scratch import Scratch, materialize
 
-# The most passages in one broadcast index, which then takes about 60 MB.
+# One broadcast index holds as much text as this many passages end to end, and then takes about 40 MB.
 INDEX_PASSAGES = 2**15
 _LEAKS = "array<struct<item_id:long,end:long,edits:long>>"
-_SLICE_CHARS, _MAX_HITS, _FILTER_BITS, _BANDS_AT_ONCE = 2**19, 2**21, 22, 2048
+_SLICE_CHARS, _MAX_HITS, _FILTER_BITS, _ALIGNED_AT_ONCE = 2**19, 2**21, 22, 2048
 # No valid text holds a lone surrogate, so a row of them keeps a match from reaching into the next document.
 _BORDER = "\ud800"
 
@@ -33,12 +32,12 @@ _BORDER = "\ud800"
 class LeakRule:
     """What counts as a leak. Case and the amount of white space are ignored on both sides.
 
-    An item is cut into passages of ``passage_chars`` that overlap by half, and a shorter item is one passage. A
-    document leaks the item if some stretch of it is within ``edit_budget`` of a passage. Items under ``min_chars``
-    are never leaks, as clean text holds such phrases by chance.
+    Any ``passage_chars`` consecutive characters of an item are a passage, by default about 13 words, and a shorter item
+    is one passage. A document leaks the item if some stretch of it is within ``edit_budget`` of a passage. Items under
+    ``min_chars`` are never leaks, as clean text holds such phrases by chance.
     """
 
-    passage_chars: int = 128
+    passage_chars: int = 80
     min_chars: int = 24
     error_percent: int = 8
     q: int = 10
@@ -56,55 +55,57 @@ class LeakRule:
     def shared_qgrams(self, length: np.ndarray) -> np.ndarray:
         return length + 1 - self.q * (self.edit_budget(length) + 1)
 
-    def passages(self, item: str) -> list[str]:
+    def sections(self, item: str, passages: int) -> list[str]:
+        """The normalized item. If it has more than so many ``passages``, overlapping parts that hold each one once."""
         text = _normalized(item)[0].tobytes().decode("utf-32-le").strip(" ")
-        last = max(0, len(text) - self.passage_chars)
-        starts = [*range(0, last, max(1, self.passage_chars // 2)), last] if len(text) >= self.min_chars else []
-        return [text[start:start + self.passage_chars] for start in starts]
+        overlap = self.passage_chars - 1
+        starts = range(0, max(1, len(text) - overlap), passages) if len(text) >= self.min_chars else []
+        return [text[start:start + passages + overlap] for start in starts]
 
 
 class PassageIndex:
-    """Where each q-gram occurs in a list of ``item_id, passage`` rows."""
+    """Where each q-gram occurs in a list of ``item_id, section`` rows, whose texts are laid end to end."""
 
     def __init__(self, rows: list[tuple[int | None, str]], rule: LeakRule):
         self._rule = rule
         self._item_ids = [item_id for item_id, _ in rows]
-        characters, offsets = arrays.code_points(pa.array([passage for _, passage in rows], pa.string()))
-        self._characters, self._starts, self._lengths = characters, offsets[:-1], np.diff(offsets)
+        characters, offsets = arrays.code_points(pa.array([section for _, section in rows], pa.string()))
+        self._characters, self._offsets = characters, offsets
+        self._passage_chars = np.minimum(np.diff(offsets), rule.passage_chars)
         self._most_edits = int(rule.edit_budget(rule.passage_chars))
         # Bands are two steps wide and one step apart, so some band holds all diagonals of a match.
         self._step = max(self._most_edits, 1)
 
-        places = arrays.ranges(self._starts, self._lengths - rule.q + 1)
+        places = arrays.ranges(offsets[:-1], np.diff(offsets) - rule.q + 1)
         hashes = arrays.window_hashes(characters, rule.q)[places]
         order = np.argsort(hashes)
         self._hashes, self._places = hashes[order], places[order].astype(np.int32)
-        self._passages = (np.searchsorted(offsets, self._places, "right") - 1).astype(np.int32)
+        self._sections = np.repeat(np.arange(len(rows), dtype=np.int32), np.diff(offsets))
         self._may_occur = np.zeros(1 << _FILTER_BITS, bool)
         self._may_occur[hashes >> (32 - _FILTER_BITS)] = True
 
     def leaks(self, texts: list[str]) -> list[list[dict]]:
-        """For each text, the closest match of every item that it leaks. Of equally close ones the first counts."""
+        """For each text, the closest match of every item that it leaks. Of equally close ones the last counts."""
         border = _BORDER * (self._most_edits + 1)
         characters, is_kept = _normalized(border.join(["", *texts, ""]))
-        bands = np.hstack([np.empty((2, 0), np.int64), *self._dense_bands(characters, 0)])
-        matches = sorted(
-            match for first in range(0, bands.shape[1], _BANDS_AT_ONCE)
-            for match in self._align(characters, *bands[:, first:first + _BANDS_AT_ONCE])
-        )
+        originals = np.flatnonzero(is_kept)
+        starts = arrays.offsets_of([len(text) + len(border) for text in texts]) + len(border)
+        matches = []
+        for candidates in self._candidates(characters, 0):
+            edits, ends, sections = self._align(characters, *candidates)
+            lasts = originals[ends - 1]
+            rows = np.searchsorted(starts, lasts, "right") - 1
+            order = np.lexsort((-lasts, edits, sections, rows))
+            best = order[arrays.run_starts(rows[order], sections[order])]
+            matches += np.stack([edits, lasts + 1 - starts[rows], rows, sections], axis=1)[best].tolist()
         found: list[dict] = [{} for _ in texts]
-        if matches:
-            originals = np.flatnonzero(is_kept) - len(border)
-            starts = arrays.offsets_of([len(text) + len(border) for text in texts])
-            for edits, end, passage in matches:
-                last = originals[end - 1]
-                row, item_id = np.searchsorted(starts, last, "right") - 1, self._item_ids[passage]
-                leak = {"item_id": item_id, "end": min(last + 1 - starts[row], len(texts[row])), "edits": edits}
-                found[row].setdefault(item_id, leak)
+        for edits, end, row, section in sorted(matches, key=lambda match: (match[0], -match[1])):
+            item_id = self._item_ids[section]
+            found[row].setdefault(item_id, {"item_id": item_id, "end": min(end, len(texts[row])), "edits": edits})
         return [list(by_item.values()) for by_item in found]
 
-    def _dense_bands(self, characters: np.ndarray, shift: int) -> Iterator[np.ndarray]:
-        """The passage and the lowest diagonal of each band that meets the lemma's bound."""
+    def _candidates(self, characters: np.ndarray, shift: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of the passages that meet the lemma's bound in a band: their starts, and the band's in the text."""
         hashes = arrays.window_hashes(characters, self._rule.q)
         places = np.flatnonzero(self._may_occur.take(hashes >> (32 - _FILTER_BITS)))
         firsts = np.searchsorted(self._hashes, hashes[places])
@@ -112,31 +113,54 @@ class PassageIndex:
         longest_match = self._rule.passage_chars + self._most_edits
         if counts.sum() > _MAX_HITS and len(characters) > 4 * longest_match:
             middle = len(characters) // 2
-            yield from self._dense_bands(characters[:middle + longest_match], shift)
-            yield from self._dense_bands(characters[middle:], shift + middle)
+            yield from self._candidates(characters[:middle + longest_match], shift)
+            yield from self._candidates(characters[middle:], shift + middle)
             return
 
-        hits = arrays.ranges(firsts, counts)
-        passages = self._passages[hits].astype(np.int64)
-        diagonals = np.repeat(places, counts) - (self._places[hits] - self._starts[passages])
-        steps, shared = np.unique(passages << 32 | (diagonals + longest_match) // self._step, return_counts=True)
-        shared[:-1] += np.where(np.diff(steps) == 1, shared[1:], 0)
-        dense = steps[shared >= self._rule.shared_qgrams(self._lengths[steps >> 32])]
-        yield np.stack([dense >> 32, (dense & 0xFFFFFFFF) * self._step - longest_match + shift])
-
-    def _align(self, characters: np.ndarray, passages: np.ndarray, lowest_diagonals: np.ndarray) -> list[tuple]:
-        """``edits, end, passage`` of the best alignment in each band, if it is within the budget."""
-        lengths, lowest = self._lengths[passages], lowest_diagonals - self._most_edits
-        band = np.arange(2 * (self._step + self._most_edits))[:, None]
-        text = characters.take(lowest + np.arange(lengths.max() + len(band))[:, None], mode="clip")
-        pattern = self._characters.take(self._starts[passages] + np.arange(lengths.max())[:, None], mode="clip")
-        edits = np.zeros((len(band), len(passages)), np.int64)
+        indexed = self._places[arrays.ranges(firsts, counts)].astype(np.int64)
+        hits = (np.repeat(places, counts) - indexed) // self._step << 32 | indexed
+        # Each hit also lies in the band that begins one step lower.
+        earliest, sizes = self._dense_windows(np.sort(np.concatenate([hits, hits - 2**32])))
+        for first, end in arrays.groups_within(arrays.offsets_of(sizes), _ALIGNED_AT_ONCE):
+            windows = arrays.ranges(earliest[first:end], sizes[first:end])
+            passages = windows & 0xFFFFFFFF
+            yield passages, passages + (windows >> 32) * self._step + shift
+
+    def _dense_windows(self, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first and the size of each range of window starts with enough of the sorted ``hits``.
+
+        Hits and starts are written ``band << 32 | place``. A window belongs to its first hit, stays within that hit's
+        section, and reaches the last of the hits that it needs.
+        """
+        places = hits & 0xFFFFFFFF
+        bands, sections = hits - places, self._sections[places]
+        lengths = self._passage_chars[sections]
+        last_needed = np.arange(len(hits)) + self._rule.shared_qgrams(lengths) - 1
+        reaching = hits.take(last_needed, mode="clip") + self._rule.q - lengths
+        earliest = np.maximum(reaching, bands + self._offsets[sections])
+        np.maximum(earliest[1:], hits[:-1] + 1, out=earliest[1:])
+        latest = np.minimum(hits, bands + self._offsets[sections + 1] - lengths)
+        is_dense = (last_needed < len(hits)) & (earliest <= latest)
+        return earliest[is_dense], (latest - earliest + 1)[is_dense]
+
+    def _align(self, characters: np.ndarray, passages: np.ndarray, band_starts: np.ndarray) -> np.ndarray:
+        """``edits, ends, sections`` of each passage's best alignment in its band, if it is within the budget."""
+        sections = self._sections[passages]
+        lengths, lowest = self._passage_chars[sections], band_starts - self._most_edits
+        width = 2 * (self._step + self._most_edits)
+        text = characters.take(lowest + np.arange(lengths.max() + width)[:, None], mode="clip")
+        pattern = self._characters.take(passages + np.arange(lengths.max())[:, None], mode="clip")
+        edits = np.zeros((width, len(passages)), np.min_scalar_type(2 * self._rule.passage_chars))
+        # Any run of insertions within the budget is a sum of these.
+        gaps = [2**power for power in range(self._most_edits.bit_length())]
         for row, expected in enumerate(pattern):
-            reached = edits + ((text[row:row + len(band)] != expected) & (row < lengths))
-            np.minimum(reached[:-1], edits[1:] + 1, out=reached[:-1])
-            edits = np.minimum.accumulate(reached - band) + band
-        matches = np.stack([edits.min(axis=0), lowest + edits.argmin(axis=0) + lengths, passages], axis=1)
-        return [tuple(match) for match in matches[matches[:, 0] <= self._rule.edit_budget(lengths)].tolist()]
+            above, edits = edits, edits + ((text[row:row + width] != expected) & (row < lengths))
+            np.minimum(edits[:-1], above[1:] + 1, out=edits[:-1])
+            for gap in gaps:
+                np.minimum(edits[gap:], edits[:-gap] + gap, out=edits[gap:])
+        ends = lowest + width - 1 - edits[::-1].argmin(axis=0) + lengths
+        matches = np.stack([edits.min(axis=0), ends, sections])
+        return matches[:, matches[0] <= self._rule.edit_budget(lengths)]
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(),
@@ -144,10 +168,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     """``doc_id, leaks`` for every row, against a benchmark of ``item_id, text``.
 
     A leak names the item, the number of the document's characters up to the ``end`` of the match, and its ``edits``.
-    Each item is listed once, with its closest match and of those the first. A passage that several items share counts
-    for all of them. Null and empty texts, on either side, match nothing. Rows are searched one by one over their whole
-    text with no shuffle, so null ids and repeated rows pass through, an empty table gives no rows, and other columns
-    are ignored.
+    Each item is listed once, with its closest match and of those the last, so an exact quote is followed to its end. A
+    passage that several items share counts for all of them. Null and empty texts, on either side, match nothing. Rows
+    are searched one by one over their whole text with no shuffle, so null ids and repeated rows pass through, an empty
+    table gives no rows, and other columns are ignored.
     """
     found = _with_leaks(docs.select("doc_id", "text"), benchmark, rule, index_passages)
     return found.select(F.col("row.doc_id").cast("long").alias("doc_id"), _closest_per_item("leaks").alias("leaks"))
@@ -161,18 +185,17 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRu
 
 def _with_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule, index_passages: int) -> DataFrame:
     """A benchmark too large for one index takes a pass over the documents for each part of it."""
-    spark = docs.sparkSession
+    spark, index_chars = docs.sparkSession, index_passages * rule.passage_chars
     arrays.importable_on_workers(spark)
 
     @F.arrow_udf("array<string>")
     def cut(items: pa.Array) -> pa.Array:
-        return pa.array([rule.passages(item) for item in items.to_pylist()], pa.list_(pa.string()))
+        return pa.array([rule.sections(item, index_chars) for item in items.to_pylist()], pa.list_(pa.string()))
 
-    passages = benchmark.select(F.col("item_id").cast("long"), F.explode(cut(text_or_empty())).alias("passage"))
+    sections = benchmark.select(F.col("item_id").cast("long"), F.explode(cut(text_or_empty())).alias("section"))
     found, index = docs.select(F.struct("*").alias("row"), F.array().cast(_LEAKS).alias("leaks")), None
     with Scratch(spark) as scratch:
-        remaining = scratch.materialize(passages.distinct()).toLocalIterator()
-        while part := list(islice(remaining, index_passages)):
+        for part in _parts(scratch.materialize(sections.distinct()).toLocalIterator(), index_chars):
             if index:
                 found = materialize(found)
                 index.destroy()
@@ -181,6 +204,19 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule, index_pas
     return found
 
 
+def _parts(rows: Iterable[tuple[int | None, str]], chars: int) -> Iterator[list[tuple[int | None, str]]]:
+    """Lists of ``item_id, section`` rows with at most ``chars`` characters each. A longer section stands alone."""
+    part, size = [], 0
+    for item_id, section in rows:
+        if part and size + len(section) > chars:
+            yield part
+            part, size = [], 0
+        part.append((item_id, section))
+        size += len(section)
+    if part:
+        yield part
+
+
 def _closest_per_item(leaks: str) -> Column:
     """The passages of one item may lie in several indexes, each of which reports a match of its own."""
     def firsts(ordered: Column) -> Column:
@@ -188,7 +224,7 @@ def _closest_per_item(leaks: str) -> Column:
                         | ~each["item_id"].eqNullSafe(F.get(ordered, place - 1)["item_id"]))
 
     ranked = F.transform(leaks, lambda leak: F.struct(
-        leak["item_id"].alias("item_id"), leak["edits"].alias("edits"), leak.alias("leak")
+        leak["item_id"].alias("item_id"), leak["edits"].alias("edits"), (-leak["end"]).alias("back"), leak.alias("leak")
     ))
     return let(F.sort_array(ranked), firsts)["leak"]
 

@@ -38,16 +38,49 @@ def test_the_filter_loses_no_match_of_the_full_alignment(passages, texts, percen
         assert all(closest(passages[leak["item_id"]], text[:leak["end"]]) == leak["edits"] for leak in leaks)
 
 
-def test_the_budget_is_exact_and_no_match_crosses_documents(monkeypatch):
+@settings(max_examples=200, deadline=None, database=None)
+@given(items=st.lists(st.text("ab", min_size=3, max_size=30), min_size=1, max_size=3),
+       texts=st.lists(st.text("abc", max_size=40), max_size=3), percent=st.sampled_from([0, 13, 25]),
+       q=st.integers(2, 3), per_section=st.sampled_from([1, 5, 99]))
+def test_long_items_equal_the_full_alignment_at_every_offset(items, texts, percent, q, per_section):
+    def fewest_edits(item, text):
+        return min(closest(item[start:start + 12], text) for start in range(max(1, len(item) - 11)))
+
+    rule = LeakRule(passage_chars=12, min_chars=3, error_percent=percent, q=q)
+    index = PassageIndex([(n, each) for n, item in enumerate(items) for each in rule.sections(item, per_section)], rule)
+    for text, leaks in zip(texts, index.leaks(texts), strict=True):
+        distances = {number: fewest_edits(item, text) for number, item in enumerate(items)}
+        expected = {n: edits for n, edits in distances.items() if edits <= rule.edit_budget(min(12, len(items[n])))}
+        assert {leak["item_id"]: leak["edits"] for leak in leaks} == expected
+        assert all(fewest_edits(items[leak["item_id"]], text[:leak["end"]]) == leak["edits"] for leak in leaks)
+
+
+@pytest.mark.parametrize(("rule", "length", "budget"), [(LeakRule(), 80, 6), (LeakRule(passage_chars=128), 128, 10)])
+def test_an_excerpt_is_found_at_every_offset(spark, rule, length, budget):
+    def quoted(start, count):
+        # Made-up typos.
+        excerpt = enumerate(item[start:start + length])
+        return "zzz" + "".join("#" if n % 11 == 5 and n < 11 * count else each for n, each in excerpt) + "zzz"
+
+    item = OTHER_ITEM[:300].replace(" ", "_")
+    cases = [(start, count) for start in range(len(item) - length + 1) for count in (0, budget, budget + 1)]
+    docs = frame(spark, [(n, quoted(*case)) for n, case in enumerate(cases)], 1)
+    found = find_leaks(docs, benchmark(spark, [(1, item)]), rule).select("doc_id", "leaks.edits")
+    assert dict(found.collect()) == {n: [count] if count <= budget else [] for n, (_, count) in enumerate(cases)}
+
+
+@pytest.mark.parametrize(("rule", "item"), [(LeakRule(), ITEM[:80]), (LeakRule(passage_chars=128), ITEM)])
+def test_the_budget_is_exact_and_no_match_crosses_documents(monkeypatch, rule, item):
     def edited(count):
-        return "".join("#" if place % 11 == 5 and place < 11 * count else each for place, each in enumerate(ITEM))
+        # Made-up typos.
+        return "".join("#" if place % 11 == 5 and place < 11 * count else each for place, each in enumerate(item))
 
-    budget, index = LeakRule().edit_budget(len(ITEM)), PassageIndex([(7, ITEM)], LeakRule())
-    found = index.leaks([edited(budget), edited(budget + 1), ITEM[:50], ITEM[50:]])
+    budget, index = rule.edit_budget(len(item)), PassageIndex([(7, item)], rule)
+    found = index.leaks([edited(budget), edited(budget + 1), item[:50], item[50:]])
     assert [[leak["edits"] for leak in leaks] for leaks in found] == [[budget], [], [], []]
     monkeypatch.setattr(decontamination, "_MAX_HITS", 1)
     for shift in range(0, 999, 37):
-        assert index.leaks(["z" * shift + ITEM + "z" * 900])[0][0]["end"] == shift + len(ITEM)
+        assert index.leaks(["z" * shift + item + "z" * 900])[0][0]["end"] == shift + len(item)
     with pytest.raises(ValueError, match="every q-gram"):
         LeakRule(error_percent=20)
 
