@@ -9,8 +9,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from orderlake.operators import key_filter
 from orderlake.operators.components import connected_components
-from orderlake.operators.latest import latest_per_key, upsert, write_actions
+from orderlake.operators.latest import (
+    latest_per_key, rows_of_keys, rows_of_other_keys, upsert, without_older_versions, write_actions,
+)
 from orderlake.operators.salted_join import salted_join
 from orderlake.operators.split_window import SplitWindow
 from orderlake.session import configure, local_frame
@@ -69,6 +72,17 @@ def test_split_window_spreads_a_hot_group_in_one_shuffle(skewed, partition_by, c
     assert capsys.readouterr().out.count("Exchange") == 1
 
 
+def test_split_window_joins_its_groups_in_the_same_shuffle(cluster, skewed, capsys):
+    listed = [("hot", 1), (None, 2), ("", 3), ("unused", 4), *((f"é{number}", number) for number in range(5, 45))]
+    groups, split = local_frame(cluster, listed, "key string, value int"), SplitWindow(skewed, ["time", "id"], "key")
+    joined = split.joined(groups).select("id", "value", split.row_number().alias("number"))
+    number = F.row_number().over(Window.partitionBy("key").orderBy("time", "id")).alias("number")
+    assert rows_of(joined) == rows_of(skewed.join(groups, "key", "left").select("id", "value", number))
+    assert busiest_task_share(joined) < 0.2
+    joined.explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 @pytest.mark.parametrize("size", [0, 1, 16, 17])
 def test_split_window_numbers_tiny_tables(spark, size):
     descending = SplitWindow(spark.range(size), [-F.col("id")])
@@ -109,6 +123,17 @@ def test_upsert_and_its_actions(spark):
     assert rows_of(write_actions(stored, changes, "key")) == [("B", "inserted"), ("a", "kept"), ("b", "replaced")]
 
 
+@pytest.mark.parametrize("words", [1, 64, key_filter.FILTER_WORDS])
+def test_a_crowded_key_filter_changes_no_result(cluster, monkeypatch, words):
+    monkeypatch.setattr(key_filter, "FILTER_WORDS", words)
+    rows = local_frame(cluster, enumerate([*range(3000), *range(0, 3000, 5), None, None]), "seq int, key int")
+    keys = local_frame(cluster, [(key,) for key in [*range(0, 4000, 3), 3, None]], "key int")
+    for each in (keys, keys.withColumn("key", F.col("key").cast("bigint"))):
+        assert rows_of(rows_of_other_keys(rows, each, ["key"])) == rows_of(rows.join(each, "key", "left_anti"))
+        assert rows_of(rows_of_keys(rows, each, ["key"])) == rows_of(rows.join(each, "key", "left_semi"))
+    assert rows_of(without_older_versions(rows, ["key"], ["seq"])) == rows_of(latest_per_key(rows, ["key"], ["seq"]))
+
+
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     chain = [(n, n + 1) for n in range(120)]
     hub = [(n, 1500) for n in range(1000, 2000)]

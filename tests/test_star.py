@@ -15,6 +15,7 @@ from orderlake.quality.constraints import measure_foreign_keys, measure_unique_k
 from orderlake.quality.gates import GATES, count_rows, enforce, measure_gates
 from orderlake.sources.snapshot import Snapshot
 from tests.shop import cost_row, customer, frame, gid, line, order, product, raw, rows_of, write_snapshot
+from tests.shuffles import shuffled
 
 TODAY = date(2026, 3, 10)
 ORDERS = [
@@ -99,6 +100,18 @@ def test_a_cost_refresh_publishes_margins_and_a_failed_dashboard_refresh_shows_n
     assert rows_of(Dashboard(warehouse).read()["margin_summary"], "margin") == [(None,)]
 
 
+def test_the_lines_are_shuffled_once_for_both_lookups(spark, large_table_spark, tmp_path):
+    lines = [line(n, [9, 10, 404, None][n % 4], ["KETTLE", "POT", None][n % 3]) for n in range(600)]
+    folder = write_snapshot(tmp_path, raw_orders=[raw(order(1, lines=lines))],
+                            raw_products=[raw(product(9)), raw(product(10))],
+                            raw_erp_costs=[cost_row("KETTLE", "4.00", 7)])
+    facts = queries.fact_order_items(large_table_spark, folder)
+    with shuffled(large_table_spark) as moved:
+        found = rows_of(facts)
+    assert found == rows_of(queries.fact_order_items(spark, folder))
+    assert len(found) == len(lines) <= moved.rows < 1.5 * len(lines)
+
+
 def test_the_checks_sum_the_lines_by_order_once(built):
     checks = union_all(star_checks(built.published(), GATES))
     checks.collect()

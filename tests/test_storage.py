@@ -1,5 +1,6 @@
 """Tables, the archive and scratch space. The failures and the half-written file are made up for the tests."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -16,6 +17,7 @@ from orderlake.storage.control import move_bookmarks, read_bookmarks
 from orderlake.storage.scratch import Scratch
 from orderlake.storage.table import Table
 from tests.shop import at, rows_of
+from tests.shuffles import shuffled
 
 SPEC = TableSpec(columns(key=TEXT, value=INT, optional=("value",)), key=("key",))
 
@@ -44,6 +46,21 @@ def test_the_last_write_wins_and_earlier_reads_stay_as_they_were(table, pairs):
     assert rows_of(before) == [("a", 1), ("b", 1), ("c", 1)]
 
 
+@pytest.mark.parametrize("precedence", [(), ("value",)])
+def test_changes_too_large_to_broadcast_leave_other_rows_out_of_the_shuffle(large_table_spark, tmp_path, precedence):
+    spec = replace(SPEC, schema=columns(key=TEXT, value=INT, payload=TEXT), precedence=precedence)
+    table, expected = Table(large_table_spark, str(tmp_path / "table"), spec), {}
+    payload = F.concat(*(F.sha2(F.concat_ws(".", "id", F.lit(part)), 512) for part in range(8)))
+    for value, keys in enumerate([range(3000), range(2950, 3050), range(3040, 3100)]):
+        rows = large_table_spark.range(keys.start, keys.stop)
+        table.write(rows.withColumns({"key": F.col("id"), "value": F.lit(value), "payload": payload}), f"w{value}")
+        expected |= dict.fromkeys(map(str, keys), value)
+    with shuffled(large_table_spark) as moved:
+        merged = table.read().collect()
+    assert sorted((row.key, row.value) for row in merged) == sorted(expected.items())
+    assert 0 < moved.size < 0.2 * sum(len(row.payload) for row in merged)
+
+
 def test_a_label_is_written_once(table, pairs):
     table.write(pairs(a=1), "load-1")
     assert rows_of(table.write(pairs(a=2), "load-1")) == rows_of(table.read()) == [("a", 1)]
