@@ -6,7 +6,7 @@ has never tried, the more popular product therefore always scores higher. So the
 first few of a few ranked lists, and customers are never compared with the whole catalogue.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.models.history import relative_to_cutoff
@@ -18,6 +18,7 @@ from orderlake.storage.scratch import Scratch, materialize
 
 # Overall popularity weighs as much as this many purchases of the customer's own.
 POPULARITY_WEIGHT = 2.0
+_OVERALL_START = 1
 
 
 def recommend_products(lines: DataFrame, products: DataFrame, count: int = 5, held_out_days: int = 0) -> DataFrame:
@@ -38,9 +39,9 @@ def recommend_products(lines: DataFrame, products: DataFrame, count: int = 5, he
         catalogue = _ranked_catalogue(purchases, scratch)
         owned = scratch.materialize(
             salted_join(purchases, catalogue, "product_gid", "inner", spread_by="customer_gid")
-            .select("customer_gid", "product_gid", "taste", "taste_place", "overall_place", "taste_start")
+            .select("customer_gid", "taste_place", "overall_place", "taste_start")
         )
-        scored = _scored(_candidates(owned, catalogue, count, scratch), owned)
+        scored = _scored(_candidates(owned, catalogue, count, scratch))
         best_first = Window.partitionBy("customer_gid").orderBy(F.desc("score"), "product_gid")
         ranked = scored.withColumn("rank_no", F.row_number().over(best_first)).where(F.col("rank_no") <= count)
         return materialize(ranked.select("customer_gid", "rank_no", "product_gid", "score"))
@@ -86,25 +87,40 @@ def _ranked_catalogue(purchases: DataFrame, scratch: Scratch) -> DataFrame:
     }))
 
 
-def _candidates(owned: DataFrame, catalogue: DataFrame, count: int, scratch: Scratch) -> DataFrame:
-    """Per customer, products not owned that include the first ``count`` such ones of every list that matters.
+def _in_both_lists(products: DataFrame, *columns: str) -> DataFrame:
+    """Each row twice, with the ``start`` of one of its product's lists and its ``place`` there."""
+    lists = F.stack(F.lit(2), F.lit(_OVERALL_START).cast("bigint"), "overall_place", "taste_start", "taste_place")
+    return products.select(*columns, lists.alias("start", "place"))
 
-    Each of those lies within ``count`` places after the start of its list or after a product that is owned.
-    """
-    anchors = F.array(F.lit(0), F.col("taste_start") - 1, "overall_place", "taste_place")
-    after_anchor = F.sequence(F.col("anchor") + 1, F.col("anchor") + count)
-    wanted = owned.select("customer_gid", F.explode(anchors).alias("anchor"))
-    wanted = scratch.materialize(wanted.select("customer_gid", F.explode(after_anchor).alias("place")).distinct())
-    listed = catalogue.select(
-        F.explode(F.array("overall_place", "taste_place")).alias("place"),
-        "product_gid", "taste", "taste_share", "overall_share",
-    )
-    found = salted_join(wanted, listed, "place", "inner", spread_by="customer_gid").drop("place")
-    return found.distinct().join(owned, ["customer_gid", "product_gid"], "left_anti")
 
+def _candidates(owned: DataFrame, catalogue: DataFrame, count: int, scratch: Scratch) -> DataFrame:
+    """Per customer, the first ``count`` products not owned of the overall list and of each taste that they ``bought``.
 
-def _scored(candidates: DataFrame, owned: DataFrame) -> DataFrame:
-    affinities = owned.groupBy("customer_gid", "taste").agg(F.count("*").alias("bought"))
-    weighed = candidates.join(affinities, ["customer_gid", "taste"], "left").fillna(0, ["bought"])
+    They lie in the gaps between the owned places. Those after the n-th owned place of a list lie within its first
+    n + ``count`` places, so a list yields ``count`` rows at most, however much of it the customer owns.
+    """
+    place, start = F.col("place"), F.col("start")
+    in_list = Window.partitionBy("customer_gid", "start").orderBy("place")
+    whole_list = in_list.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbered = _in_both_lists(owned, "customer_gid").withColumns({
+        "owned_no": F.row_number().over(in_list),
+        "next_place": F.lead("place").over(in_list),
+        "bought": F.count(F.when(start != _OVERALL_START, 1)).over(whole_list),
+    })
+
+    def gap(first: Column, next_owned: Column, owned_before: Column) -> Column:
+        last = F.least(next_owned, start + owned_before + count) - 1
+        return F.when(first <= last, F.sequence(first, last)).otherwise(F.array())
+
+    before = F.when(F.col("owned_no") == 1, gap(start, place, F.lit(0))).otherwise(F.array())
+    free = F.concat(before, gap(place + 1, F.col("next_place"), F.col("owned_no")))
+    wanted = scratch.materialize(numbered.select("customer_gid", "bought", "start", F.explode(free).alias("place")))
+    listed = _in_both_lists(catalogue, "product_gid", "taste_share", "overall_share")
+    return salted_join(wanted, listed, ["start", "place"], "inner", spread_by="customer_gid")
+
+
+def _scored(candidates: DataFrame) -> DataFrame:
+    """A product that both of its lists propose keeps the higher score, which is the one that counts its taste."""
     score = F.col("bought") * F.col("taste_share") + POPULARITY_WEIGHT * F.col("overall_share")
-    return weighed.withColumn("score", score)
+    scores = candidates.select("customer_gid", "product_gid", score.alias("score")).repartition("customer_gid")
+    return scores.groupBy("customer_gid", "product_gid").agg(F.max("score").alias("score"))

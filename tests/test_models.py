@@ -7,6 +7,7 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from orderlake.models import queries
 from orderlake.models.demand import forecast_demand
@@ -17,6 +18,7 @@ from orderlake.sources.snapshot import Snapshot
 from orderlake.storage.scratch import materialize
 from tests.odd_shop import write_odd_shop
 from tests.shop import altered, at, cost_row, gid, line, order, product, raw, read_rows, rows_of, write_snapshot
+from tests.shuffles import shuffled
 from tests.sql_check import run_sql
 
 
@@ -196,6 +198,19 @@ def test_a_customer_who_owns_nearly_everything_gets_the_rest(large_table_spark,
     ]
 
 
+def test_candidates_are_not_multiplied_by_the_products_owned(large_table_spark):
+    buyers, owned, count = 100, 40, 40
+    buyer = F.floor(F.col("id") / owned)
+    lines = large_table_spark.range(buyers * owned).select(
+        buyer.cast("string").alias("customer_gid"), F.timestamp_seconds("id").alias("processed_at"),
+        (buyer % 2 * owned + F.col("id") % owned).cast("string").alias("product_gid"),
+    )
+    with shuffled(large_table_spark) as moved:
+        recommended = recommend_products(lines, lines.select("product_gid").distinct(), count)
+    assert recommended.join(lines, ["customer_gid", "product_gid"], "left_anti").count() == buyers * count
+    assert 0 < moved.rows < 6 * buyers * (owned + count)
+
+
 @pytest.mark.parametrize("model", [queries.customer_segments, queries.repeat_purchase_model, queries.demand_forecast,
                                    queries.unit_cost_model])
 def test_a_shop_without_orders_gives_no_predictions(spark, tmp_path, model):
