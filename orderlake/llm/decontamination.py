@@ -75,6 +75,7 @@ class PassageIndex:
         self._most_edits = int(rule.edit_budget(rule.passage_chars))
         # Bands are two steps wide and one step apart, so some band holds all diagonals of a match.
         self._step = max(self._most_edits, 1)
+        self._aligned_diagonals = 2 * (self._step + self._most_edits)
 
         places = arrays.ranges(offsets[:-1], np.diff(offsets) - rule.q + 1)
         hashes = arrays.window_hashes(characters, rule.q)[places]
@@ -86,7 +87,8 @@ class PassageIndex:
 
     def leaks(self, texts: list[str]) -> list[list[dict]]:
         """For each text, the closest match of every item that it leaks. Of equally close ones the last counts."""
-        border = _BORDER * (self._most_edits + 1)
+        # An alignment reports only its best match, so it must never span the matches of two texts.
+        border = _BORDER * (self._aligned_diagonals + self._most_edits)
         characters, is_kept = _normalized(border.join(["", *texts, ""]))
         originals = np.flatnonzero(is_kept)
         starts = arrays.offsets_of([len(text) + len(border) for text in texts]) + len(border)
@@ -147,7 +149,7 @@ class PassageIndex:
         """``edits, ends, sections`` of each passage's best alignment in its band, if it is within the budget."""
         sections = self._sections[passages]
         lengths, lowest = self._passage_chars[sections], band_starts - self._most_edits
-        width = 2 * (self._step + self._most_edits)
+        width = self._aligned_diagonals
         text = characters.take(lowest + np.arange(lengths.max() + width)[:, None], mode="clip")
         pattern = self._characters.take(passages + np.arange(lengths.max())[:, None], mode="clip")
         edits = np.zeros((width, len(passages)), np.min_scalar_type(2 * self._rule.passage_chars))

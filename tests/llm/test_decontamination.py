@@ -38,6 +38,11 @@ def test_the_filter_loses_no_match_of_the_full_alignment(passages, texts, percen
         assert all(closest(passages[leak["item_id"]], text[:leak["end"]]) == leak["edits"] for leak in leaks)
 
 
+def test_a_closer_match_in_the_text_before_hides_no_leak():
+    index = PassageIndex([(0, "aaaa")], LeakRule(passage_chars=16, min_chars=3, error_percent=25, q=2))
+    assert [[leak["edits"] for leak in leaks] for leaks in index.leaks(["aaaa", "aaa", "aaa"])] == [[0], [1], [1]]
+
+
 @settings(max_examples=200, deadline=None, database=None)
 @given(items=st.lists(st.text("ab", min_size=3, max_size=30), min_size=1, max_size=3),
        texts=st.lists(st.text("abc", max_size=40), max_size=3), percent=st.sampled_from([0, 13, 25]),
