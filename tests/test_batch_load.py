@@ -1,6 +1,7 @@
 """Sequences of loads against a load done with dictionaries, and what a load leaves in storage."""
 
 import json
+import random
 from datetime import UTC, date
 from functools import partial
 
@@ -22,6 +23,7 @@ from tests.shop import (
     JUNE_1, altered, at, customer, frame, gid, line, money, order, page, product, raw, read_rows, rows_of, without,
     write_snapshot,
 )
+from tests.shuffles import shuffled
 from tests.sql_check import run_sql
 
 RECORDS_SQL = """-- uses: all_records, record_blockers
@@ -87,6 +89,18 @@ def test_a_broken_load_is_recovered_and_repeated(spark, tmp_path):
     assert rows_of(queries.batch_load_restart(spark, folder)) == expected
 
 
+def test_a_recovery_does_not_shuffle_the_stored_payloads(large_table_spark, tmp_path):
+    # The notes are made up for the test: random digits that do not compress and that no star table holds.
+    notes = [random.Random(number).randbytes(10_000).hex() for number in range(100)]
+    stored = [raw(order(number, note=note)) for number, note in enumerate(notes)]
+    pages = [page(1, "orders", [order(1), order(100)])]
+    folder = write_snapshot(tmp_path, raw_orders=stored, api_pages=pages)
+    with shuffled(large_table_spark) as moved:
+        attempts = rows_of(queries.batch_load_restart(large_table_spark, folder), "attempt", "status", "raw_rows")
+    assert attempts == [(1, "FAILED", 100), (2, "SUCCESS", 101), (3, "SUCCESS", 101)]
+    assert 0 < moved.size < 0.5 * sum(map(len, notes))
+
+
 @pytest.fixture
 def loader(spark, warehouse, tmp_path):
     return BatchLoader(warehouse, Archive(spark, str(tmp_path / "archive")), date(2026, 6, 12))
