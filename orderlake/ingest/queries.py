@@ -112,7 +112,9 @@ def upsert_raw(spark: SparkSession, folder: str) -> DataFrame:
     def upserted(entity: str) -> DataFrame:
         table = warehouse.raw_table(entity)
         stored_ids = table.read().select("gid", F.lit("replaced").alias("write_action"))
-        written = store_records(warehouse, entity, valid_records(snapshot.read("api_pages"), entity), load_id)
+        records = valid_records(snapshot.read("api_pages"), entity).drop("record")
+        with Scratch(spark) as scratch:
+            written = store_records(warehouse, entity, scratch.materialize(records, compact=True), load_id)
         actions = written.select("gid").join(stored_ids, "gid", "left").fillna("inserted", ["write_action"])
         return table.read().join(actions, "gid", "left").fillna("kept", ["write_action"]).select(
             F.lit(entity).alias("entity"), "gid", "write_action", "load_id", "extracted_at",

@@ -149,7 +149,8 @@ def published_load_id(warehouse: Warehouse) -> int | None:
 def _extract(source: RecordSource, entity: str, bookmarks: Mapping[str, datetime],
              scratch: Scratch) -> tuple[DataFrame, RowCounts, datetime | None]:
     """An entity's due records, checked and stored; their counts; and the latest change among all valid ones."""
-    checked = scratch.materialize(check_records(since_bookmarks(source(entity), bookmarks)).drop("record"))
+    due = since_bookmarks(source(entity), bookmarks)
+    checked = scratch.materialize(check_records(due).drop("record"), compact=True)
     *counts, newest = checked.agg(
         F.count("*"),
         F.count_distinct(F.when(is_valid(), F.col("gid"))),

@@ -18,6 +18,7 @@ from orderlake.schemas import ENTITIES
 from orderlake.sources.api_pages import page_records
 from orderlake.storage.archive import Archive
 from orderlake.storage.control import read_bookmarks
+from orderlake.storage.warehouse import Warehouse
 from tests.odd_shop import write_odd_shop
 from tests.shop import (
     JUNE_1, altered, at, customer, frame, gid, line, money, order, page, product, raw, read_rows, rows_of, without,
@@ -111,6 +112,20 @@ def source_of(spark, **records):
     return partial(page_records, frame(spark, "api_pages", pages))
 
 
+def test_repeated_loads_do_not_shuffle_the_incoming_payloads(large_table_spark, tmp_path):
+    # The notes are made up for the test: random digits that do not compress.
+    notes = [random.Random(number).randbytes(5_000).hex() for number in range(100)]
+    source = source_of(large_table_spark, products=[product(n % 50, note=note) for n, note in enumerate(notes)])
+    warehouse = Warehouse(large_table_spark, str(tmp_path / "warehouse"))
+    archive = Archive(large_table_spark, str(tmp_path / "archive"))
+    with shuffled(large_table_spark) as moved:
+        for _ in range(3):
+            BatchLoader(warehouse, archive, date(2026, 6, 12), raw_only=True).run(source)
+        stored = rows_of(warehouse.read("raw_products"), "load_id", "payload")
+    assert sorted((load, json.loads(text)["note"]) for load, text in stored) == sorted((3, n) for n in notes[50:])
+    assert 0 < moved.size < 0.2 * sum(map(len, notes))
+
+
 def test_what_a_load_stores(spark, warehouse, loader):
     newer, older = order(1, time="2026-06-05T00:00:00Z"), order(1, total="7.00", unknown_field={"kept": [None]})
     result = loader.run(source_of(spark, products=[product(1)], orders=[newer, {"id": "x"}, older]))

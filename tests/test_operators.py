@@ -19,6 +19,7 @@ from orderlake.operators.split_window import SplitWindow
 from orderlake.session import configure, local_frame
 from orderlake.storage.scratch import materialize
 from tests.shop import at, rows_of
+from tests.shuffles import shuffled
 
 
 @pytest.fixture(scope="module")
@@ -134,6 +135,18 @@ def test_a_crowded_key_filter_changes_no_result(cluster, monkeypatch, words):
     assert rows_of(without_older_versions(rows, ["key"], ["seq"])) == rows_of(latest_per_key(rows, ["key"], ["seq"]))
 
 
+def test_only_ties_are_shuffled_whole_when_every_key_repeats(large_table_spark):
+    places = [*((key, seq) for key in range(60) for seq in (None, 1, 2)), (0, 2), (1, 1), (None, 1), (None, 2),
+              (60, None), (60, None)]
+    # The values are made up for the test: random digits that do not compress.
+    versions = [(*place, random.Random(str(place)).randbytes(5_000).hex()) for place in places]
+    rows = materialize(local_frame(large_table_spark, versions, "key int, seq int, value string"))
+    with shuffled(large_table_spark) as moved:
+        found = rows_of(without_older_versions(rows, ["key"], ["seq"]))
+    assert len(found) == 62 and found == rows_of(latest_per_key(rows, ["key"], ["seq"]))
+    assert 0 < moved.size < 0.2 * sum(len(value) for *_, value in found)
+
+
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     chain = [(n, n + 1) for n in range(120)]
     hub = [(n, 1500) for n in range(1000, 2000)]
