batch_load_schedule: merge the raw orders once per rebuild

Symptom: Once a load's changes were too large to broadcast, every rebuild scanned the stored orders six times, four of them with their payloads.
Evidence: The order and line staging tables each repeated the whole merge of the raw writes. In the same rebuild under all_sources_to_dashboard, on 0.11 GB, staging them read 4.99 million rows in 18 scans and 28 stages and shuffled 13.6 MB.
Fix: Table.read takes a scratch folder and keeps the latest changes and the key filter's false matches there, so each staging table needs one scan of the stored orders, or two if those matches are too many to broadcast.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 4074 -> 3744 s, shuffle 4.26 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 14.11 -> 10.36 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 273 -> 273 MB; at 6 GB of input CPU 17534 -> 15981 s, shuffle 37.67 -> 36.98 GB, spill 4.86 -> 4.63 GB, read 93.82 -> 64.05 GB, longest task 61 -> 52 s, peak JVM execution memory of a task 885 -> 940 MB; with hot keys, at 1 GB of input CPU 3840 -> 3975 s, shuffle 4.26 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 14.09 -> 10.37 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 273 -> 273 MB.

@@ -14,6 +14,7 @@ from orderlake.quality.constraints import measure_foreign_keys, measure_unique_k
 from orderlake.quality.gates import GATES, Gate, Tables, enforce, measure_gates
 from orderlake.schemas import MONEY_TOTAL
 from orderlake.session import concurrently
+from orderlake.storage.scratch import Scratch
 from orderlake.storage.warehouse import STAGING_TABLES, Build, Warehouse
 
 # The raw tables that a build is made from.
@@ -93,15 +94,18 @@ def control_figures(build: Build) -> DataFrame:
 def _write_fact_inputs(warehouse: Warehouse, today: date, label: str) -> Build:
     """Staging and the dimensions. Orders and lines come from one state of raw, so they agree whoever writes."""
     build = warehouse.new_build(label)
-    orders, products, customers, costs = map(warehouse.read, REBUILD_INPUTS)
     write = build.write
-    concurrently(warehouse.spark, [
-        lambda: write("dim_date", star.dim_date(write("stg_orders", staging.stg_orders(orders)), today)),
-        lambda: write("stg_order_items", staging.stg_order_items(orders)),
-        lambda: write("dim_product", star.dim_product(write("stg_products", staging.stg_products(products)))),
-        lambda: write("dim_customer", star.dim_customer(write("stg_customers", staging.stg_customers(customers)))),
-        lambda: write("dim_inventory", star.dim_inventory(costs)),
-    ])
+    with Scratch(warehouse.spark) as scratch:
+        # Only the orders feed two tables, which share one merge of their writes.
+        orders = warehouse.read("raw_orders", scratch=scratch)
+        products, customers, costs = map(warehouse.read, ("raw_products", "raw_customers", "raw_erp_costs"))
+        concurrently(warehouse.spark, [
+            lambda: write("dim_date", star.dim_date(write("stg_orders", staging.stg_orders(orders)), today)),
+            lambda: write("stg_order_items", staging.stg_order_items(orders)),
+            lambda: write("dim_product", star.dim_product(write("stg_products", staging.stg_products(products)))),
+            lambda: write("dim_customer", star.dim_customer(write("stg_customers", staging.stg_customers(customers)))),
+            lambda: write("dim_inventory", star.dim_inventory(costs)),
+        ])
     return build
 
 

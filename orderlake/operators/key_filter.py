@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The filter has at most this many 64-bit words, however many keys it holds. Five million keys let 1% of others in.
@@ -11,14 +11,27 @@ FILTER_WORDS = 2**20
 _BITS_PER_KEY = 4
 
 
-def split_by_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def split_by_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str],
+                  mistaken_keys: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The rows whose key is surely not among ``keys``, and those whose key may be, by a broadcast Bloom filter.
 
     All rows of a key land on the same side, and neither side is shuffled. Each scans ``rows``, so pass stored ones.
+    Passing the distinct ``mistaken_keys`` that the filter lets in makes the split exact. They are broadcast too.
     """
+    probed, may_match = _probe(rows, keys, key)
+    if mistaken_keys is not None:
+        # Inside a struct, a null equals a null.
+        mistakes = mistaken_keys.select(F.struct(*key).alias("_mistake"))
+        probed = probed.join(F.broadcast(mistakes), F.struct(*key) == F.col("_mistake"), "left")
+        may_match &= F.col("_mistake").isNull()
+    return probed.where(~may_match).select(*rows.columns), probed.where(may_match).select(*rows.columns)
+
+
+def _probe(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Column]:
+    """The rows beside their part of the filter, and the condition under which their key may be in it."""
     if rows.select(*key).dtypes != keys.select(*key).dtypes:
         # Equal values of different types have different hashes.
-        return rows.limit(0), rows
+        return rows, F.lit(True)
     key_hash = F.xxhash64(*key)
     word = F.pmod(key_hash, F.lit(FILTER_WORDS))
     positions = (F.shiftrightunsigned(key_hash, 58 - 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))
@@ -26,5 +39,4 @@ def split_by_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> tuple
     mask = reduce(lambda some, more: some.bitwiseOR(more), bits)
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
-    may_match = F.coalesce("_bits", F.lit(0)).bitwiseAND(mask) == mask
-    return probed.where(~may_match).select(*rows.columns), probed.where(may_match).select(*rows.columns)
+    return probed, F.coalesce("_bits", F.lit(0)).bitwiseAND(mask) == mask

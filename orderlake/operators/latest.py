@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.key_filter import split_by_keys
 from orderlake.operators.salted_join import fits_broadcast
+from orderlake.storage.scratch import Scratch
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str | Column],
@@ -21,10 +22,12 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str |
     return rows.groupBy(*key).agg(winner, *extras).select(*key, "_winner.*", *summaries)
 
 
-def without_older_versions(stored: DataFrame, key: Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
+def without_older_versions(stored: DataFrame, key: Sequence[str], order_by: Sequence[str | Column], *,
+                           scratch: Scratch | None = None) -> DataFrame:
     """``latest_per_key`` for stored rows that shuffles little more than ``key`` and ``order_by``.
 
     A filter lets each key's last row through. Whole rows meet only if they tie, or if it lets an older one in too.
+    That takes four scans, so a result that is used several times should be given a ``scratch`` to be kept in.
     """
     if fits_broadcast(stored):
         return latest_per_key(stored, key, order_by)
@@ -33,7 +36,8 @@ def without_older_versions(stored: DataFrame, key: Sequence[str], order_by: Sequ
     candidates = split_by_keys(placed, last_places, [*key, "_place"])[1].drop("_place")
     repeated = candidates.groupBy(*key).agg(F.count("*").alias("_versions")).where(F.col("_versions") > 1)
     single, contested = split_by_keys(candidates, repeated, key)
-    return latest_per_key(contested, key, order_by).unionByName(single)
+    latest = latest_per_key(contested, key, order_by).unionByName(single)
+    return scratch.materialize(latest, compact=True) if scratch else latest
 
 
 def rows_of_keys(stored: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -42,24 +46,33 @@ def rows_of_keys(stored: DataFrame, keys: DataFrame, key: Sequence[str]) -> Data
     return candidates.join(keys, list(key), "left_semi")
 
 
-def rows_of_other_keys(stored: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
-    """An anti join that shuffles keys, and of whole rows only the few that a filter mistakes for matches."""
+def rows_of_other_keys(stored: DataFrame, keys: DataFrame, key: Sequence[str], *,
+                       scratch: Scratch | None = None) -> DataFrame:
+    """An anti join that shuffles keys, and of whole rows only the few that a filter mistakes for matches.
+
+    With a ``scratch`` those mistakes are found now and kept there. Each use of the result then scans ``stored`` once
+    instead of three times, or twice if they are too many to broadcast.
+    """
     if fits_broadcast(keys):
         return stored.join(keys, list(key), "left_anti")
     untouched, candidates = split_by_keys(stored, keys, key)
     mistaken_keys = candidates.select(*key).join(keys, list(key), "left_anti")
+    if scratch:
+        mistaken_keys = scratch.materialize(mistaken_keys.distinct())
+        if fits_broadcast(mistaken_keys):
+            return split_by_keys(stored, keys, key, mistaken_keys)[0]
     _, doubtful = split_by_keys(candidates, mistaken_keys, key)
     return doubtful.join(keys, list(key), "left_anti").unionByName(untouched)
 
 
 def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str],
-           changed_keys: DataFrame | None = None) -> DataFrame:
+           changed_keys: DataFrame | None = None, *, scratch: Scratch | None = None) -> DataFrame:
     """The stored rows with ``changes``, one row per key, replacing or extending them.
 
     Pass ``changed_keys`` if the keys can be had more cheaply than by computing the changes.
     """
     keys = changes.select(*key) if changed_keys is None else changed_keys
-    return rows_of_other_keys(stored, keys, key).unionByName(changes).select(*stored.columns)
+    return rows_of_other_keys(stored, keys, key, scratch=scratch).unionByName(changes).select(*stored.columns)
 
 
 def write_actions(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:

@@ -11,6 +11,7 @@ from orderlake.schemas import TEXT, TableSpec
 from orderlake.session import local_frame
 from orderlake.storage.commits import CommitLog, label_of, new_write_id
 from orderlake.storage.files import Folder, new_token, write_parquet
+from orderlake.storage.scratch import Scratch
 
 _COMPACTION, _FOLDED_LIST, _EMPTY_WRITE = "compaction-", "_folded", "schema"
 
@@ -52,8 +53,12 @@ class Table:
         if not self.exists():
             self.read().write.mode("ignore").parquet(self._folder(_EMPTY_WRITE))
 
-    def read(self) -> DataFrame:
-        return self._merged(self._state())
+    def read(self, *, scratch: Scratch | None = None) -> DataFrame:
+        """The current rows. Each action on them merges the writes anew.
+
+        For several actions, pass a ``scratch`` that outlives them: the costly steps of the merge then run once, now.
+        """
+        return self._merged(self._state(), scratch)
 
     def labels(self) -> list[str]:
         """The labels of the writes since the compaction before the last one, oldest first."""
@@ -108,7 +113,7 @@ class Table:
             return _State(listed, None, writes)
         return _State(listed, writes[0], writes[1:])
 
-    def _merged(self, state: _State) -> DataFrame:
+    def _merged(self, state: _State, scratch: Scratch | None = None) -> DataFrame:
         base, key = self._scan([state.base]) if state.base else self._first_rows(), list(self.spec.key)
         if not state.pending:
             return base.drop("write")
@@ -119,8 +124,8 @@ class Table:
             rivals = written.unionByName(rows_of_keys(base, written.select(*key), key))
             changes = latest_per_key(rivals, key, [*map(F.expr, self.spec.precedence), "write"])
         elif len(state.pending) > 1:
-            changes = without_older_versions(written, key, ["write"])
-        return upsert(base, changes, key, changed_keys=written.select(*key)).drop("write")
+            changes = without_older_versions(written, key, ["write"], scratch=scratch)
+        return upsert(base, changes, key, changed_keys=written.select(*key), scratch=scratch).drop("write")
 
     def _first_rows(self) -> DataFrame:
         if self._starts_from:

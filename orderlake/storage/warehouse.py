@@ -14,6 +14,7 @@ from orderlake.schemas import LOAD_LOG, STORED_TABLES, STREAM_LOAD_ID, raw_table
 from orderlake.session import concurrently, configure
 from orderlake.storage.commits import CommitLog, label_of, new_write_id
 from orderlake.storage.files import Folder, write_parquet
+from orderlake.storage.scratch import Scratch
 from orderlake.storage.table import Table
 
 LAYERS = ("raw", "staging", "curated", "meta")
@@ -106,8 +107,8 @@ class Warehouse:
     def raw_table(self, entity: str) -> Table:
         return self.table(raw_table_name(entity))
 
-    def read(self, name: str) -> DataFrame:
-        return self.table(name).read()
+    def read(self, name: str, *, scratch: Scratch | None = None) -> DataFrame:
+        return self.table(name).read(scratch=scratch)
 
     def new_build(self, label: str) -> Build:
         return Build(self.spark, self.root, new_write_id(label, self._publications.read()))

@@ -32,6 +32,14 @@ def large_table_spark(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def small_broadcast_spark(spark):
+    """A session that broadcasts a short list of keys but no table of records."""
+    session = configure(spark.newSession())
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "12k")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     if not os.environ.get("TEST_DATA_DIR"):

@@ -1,4 +1,4 @@
-"""How much the jobs of a block of code shuffle, by Spark's own record of their stages."""
+"""How much the jobs of a block of code read and shuffle, by Spark's own record of their stages."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,11 +13,12 @@ from orderlake.storage.files import new_token
 class Shuffled:
     rows: int = 0
     size: int = 0
+    rows_read: int = 0
 
 
 @contextmanager
 def shuffled(spark: SparkSession) -> Iterator[Shuffled]:
-    """The rows and bytes written to shuffles, filled in when the block ends."""
+    """The rows and bytes written to shuffles and the rows read from files, filled in when the block ends."""
     context, tag, total = spark.sparkContext, new_token(), Shuffled()
     context.addJobTag(tag)
     try:
@@ -33,3 +34,4 @@ def shuffled(spark: SparkSession) -> Iterator[Shuffled]:
             stage = core.statusStore().lastStageAttempt(stage_id)
             total.rows += stage.shuffleWriteRecords()
             total.size += stage.shuffleWriteBytes()
+            total.rows_read += stage.inputRecords()

@@ -17,7 +17,7 @@ from orderlake.operators.latest import (
 from orderlake.operators.salted_join import salted_join
 from orderlake.operators.split_window import SplitWindow
 from orderlake.session import configure, local_frame
-from orderlake.storage.scratch import materialize
+from orderlake.storage.scratch import Scratch, materialize
 from tests.shop import at, rows_of
 from tests.shuffles import shuffled
 
@@ -135,6 +135,20 @@ def test_a_crowded_key_filter_changes_no_result(cluster, monkeypatch, words):
     assert rows_of(without_older_versions(rows, ["key"], ["seq"])) == rows_of(latest_per_key(rows, ["key"], ["seq"]))
 
 
+@pytest.mark.parametrize("session_name, words, key_type", [
+    ("small_broadcast_spark", 1, "int"), ("small_broadcast_spark", 64, "int"), ("small_broadcast_spark", 64, "bigint"),
+    ("small_broadcast_spark", key_filter.FILTER_WORDS, "int"), ("large_table_spark", 64, "int"),
+])
+def test_keeping_the_key_filters_mistakes_changes_no_result(request, monkeypatch, session_name, words, key_type):
+    monkeypatch.setattr(key_filter, "FILTER_WORDS", words)
+    session = request.getfixturevalue(session_name)
+    rows = local_frame(session, enumerate([*range(900), *range(0, 900, 5), None, None]), "seq int, key int")
+    keys = local_frame(session, [(key,) for key in [*range(0, 4000, 3), 3, None]], f"key {key_type}")
+    with Scratch(session) as scratch:
+        kept = rows_of(rows_of_other_keys(rows, keys, ["key"], scratch=scratch), "key", "seq")
+    assert kept == rows_of(rows.join(keys, "key", "left_anti"), "key", "seq")
+
+
 def test_only_ties_are_shuffled_whole_when_every_key_repeats(large_table_spark):
     places = [*((key, seq) for key in range(60) for seq in (None, 1, 2)), (0, 2), (1, 1), (None, 1), (None, 2),
               (60, None), (60, None)]

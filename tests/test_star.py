@@ -1,5 +1,6 @@
 """A rebuild of a four-order shop, worked out by hand, and the ways in which a rebuild must fail."""
 
+import random
 from datetime import date
 from decimal import Decimal as D
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlake.errors import QualityError, UnreadableNumberError
 from orderlake.jobs.dashboard import Dashboard, chart_figures, monthly_figures, standard_charts
-from orderlake.jobs.rebuild import REBUILD_INPUTS, rebuild, refresh_costs, star_checks
+from orderlake.jobs.rebuild import REBUILD_INPUTS, rebuild, refresh_costs, star_checks, write_build
 from orderlake.operators.frames import union_all
 from orderlake.plans import queries, star
 from orderlake.quality.constraints import measure_foreign_keys, measure_unique_keys
@@ -112,6 +113,22 @@ def test_the_lines_are_shuffled_once_for_both_lookups(spark, large_table_spark,
     assert len(found) == len(lines) <= moved.rows < 1.5 * len(lines)
 
 
+def test_orders_and_lines_share_one_merge_of_the_raw_orders(small_broadcast_spark, tmp_path):
+    stored = [raw(order(number)) for number in range(1000)]
+    warehouse = Snapshot(small_broadcast_spark, write_snapshot(tmp_path, raw_orders=stored)).branch(*REBUILD_INPUTS)
+    with shuffled(small_broadcast_spark) as unchanged:
+        write_build(warehouse, TODAY, "unchanged")
+    for total in ("1.00", "2.00"):
+        # The note is made up for the test: random digits that make the write too large to broadcast.
+        change = raw(order(0, total=total, note=random.Random(total).randbytes(100_000).hex()))
+        warehouse.table("raw_orders").write(frame(small_broadcast_spark, "raw_orders", [change]), total)
+    with shuffled(small_broadcast_spark) as merged:
+        build = write_build(warehouse, TODAY, "merged")
+    totals, prices = build.read("stg_orders").select("total_amount"), build.read("stg_order_items").select("unit_price")
+    assert rows_of(totals) == rows_of(prices) == [(2,)] + [(10,)] * 999
+    assert 0 < merged.rows_read - unchanged.rows_read < 1.5 * len(stored)
+
+
 def test_the_checks_sum_the_lines_by_order_once(built):
     checks = union_all(star_checks(built.published(), GATES))
     checks.collect()

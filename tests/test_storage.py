@@ -61,6 +61,26 @@ def test_changes_too_large_to_broadcast_leave_other_rows_out_of_the_shuffle(larg
     assert 0 < moved.size < 0.2 * sum(len(row.payload) for row in merged)
 
 
+@pytest.fixture(scope="module")
+def odd_table(large_table_spark, tmp_path_factory):
+    """Null, empty and repeated keys in the oldest write and in the later ones, one of which has no rows."""
+    table = Table(large_table_spark, str(tmp_path_factory.mktemp("odd") / "table"), SPEC)
+    for number, rows in enumerate([
+        [("a", 1), ("a", 1), ("b", 1), ("b", 1), ("c", 1), ("", 1), (None, 1), (None, 1)],
+        [("b", 2), ("c", 2), ("d", 2), ("d", 2), (None, 2)],
+        [],
+        [("c", None), ("", 3), (None, 3)],
+    ]):
+        table.write(local_frame(large_table_spark, rows, "key string, value int"), f"w{number}")
+    return table
+
+
+def test_a_merge_kept_in_scratch_has_the_same_rows(large_table_spark, odd_table):
+    expected = [(None, 1), (None, 1), (None, 3), ("", 3), ("a", 1), ("a", 1), ("b", 2), ("c", None), ("d", 2)]
+    with Scratch(large_table_spark) as scratch:
+        assert rows_of(odd_table.read(scratch=scratch)) == rows_of(odd_table.read()) == expected
+
+
 def test_a_label_is_written_once(table, pairs):
     table.write(pairs(a=1), "load-1")
     assert rows_of(table.write(pairs(a=2), "load-1")) == rows_of(table.read()) == [("a", 1)]
