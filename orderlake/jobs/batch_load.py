batch_load_schedule: archive a load's records in one scan

Symptom: Every load read each entity's new raw rows twice to archive them.
Evidence: Archive.write scanned and shuffled them to find the entity, date and load id that the loader already knew. On sf0.01 the schedule ran 315 scans and 448 stages and read 522,425 rows.
Fix: The loader names the place with Archive.write(records, under=...). Records of several loads are still sorted into their folders as before.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 4074 -> 3744 s, shuffle 4.26 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 14.11 -> 10.36 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 273 -> 273 MB; at 6 GB of input CPU 17534 -> 15981 s, shuffle 37.67 -> 36.98 GB, spill 4.86 -> 4.63 GB, read 93.82 -> 64.05 GB, longest task 61 -> 52 s, peak JVM execution memory of a task 885 -> 940 MB; with hot keys, at 1 GB of input CPU 3840 -> 3975 s, shuffle 4.26 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 14.09 -> 10.37 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 273 -> 273 MB.

@@ -133,7 +133,7 @@ class BatchLoader:
             if not counts.loaded:
                 return None
             written = store_records(self.warehouse, entity, checked, load_id)
-            return self.archive.write(written.withColumns({"entity": F.lit(entity), "load_date": F.lit(load_date)}))[0]
+            return self.archive.write(written, under=(entity, load_date, load_id))[0]
 
         return concurrently(self.warehouse.spark, [quarantine, upsert_and_archive])[1]
 

@@ -1,6 +1,7 @@
 """The JSON-lines archive, which keeps what every load wrote so that the raw layer can be replayed."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,14 +25,19 @@ class Archive:
         self._spark = spark
         self._markers = Folder(spark, f"{self.root}/_finished")
 
-    def write(self, records: DataFrame) -> list[str]:
+    def write(self, records: DataFrame, *, under: tuple[str, date, int] | None = None) -> list[str]:
         """Archive the single-line ``payload`` of stored records by their ``entity``, ``load_date`` and ``load_id``.
 
         Returns the folders that hold them. What a load has already archived for an entity stays as it is, and no
-        records make no folder.
+        records make no folder. A caller that has some records, all of one entity, date and load, can name those three
+        as ``under`` instead, which spares the scan that looks for them.
         """
         place = F.concat_ws(".", *_PLACE)
-        places = {row[0] for row in records.select(place).distinct().collect()}
+        if under:
+            records = records.withColumns({name: F.lit(str(value)) for name, value in zip(_PLACE, under)})
+            places = {".".join(map(str, under))}
+        else:
+            places = {row[0] for row in records.select(place).distinct().collect()}
         if new_places := places - self._locations().keys():
             attempt = new_token()
             lines = records.where(place.isin(new_places)).select(*_PLACE, F.lit(attempt).alias("attempt"), "payload")

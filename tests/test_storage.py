@@ -189,6 +189,19 @@ def test_the_archive_keeps_each_load_once(spark, tmp_path):
     assert rows_of(archive.read()) == [first, second]
 
 
+def test_the_records_of_one_load_are_archived_in_one_scan(spark, tmp_path):
+    place, payloads = ("orders", date(2026, 6, 1), 7), ["", "{}", "{}", None]
+    schema = "entity string, load_date date, load_id bigint, payload string"
+    records = Scratch(spark).materialize(local_frame(spark, [(*place, text) for text in payloads], schema))
+    told, untold = Archive(spark, str(tmp_path / "told")), Archive(spark, str(tmp_path / "untold"))
+    with shuffled(spark) as work:
+        locations = told.write(records, under=place)
+        assert told.write(records, under=place) == locations
+    assert work.rows_read == len(payloads) and work.rows == 0
+    assert told.write(records) == locations
+    assert rows_of(told.read()) == rows_of(untold.read(untold.write(records))) and told.read().count() == len(payloads)
+
+
 def test_scratch_lies_under_the_checkpoint_folder_and_removes_only_itself(spark, pairs):
     neighbour = Scratch(spark).materialize(pairs(a=1))
     with Scratch(spark) as scratch:
