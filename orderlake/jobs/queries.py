@@ -120,7 +120,7 @@ def batch_load_schedule(spark: SparkSession, folder: str, today: date = demo.TOD
         result = _loader(warehouse, today).attempt(partial(page_records, pages_of_extract(pages, day)), load_date=day)
         runs.append(_audit_row(warehouse, result).select(
             F.lit(day).alias("run_date"), "load_id", "status", *_COUNTS,
-            _row_count(warehouse.read("raw_orders")).alias("raw_order_rows"),
+            _row_count(warehouse.read("raw_orders", without="payload")).alias("raw_order_rows"),
             _bookmark(warehouse, "orders").alias("orders_bookmark"),
             F.lit(published_load_id(warehouse)).alias("published_load_id"),
         ))
@@ -140,7 +140,7 @@ def batch_load_restart(spark: SparkSession, folder: str, today: date = demo.TODA
     attempts = []
     for attempt, records in enumerate([breaking_source, source, source], start=1):
         result = _loader(warehouse, today).attempt(records)
-        raw_ids = union_all(warehouse.raw_table(entity).read().select("gid") for entity in ENTITIES)
+        raw_ids = union_all(warehouse.raw_table(entity).read(without="payload").select("gid") for entity in ENTITIES)
         attempts.append(_audit_row(warehouse, result).select(
             F.lit(attempt).alias("attempt"), "status", *_COUNTS, _row_count(raw_ids).alias("raw_rows"),
             _row_count(warehouse.read("raw_rejects")).alias("reject_rows"),

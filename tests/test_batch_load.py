@@ -102,6 +102,21 @@ def test_a_recovery_does_not_shuffle_the_stored_payloads(large_table_spark, tmp_
     assert 0 < moved.size < 0.5 * sum(map(len, notes))
 
 
+@pytest.mark.parametrize("query, column, counts, scans", [
+    # The broken attempt writes no order, so it counts the stored ones as they are, in a scan of its own.
+    (queries.batch_load_restart, "raw_rows", [1000, 1001, 1001], 2),
+    (queries.batch_load_schedule, "raw_order_rows", [1000, 1001], 1),
+])
+def test_a_reports_merges_share_one_scan_of_the_stored_ids(large_table_spark, tmp_path, query, column, counts, scans):
+    # The unreadable total is made up for the test: it ends each load early, with its raw rows stored.
+    pages = [page(1, "orders", [order(1, total="N/A")]), page(2, "orders", [order(2), order(1000)], "2026-06-11")]
+    stored = [raw(order(number)) for number in range(1000)]
+    report = query(large_table_spark, write_snapshot(tmp_path, raw_orders=stored, api_pages=pages))
+    with shuffled(large_table_spark) as work:
+        assert rows_of(report, column) == [(count,) for count in counts]
+    assert work.rows_read // len(stored) == scans
+
+
 @pytest.fixture
 def loader(spark, warehouse, tmp_path):
     return BatchLoader(warehouse, Archive(spark, str(tmp_path / "archive")), date(2026, 6, 12))

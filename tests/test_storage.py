@@ -81,6 +81,20 @@ def test_a_merge_kept_in_scratch_has_the_same_rows(large_table_spark, odd_table)
         assert rows_of(odd_table.read(scratch=scratch)) == rows_of(odd_table.read()) == expected
 
 
+def test_a_narrow_read_has_the_same_keys(odd_table):
+    assert rows_of(odd_table.read(without="value")) == rows_of(odd_table.read(), "key")
+
+
+@pytest.mark.parametrize("precedence", [(), ("value",)])
+def test_a_narrow_read_chooses_the_same_versions(large_table_spark, tmp_path, precedence):
+    spec = replace(SPEC, schema=columns(key=TEXT, value=INT, payload=TEXT), precedence=precedence)
+    table = Table(large_table_spark, str(tmp_path / "table"), spec)
+    assert rows_of(table.read(without="payload")) == []
+    for value, keys in [(2, "abc"), (3, "bd"), (1, "cd")]:
+        table.write(local_frame(large_table_spark, [(key, value, "{}") for key in keys], spec.schema), keys)
+    assert rows_of(table.read(without="payload")) == rows_of(table.read(), "key", "value")
+
+
 def test_a_label_is_written_once(table, pairs):
     table.write(pairs(a=1), "load-1")
     assert rows_of(table.write(pairs(a=2), "load-1")) == rows_of(table.read()) == [("a", 1)]
