@@ -248,7 +248,7 @@ def all_sources_to_dashboard(spark: SparkSession, folder: str, today: date = dem
     if warehouse.published() is None:
         return local_frame(spark, [], """year_month string, order_count bigint, revenue decimal(22,2),
             webhook_orders bigint, line_revenue decimal(22,2), margin decimal(22,2)""")
-    not_loaded_since = warehouse.read("raw_orders").where(F.col("load_id") == STREAM_LOAD_ID)
+    not_loaded_since = warehouse.read("raw_orders", without="payload").where(F.col("load_id") == STREAM_LOAD_ID)
     streamed = not_loaded_since.join(streamed_ids, "gid", "left_semi")
     return Dashboard(warehouse, "monthly", lambda each: {"months": monthly_figures(each, streamed)}).refresh()["months"]
 

@@ -11,18 +11,19 @@ from pyspark.sql import functions as F
 from orderlake.ingest.validation import Leniency
 from orderlake.jobs import queries
 from orderlake.jobs.batch_load import BatchLoader, LoadFailedError, RowCounts, published_load_id
+from orderlake.jobs.dashboard import monthly_figures
 from orderlake.jobs.reject_replay import replay_rejects
 from orderlake.plain_sql import with_dependencies
 from orderlake.quality.queries import quality_gate_report
-from orderlake.schemas import ENTITIES
+from orderlake.schemas import ENTITIES, STREAM_LOAD_ID
 from orderlake.sources.api_pages import page_records
 from orderlake.storage.archive import Archive
 from orderlake.storage.control import read_bookmarks
 from orderlake.storage.warehouse import Warehouse
 from tests.odd_shop import write_odd_shop
 from tests.shop import (
-    JUNE_1, altered, at, customer, frame, gid, line, money, order, page, product, raw, read_rows, rows_of, without,
-    write_snapshot,
+    JUNE_1, altered, at, customer, delivery, flat_order, frame, gid, line, money, order, page, product, raw, read_rows,
+    rows_of, without, write_snapshot,
 )
 from tests.shuffles import shuffled
 from tests.sql_check import run_sql
@@ -188,6 +189,26 @@ def test_the_dashboard_is_refreshed_only_after_a_good_load(spark, tmp_path):
     assert rows_of(queries.dashboard_refresh(spark, bad)) == []
 
 
+def test_the_dashboard_finds_its_streamed_orders_in_one_scan(large_table_spark, tmp_path, monkeypatch):
+    # An earlier stream wrote the stored orders. Order 1 is delivered twice, and a page overwrites order 2.
+    stored = [raw(order(number), load_id=STREAM_LOAD_ID) for number in range(1000)]
+    deliveries = [delivery(seq, flat_order(number)) for seq, number in enumerate([1, 1, 2, None, 1000])]
+    folder = write_snapshot(tmp_path, raw_orders=stored, webhook_deliveries=deliveries,
+                            api_pages=[page(1, "orders", [order(2)])])
+    streamed = []
+
+    def figures_noting_the_ids(build, streamed_ids):
+        streamed.append(streamed_ids)
+        return monthly_figures(build, streamed_ids)
+
+    monkeypatch.setattr(queries, "monthly_figures", figures_noting_the_ids)
+    months = queries.all_sources_to_dashboard(large_table_spark, folder)
+    assert rows_of(months) == [("2026-06", 1001, 10010, 2, 10010, None)]
+    with shuffled(large_table_spark) as work:
+        assert rows_of(streamed[0], "gid") == [(gid("Order", 1),), (gid("Order", 1000),)]
+    assert len(stored) <= work.rows_read < 1.5 * len(stored)
+
+
 def test_a_repeated_line_id_withholds_a_build_that_passes_every_gate(spark, tmp_path):
     folder = write_snapshot(tmp_path, raw_orders=[raw(order(n, lines=[line(1)])) for n in (1, 2)])
     assert rows_of(quality_gate_report(spark, folder), "passed", "published") == [(True, False)] * 5
