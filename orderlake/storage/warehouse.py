batch_load_schedule: pass on only the read options given

Symptom: Code that wraps a plain Table.read() failed with a TypeError on every warehouse read.
Evidence: Warehouse.read passed its new keywords even when unset, which broke the streaming test that counts ledger reads.
Fix: Warehouse.read forwards only the options that its caller names.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 4074 -> 3744 s, shuffle 4.26 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 14.11 -> 10.36 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 273 -> 273 MB; at 6 GB of input CPU 17534 -> 15981 s, shuffle 37.67 -> 36.98 GB, spill 4.86 -> 4.63 GB, read 93.82 -> 64.05 GB, longest task 61 -> 52 s, peak JVM execution memory of a task 885 -> 940 MB; with hot keys, at 1 GB of input CPU 3840 -> 3975 s, shuffle 4.26 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 14.09 -> 10.37 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 273 -> 273 MB.

@@ -14,7 +14,6 @@ from orderlake.schemas import LOAD_LOG, STORED_TABLES, STREAM_LOAD_ID, raw_table
 from orderlake.session import concurrently, configure
 from orderlake.storage.commits import CommitLog, label_of, new_write_id
 from orderlake.storage.files import Folder, write_parquet
-from orderlake.storage.scratch import Scratch
 from orderlake.storage.table import Table
 
 LAYERS = ("raw", "staging", "curated", "meta")
@@ -107,8 +106,9 @@ class Warehouse:
     def raw_table(self, entity: str) -> Table:
         return self.table(raw_table_name(entity))
 
-    def read(self, name: str, *, without: str | None = None, scratch: Scratch | None = None) -> DataFrame:
-        return self.table(name).read(without=without, scratch=scratch)
+    def read(self, name: str, **options) -> DataFrame:
+        """A table's current rows, with any options of ``Table.read``."""
+        return self.table(name).read(**options)
 
     def new_build(self, label: str) -> Build:
         return Build(self.spark, self.root, new_write_id(label, self._publications.read()))
